@@ -20,7 +20,8 @@ def words(text: Column) -> Column:
 
 def spelling_key(text: Column) -> Column:
     """A text reduced to its words, without case, punctuation or the common Latin accents."""
-    unmarked = F.regexp_replace(F.array_join(words(text), " "), r"[̀-ͯ]", "")
+    joined = F.array_join(words(text), " ")
+    unmarked = F.regexp_replace(joined, r"\p{InCombiningDiacriticalMarks}", "")
     return F.translate(unmarked, ACCENTED_LETTERS, PLAIN_LETTERS)
 
 

@@ -42,9 +42,7 @@ def load_files(warehouse: Warehouse, input_dir: str, table: str, layout: CsvLayo
         F.count_if(F.col("cause") == deliveries.EMPTY).alias("empty"),
         F.count_if(F.col("cause") != deliveries.EMPTY).alias("malformed"),
     )
-    checked.write.mode("overwrite").partitionBy("outcome").option(
-        "partitionOverwriteMode", "static"
-    ).parquet(warehouse.withdraw(table))
+    warehouse.write_files(table, checked, partition_by=["outcome"])
 
     counts = LoadCounts(**observed.get)
     n_stored = rows_with_positions(warehouse, table, layout).count()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections.abc import Sequence
 from functools import reduce
@@ -17,20 +18,24 @@ from tallyhouse.sources.scratch import checkpoint
 # A key with fewer rows is never worth splitting, whatever its share.
 MIN_HOT_ROWS = 25_000
 
+# Hot keys are cut into parts much smaller than a task, so that hashing spreads them evenly.
+_PARTS_PER_PARTITION = 16
+
 # The largest measured size at which a lookup table is sent to every executor.
 MAX_BROADCAST_BYTES = 32 * 1024**2
 _BYTES_PER_FIELD = 16
 
 
-def hot_key_hashes(df: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The ``xxhash64`` of each key with more rows than half of one task's fair share.
+def hot_key_shares(df: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The share of all rows that each hot key holds, by the key's ``xxhash64``.
 
-    That makes at most two for each shuffle partition, however large the table.
+    A key is hot if it has more rows than half of one task's fair share. That makes at most two
+    for each shuffle partition, however large the table.
     """
     counts = df.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-    half_share = counts.agg(F.sum("count") / (2 * shuffle_partitions(df.sparkSession)))
-    hot = counts.where(F.col("count") > F.greatest(half_share.scalar(), F.lit(MIN_HOT_ROWS)))
-    return [row.key_hash for row in hot.collect()]
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    is_hot = (F.col("count") > MIN_HOT_ROWS) & (share > 0.5 / shuffle_partitions(df.sparkSession))
+    return dict(counts.where(is_hot).select("key_hash", share).collect())
 
 
 def join_on_equal(
@@ -62,6 +67,11 @@ class Lookup:
         """Whether the table has no rows."""
         return self.n_bytes == 0
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        return self.n_bytes <= MAX_BROADCAST_BYTES
+
     def join(self, facts: DataFrame, how: str = "inner", **renamed: str) -> DataFrame:
         """Join ``facts`` to this table, null keys included.
 
@@ -69,11 +79,10 @@ class Lookup:
         """
         rows = self.rows.toDF(*(renamed.get(name, name) for name in self.rows.columns))
         keys = [renamed.get(key, key) for key in self.keys]
-        if self.n_bytes <= MAX_BROADCAST_BYTES:
+        if self.is_small:
             return join_on_equal(facts, F.broadcast(rows), keys, how)
 
-        is_hot = F.xxhash64(*keys).isin(hot_key_hashes(facts, keys))
-        n_salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
+        n_salts = _salt_count(facts, keys)
         # The partition number spreads exact copies too, and is the same when a task is retried.
         spread = F.hash(F.spark_partition_id(), *map(column, facts.columns))
         return join_on_equal(
@@ -84,6 +93,17 @@ class Lookup:
         ).drop("_salt")
 
 
+def _salt_count(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """Into how many parts a row's key is split: one, or for a hot key in line with its share."""
+    shares, key_hash = hot_key_shares(facts, keys), F.xxhash64(*keys)
+    if not shares:
+        return F.lit(1)
+    n_parts = _PARTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    counts = [math.ceil(share * n_parts) for share in shares.values()]
+    count_of = F.map_from_arrays(F.lit(list(shares)), F.lit(counts))
+    return F.when(key_hash.isin(list(shares)), count_of[key_hash]).otherwise(1)
+
+
 def _row_bytes(df: DataFrame) -> Column:
     varying = [
         F.zeroifnull(F.octet_length(column(field.name).cast("string")))
@@ -102,7 +122,7 @@ def running_total(
     cut into ranges of ``order`` that are summed apart and shifted by the ranges before them.
     ``df`` is read more than once; checkpoint it first if it is costly.
     """
-    hot = hot_key_hashes(df, by)
+    hot = list(hot_key_shares(df, by))
     if not hot:
         return df.withColumn(name, _sum_so_far(weight, by, order))
     is_hot = F.xxhash64(*by).isin(hot)

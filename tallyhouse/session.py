@@ -2,21 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the call site of every column expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Held while a session is changed for a moment, as its state is shared by all threads.
+_TEMPORARY_CHANGE = threading.RLock()
+
 
 def build_session(
     app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName(app_name)
+    builder = builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def using_database(spark: SparkSession, database: str) -> Iterator[None]:
+    """Within the block, bare table names refer to ``database``."""
+    with _TEMPORARY_CHANGE:
+        previous = spark.catalog.currentDatabase()
+        spark.catalog.setCurrentDatabase(database)
+        try:
+            yield
+        finally:
+            spark.catalog.setCurrentDatabase(previous)
+
+
+@contextmanager
+def defaulting_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of ``settings`` that the user has not chosen."""
+    with _TEMPORARY_CHANGE:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -33,10 +33,8 @@ def restore_files(
     """
     piece = F.format_string("%015d", F.floor(F.col("record_no") / records_per_piece))
     body = records.where(F.col("record_no") > 0).withColumn("piece", piece)
-    headers = body.select("file_name", "piece").distinct()
-    headers = headers.withColumns(
-        {"record_no": F.lit(0), "record": F.lit(",".join(layout.schema.names))}
-    )
+    header = {"record_no": F.lit(0), "record": F.lit(",".join(layout.schema.names))}
+    headers = records.select("file_name", piece.alias("piece")).distinct().withColumns(header)
     # The text sink writes a string's bytes as they are, whatever encoding they are in.
     encoded = F.encode("record", charset(layout.encoding)).cast("string")
     (

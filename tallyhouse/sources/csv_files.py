@@ -76,12 +76,16 @@ def write_csv(df: DataFrame, path: str, *, encoding: str = "utf-8") -> None:
 
     Null, NaN and empty text become empty fields; all other text is written untrimmed.
     """
-    check_replaceable(df.sparkSession, path)
-    nan_to_null(df).write.mode("overwrite").options(
+    check_replaceable(df, path)
+    rows, empty_field = nan_to_null(df), ""
+    if len(df.columns) == 1:
+        # On its own, an empty field would be a blank line, which readers skip.
+        rows, empty_field = rows.select(column(df.columns[0]).cast("string")).fillna(""), '""'
+    rows.write.mode("overwrite").options(
         **DIALECT,
         header=True,
         encoding=charset(encoding),
-        emptyValue="",
+        emptyValue=empty_field,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=MAX_RECORDS_PER_FILE,

@@ -17,6 +17,11 @@ EMPTY, BAD_SHAPE, BAD_NUMBER = CAUSES = ("empty", "bad_shape", "bad_number")
 POSITION_COLUMNS = ["file_name", "record_no"]
 REJECT_COLUMNS = [*POSITION_COLUMNS, "cause", "record"]
 
+# from_csv takes U+FFFF for a line end and then garbles the next record too. While a record is
+# parsed, noncharacters that Unicode sets aside for such internal use stand in for it.
+_PARSER_LINE_END = "\uffff"
+_LINE_END_STAND_IN = "\ufdd0\ufdef\ufdd1"
+
 
 def read_deliveries(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
     """:func:`check_records` for all files at or below ``path``."""
@@ -49,17 +54,22 @@ def split_fields(records: DataFrame, layout: CsvLayout) -> DataFrame:
     """Drop the headers; add ``has_all_fields`` and each field as text, null where missing."""
     names = layout.schema.names
     slots = ", ".join([*(f"_{i} string" for i in range(len(names))), "_malformed string"])
-    parsed = F.from_csv("record", slots, {**DIALECT, "columnNameOfCorruptRecord": "_malformed"})
+    reserved, stand_in = F.lit(_PARSER_LINE_END), F.lit(_LINE_END_STAND_IN)
+    parsed = F.from_csv(
+        F.replace("record", reserved, stand_in),
+        slots,
+        {**DIALECT, "columnNameOfCorruptRecord": "_malformed"},
+    )
+    fields = [
+        unless_missing(F.replace(f"_{i}", stand_in, reserved), layout.missing).alias(name)
+        for i, name in enumerate(names)
+    ]
+    has_all_fields = (F.col("record") != "") & F.col("_malformed").isNull()
     return (
         records.where(F.col("record_no") > 0)
         # Behind a generator, the record is parsed once rather than again by every later filter.
         .select(*POSITION_COLUMNS, "record", F.inline(F.array(parsed)))
-        .select(
-            *POSITION_COLUMNS,
-            "record",
-            ((F.col("record") != "") & F.col("_malformed").isNull()).alias("has_all_fields"),
-            *(unless_missing(F.col(f"_{i}"), layout.missing).alias(n) for i, n in enumerate(names)),
-        )
+        .select(*POSITION_COLUMNS, "record", has_all_fields.alias("has_all_fields"), *fields)
     )
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterable
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +32,14 @@ class Folder:
             return []
         return sorted(item.getPath().getName() for item in self._fs.listStatus(self._locate(name)))
 
+    def holds_any(self, file_uris: Iterable[str]) -> bool:
+        """Whether any of the files lies in this folder or below it."""
+        root = urlsplit(self._locate("").toUri().toString())
+        return any(
+            file.netloc == root.netloc and file.path.startswith(f"{root.path}/")
+            for file in map(urlsplit, file_uris)
+        )
+
     def make(self, name: str) -> None:
         """Create a subfolder unless it is there."""
         self._fs.mkdirs(self._locate(name))
@@ -57,11 +67,16 @@ class Folder:
         return self._new_path(self.path(name))
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse a location for output if it holds anything that a Spark write did not put there.
+def check_replaceable(df: DataFrame, path: str) -> None:
+    """Refuse to overwrite a folder with ``df`` if that would destroy more than an earlier output.
 
-    Overwriting empties the whole folder, so a mistyped path must not get that far.
+    Overwriting starts by emptying the folder, so it may hold neither files that Spark did not
+    write nor any that ``df`` still has to read.
     """
-    for name in Folder(spark, path).names():
+    folder = Folder(df.sparkSession, path)
+    names = folder.names()
+    for name in names:
         if not name.startswith(("part-", "_", ".")) and "=" not in name:
             raise FileExistsError(f"{path} holds {name!r}, which is not part of an earlier output")
+    if names and folder.holds_any(df.inputFiles()):
+        raise ValueError(f"Cannot overwrite {path} with a query that reads it")

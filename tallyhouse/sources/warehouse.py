@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 import posixpath
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.session import using_database
 from tallyhouse.sources.filesystem import Folder, check_replaceable
 from tallyhouse.sources.scratch import new_folder
 
@@ -28,7 +30,8 @@ class Warehouse:
         self.folder = Folder(spark, path)
         self.database = _plain(database)
         if not spark.catalog.databaseExists(database):
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{path}}", path=path)
+            statement = f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{location}}"
+            spark.sql(statement, location=self.folder.path())
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, label: str) -> Warehouse:
@@ -41,35 +44,34 @@ class Warehouse:
         return self.folder.path(_plain(name))
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
-        """Store ``df`` as a table, replacing any older one whatever its columns, and return it.
-
-        ``df`` must not itself read the table that it replaces.
-        """
-        df.write.mode("overwrite").parquet(self.withdraw(name))
+        """Store ``df`` as a table in place of any older one, whatever its columns; returns it."""
+        self.write_files(name, df)
         return self.publish(name, df.schema)
 
-    def withdraw(self, name: str) -> str:
-        """Take a table out of use before its folder is overwritten; returns that folder."""
-        check_replaceable(self.spark, self.path(name))
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
-        return self.path(name)
+    def write_files(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Take a table out of use and overwrite its folder. It stays out of use until published."""
+        check_replaceable(df, self.path(name))
+        self._unregister(name)
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(self.path(name))
 
     def publish(self, name: str, schema: StructType, subfolder: str = "") -> DataFrame:
         """Put the finished Parquet files in a table's folder, or in a subfolder of it, to use."""
         self.folder.make(posixpath.join(name, subfolder))
         definition = {"schema": schema.jsonValue(), "subfolder": subfolder}
         self.folder.create_text(posixpath.join(name, _DEFINITION), json.dumps(definition))
-        return self._register(name, schema, subfolder)
+        return self.register(name)
+
+    def register(self, name: str) -> DataFrame:
+        """Point the catalog's entry of this name at the stored table."""
+        location, schema = self._definition(name)
+        self._unregister(name)
+        return self.spark.catalog.createTable(self._qualified(name), location, "parquet", schema)
 
     def table(self, name: str) -> DataFrame:
         """A stored table, also one that an earlier session wrote."""
-        if not self.has_table(name):
-            raise LookupError(f"There is no finished table {name!r} in {self.folder.path()}")
-        if self.spark.catalog.tableExists(self._qualified(name)):
-            return self.spark.table(self._qualified(name))
-        definition = json.loads(self.folder.read_text(posixpath.join(name, _DEFINITION)))
-        schema = StructType.fromJson(definition["schema"])
-        return self._register(name, schema, definition["subfolder"])
+        location, schema = self._definition(name)
+        return self.spark.read.schema(schema).parquet(location)
 
     def has_table(self, name: str) -> bool:
         """Whether a finished table of this name is stored."""
@@ -81,19 +83,19 @@ class Warehouse:
 
     def sql(self, question: str) -> DataFrame:
         """Answer a question in Spark SQL, in which the stored tables go by their bare names."""
-        for name in self.table_names():
-            self.table(name)
-        catalog = self.spark.catalog
-        previous = catalog.currentDatabase()
-        catalog.setCurrentDatabase(self.database)
-        try:
+        with using_database(self.spark, self.database):
+            for name in self.table_names():
+                self.register(name)
             return self.spark.sql(question)
-        finally:
-            catalog.setCurrentDatabase(previous)
 
-    def _register(self, name: str, schema: StructType, subfolder: str) -> DataFrame:
-        location = self.folder.path(name, subfolder)
-        return self.spark.catalog.createTable(self._qualified(name), location, "parquet", schema)
+    def _definition(self, name: str) -> tuple[str, StructType]:
+        if not self.has_table(name):
+            raise LookupError(f"There is no finished table {name!r} in {self.folder.path()}")
+        stored = json.loads(self.folder.read_text(posixpath.join(name, _DEFINITION)))
+        return self.folder.path(name, stored["subfolder"]), StructType.fromJson(stored["schema"])
+
+    def _unregister(self, name: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
 
     def _qualified(self, name: str) -> str:
         return f"`{self.database}`.`{_plain(name)}`"

@@ -14,11 +14,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.skew import join_on_equal
+from tallyhouse.session import defaulting_to
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.mergeable import MergeableTable, hash_buckets
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _SCHEMA_FILE = "schema.ddl"
 
 
@@ -78,11 +83,6 @@ def _start(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     location = posixpath.join(path, "checkpoint")
     writer = writer.trigger(**trigger).option("checkpointLocation", location)
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        return writer.start()
     # No row is ever too late, so state never expires and must not have to fit in the heap.
-    spark.conf.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
-    try:
+    with defaulting_to(spark, _STATE_ON_DISK):
         return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)

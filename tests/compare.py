@@ -1,10 +1,14 @@
 """Comparing Spark results with DuckDB and with rows written out in a test."""
 
+import io
 import math
 import os
 from collections import Counter
+from contextlib import redirect_stdout
+from pathlib import Path
 
 import duckdb
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.dataset import TABLE_SCHEMAS
 
@@ -32,6 +36,28 @@ def bag(rows):
     return Counter(tuple("<NaN>" if value != value else value for value in row) for row in rows)
 
 
+def plan_of(df):
+    """The formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_task_share(df):
+    """The share of the rows that the busiest task of the last stage produces."""
+    tasks = Counter(row.task for row in df.withColumn("task", F.spark_partition_id()).collect())
+    return max(tasks.values()) / tasks.total()
+
+
+def local_path(location):
+    return Path(location.removeprefix("file:"))
+
+
+def data_files(location):
+    """The data files below a folder. Spark names them anew with every write."""
+    return set(local_path(location).rglob("part-*"))
+
+
 def assert_matches_sql(df, statement, data_dir, ordered=False):
     """Same columns, types and rows as the statement gives; doubles may differ by rounding."""
     expected = connect(data_dir).sql(statement)

@@ -2,10 +2,12 @@
 
 import os
 import uuid
+from contextlib import ExitStack
 
 import pytest
 
-from tallyhouse.session import build_session
+from tallyhouse.operators import skew
+from tallyhouse.session import build_session, defaulting_to
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -38,3 +40,23 @@ def sample_dir():
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), f"test_{uuid.uuid4().hex}")
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes session settings for one test."""
+    with ExitStack() as stack:
+        yield lambda changes: stack.enter_context(defaulting_to(spark, changes))
+
+
+@pytest.fixture
+def as_on_a_cluster(settings, monkeypatch):
+    """Treats small tables like large ones: hot keys are split, nothing is broadcast or coalesced."""
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
