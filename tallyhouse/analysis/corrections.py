@@ -12,7 +12,7 @@ DELETE = "delete"
 
 
 def newest_changes(changes: DataFrame) -> DataFrame:
-    """One row for each changed line: its change with the highest ``change_id``."""
+    """One row for each changed line: that with the highest ``change_id``, null being lowest."""
     # Spark applies a row-number limit before the shuffle too, so a hot line costs nothing.
     newest_first = Window.partitionBy("line_id").orderBy(F.desc("change_id"))
     numbered = changes.withColumn("_age", F.row_number().over(newest_first))

@@ -17,7 +17,7 @@ from tallyhouse.functions.text import name_key
 from tallyhouse.operators import filters, ranking
 from tallyhouse.operators.aggregates import totals_by
 from tallyhouse.operators.skew import Lookup
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, materialize
 
 BY_NAME = ("customer_name",)
 BY_ID_AND_NAME = ("customer_id", "customer_name")
@@ -65,10 +65,8 @@ def ranked_after_join(lines: DataFrame) -> DataFrame:
 
     Prefer :func:`ranked`; this one overstates every customer with more than one place.
     """
-    totals = (
-        with_joined_totals(lines.where(F.col("customer_id").isNotNull()))
-        .select(*BY_ID_AND_NAME, F.col("joined_total").alias("total_sales"))
-    )
+    joined = with_joined_totals(lines.where(F.col("customer_id").isNotNull()))
+    totals = joined.select(*BY_ID_AND_NAME, F.col("joined_total").alias("total_sales"))
     ranks = ranking.rank_by(totals, "total_sales", "customer_rank")
     return ranks.drop("customer_id").orderBy("customer_rank")
 
@@ -153,7 +151,7 @@ def spend_tiers(lines: DataFrame) -> DataFrame:
 
     A tier is a range of totals, so each pass only has to find the next threshold.
     """
-    totals = top = checkpoint(_spenders(lines))
+    totals = top = materialize(_spenders(lines))
     spend = F.col("total_sales")
     thresholds = []
     while True:

@@ -3,24 +3,22 @@
 An id is one buyer, whatever names and places it has had. Two ids are the same buyer if they have
 ordered to the same place, in the same segment, under names that are at most one slip of the pen
 apart. Such links chain, while namesakes in different places stay apart. A record without an id
-goes to the one buyer who matches it in that way or, failing that, to the only buyer of its name.
+goes to the buyer who matches it in that way or, failing that, to the only buyer of its name.
 
-Records are never compared pair by pair. Each yields a few keys, and near names share a key.
+Records are never compared pair by pair: near names meet because they yield a common key.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analysis.dimensions import DIMENSIONS, customer_rows_with_sales
-from tallyhouse.functions.text import spelling_key, spelling_variants
+from tallyhouse.functions.text import name_key, spelling_halves, spelling_key, spelling_variants
 from tallyhouse.operators import ranking
 from tallyhouse.operators.aggregates import union_all
 from tallyhouse.operators.components import linked_groups
 from tallyhouse.operators.skew import Lookup
 from tallyhouse.sources.scratch import checkpoint
 
-RECORD = DIMENSIONS["customers"]
-
 # In a shorter name, one letter more likely makes another person than a misspelling.
 MIN_FUZZY_LENGTH = 8
 
@@ -31,21 +29,17 @@ def match_buyers(lines: DataFrame) -> DataFrame:
     ``buyer_id`` is the buyer's smallest customer id. ``matched_by`` gives the evidence: ``id``,
     ``name_and_place`` or ``name``. Both are null for a record that no single buyer fits.
     """
-    records = checkpoint(
-        customer_rows_with_sales(lines).withColumn("_name", spelling_key(F.col("customer_name")))
-    )
-    accounts = records.where(F.col("customer_id").isNotNull())
-    keyed = accounts.select("customer_id", F.explode(_name_and_place_keys()).alias("key"))
+    records = _with_personas(customer_rows_with_sales(lines))
+    has_id = F.col("customer_id").isNotNull()
     buyer_id = F.coalesce("group_id", "customer_id")
     evidence = F.when(buyer_id == F.col("customer_id"), "id").otherwise("name_and_place")
     known = (
-        Lookup(linked_groups(keyed, "customer_id", "key"), ["customer_id"])
-        .join(accounts, "left")
+        Lookup(linked_groups(records, "customer_id", "persona"), ["customer_id"])
+        .join(records.where(has_id), "left")
         .withColumns({"buyer_id": buyer_id, "matched_by": evidence})
     )
-    anonymous = records.where(F.col("customer_id").isNull())
-    adopted = Lookup(_sole_candidates(anonymous, known), RECORD).join(anonymous, "left")
-    return union_all(known, adopted).select(*RECORD, "n_lines", "sales", "buyer_id", "matched_by")
+    matched = union_all(known, _adopted(records.where(~has_id), known))
+    return matched.select(*DIMENSIONS["customers"], "n_lines", "sales", "buyer_id", "matched_by")
 
 
 def rank_buyers(matched: DataFrame) -> DataFrame:
@@ -67,53 +61,71 @@ def rank_buyers(matched: DataFrame) -> DataFrame:
     return ranking.rank_by(buyers, "total_sales", "sales_rank")
 
 
-def _name_and_place_keys() -> Column:
-    """Keys that two records share if segment and place agree and their names nearly do."""
-    name = F.col("_name")
-    # The digits stay exact, as "Depot 12" is not a misspelt "Depot 13".
-    context = [
-        *(spelling_key(F.col(part)) for part in ("segment", "country", "state", "city")),
-        F.regexp_replace(name, r"\P{N}", ""),
-    ]
-    variants = F.when(F.length(name) >= MIN_FUZZY_LENGTH, spelling_variants(name))
-    prefix = F.array_join(F.array(*context), "|", "")
-    keys = F.zip_with(
-        F.coalesce(variants, F.array(name)),
-        F.array_repeat(prefix, F.size(F.coalesce(variants, F.array(name)))),
-        lambda variant, place: F.unhex(F.md5(F.concat_ws("|", place, variant))),
+def _with_personas(records: DataFrame) -> DataFrame:
+    """Add the normalised ``name``, and a ``persona`` that near names in one place share."""
+    name = F.col("name")
+    place_parts = [name_key(F.col(part)) for part in ("segment", "country", "state", "city")]
+    # The digits must agree like the place, as "Depot 12" is not a misspelt "Depot 13".
+    context = F.to_json(F.array(*place_parts, F.regexp_replace(name, r"\P{N}", "")))
+    is_comparable = (name != "") & (F.trim("city") != "")
+    records = checkpoint(
+        records.withColumn("name", spelling_key(F.col("customer_name")))
+        .withColumn("context", F.when(is_comparable, _digest(context)))
+        .withColumn("spelling", _in_context(name))
     )
-    return F.when((name != "") & (F.trim("city") != ""), keys)
-
-
-def _sole_candidates(anonymous: DataFrame, known: DataFrame) -> DataFrame:
-    """The buyer of each record without an id whose best evidence points to exactly one."""
-
-    def clues(records: DataFrame, *kept: str) -> DataFrame:
-        by_name = F.when(F.col("_name") != "", F.unhex(F.md5("_name")))
-        return union_all(
-            records.select(*kept, F.explode(_name_and_place_keys()).alias("key")).withColumn(
-                "has_place", F.lit(True)
-            ),
-            records.select(*kept, by_name.alias("key"), F.lit(False).alias("has_place")),
-        ).where(F.col("key").isNotNull())
-
-    wanted = clues(anonymous, *RECORD)
-    offered = Lookup(wanted.select("key").distinct(), ["key"]).join(clues(known, "buyer_id"), "semi")
-    spans = offered.groupBy("key").agg(F.min("buyer_id").alias("low"), F.max("buyer_id").alias("high"))
-    by_evidence = (
-        Lookup(spans, ["key"])
-        .join(wanted)
-        .groupBy(*RECORD, "has_place")
-        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    groups = linked_groups(_variant_keys(records), "spelling", "key")
+    return (
+        Lookup(groups, ["spelling"])
+        .join(records, "left")
+        .withColumn("persona", F.coalesce("group_id", "spelling"))
+        .drop("group_id")
+    )
+
+
+def _variant_keys(records: DataFrame) -> DataFrame:
+    """``(spelling, key)``, such that spellings one slip apart in the same context share a key.
+
+    A name has dozens of variants but at most four halves, so the halves first rule out the many
+    names that have nothing like them nearby.
+    """
+    name = F.col("name")
+    halves = (
+        records.where(F.col("context").isNotNull() & (F.length(name) >= MIN_FUZZY_LENGTH))
+        .select("spelling", "context", name, F.explode(spelling_halves(name)).alias("half"))
+        .withColumn("half", F.xxhash64("context", "half"))
     )
-    best = F.col("best")
+    several_names = F.min(F.xxhash64(name)) != F.max(F.xxhash64(name))
+    shared = halves.groupBy("half").agg(several_names.alias("shared")).where("shared")
     return (
-        by_evidence.groupBy(*RECORD)
-        .agg(F.max(F.struct("has_place", "low", "high")).alias("best"))
-        .where(best["low"] == best["high"])
-        .select(
-            *RECORD,
-            best["low"].alias("buyer_id"),
-            F.when(best["has_place"], "name_and_place").otherwise("name").alias("matched_by"),
-        )
+        Lookup(shared, ["half"])
+        .join(halves, "semi")
+        .drop("half")
+        .distinct()
+        .withColumn("variant", F.explode(spelling_variants(name)))
+        .select("spelling", _in_context(F.col("variant")).alias("key"))
+    )
+
+
+def _adopted(anonymous: DataFrame, known: DataFrame) -> DataFrame:
+    """Give the records without an id the buyer of their persona or, failing that, their name."""
+    adopted = anonymous
+    for clue in ("persona", "name"):
+        sought = Lookup(anonymous.select(clue).where(F.length(clue) > 0).distinct(), [clue])
+        sole_buyer = F.when(F.min("buyer_id") == F.max("buyer_id"), F.min("buyer_id"))
+        buyers = sought.join(known, "semi").groupBy(clue).agg(sole_buyer.alias(f"by_{clue}"))
+        adopted = Lookup(buyers, [clue]).join(adopted, "left")
+    evidence = F.when(F.col("by_persona").isNotNull(), "name_and_place")
+    return adopted.withColumns(
+        {
+            "buyer_id": F.coalesce("by_persona", "by_name"),
+            "matched_by": evidence.when(F.col("by_name").isNotNull(), "name"),
+        }
     )
+
+
+def _in_context(text: Column) -> Column:
+    return _digest(F.concat("context", text.cast("binary")))
+
+
+def _digest(value: Column) -> Column:
+    return F.unhex(F.md5(value))

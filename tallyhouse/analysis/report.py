@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.analysis import sales, trends, validation
 from tallyhouse.functions.columns import present
-from tallyhouse.operators.aggregates import union_all, union_labelled
+from tallyhouse.operators.aggregates import totals_by, union_all, union_labelled
 from tallyhouse.operators.quality import duplicate_keys
 
 N_BEST_SELLERS = 10
@@ -13,12 +13,12 @@ N_BEST_SELLERS = 10
 
 def sales_report(lines: DataFrame) -> DataFrame:
     """Counts and quality checks, which have no label, then totals, trend and best sellers."""
-    categories = sales.category_stats(lines)
+    units = lines.withColumn("quantity", F.col("quantity").cast("decimal(38,0)"))
     answers = {
         "region": sales.total_sales(lines, "region"),
         "category": sales.total_sales(lines, "category"),
-        "category_mean": categories.select("category", "average_sales"),
-        "category_quantity": categories.select("category", "total_quantity"),
+        "category_mean": sales.category_stats(lines).select("category", "average_sales"),
+        "category_quantity": totals_by(units, ["category"], "quantity", "units"),
         "month": trends.monthly_revenue(lines),
         "top_products": sales.best(lines, "product_name", N_BEST_SELLERS),
         "top_customers": sales.best(lines, "customer_name", N_BEST_SELLERS),

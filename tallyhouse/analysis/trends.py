@@ -97,15 +97,9 @@ def customer_cohorts(lines: DataFrame) -> DataFrame:
 
 def monthly_summaries(lines: DataFrame) -> DataFrame:
     """For each month: its number of lines, and mergeable sketches of its customers and orders."""
-    return (
-        dated_lines(lines)
-        .groupBy(dates.month_label(F.col("ordered_on")).alias("month"))
-        .agg(
-            F.count("*").alias("n_lines"),
-            sketches.distinct_sketch(F.col("customer_id")).alias("customers"),
-            sketches.distinct_sketch(F.col("order_id")).alias("orders"),
-        )
-    )
+    dated = lines.withColumn("month", order_month(lines))
+    summaries = sketches.distinct_sketches(dated, ["month"], ["customer_id", "order_id"])
+    return summaries.where(F.col("month").isNotNull())
 
 
 def distinct_by_period(summaries: DataFrame) -> DataFrame:
@@ -118,8 +112,8 @@ def distinct_by_period(summaries: DataFrame) -> DataFrame:
         summaries.withColumn("period", F.explode(periods))
         .groupBy("period")
         .agg(
-            F.sum("n_lines").alias("n_lines"),
-            sketches.distinct_estimate(F.col("customers")).alias("n_customers"),
-            sketches.distinct_estimate(F.col("orders")).alias("n_orders"),
+            F.sum("n_rows").alias("n_lines"),
+            sketches.distinct_estimate(F.col("customer_id")).alias("n_customers"),
+            sketches.distinct_estimate(F.col("order_id")).alias("n_orders"),
         )
     )

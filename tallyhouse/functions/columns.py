@@ -63,7 +63,7 @@ def total(df: DataFrame, name: str) -> Column:
 def mean_threshold(df: DataFrame, name: str) -> Column:
     """Aggregate: a bound that exactly the values above the column's unrounded mean exceed.
 
-    Spark rounds the mean of decimals, which can lift it onto a value that is really above it.
+    Spark's mean of decimals is rounded, which can lift it onto a value that is really above it.
     Rounding *down* to the column's own scale decides every comparison correctly, and the bound
     keeps the column's type, so a filter on it can still reach the file scan.
     """

@@ -4,9 +4,19 @@ Spark's casts take text such as ``12d``, ``0x1p3`` and ``inf`` for numbers, so e
 stands behind a pattern. Text that does not fit gives null and never fails a job.
 """
 
+from collections.abc import Iterable
+from numbers import Number
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, DoubleType, FractionalType, IntegralType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    FractionalType,
+    IntegralType,
+)
 
 WHOLE_NUMBER = r"[+-]?[0-9]++"
 PLAIN_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
@@ -43,3 +53,9 @@ def parse_price(text: Column, decoration: str = PRICE_DECORATION) -> Column:
 def ratio(part: Column, whole: Column) -> Column:
     """``part / whole`` as a double, without decimal rounding; null if ``whole`` is 0."""
     return F.try_divide(part.cast("double"), whole.cast("double"))
+
+
+def number_array(numbers: Iterable[Number], data_type: DataType) -> Column:
+    """A constant array of numbers. It is one literal, so thousands of them cost no time to plan."""
+    text = ",".join(map(str, numbers))
+    return (F.split(F.lit(text), ",") if text else F.array()).cast(ArrayType(data_type))

@@ -25,6 +25,15 @@ def spelling_key(text: Column) -> Column:
     return F.translate(unmarked, ACCENTED_LETTERS, PLAIN_LETTERS)
 
 
+def spelling_halves(text: Column) -> Column:
+    """Beginnings and ends, just short of half the text. One slip leaves at least one of them whole.
+
+    They come in two lengths, so that a text also meets those one character shorter.
+    """
+    lengths = [F.floor((F.length(text) - less) / 2).cast("int") for less in (1, 2)]
+    return F.array_distinct(F.array(*(end(text, n) for end in (F.left, F.right) for n in lengths)))
+
+
 def spelling_variants(text: Column) -> Column:
     """Patterns of which two texts share one exactly if they are at most one slip apart.
 

@@ -1,6 +1,6 @@
 """Jobs that check data on its way in and keep what they turn away."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analysis import validation
@@ -18,10 +18,19 @@ def audit_sales_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     The rejected records are stored unchanged as ``rejected_records``.
     """
     checked = deliveries.check_records(records, SALES_FILES)
-    # Only rejected records keep their text, so this is a small part of the input.
-    verdicts = checkpoint(checked.select(*deliveries.REJECT_COLUMNS, "sales"))
     cause = F.col("cause")
-    warehouse.replace("rejected_records", verdicts.where(cause.isNotNull()).drop("sales"))
+    # Each rejected record keeps a row of its own, while a file's loaded records shrink to one.
+    position = F.when(cause.isNotNull(), F.col("record_no")).alias("record_no")
+    verdicts = checkpoint(
+        checked.groupBy("file_name", position, cause, "record").agg(
+            F.count("*").alias("n"), total(checked, "sales").alias("sales")
+        )
+    )
+    rejected = verdicts.where(cause.isNotNull()).select(*deliveries.REJECT_COLUMNS)
+    warehouse.replace("rejected_records", rejected)
+
+    def n_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("n"))))
 
     # A file that holds only its header gets a row as well.
     files = records.where(F.col("record_no") <= 0).select("file_name")
@@ -29,10 +38,10 @@ def audit_sales_records(warehouse: Warehouse, records: DataFrame) -> DataFrame:
         union_all(verdicts, files)
         .groupBy("file_name")
         .agg(
-            F.count("record_no").alias("n_records"),
-            *(F.count_if(cause == name).alias(f"n_{name}") for name in deliveries.CAUSES),
-            (F.count("record_no") - F.count(cause)).alias("n_loaded"),
-            total(verdicts, "sales").alias("loaded_sales"),
+            n_where(F.lit(True)).alias("n_records"),
+            *(n_where(cause == name).alias(f"n_{name}") for name in deliveries.CAUSES),
+            n_where(cause.isNull()).alias("n_loaded"),
+            F.sum(F.when(cause.isNull(), F.col("sales"))).alias("loaded_sales"),
         )
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.analysis.dimensions import DIMENSIONS
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import fixed_partitions
 from tallyhouse.sources.mergeable import MergeableTable, hash_buckets
 
 _KEY, *_ATTRIBUTES = DIMENSIONS["customers"]
@@ -16,7 +16,7 @@ _KEY, *_ATTRIBUTES = DIMENSIONS["customers"]
 def create(table: MergeableTable, line_schema: StructType, n_buckets: int | None = None) -> None:
     """Start the table empty, by default with one bucket for each shuffle partition."""
     schema = _latest(_sightings(table.spark.createDataFrame([], line_schema))).schema
-    table.create_empty(schema, hash_buckets([_KEY], n_buckets or shuffle_partitions(table.spark)))
+    table.create_empty(schema, hash_buckets([_KEY], n_buckets or fixed_partitions(table.spark)))
 
 
 def merge_lines(table: MergeableTable, lines: DataFrame) -> None:
@@ -25,7 +25,7 @@ def merge_lines(table: MergeableTable, lines: DataFrame) -> None:
     A customer's attributes are those of their latest line, by arrival time and then line id.
     Neither the order of batches nor repeating one matters.
     """
-    table.merge(_latest(_sightings(lines)), lambda stored, new: _latest(stored.unionByName(new)))
+    table.merge(_latest(_sightings(lines)), [_KEY], resolve=_latest)
 
 
 def read(table: MergeableTable) -> DataFrame:

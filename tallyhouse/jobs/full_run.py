@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import listings, sales
-from tallyhouse.jobs.steps import fingerprint, run_steps
+from tallyhouse.jobs.steps import run_steps
 from tallyhouse.operators.aggregates import union_labelled
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -34,13 +34,15 @@ def run_all(
         if stop_after not in outputs:
             raise ValueError(f"stop_after must be one of {', '.join(outputs)}")
         steps = steps[: outputs.index(stop_after) + 1]
-    inputs_id = "_".join(fingerprint(warehouse.spark, path) for path in (listings_dir, sales_dir))
-    run_steps(warehouse, steps, inputs_id)
+    run_steps(warehouse, steps, resume=True)
 
 
 def output_sizes(warehouse: Warehouse) -> DataFrame:
-    """The number of rows in each main output of a finished :func:`run_all`, as read back."""
-    outputs = {listings.EXPORT: listings.read_cleaned(warehouse)}
-    outputs.update({name: warehouse.table(name) for name in MAIN_TABLES})
+    """The number of rows in each finished main output of :func:`run_all`, as read back."""
+    outputs = {name: warehouse.table(name) for name in MAIN_TABLES if warehouse.has_table(name)}
+    if warehouse.has_table(listings.ROW_COUNTS):
+        outputs = {listings.EXPORT: listings.read_cleaned(warehouse), **outputs}
+    if not outputs:
+        return warehouse.spark.createDataFrame([], "output_name string, n_rows bigint")
     sizes = {name: rows.agg(F.count("*").alias("n_rows")) for name, rows in outputs.items()}
     return union_labelled(sizes, "output_name")

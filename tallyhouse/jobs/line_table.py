@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analysis.corrections import DELETE, newest_changes
-from tallyhouse.operators.skew import Lookup
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import fixed_partitions
 from tallyhouse.sources.mergeable import MergeableTable
 
 # Neighbouring line ids share a bucket, so corrections to recent lines rewrite few buckets.
@@ -25,24 +24,17 @@ def create(
     ids_per_run: int = LINE_IDS_PER_RUN,
 ) -> None:
     """Start the table from ``lines``, by default with one bucket for each shuffle partition."""
-    n_buckets = n_buckets or shuffle_partitions(table.spark)
+    n_buckets = n_buckets or fixed_partitions(table.spark)
     unchanged = {"change_id": F.lit(None).cast("long"), "change_kind": F.lit(None).cast("string")}
     table.create(lines.withColumns(unchanged), f"pmod(line_id div {ids_per_run}, {n_buckets})")
 
 
 def apply_corrections(table: MergeableTable, changes: DataFrame) -> None:
     """Merge a batch of changes: each replaces all rows of its line, or deletes them."""
-    table.merge(newest_changes(changes), _corrected)
+    table.merge(newest_changes(changes), ["line_id"], resolve=newest_changes)
 
 
 def read(table: MergeableTable) -> DataFrame:
     """The current lines."""
     rows = table.read()
     return rows.where(~F.col("change_kind").eqNullSafe(DELETE)).drop("change_id", "change_kind")
-
-
-def _corrected(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    is_original = F.col("change_id").isNull()
-    changed_ids = Lookup(changes.select("line_id"), ["line_id"])
-    untouched = changed_ids.join(stored.where(is_original), "anti")
-    return untouched.unionByName(newest_changes(stored.where(~is_original).unionByName(changes)))

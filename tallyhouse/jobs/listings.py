@@ -19,6 +19,7 @@ from tallyhouse.sources.warehouse import Warehouse
 RAW = "raw_listings"
 FILL_VALUES = "listing_fill_values"
 EXPORT = "cleaned_listings"
+ROW_COUNTS = "listing_row_counts"
 
 
 def explore(warehouse: Warehouse, input_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def explore(warehouse: Warehouse, input_dir: str) -> DataFrame:
         loading.load_step(RAW, input_dir, LISTING_FILES),
         table_step("listing_summary", RAW, profiling.describe),
         table_step("listing_shape", RAW, profiling.shape),
-        Step("listing_preview", RAW, _store_preview),
+        Step("listing_preview", _store_preview, source=RAW),
     ]
     run_steps(warehouse, steps)
     return warehouse.table("listing_summary")
@@ -52,9 +53,9 @@ def cleaning_steps(input_dir: str) -> list[Step]:
     return [
         loading.load_step(RAW, input_dir, LISTING_FILES),
         table_step(FILL_VALUES, RAW, fill_value_table),
-        Step(EXPORT, FILL_VALUES, _export),
-        Step("listing_gaps", FILL_VALUES, _store_gaps),
-        Step("listing_row_counts", EXPORT, _store_row_counts),
+        Step(EXPORT, _export, source=FILL_VALUES),
+        Step("listing_gaps", _store_gaps, source=FILL_VALUES),
+        Step(ROW_COUNTS, _store_row_counts, source=EXPORT),
     ]
 
 
@@ -94,4 +95,4 @@ def _store_gaps(warehouse: Warehouse) -> None:
 def _store_row_counts(warehouse: Warehouse) -> None:
     before = warehouse.table(RAW).agg(F.count("*").alias("rows_before"))
     after = read_cleaned(warehouse).agg(F.count("*"))
-    warehouse.replace("listing_row_counts", before.withColumn("rows_after", after.scalar()))
+    warehouse.replace(ROW_COUNTS, before.withColumn("rows_after", after.scalar()))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -55,7 +56,8 @@ def load_files(warehouse: Warehouse, input_dir: str, table: str, layout: CsvLayo
 
 def load_step(table: str, input_dir: str, layout: CsvLayout) -> Step:
     """:func:`load_files` as the first step of a job."""
-    return Step(table, None, lambda warehouse: load_files(warehouse, input_dir, table, layout))
+    load = partial(load_files, input_dir=input_dir, table=table, layout=layout)
+    return Step(table, load, input_dir=input_dir)
 
 
 def rows_with_positions(warehouse: Warehouse, table: str, layout: CsvLayout) -> DataFrame:

@@ -1,5 +1,7 @@
 """Sales lines stored in one folder per order month, and added to delivery by delivery."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -14,12 +16,15 @@ _PARTITIONS = ("month", "delivery")
 def add_delivery(lines: DataFrame, path: str, delivery: str) -> None:
     """Add the lines of one delivery, each to the month of its order.
 
-    Within a month, every delivery has a subfolder of its own name. So no stored row is read or
-    rewritten, and handing in a delivery again, whole or after a stop, only replaces its own rows.
+    Within a month, every delivery has a subfolder of its own name, so no stored row is read or
+    rewritten. A delivery that has been added is skipped if it comes again, and one that stopped
+    halfway replaces only its own rows.
     """
-    if not delivery:
-        raise ValueError("A delivery needs a name")
-    Folder(lines.sparkSession, path).make("")
+    if not re.fullmatch(r"\w[\w.-]*", delivery):
+        raise ValueError(f"{delivery!r} is not a name of letters, digits, dots and dashes")
+    folder, receipt = Folder(lines.sparkSession, path), f"_deliveries/{delivery}"
+    if folder.exists(receipt):
+        return
     (
         lines.withColumns({"month": order_month(lines), "delivery": F.lit(delivery)})
         # Few files for each month, while a month with most of the rows is still split over tasks.
@@ -29,6 +34,7 @@ def add_delivery(lines: DataFrame, path: str, delivery: str) -> None:
         .partitionBy(*_PARTITIONS)
         .parquet(path)
     )
+    folder.create_text(receipt, "")
 
 
 def read(spark: SparkSession, path: str, schema: StructType = schemas.STORED_LINE) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import itertools
 import logging
 import posixpath
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
@@ -18,48 +17,58 @@ from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-MAX_CONCURRENT_STEPS = 4
+MAX_CONCURRENT_STEPS = 8
 
 
 @dataclass(frozen=True)
 class Step:
-    """Writes the warehouse folder ``output``. ``source`` is the latest output that it reads."""
+    """Writes the warehouse folder ``output``.
+
+    It reads either the files in ``input_dir``, or the output ``source`` and what that came from.
+    """
 
     output: str
-    source: str | None
     write: Callable[[Warehouse], object]
+    source: str | None = None
+    input_dir: str | None = None
 
 
 def table_step(output: str, source: str, build: Callable[[DataFrame], DataFrame]) -> Step:
     """The step that stores ``build(table source)`` as the table ``output``."""
-    return Step(output, source, lambda store: store.replace(output, build(store.table(source))))
+    return Step(output, lambda store: store.replace(output, build(store.table(source))), source)
 
 
-def run_steps(warehouse: Warehouse, steps: Sequence[Step], inputs_id: str | None = None) -> None:
-    """Run the steps in order; neighbours with the same source run side by side.
+def run_steps(warehouse: Warehouse, steps: Sequence[Step], resume: bool = False) -> None:
+    """Run each step once its source, which must be listed before it, is stored.
 
-    With ``inputs_id``, a finished output is stamped with it, and one that already carries the
-    stamp is left as it is. The stamp lies in the output's folder and so goes with its data.
+    With ``resume``, a finished output is stamped with the input files that it stems from, and one
+    that already has that stamp is kept. The stamp lies in the output's folder and goes with it.
     """
+    started: dict[str, Future[str | None]] = {}
 
-    def run(step: Step) -> None:
+    def run(step: Step) -> str | None:
+        if step.source is not None:
+            inputs_id = started[step.source].result()
+        else:
+            inputs_id = fingerprint(warehouse.spark, step.input_dir) if resume else None
         stamp = posixpath.join(step.output, f"_built_from_{inputs_id}")
-        if inputs_id and warehouse.folder.exists(stamp):
-            log.info("Keeping %s, which is up to date", step.output)
-            return
-        step.write(warehouse)
-        if inputs_id:
-            warehouse.folder.create_text(stamp, "")
-        log.info("Stored %s", step.output)
+        if resume and warehouse.folder.exists(stamp):
+            if warehouse.has_table(step.output):
+                warehouse.register(step.output)
+            log.info("Kept %s, which is up to date", step.output)
+        else:
+            step.write(warehouse)
+            if resume:
+                warehouse.folder.create_text(stamp, "")
+            log.info("Stored %s", step.output)
+        return inputs_id
 
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        for _, siblings in itertools.groupby(steps, key=lambda step: step.source):
-            running = [
-                pool.submit(inheritable_thread_target(warehouse.spark)(run), step)
-                for step in siblings
-            ]
-            for outcome in running:
-                outcome.result()
+        for step in steps:
+            with_job_properties = inheritable_thread_target(warehouse.spark)(run)
+            started[step.output] = pool.submit(with_job_properties, step)
+    for outcome in started.values():
+        outcome.result()
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

@@ -33,8 +33,8 @@ def predict_prices(listings: DataFrame) -> DataFrame:
         F.get(words(F.col("title")), 0).alias("brand"),
         F.zeroifnull(_log(F.col("list_price"))).alias("estimate"),
     )
-    is_training = F.col("split") == TRAIN
-    n_training, typical = rows.where(is_training).agg(F.count("*"), _median(_log(F.col(PRICE)))).first()
+    training = rows.where(F.col("split") == TRAIN)
+    n_training, typical = training.agg(F.count("*"), _median(_log(F.col(PRICE)))).first()
     if typical is None:
         prediction = F.lit(0.0 if n_training else None).cast("double")
     else:

@@ -54,7 +54,7 @@ def repeated_pairs(
     if max(histogram, default=0) <= limit:
         candidates = candidates.where(F.col("n_ordinary") > 1)
 
-    pairs = items.join(candidates, item="item_a", n="n_a", giants="giants_a")
+    pairs = items.join(checkpoint(candidates), item="item_a", n="n_a", giants="giants_a")
     pairs = items.join(pairs, item="item_b", n="n_b", giants="giants_b")
     n_together = F.col("n_ordinary") + F.size(F.array_intersect("giants_a", "giants_b"))
     by_chance = F.col("n_a").cast("double") * F.col("n_b") / sum(histogram.values())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import Lookup
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, materialize
 
 
 def linked_groups(memberships: DataFrame, item: str, key: str) -> DataFrame:
@@ -33,23 +33,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the graph shrinks by a constant factor and even a chain needs only logarithmically many passes.
     Nodes that have no edge but to themselves are left out.
     """
-    contractions: list[Lookup] = []
-    while True:
-        arcs = checkpoint(_both_directions(edges))
-        contraction = Lookup(_merge_targets(arcs, seed=len(contractions)), ["node"])
-        if contraction.is_empty:
-            break
-        contractions.append(contraction)
-        edges = contraction.join(arcs, node="a", target="new_a")
-        edges = contraction.join(edges, node="b", target="new_b")
+    passes: list[Lookup] = []
+    while not passes or not passes[-1].is_empty:
+        arcs = materialize(_both_directions(edges))
+        merges = Lookup(_merge_targets(arcs, seed=len(passes)), ["node"])
+        passes.append(merges)
+        edges = merges.join(arcs, node="a", target="new_a")
+        edges = merges.join(edges, node="b", target="new_b")
         edges = edges.select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
 
-    # Follow the merges from the last pass back to the first, so that the small tables meet first.
-    roots = (contractions.pop() if contractions else contraction).rows
-    for contraction in reversed(contractions):
-        later = Lookup(roots, ["node"])
-        roots = later.join(contraction.rows, "left", node="target", target="root")
-        roots = roots.select("node", F.coalesce("root", "target").alias("target"))
+    # Large passes are resolved from the last one back, so that each is shuffled only once.
+    later: list[Lookup] = []
+    for merges in reversed(passes[1:-1]):
+        if merges.broadcasts():
+            later = [merges, *later]
+        else:
+            later = [Lookup(_followed(merges.rows, later), ["node"])]
+    roots = checkpoint(_followed(passes[0].rows, later))
     least = roots.groupBy("target").agg(F.min("node").alias("group_id"))
     return Lookup(least, ["target"]).join(roots).select("node", "group_id")
 
@@ -61,10 +61,23 @@ def _both_directions(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(arcs: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours hashes lowest under ``seed``."""
+    """For each node, whichever of itself and its neighbours hashes lowest under ``seed``.
+
+    The first pass, and any node with one neighbour, goes by the least node instead. That collapses
+    stars and single edges at once, of which hashing would leave half.
+    """
     own, neighbour = (
         F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
         for end in ("a", "b")
     )
-    lowest = F.min(F.least(own, neighbour))
-    return arcs.groupBy(F.col("a").alias("node")).agg(lowest["node"].alias("target"))
+    by_hash, least = F.min(F.least(own, neighbour))["node"], F.min(F.least("a", "b"))
+    target = least if seed == 0 else F.when(F.count("*") == 1, least).otherwise(by_hash)
+    return arcs.groupBy(F.col("a").alias("node")).agg(target.alias("target"))
+
+
+def _followed(targets: DataFrame, later_passes: list[Lookup]) -> DataFrame:
+    """Move each node's target on to wherever the later passes merged it."""
+    for merges in later_passes:
+        moved = merges.join(targets, "left", node="target", target="next")
+        targets = moved.select("node", F.coalesce("next", "target").alias("target"))
+    return targets

@@ -20,14 +20,24 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
 def head(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
-    """The first ``n`` rows by ascending ``order``, then by the other columns; nulls come first."""
-    return df.orderBy(*_total_order(df, order)).limit(n)
+    """The first ``n`` rows by ascending ``order``, then by the other columns; nulls come first.
+
+    A scan of the leading column finds the cut-off, so that the scan of whole rows can skip files.
+    """
+    keys = _total_order(df, order)
+    lead = keys[0]
+    cutoff = df.select(lead).orderBy(lead).limit(n).agg(F.max(lead)).scalar()
+    return df.where(lead.isNull() | (lead <= cutoff)).orderBy(*keys).limit(n)
 
 
 def tail(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
     """The last ``n`` rows in the order of :func:`head`."""
     keys = _total_order(df, order)
-    return df.orderBy(*(key.desc() for key in keys)).limit(n).orderBy(*keys)
+    lead = keys[0]
+    last_leads = df.select(lead).orderBy(lead.desc()).limit(n)
+    cutoff = last_leads.agg(F.min(lead)).scalar()
+    rows = df.where(lead.isNull() | (lead >= cutoff))
+    return rows.orderBy(*(key.desc() for key in keys)).limit(n).orderBy(*keys)
 
 
 def head_and_tail(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import present
 from tallyhouse.operators.aggregates import per_column, stack_values
 from tallyhouse.operators.skew import running_total
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import checkpoint
 
 # A sketched quantile is at most one part in SKETCH_ACCURACY of the rows from the true one.
@@ -49,7 +50,8 @@ def exact_quantiles(
     margin = 3 / SKETCH_ACCURACY
     edges = [min(max(q + side, 0.0), 1.0) for q in fractions.values() for side in (-margin, margin)]
     sketches = per_column(
-        df,
+        # One sketch for each input split would be too many for the task that merges them.
+        df.coalesce(shuffle_partitions(df.sparkSession)),
         columns,
         lambda value: {
             "n": F.count(value),

@@ -5,12 +5,16 @@ Larger values come first and missing values last. Tied rows share a rank and lea
 
 from __future__ import annotations
 
+import decimal
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from tallyhouse.functions.columns import present
+from tallyhouse.functions.columns import MAX_DECIMAL_PRECISION, present
+from tallyhouse.functions.numbers import number_array
 from tallyhouse.operators.skew import Lookup, running_total
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import checkpoint
@@ -45,12 +49,17 @@ def top_ranks(df: DataFrame, measure: str, k: int, name: str, by: Sequence[str]
     twice; checkpoint it first if it is costly.
     """
     df = df.withColumn(measure, present(df, measure))
-    order = Window.partitionBy(*by).orderBy(F.desc(measure))
+    values = df.select(*by, measure)
+    if by:
+        place = F.row_number().over(Window.partitionBy(*by).orderBy(F.desc(measure)))
+        first_rows = values.withColumn("_place", place).where(F.col("_place") <= k)
+    else:
+        first_rows = top_k(values, measure, k, ties=[])
     leaders = (
-        df.select(*by, measure, F.row_number().over(order).cast("long").alias(name))
-        .where(F.col(name) <= k)
-        .groupBy(*by, measure)
-        .agg(F.min(name).alias(name))
+        first_rows.groupBy(*by)
+        .agg(F.sort_array(F.collect_list(F.struct(measure)), asc=False).alias("_best"))
+        .withColumn("_value", F.explode(F.array_distinct("_best")))
+        .select(*by, "_value.*", F.array_position("_best", F.col("_value")).alias(name))
     )
     return Lookup(leaders, [*by, measure]).join(df)
 
@@ -86,38 +95,23 @@ def with_running_standing(df: DataFrame, measure: str) -> DataFrame:
     bands before it are added.
     """
     banded = _with_bands(checkpoint(df.withColumn(measure, present(df, measure))), measure)
-    # One row for each band, so at most 2 * _MAX_CUTS.
-    bands = banded.groupBy("_band").agg(F.count("*").alias("rows"), F.sum(measure).alias("sum"))
-    in_order = Window.orderBy("_band")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    band_totals = bands.select(
-        "_band",
-        F.col("rows").alias("_band_rows"),
-        F.col("sum").alias("_band_sum"),
-        F.zeroifnull(F.sum("rows").over(earlier)).alias("_rows_before"),
-        F.zeroifnull(F.sum("sum").over(earlier)).alias("_sum_before"),
-        F.sum("rows").over(every).alias("rows_in_all"),
-        F.sum("sum").over(every).alias("sum_in_all"),
-    )
+    row_offsets, sum_offsets = _band_offsets(banded, measure)
 
     # The rows of an odd band all tie and need no order, so they are spread over many tasks.
-    all_tied = F.col("_band") % 2 == 1
+    band, all_tied = F.col("_band"), F.col("_band") % 2 == 1
     spread = F.when(all_tied, F.hash(F.spark_partition_id(), *df.columns))
     within = Window.partitionBy("_band", "_spread").orderBy(F.desc(measure))
-    rows_within = F.when(all_tied, F.col("_band_rows")).otherwise(F.count("*").over(within))
-    sum_within = F.when(all_tied, F.col("_band_sum")).otherwise(F.sum(measure).over(within))
-    return (
-        banded.withColumn("_spread", spread)
-        .join(F.broadcast(band_totals), "_band")
-        .select(
-            *df.columns,
-            (F.col("_rows_before") + F.rank().over(within) - 1).alias("rows_ahead"),
-            (F.col("_rows_before") + rows_within).alias("rows_through"),
-            (F.col("_sum_before") + F.zeroifnull(sum_within)).alias("sum_through"),
-            "rows_in_all",
-            "sum_in_all",
-        )
+
+    def through(offsets: Column, aggregate: Column) -> Column:
+        return F.when(all_tied, offsets[band + 1]).otherwise(offsets[band] + aggregate.over(within))
+
+    return banded.withColumn("_spread", spread).select(
+        *df.columns,
+        (row_offsets[band] + F.rank().over(within) - 1).alias("rows_ahead"),
+        through(row_offsets, F.count("*")).alias("rows_through"),
+        through(sum_offsets, F.sum(measure)).alias("sum_through"),
+        F.element_at(row_offsets, -1).alias("rows_in_all"),
+        F.element_at(sum_offsets, -1).alias("sum_in_all"),
     )
 
 
@@ -128,9 +122,10 @@ def _with_bands(df: DataFrame, measure: str) -> DataFrame:
     as do the missing values at the very end.
     """
     n_bands = min(_CUTS_PER_PARTITION * shuffle_partitions(df.sparkSession), _MAX_CUTS)
-    quantiles = F.percentile_approx(measure, [i / n_bands for i in range(1, n_bands)], 4 * n_bands)
-    cuts = sorted(set(df.agg(quantiles).first()[0] or []), reverse=True)
-    cut_array = F.lit(cuts).cast(f"array<{df.schema[measure].dataType.simpleString()}>")
+    fractions = number_array([i / n_bands for i in range(1, n_bands)], DoubleType())
+    quantiles = df.agg(F.percentile_approx(measure, fractions, 4 * n_bands)).first()[0]
+    cuts = sorted(set(quantiles or []), reverse=True)
+    cut_array = number_array(cuts, df.schema[measure].dataType)
     value, n_above = F.col(measure), F.col("_band")
 
     # A binary search for the number of cuts above the value, one projection for each step.
@@ -144,3 +139,19 @@ def _with_bands(df: DataFrame, measure: str) -> DataFrame:
         .when(F.get(cut_array, n_above) == value, 2 * n_above + 1)
         .otherwise(2 * n_above),
     )
+
+
+def _band_offsets(banded: DataFrame, measure: str) -> tuple[Column, Column]:
+    """Arrays whose element ``b`` is the row count, and the sum, of all bands before band ``b``."""
+    bands = banded.groupBy("_band").agg(
+        F.count("*").alias("rows"), F.zeroifnull(F.sum(measure)).alias("sum")
+    )
+    # At most 2 * _MAX_CUTS rows.
+    found = {row["_band"]: row for row in bands.collect()}
+
+    def offsets(name: str) -> Column:
+        parts = [found[b][name] if b in found else 0 for b in range(max(found, default=0) + 1)]
+        with decimal.localcontext(decimal.Context(prec=MAX_DECIMAL_PRECISION)):
+            return number_array(accumulate(parts, initial=0), bands.schema[name].dataType)
+
+    return offsets("rows"), offsets("sum")

@@ -8,7 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
@@ -18,8 +18,8 @@ from tallyhouse.operators.aggregates import stack_values
 # The rank error of a quantile sketch of this size is below 0.04% in 99 cases of 100.
 QUANTILE_SKETCH_SIZE = 8192
 
-# A distinct-count sketch with 2^16 registers has a standard error of about 0.4%.
-DISTINCT_SKETCH_BITS = 16
+# A distinct-count sketch with 2^15 registers has a standard error of about 0.6%.
+DISTINCT_SKETCH_BITS = 15
 
 # Sketches are merged in two steps, so that no task merges those of all input partitions.
 _FIRST_STEP_GROUPS = 256
@@ -48,8 +48,7 @@ def approx_quantiles(
         return F.when(F.col("n_values") > 0, unscaled.cast(data_type))
 
     return (
-        df.withColumn("_step", _first_step_group())
-        .groupBy(*by, "_step")
+        _first_step(df, by)
         .agg(F.count(value).alias("n_values"), partial.alias("sketch"))
         .groupBy(*by)
         .agg(F.sum("n_values").alias("n_values"), merged.alias("sketch"))
@@ -67,10 +66,9 @@ def frequent_values(df: DataFrame, min_share: float = 0.01) -> DataFrame:
     partial = F.call_function("approx_top_k_accumulate", F.col("value"), n_tracked)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), n_tracked)
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), n_listed)
+    values = stack_values(df, {name: column(name) for name in text_columns(df)}, "string")
     return (
-        stack_values(df, {name: column(name) for name in text_columns(df)}, "string")
-        .withColumn("_step", _first_step_group())
-        .groupBy("column_name", "_step")
+        _first_step(values, ["column_name"])
         .agg(F.count("*").alias("n_values"), partial.alias("sketch"))
         .groupBy("column_name")
         .agg(F.sum("n_values").alias("n_values"), merged.alias("sketch"))
@@ -79,16 +77,26 @@ def frequent_values(df: DataFrame, min_share: float = 0.01) -> DataFrame:
     )
 
 
-def distinct_sketch(value: Column) -> Column:
-    """Aggregate: a storable summary of the distinct non-null values."""
-    # The sketch would skip empty text, but not its hash.
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), DISTINCT_SKETCH_BITS)
+def distinct_sketches(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """For each group: ``n_rows`` and, for each column, a storable sketch of its non-null values."""
+
+    def sketch(name: str) -> Column:
+        # The sketch would skip empty text, but not its hash.
+        value = F.when(column(name).isNotNull(), F.xxhash64(column(name)))
+        return F.hll_sketch_agg(value, DISTINCT_SKETCH_BITS).alias(name)
+
+    return (
+        _first_step(df, by)
+        .agg(F.count("*").alias("n_rows"), *map(sketch, columns))
+        .groupBy(*by)
+        .agg(F.sum("n_rows").alias("n_rows"), *(F.hll_union_agg(n).alias(n) for n in columns))
+    )
 
 
 def distinct_estimate(sketch: Column) -> Column:
-    """Aggregate: the number of distinct values behind several :func:`distinct_sketch` results."""
+    """Aggregate: the number of distinct values behind several :func:`distinct_sketches`."""
     return F.hll_sketch_estimate(F.hll_union_agg(sketch))
 
 
-def _first_step_group() -> Column:
-    return F.spark_partition_id() % _FIRST_STEP_GROUPS
+def _first_step(df: DataFrame, by: Sequence[str]) -> GroupedData:
+    return df.withColumn("_step", F.spark_partition_id() % _FIRST_STEP_GROUPS).groupBy(*by, "_step")

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import math
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,17 +58,18 @@ class Lookup:
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
         self.rows = checkpoint(rows)
         self.keys = list(keys)
-        self.n_bytes = self.rows.agg(F.sum(_row_bytes(rows))).first()[0] or 0
+        sizes = [F.zeroifnull(F.sum(_bytes(rows, names))) for names in (rows.columns, keys)]
+        self._n_bytes, self._n_key_bytes = self.rows.agg(*sizes).first()
 
     @property
     def is_empty(self) -> bool:
         """Whether the table has no rows."""
-        return self.n_bytes == 0
+        return self._n_bytes == 0
 
-    @property
-    def is_small(self) -> bool:
-        """Whether the table may be broadcast."""
-        return self.n_bytes <= MAX_BROADCAST_BYTES
+    def broadcasts(self, how: str = "inner") -> bool:
+        """Whether such a join leaves the other table in place. Semi and anti need only the keys."""
+        n_bytes = self._n_key_bytes if how in ("semi", "anti") else self._n_bytes
+        return n_bytes <= MAX_BROADCAST_BYTES
 
     def join(self, facts: DataFrame, how: str = "inner", **renamed: str) -> DataFrame:
         """Join ``facts`` to this table, null keys included.
@@ -79,7 +78,7 @@ class Lookup:
         """
         rows = self.rows.toDF(*(renamed.get(name, name) for name in self.rows.columns))
         keys = [renamed.get(key, key) for key in self.keys]
-        if self.is_small:
+        if self.broadcasts(how):
             return join_on_equal(facts, F.broadcast(rows), keys, how)
 
         n_salts = _salt_count(facts, keys)
@@ -104,13 +103,14 @@ def _salt_count(facts: DataFrame, keys: Sequence[str]) -> Column:
     return F.when(key_hash.isin(list(shares)), count_of[key_hash]).otherwise(1)
 
 
-def _row_bytes(df: DataFrame) -> Column:
+def _bytes(df: DataFrame, names: Sequence[str]) -> Column:
+    """About how much memory the named columns take in one row."""
     varying = [
-        F.zeroifnull(F.octet_length(column(field.name).cast("string")))
-        for field in df.schema
-        if not isinstance(field.dataType, NumericType)
+        F.zeroifnull(F.octet_length(column(name).cast("string")))
+        for name in names
+        if not isinstance(df.schema[name].dataType, NumericType)
     ]
-    return reduce(operator.add, varying, F.lit(_BYTES_PER_FIELD * len(df.columns)).cast("long"))
+    return sum(varying, F.lit(_BYTES_PER_FIELD * len(names)).cast("long"))
 
 
 def running_total(

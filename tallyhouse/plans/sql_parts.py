@@ -23,8 +23,8 @@ def typed(text: str, data_type: str) -> str:
     """Text as a value of the type, or null if it does not read as one."""
     if data_type == "string":
         return text
-    pattern = _PADDING + _PATTERN_OF_TYPE[data_type] + _PADDING
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS {data_type}) END"
+    matches = f"regexp_full_match({text}, '{_PADDING}{_PATTERN_OF_TYPE[data_type]}{_PADDING}')"
+    return f"CASE WHEN {matches} THEN try_cast({text} AS {data_type}) END"
 
 
 ORDERED_ON = valid_date("order_date")

@@ -11,7 +11,7 @@ from tallyhouse.sources.mergeable import MergeableTable
 from tallyhouse.sources.scratch import new_folder
 from tallyhouse.sources.warehouse import Warehouse
 
-SALES_PER_CATEGORY = """
+CATEGORY_TOTALS = """
 SELECT category, sum(CAST(sales AS DECIMAL(38, 4))) AS total_sales
 FROM order_lines GROUP BY category ORDER BY total_sales DESC NULLS LAST"""
 
@@ -30,14 +30,14 @@ def table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 TABLE_REPLACE_SQL = "FROM order_lines"
 
 
-def table_query(spark: SparkSession, data_dir: str, question: str = SALES_PER_CATEGORY) -> DataFrame:
+def table_query(spark: SparkSession, data_dir: str, question: str = CATEGORY_TOTALS) -> DataFrame:
     """The answer to a SQL question over the stored table ``order_lines``."""
     warehouse = Warehouse.in_scratch(spark, "tables")
     warehouse.replace("order_lines", order_lines(spark, data_dir))
     return warehouse.sql(question)
 
 
-TABLE_QUERY_SQL = SALES_PER_CATEGORY
+TABLE_QUERY_SQL = CATEGORY_TOTALS
 
 
 def table_rebuild(spark: SparkSession, data_dir: str, definition: str = PLACES) -> DataFrame:

@@ -58,12 +58,10 @@ LISTING = StructType(
 )
 
 # A listing after cleaning: its price is a number, and stock may hold a fractional mean.
+_FRACTIONAL = {name: StructField(name, DoubleType()) for name in ("final_price", "stock")}
 CLEANED_LISTING = StructType(
     [
-        *(
-            StructField(field.name, DoubleType()) if field.name in ("final_price", "stock") else field
-            for field in LISTING
-        ),
+        *(_FRACTIONAL.get(field.name, field) for field in LISTING),
         StructField("quantity", LongType()),
         StructField("total_amount", DoubleType()),
     ]

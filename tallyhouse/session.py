@@ -33,6 +33,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """The number of table buckets or state partitions, which Spark cannot adapt later.
+
+    It is the number of shuffle partitions if the user has chosen one, and else that of cores.
+    """
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or spark.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def using_database(spark: SparkSession, database: str) -> Iterator[None]:
     """Within the block, bare table names refer to ``database``."""

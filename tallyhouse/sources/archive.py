@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources import dataset
 from tallyhouse.sources.csv_format import LISTING_FILES, SALES_FILES, CsvLayout, charset
 from tallyhouse.sources.scratch import new_folder
 
-# A longer file is restored in several pieces, so that no task has to write or read all of it.
-RECORDS_PER_PIECE = 10_000
+RECORDS_PER_FILE = 100_000
+
+# Spark's increasing row ids start anew at a multiple of this in every task.
+_ROW_IDS_PER_TASK = 2**33
 
 
 def listing_records(archive: DataFrame) -> DataFrame:
@@ -24,25 +25,25 @@ def sales_records(archive: DataFrame) -> DataFrame:
 
 
 def restore_files(
-    records: DataFrame, path: str, layout: CsvLayout, records_per_piece: int = RECORDS_PER_PIECE
+    records: DataFrame, path: str, layout: CsvLayout, records_per_file: int = RECORDS_PER_FILE
 ) -> None:
     """Write archived records back to CSV files in a new folder, to run a job on them again.
 
-    Each file gets a subfolder of numbered pieces. Every piece starts with the layout's header
-    and holds its records in their order, byte for byte.
+    Records keep their bytes and their order, but are packed into files of even size that each
+    start with the layout's header. So neither one huge delivery nor millions of tiny ones slow the
+    job down.
     """
-    piece = F.format_string("%015d", F.floor(F.col("record_no") / records_per_piece))
-    body = records.where(F.col("record_no") > 0).withColumn("piece", piece)
-    header = {"record_no": F.lit(0), "record": F.lit(",".join(layout.schema.names))}
-    headers = records.select("file_name", piece.alias("piece")).distinct().withColumns(header)
+    position = ["file_name", "record_no"]
+    opens_file = F.monotonically_increasing_id() % _ROW_IDS_PER_TASK % records_per_file == 0
+    header = F.when(opens_file, ",".join(layout.schema.names))
     # The text sink writes a string's bytes as they are, whatever encoding they are in.
-    encoded = F.encode("record", charset(layout.encoding)).cast("string")
+    encoded = F.encode(F.concat_ws("\n", header, "record"), charset(layout.encoding)).cast("string")
     (
-        body.unionByName(headers)
-        .repartition(shuffle_partitions(records.sparkSession), "file_name", "piece")
-        .sortWithinPartitions("file_name", "piece", "record_no")
-        .select("file_name", "piece", encoded.alias("value"))
-        .write.partitionBy("file_name", "piece")
+        records.where(F.col("record_no") > 0)
+        .repartitionByRange(*position)
+        .sortWithinPartitions(*position)
+        .select(encoded.alias("value"))
+        .write.option("maxRecordsPerFile", records_per_file)
         .text(path)
     )
 

@@ -22,10 +22,11 @@ STRETCH_LINES = 10_000
 
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,\n]*+)'
-_WELL_FORMED = rf"{_FIELD}(?:,{_FIELD})*+\r?\n"
-_LINE = r"[^\n]*+\n"
+# A line without quotes is the common case, and much quicker to match as a whole.
+_WELL_FORMED = rf'(?:[^"\n]*+|{_FIELD}(?:,{_FIELD})*+\r?)'
+_LINE = r"[^\n]*+"
 _UNFINISHED = rf'(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
-_ENDS_UNFINISHED = rf"\A(?:{_WELL_FORMED}|(?!{_UNFINISHED}){_LINE})*+{_UNFINISHED}"
+_ENDS_UNFINISHED = rf"\A(?:{_WELL_FORMED}\n|(?!{_UNFINISHED}){_LINE}\n)*+{_UNFINISHED}"
 _REST_OF_RECORD = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\n'
 
 _STRETCH = ["file_name", "block", "stretch"]
@@ -48,7 +49,9 @@ def read_records(
     return records.union(_records_of_stretches(_stretches(lines, encoding, stretch_lines)))
 
 
-def stream_records(spark: SparkSession, path: str, encoding: str, files_per_batch: int) -> DataFrame:
+def stream_records(
+    spark: SparkSession, path: str, encoding: str, files_per_batch: int
+) -> DataFrame:
     """The records of the files that arrive below ``path``, as a stream.
 
     Each file is cut by one task, so a feed must deliver files of ordinary size.
@@ -137,16 +140,16 @@ def _seams(stretches: DataFrame) -> DataFrame:
 def _numbered(texts: DataFrame) -> DataFrame:
     records = texts.select("file_name", "first_no", F.posexplode(_split(F.col("text"))))
     record = F.col("col")
-    line_end = F.when(record.endswith("\r\n"), 2).otherwise(1)
+    without_return = F.left(record, F.length(record) - 1)
     return records.select(
         "file_name",
         (F.col("first_no") + F.col("pos")).cast("long").alias("record_no"),
-        F.left(record, F.length(record) - line_end).alias("record"),
+        F.when(record.endswith("\r"), without_return).otherwise(record).alias("record"),
     )
 
 
 def _split(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(f"{_WELL_FORMED}|{_LINE}"), 0)
+    return F.regexp_extract_all(text, F.lit(rf"({_WELL_FORMED}|{_LINE})\n"), 1)
 
 
 def _file_order() -> WindowSpec:

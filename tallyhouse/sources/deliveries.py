@@ -1,12 +1,12 @@
 """Check delivered CSV records against their layout, so that each is loaded or rejected."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tallyhouse.functions.columns import column, snake_case
 from tallyhouse.functions.numbers import parse_as
-from tallyhouse.sources.csv_format import DIALECT, CsvLayout, unless_missing
+from tallyhouse.sources.csv_format import DIALECT, CsvLayout, charset, unless_missing
 from tallyhouse.sources.csv_records import read_records
 
 ACCEPTED, REJECTED = "accepted", "rejected"
@@ -19,8 +19,8 @@ REJECT_COLUMNS = [*POSITION_COLUMNS, "cause", "record"]
 
 # from_csv takes U+FFFF for a line end and then garbles the next record too. While a record is
 # parsed, noncharacters that Unicode sets aside for such internal use stand in for it.
-_PARSER_LINE_END = "\uffff"
-_LINE_END_STAND_IN = "\ufdd0\ufdef\ufdd1"
+_RESERVED = "\uffff"
+_STAND_IN = "\ufdd0\ufdef\ufdd1"
 
 
 def read_deliveries(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
@@ -52,53 +52,56 @@ def verify_headers(records: DataFrame, layout: CsvLayout) -> DataFrame:
 
 def split_fields(records: DataFrame, layout: CsvLayout) -> DataFrame:
     """Drop the headers; add ``has_all_fields`` and each field as text, null where missing."""
-    names = layout.schema.names
-    slots = ", ".join([*(f"_{i} string" for i in range(len(names))), "_malformed string"])
-    reserved, stand_in = F.lit(_PARSER_LINE_END), F.lit(_LINE_END_STAND_IN)
-    parsed = F.from_csv(
-        F.replace("record", reserved, stand_in),
-        slots,
-        {**DIALECT, "columnNameOfCorruptRecord": "_malformed"},
-    )
-    fields = [
-        unless_missing(F.replace(f"_{i}", stand_in, reserved), layout.missing).alias(name)
-        for i, name in enumerate(names)
-    ]
-    has_all_fields = (F.col("record") != "") & F.col("_malformed").isNull()
-    return (
-        records.where(F.col("record_no") > 0)
-        # Behind a generator, the record is parsed once rather than again by every later filter.
-        .select(*POSITION_COLUMNS, "record", F.inline(F.array(parsed)))
-        .select(*POSITION_COLUMNS, "record", has_all_fields.alias("has_all_fields"), *fields)
+    slots = [f"_{i}" for i in range(len(layout.schema))]
+    text, fields = F.col("record"), [F.col(slot) for slot in slots]
+    body = records.where(F.col("record_no") > 0)
+    if charset(layout.encoding) == "UTF-8":
+        body = body.withColumn("_has_reserved", text.rlike(_RESERVED))
+        text = _swapped(text, _RESERVED, _STAND_IN)
+        fields = [_swapped(field, _STAND_IN, _RESERVED) for field in fields]
+
+    schema = ", ".join(f"{slot} string" for slot in (*slots, "_malformed"))
+    parsed = F.from_csv(text, schema, {**DIALECT, "columnNameOfCorruptRecord": "_malformed"})
+    # Behind a generator, the record is parsed once rather than again by every later filter.
+    return body.select("*", F.inline(F.array(parsed))).select(
+        *POSITION_COLUMNS,
+        "record",
+        ((F.col("record") != "") & F.col("_malformed").isNull()).alias("has_all_fields"),
+        *(
+            unless_missing(field, layout.missing).alias(name)
+            for field, name in zip(fields, layout.schema.names)
+        ),
     )
 
 
+def _swapped(text: Column, old: str, new: str) -> Column:
+    return F.when(F.col("_has_reserved"), F.replace(text, F.lit(old), F.lit(new))).otherwise(text)
+
+
 def check_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
-    """One row for each record after the header, with its position and ``outcome``.
+    """One row for each record after the header: its position, typed fields and ``outcome``.
 
-    An accepted record has its typed fields. A rejected one has the first ``cause`` that applies,
-    and its unchanged text as ``record``. Works on streams too.
+    A rejected record also has the first ``cause`` that applies, and its unchanged text as
+    ``record``; its fields are only as good as they could be read. Works on streams too.
     """
-    values = {field.name: parse_as(column(field.name), field.dataType) for field in layout.schema}
-    unreadable = F.lit(False)
-    for field in layout.schema:
-        if not isinstance(field.dataType, StringType):
-            unreadable |= column(field.name).isNotNull() & F.col("_values")[field.name].isNull()
-    cause = (
-        F.when(F.col("record") == "", EMPTY)
-        .when(~F.col("has_all_fields"), BAD_SHAPE)
-        .when(unreadable, BAD_NUMBER)
-    )
-    is_accepted = F.col("cause").isNull()
+    values = {
+        field.name: parse_as(column(field.name), field.dataType)
+        for field in layout.schema
+        if not isinstance(field.dataType, StringType)
+    }
+    cause = F.when(F.col("record") == "", EMPTY).when(~F.col("has_all_fields"), BAD_SHAPE)
+    for name in values:
+        cause = cause.when(column(name).isNotNull() & column(f"_{name}").isNull(), BAD_NUMBER)
+    is_rejected = F.col("cause").isNotNull()
     return (
         split_fields(records, layout)
-        .withColumn("_values", F.struct(*(value.alias(name) for name, value in values.items())))
+        .withColumns({f"_{name}": value for name, value in values.items()})
         .withColumn("cause", cause)
         .select(
             *POSITION_COLUMNS,
             "cause",
-            F.when(~is_accepted, F.col("record")).alias("record"),
-            *(F.when(is_accepted, F.col("_values")[name]).alias(name) for name in values),
-            F.when(is_accepted, ACCEPTED).otherwise(REJECTED).alias("outcome"),
+            F.when(is_rejected, F.col("record")).alias("record"),
+            *(column(f"_{n}").alias(n) if n in values else column(n) for n in layout.schema.names),
+            F.when(is_rejected, REJECTED).otherwise(ACCEPTED).alias("outcome"),
         )
     )

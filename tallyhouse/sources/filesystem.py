@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterable
 from urllib.parse import urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Data files, markers, checksums and partition folders.
+_WRITTEN_BY_SPARK = re.compile(r"part-.*|_.*|\..*\.crc|\w+=.*")
 
 
 class Folder:
@@ -54,7 +58,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Write a small new file. It appears under its name only once it is complete."""
-        draft = self._locate(posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}"))
+        draft = self._locate(posixpath.join(posixpath.dirname(name), f"_{uuid.uuid4().hex}"))
         stream = self._fs.create(draft)
         try:
             stream.write(text.encode())
@@ -76,7 +80,7 @@ def check_replaceable(df: DataFrame, path: str) -> None:
     folder = Folder(df.sparkSession, path)
     names = folder.names()
     for name in names:
-        if not name.startswith(("part-", "_", ".")) and "=" not in name:
+        if not _WRITTEN_BY_SPARK.fullmatch(name):
             raise FileExistsError(f"{path} holds {name!r}, which is not part of an earlier output")
     if names and folder.holds_any(df.inputFiles()):
         raise ValueError(f"Cannot overwrite {path} with a query that reads it")

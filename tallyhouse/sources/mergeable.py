@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.skew import Lookup
 from tallyhouse.sources.filesystem import Folder
-from tallyhouse.sources.scratch import checkpoint
 
 _BUCKET = "bucket"
 _VERSIONS = "versions"
@@ -46,7 +46,7 @@ class MergeableTable:
         ``bucket_rule`` is a SQL expression that maps a row's key to one of a bounded number of
         integers. It is stored, so later sessions place rows the same way.
         """
-        folders = self._write(rows, bucket_rule)
+        folders = self._write(_placed(rows, bucket_rule))
         self._commit({"schema": rows.schema.jsonValue(), "rule": bucket_rule, "folders": folders})
 
     def create_empty(self, schema: StructType, bucket_rule: str) -> None:
@@ -59,19 +59,30 @@ class MergeableTable:
         return self._read(version, version["folders"].values())
 
     def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        """Replace the buckets that ``changes`` touch by ``combine(their rows, changes)``."""
-        version = self._current()
-        changes = checkpoint(changes)
-        buckets = changes.select(F.expr(version["rule"])).distinct()
-        touched = {f"{_BUCKET}={bucket}" for (bucket,) in buckets.collect()}
-        if not touched:
+        """Replace all stored rows of each key in ``changes``, which has one row for each key.
+
+        They are replaced by the change itself or, with ``resolve``, by what that function makes
+        of those stored rows and the changes together. The bucket rule may use only ``keys``.
+        """
+        version, changed = self._current(), Lookup(changes, keys)
+        if changed.is_empty:
             return
-        folders = version["folders"]
+        rule, folders = version["rule"], version["folders"]
+        touched = [f"{_BUCKET}={n}" for (n,) in changed.rows.selectExpr(rule).distinct().collect()]
         stored = self._read(version, [folders.pop(name) for name in touched if name in folders])
-        merged = combine(stored, changes).select(*stored.columns)
-        self._commit({**version, "folders": folders | self._write(merged, version["rule"])})
+
+        new = changed.rows
+        if resolve is not None:
+            new = resolve(changed.join(stored, "semi").unionByName(new))
+        # After a broadcast join the other rows still lie bucket by bucket, and need no shuffle.
+        kept = _placed(changed.join(stored, "anti"), rule, gather=not changed.broadcasts("anti"))
+        written = self._write(kept.unionByName(_placed(new, rule)))
+        self._commit({**version, "folders": folders | written})
 
     def unused_folders(self) -> list[str]:
         """Bucket folders outside the current version, for the owner's retention policy."""
@@ -84,10 +95,8 @@ class MergeableTable:
         reader = self.spark.read.schema(StructType.fromJson(version["schema"]))
         return reader.parquet(*(self.folder.path(folder) for folder in folders))
 
-    def _write(self, rows: DataFrame, bucket_rule: str) -> dict[str, str]:
+    def _write(self, placed: DataFrame) -> dict[str, str]:
         target = posixpath.join("data", uuid.uuid4().hex)
-        # Rebalancing gathers each bucket into few files, yet splits a hot one over many tasks.
-        placed = rows.withColumn(_BUCKET, F.expr(bucket_rule)).hint("rebalance", _BUCKET)
         placed.write.partitionBy(_BUCKET).parquet(self.folder.path(target))
         return self._buckets_in(target)
 
@@ -109,3 +118,9 @@ class MergeableTable:
         base = version.get("number") or (self._current()["number"] if self.exists() else 0)
         name = posixpath.join(_VERSIONS, f"{base + 1:012d}.json")
         self.folder.create_text(name, json.dumps({**version, "number": base + 1}))
+
+
+def _placed(rows: DataFrame, bucket_rule: str, gather: bool = True) -> DataFrame:
+    """Add each row's bucket. Gathering gives a bucket few files, yet splits a hot one."""
+    placed = rows.withColumn(_BUCKET, F.expr(bucket_rule))
+    return placed.hint("rebalance", _BUCKET) if gather else placed

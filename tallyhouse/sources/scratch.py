@@ -34,3 +34,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and cut its lineage."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but through a Parquet table. Loops must use this one.
+
+    A checkpoint inherits its plan's size estimate, and joins multiply estimates. Fed back a dozen
+    times, the number has millions of digits and planning takes longer than the work.
+    """
+    path = new_folder(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

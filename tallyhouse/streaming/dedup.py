@@ -40,7 +40,9 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return thinned.dropDuplicates(["_digest"]).drop("_digest")
 
 
-def start_distinct_lines(lines: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
+def start_distinct_lines(
+    lines: DataFrame, path: str, interval: str | None = None
+) -> StreamingQuery:
     """Append each sales line when it is first seen. A copy may differ in its arrival time."""
     return sinks.start_appending(first_sightings(lines.drop("loaded_at")), path, interval)
 

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.skew import join_on_equal
-from tallyhouse.session import defaulting_to
+from tallyhouse.session import defaulting_to, fixed_partitions
 from tallyhouse.sources.filesystem import Folder
 from tallyhouse.sources.mergeable import MergeableTable, hash_buckets
 
+# No row is ever too late, so state never expires and must not have to fit in the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -62,11 +62,8 @@ def start_upserting(
     if not table.exists():
         table.create_empty(aggregate.schema, hash_buckets(keys, n_buckets))
 
-    def replace_by_key(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return join_on_equal(stored, changed, keys, "anti").unionByName(changed)
-
     def store(changed: DataFrame, _batch_id: int) -> None:
-        MergeableTable(changed.sparkSession, table_path).merge(changed, replace_by_key)
+        MergeableTable(changed.sparkSession, table_path).merge(changed, keys)
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(store)
     return _start(spark, writer, path, interval)
@@ -83,6 +80,6 @@ def _start(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     location = posixpath.join(path, "checkpoint")
     writer = writer.trigger(**trigger).option("checkpointLocation", location)
-    # No row is ever too late, so state never expires and must not have to fit in the heap.
-    with defaulting_to(spark, _STATE_ON_DISK):
+    state_partitions = {"spark.sql.shuffle.partitions": str(fixed_partitions(spark))}
+    with defaulting_to(spark, {**_STATE_ON_DISK, **state_partitions}):
         return writer.start()

@@ -15,7 +15,7 @@ from tallyhouse.analysis.customers import BY_ID_AND_NAME
 from tallyhouse.analysis.trends import order_month
 from tallyhouse.functions.columns import present, total
 from tallyhouse.operators.aggregates import union_all
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import fixed_partitions
 from tallyhouse.streaming.dedup import first_sightings
 from tallyhouse.streaming.sinks import start_upserting
 
@@ -53,5 +53,5 @@ def start_customer_totals(
         F.count("order_id").alias("total_orders"),
         F.max(present(events, "sales")).alias("highest_order_value"),
     )
-    n_buckets = shuffle_partitions(lines.sparkSession)
+    n_buckets = fixed_partitions(lines.sparkSession)
     return start_upserting(totals, BY_ID_AND_NAME, path, n_buckets, interval)

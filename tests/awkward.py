@@ -29,7 +29,10 @@ _LINE_VALUES = {
     "product_id": [None, "", *(f"p{i}" for i in range(25))],
     "category": [None, "", "Technology", "TECHNOLOGY", "Pantry", "all"],
     "product_name": [*_TEXTS[:2] * 20, *_TEXTS, "x" * 2000, *(f"Item {i}" for i in range(2000))],
-    "sales": [None, None, 0, 0, -50, 50, 100, 100, 1000, "1000.0001", "0.0001", "999999999999.9999"],
+    "sales": [
+        *(None, None, 0, 0, -50, 50, 100, 100, 1000),
+        *("1000.0001", "0.0001", "999999999999.9999"),
+    ],
     "quantity": [None, 0, -1, 1, 7, 2**40],
     "loaded_at": [
         datetime(2021, 3, 14, 23, 59, 59, 999999),

@@ -51,7 +51,7 @@ def settings(spark):
 
 @pytest.fixture
 def as_on_a_cluster(settings, monkeypatch):
-    """Treats small tables like large ones: hot keys are split, nothing is broadcast or coalesced."""
+    """Treats small tables as large: hot keys are split, nothing is broadcast or coalesced."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
     settings(

@@ -67,7 +67,8 @@ def test_a_missing_value_in_a_single_column_keeps_its_row(spark, tmp_path):
 
 
 def test_inferred_types_and_values_agree_with_pandas(spark, tmp_path):
-    records = ["Row ID,Sub-Category,Units,Sales,Open", '1,"Café ""A"", B",NA,2,true', "2, x ,3,.5,False"]
+    header = "Row ID,Sub-Category,Units,Sales,Open"
+    records = [header, '1,"Café ""A"", B",NA,2,true', "2, x ,3,.5,False"]
     folder = write_csv_files(tmp_path, {"a.csv": records}, "latin1")
     table = csv_files.read_csv(spark, folder, encoding="latin1")
     assert table.dtypes == [
@@ -82,7 +83,8 @@ def test_inferred_types_and_values_agree_with_pandas(spark, tmp_path):
 
 
 def test_inference_finds_the_declared_types_of_the_sample_listings(spark, sample_dir):
-    inferred, declared = (scan(spark, sample_dir("sf0.001")) for scan in (csv_scan_inferred, csv_scan))
+    data_dir = sample_dir("sf0.001")
+    inferred, declared = csv_scan_inferred(spark, data_dir), csv_scan(spark, data_dir)
     assert inferred.dtypes == declared.dtypes
     assert bag(inferred) == bag(declared)
 
@@ -115,7 +117,7 @@ def test_each_damaged_record_is_rejected_alone_and_unchanged(spark, tmp_path):
 
     assert [row.record_no for row in checked] == list(range(1, 11))
     assert {row.record: row.cause for row in checked[::2]} == damaged
-    loaded = {(row.outcome, row.customer_name, row.product_name, row.sales) for row in checked[1::2]}
+    loaded = {(r.outcome, r.customer_name, r.product_name, r.sales) for r in checked[1::2]}
     assert loaded == {("accepted", "Zoé", '24", two\nlines\\', Decimal("1.5"))}
 
 
@@ -136,7 +138,7 @@ def test_columns_in_another_order_fail_the_read(spark, tmp_path):
     "records",
     [
         pytest.param(list(map(csv_record, random_rows(600))), id="random"),
-        pytest.param(['"\n","\n"', 'x,"\nmiddle\n"', "plain"] * 300, id="quotes that open or close"),
+        pytest.param(['"\n","\n"', 'x,"\nmiddle\n"', "plain"] * 300, id="ambiguous quotes"),
         pytest.param((['1,"never closed', *["2,plain"] * 70, '3,"a\nb"'] * 12), id="stray quotes"),
     ],
 )
@@ -158,10 +160,10 @@ def test_restored_files_hold_the_archived_bytes_in_order(spark, tmp_path):
     rows = [("a.csv", number, text) for number, text in enumerate(texts)][::-1]
     records = frame(spark, rows, "file_name string, record_no long, record string")
     layout = CsvLayout(TEXT_COLUMNS, "latin1")
-    archive.restore_files(records, str(tmp_path / "files"), layout, records_per_piece=10)
+    archive.restore_files(records, str(tmp_path / "files"), layout, records_per_file=2)
 
     pieces = [path.read_bytes() for path in sorted(tmp_path.rglob("part-*"))]
-    assert len(pieces) == 3
+    assert max(piece.count(b"x\ny") for piece in pieces) == 2
     assert all(piece.startswith(b"a,b,c\n") for piece in pieces)
     content = b"".join(piece.removeprefix(b"a,b,c\n") for piece in pieces)
     assert content == "".join(f"{text}\n" for text in texts[1:]).encode("latin1")

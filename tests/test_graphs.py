@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from tallyhouse.operators.baskets import repeated_pairs
-from tallyhouse.operators.components import linked_groups
+from tallyhouse.operators.components import connected_components, linked_groups
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import frame
 
@@ -34,8 +34,14 @@ def test_long_chains_hubs_and_loners_are_grouped_like_brute_force(spark):
     assert sorted(rows_of(groups)) == sorted(brute_force_groups(memberships).items())
 
 
+def test_a_very_long_chain_takes_few_passes_of_bounded_cost(spark):
+    chain = spark.range(100_000).selectExpr("id AS a", "id + 1 AS b")
+    assert rows_of(connected_components(chain).groupBy("group_id").count()) == [(0, 100_001)]
+
+
 def test_groups_are_the_same_without_broadcasts(spark, as_on_a_cluster):
-    memberships = [(i, 0) for i in range(300)] + [(299 + i // 2, 1 + (i - 1) // 2) for i in range(9)]
+    hub = [(i, 0) for i in range(300)]
+    memberships = hub + [(299 + i // 2, 1 + (i - 1) // 2) for i in range(9)]
     groups = linked_groups(frame(spark, memberships, "item long, key long"), "item", "key")
     assert sorted(rows_of(groups)) == sorted(brute_force_groups(memberships).items())
 

@@ -35,7 +35,11 @@ def sales_dir(tmp_path):
 def listings_dir(tmp_path):
     """Nine good records with a copy and a gap, and one that is cut short for the test."""
     files = {
-        "a.csv": [LISTING_HEADER, *(listing_record(product_id=n) for n in (9, 8, 7, 7, 6)), "5,mug"],
+        "a.csv": [
+            LISTING_HEADER,
+            *(listing_record(product_id=n) for n in (9, 8, 7, 7, 6)),
+            "5,mug",
+        ],
         "b.csv": [
             LISTING_HEADER,
             *(listing_record(product_id=n, description="two\nlines") for n in (1, 2, 3)),
@@ -111,7 +115,8 @@ def test_cleaning_reports_its_gaps_and_duplicates_and_can_run_again(warehouse, l
     first = bag(listings.clean(warehouse, listings_dir))
     assert bag(listings.clean(warehouse, listings_dir)) == first
     assert rows_of(warehouse.table("listing_row_counts")) == [(9, 8)]
-    assert rows_of(warehouse.table("listing_gaps").where("n_missing > 0")) == [("final_price", 1, 0)]
+    gaps = warehouse.table("listing_gaps").where("n_missing > 0")
+    assert rows_of(gaps) == [("final_price", 1, 0)]
     assert loading.rejected_records(warehouse, listings.RAW).first().record == "5,mug"
 
 
@@ -171,4 +176,5 @@ def test_valid_and_quarantined_lines_together_are_the_input(spark, warehouse):
     for _ in range(2):
         quarantined = audits.validate_lines(warehouse, lines)
     assert rows_of(quarantined.drop(*lines.columns)) == [(False, False, True, True)]
-    assert bag(warehouse.table("valid_lines")) + bag(quarantined.select(lines.columns)) == bag(lines)
+    valid = warehouse.table("valid_lines")
+    assert bag(valid) + bag(quarantined.select(lines.columns)) == bag(lines)

@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.analysis.trends import dated_lines
 from tallyhouse.models.categories import predict_categories
@@ -141,7 +140,8 @@ def test_prices_are_finite_for_odd_inputs_and_ignore_held_out_rows(spark):
         odd = [None, NAN, math.inf, -1.0, 0.0, 1e308]
         rows = [listing(product_id=1, list_price=value) for value in odd]
         rows += [listing(final_price="-3"), listing(product_id=5, final_price=held_out_price)]
-        return [row.predicted_price for row in predict_prices(listings_frame(spark, rows)).collect()]
+        predicted = predict_prices(listings_frame(spark, rows))
+        return [row.predicted_price for row in predicted.collect()]
 
     cheap = estimates("1")
     assert len(cheap) == 8 and all(0 <= price < math.inf for price in cheap)

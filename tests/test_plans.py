@@ -43,7 +43,13 @@ def test_top_k_does_not_sort_the_table(plan, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["column_profile", "describe_text", "approx_frequent_values", "dedup_report", "join_fanout_audit"],
+    [
+        "column_profile",
+        "describe_text",
+        "approx_frequent_values",
+        "dedup_report",
+        "join_fanout_audit",
+    ],
 )
 def test_profiles_scan_once_however_many_columns(plan, name):
     assert n_scans(plan(name)) == 1

@@ -96,5 +96,6 @@ def test_a_lookup_salts_a_hot_key(spark, as_on_a_cluster):
 def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
     short, long = (frame(spark, [(1, "x" * n)], "id long, text string") for n in (10, 5000))
-    assert skew.Lookup(short, ["id"]).is_small
-    assert not skew.Lookup(long, ["id"]).is_small
+    assert skew.Lookup(short, ["id"]).broadcasts()
+    assert not skew.Lookup(long, ["id"]).broadcasts()
+    assert skew.Lookup(long, ["id"]).broadcasts("semi")

@@ -41,7 +41,8 @@ def test_quartiles_are_own_values_within_a_thousandth_of_the_rank(spark, data_di
 
 def test_quantiles_keep_all_digits_and_are_null_without_values(spark):
     largest = Decimal("99999999999999.9999")
-    rows = frame(spark, [("a", largest, 0.1), ("b", None, None)], "g string, v decimal(18,4), w double")
+    columns = "g string, v decimal(18,4), w double"
+    rows = frame(spark, [("a", largest, 0.1), ("b", None, None)], columns)
     exact = sketches.approx_quantiles(rows, ["g"], "v", {"median": 0.5})
     assert bag(exact) == bag([("a", 1, largest), ("b", 0, None)])
     assert rows_of(sketches.approx_quantiles(rows, [], "w", {"median": 0.5})) == [(1, 0.1)]
@@ -64,7 +65,8 @@ def test_frequent_values_are_all_found_and_rare_ones_are_not(spark, data_dir):
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     statement = f"""
         SELECT period, (count(*), count(DISTINCT customer_id), count(DISTINCT order_id))
-        FROM (SELECT *, {sql_parts.ORDER_MONTH} AS month, unnest([month, month[:4], 'all']) AS period
+        FROM (SELECT *, {sql_parts.ORDER_MONTH} AS month,
+                unnest([month, month[:4], 'all']) AS period
             FROM order_lines WHERE month IS NOT NULL)
         GROUP BY 1"""
     exact = dict(connect(data_dir).sql(statement).fetchall())

@@ -36,7 +36,7 @@ def test_a_delivery_touches_only_its_months_and_may_come_twice(spark, tmp_path):
 def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, table):
     table.create(spark.range(40), "id div 10")
     before = set(table.read().inputFiles())
-    table.merge(spark.range(10, 21), lambda stored, gone: stored.exceptAll(gone))
+    table.merge(spark.range(10, 21), ["id"], resolve=lambda rows: rows.limit(0))
 
     assert sorted(rows_of(table.read())) == [(n,) for n in (*range(10), *range(21, 40))]
     rewritten = before - set(table.read().inputFiles())
@@ -44,24 +44,30 @@ def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, table):
     assert {path.split("/")[-1] for path in table.unused_folders()} == {"bucket=1", "bucket=2"}
 
 
+def test_a_merge_too_large_to_broadcast_gives_the_same_rows(spark, table, as_on_a_cluster):
+    table.create(spark.range(900).selectExpr("least(id, 600) AS k", "'old' AS v"), "k % 3")
+    table.merge(spark.range(599, 602).selectExpr("id AS k", "'new' AS v"), ["k"])
+    assert bag(table.read()) == bag((k, "old" if k < 599 else "new") for k in range(602))
+
+
 def test_a_merge_that_fails_changes_nothing(spark, table):
-    def failing(stored, changes):
-        return stored.union(changes).where(F.assert_true(F.col("id") != 17).isNull())
+    def failing(rows):
+        return rows.where(F.assert_true(F.col("id") != 17).isNull())
 
     table.create(spark.range(20), "id % 4")
     with pytest.raises((PySparkException, Py4JJavaError)):
-        table.merge(spark.range(20, 30), failing)
+        table.merge(spark.range(15, 30), ["id"], failing)
     assert table.read().count() == 20
 
 
 def test_a_merge_does_not_overwrite_one_that_finished_meanwhile(spark, table):
-    def overtaken(stored, changes):
-        table.merge(spark.range(5, 6), lambda rows, new: rows.union(new))
-        return stored.union(changes)
+    def overtaken(rows):
+        table.merge(spark.range(5, 6), ["id"])
+        return rows
 
     table.create(spark.range(1), "id % 2")
     with pytest.raises(FileExistsError):
-        table.merge(spark.range(6, 7), overtaken)
+        table.merge(spark.range(6, 7), ["id"], overtaken)
     assert bag(table.read()) == bag([(0,), (5,)])
 
 

@@ -100,11 +100,12 @@ def test_files_are_ingested_as_they_arrive_in_a_folder(spark, tmp_path):
 def test_a_running_stream_corrects_a_past_month_after_each_batch(spark, tmp_path):
     arrivals, folder = tmp_path / "order_lines.parquet", str(tmp_path / "stream")
     arrivals.mkdir()
+    one_line = samples.arrow_table([samples.line()], schemas.STORED_LINE)
     lines = dataset.stream_table(spark, str(tmp_path), "order_lines")
     query = totals.start_monthly_revenue(lines, folder, interval="100 milliseconds")
     try:
         for n in (1, 2):
-            pq.write_table(samples.arrow_table([samples.line()], schemas.STORED_LINE), tmp_path / "new")
+            pq.write_table(one_line, tmp_path / "new")
             (tmp_path / "new").rename(arrivals / f"{n}.parquet")
             query.processAllAvailable()
             assert rows_of(sinks.read_upserted(spark, folder)) == [("2021-03", "West", n, 100 * n)]
