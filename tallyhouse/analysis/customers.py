@@ -15,7 +15,7 @@ from tallyhouse.functions.columns import mean_threshold, present, total
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.functions.text import name_key
 from tallyhouse.operators import filters, ranking
-from tallyhouse.operators.aggregates import totals_by
+from tallyhouse.operators.aggregates import totals_by, union_all
 from tallyhouse.operators.skew import Lookup
 from tallyhouse.sources.scratch import checkpoint, materialize
 
@@ -39,17 +39,24 @@ def top_ranked(lines: DataFrame, k: int) -> DataFrame:
     return ranking.top_ranks(totals, "total_sales", k, "sales_rank")
 
 
-def with_joined_totals(lines: DataFrame) -> DataFrame:
+def with_joined_totals(lines: DataFrame, customer_table: DataFrame | None = None) -> DataFrame:
     """For each id and name: the true ``total_sales`` and the ``joined_total``.
 
     The latter is the sum after joining the customer table to the lines on the id alone: the sales
     of the id under any name, once for each of the pair's rows in that table. Both sides are
-    reduced before they meet, so a busy account with many places does not multiply any rows.
+    reduced before they meet, so a busy account with many places does not multiply any rows. Pass
+    ``customer_table`` if it has been derived from these lines already.
     """
+    one_row = F.lit(1).alias("n_rows")
+    if customer_table is None:
+        parts = customer_rows_with_sales(lines).select("*", one_row)
+    else:
+        amounts = lines.select(*BY_ID_AND_NAME, "sales")
+        parts = union_all(amounts, customer_table.select(*BY_ID_AND_NAME, one_row))
     pairs = checkpoint(
-        customer_rows_with_sales(lines)
-        .groupBy(*BY_ID_AND_NAME)
-        .agg(F.sum("sales").alias("total_sales"), F.count("*").alias("n_rows"))
+        parts.groupBy(*BY_ID_AND_NAME).agg(
+            total(parts, "sales").alias("total_sales"), F.sum("n_rows").alias("n_rows")
+        )
     )
     with_id = pairs.where(F.col("customer_id").isNotNull())
     joined_total = F.col("id_total") * F.col("n_rows")
@@ -71,9 +78,9 @@ def ranked_after_join(lines: DataFrame) -> DataFrame:
     return ranks.drop("customer_id").orderBy("customer_rank")
 
 
-def comparison(lines: DataFrame) -> DataFrame:
+def comparison(lines: DataFrame, customer_table: DataFrame) -> DataFrame:
     """Each customer's true total, standing and rank, beside the total and rank after the join."""
-    ranks = ranking.rank_by(with_joined_totals(lines), "total_sales", "sales_rank")
+    ranks = ranking.rank_by(with_joined_totals(lines, customer_table), "total_sales", "sales_rank")
     ranks = ranking.rank_by(ranks, "joined_total", "joined_rank")
     return ranks.select(
         *BY_ID_AND_NAME,

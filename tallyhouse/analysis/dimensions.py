@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import total
 from tallyhouse.functions.dates import as_date
 from tallyhouse.functions.numbers import ratio
-from tallyhouse.operators.aggregates import union_all
+from tallyhouse.operators.aggregates import union_labelled
+from tallyhouse.operators.quality import duplicate_keys
 from tallyhouse.operators.quantiles import interpolated_quantile
+from tallyhouse.operators.skew import Lookup
+from tallyhouse.sources.scratch import checkpoint
 
 # The columns of each derived table, its id first.
 DIMENSIONS = {
@@ -28,25 +31,31 @@ def dimension(lines: DataFrame, name: str) -> DataFrame:
 
 def key_conflicts(lines: DataFrame) -> DataFrame:
     """For each derived table, the ids and attributes that have several values; null is a value."""
-    return union_all(*(_key_conflicts(lines, name) for name in DIMENSIONS))
-
-
-def _key_conflicts(lines: DataFrame, name: str) -> DataFrame:
-    key, *attributes = DIMENSIONS[name]
-    rows = dimension(lines, name).where(F.col(key).isNotNull())
-    as_text = rows.select(
-        F.col(key).cast("string").alias("id_value"), *(F.col(a).cast("string") for a in attributes)
-    )
+    rows = checkpoint(union_labelled({n: _id_rows(lines, n) for n in DIMENSIONS}, "dimension"))
+    ids = ["dimension", "id_value"]
+    # Most ids have one row, and only the others need to be taken apart by attribute.
     return (
-        as_text.unpivot("id_value", attributes, "attribute", "value")
-        .groupBy("id_value", "attribute", "value")
+        Lookup(duplicate_keys(rows, ids), ids)
+        .join(rows, "semi")
+        .select(*ids, F.explode("attributes").alias("attribute", "value"))
+        .groupBy(*ids, "attribute", "value")
         .count()
-        .groupBy(F.lit(name).alias("dimension"), "id_value", "attribute")
+        .groupBy(*ids, "attribute")
         .agg(F.count("*").alias("n_values"), F.sum("count").alias("n_dimension_rows"))
         .where(F.col("n_values") > 1)
     )
 
 
+def _id_rows(lines: DataFrame, name: str) -> DataFrame:
+    """The rows of a derived table that have an id: ``id_value`` and a map of ``attributes``."""
+    key, *attributes = DIMENSIONS[name]
+    values = F.array(*(F.col(attribute).cast("string") for attribute in attributes))
+    return dimension(lines.where(F.col(key).isNotNull()), name).select(
+        F.col(key).cast("string").alias("id_value"),
+        F.map_from_arrays(F.lit(attributes), values).alias("attributes"),
+    )
+
+
 def customer_rows_with_sales(lines: DataFrame) -> DataFrame:
     """The customer table, with the ``n_lines`` and ``sales`` that each row was derived from."""
     return lines.groupBy(*DIMENSIONS["customers"]).agg(

@@ -76,15 +76,13 @@ def region_category_cube(lines: DataFrame) -> DataFrame:
     def cube(rows: DataFrame, measure: Column) -> DataFrame:
         return rows.cube(*keys).agg(F.grouping_id().cast("int").alias("level"), measure)
 
-    # Each measure is reduced on its own first. One cube of all three would copy a line 12 times.
+    # Each measure has a cube of its own, as one cube of all three would copy a line 12 times.
     cells = total_sales(lines, *keys)
-    orders = lines.select(*keys, "order_id").distinct()
-    customers = lines.select(*keys, "customer_id").distinct()
     grand_total = cells.agg(F.sum("total_sales"))
     measures = union_all(
         cube(cells, F.sum("total_sales").alias("total_sales")),
-        cube(orders, F.count_distinct("order_id").alias("n_orders")),
-        cube(customers, F.count_distinct("customer_id").alias("n_customers")),
+        cube(lines, F.count_distinct("order_id").alias("n_orders")),
+        cube(lines, F.count_distinct("customer_id").alias("n_customers")),
         # A cube of no rows has no row for the whole, so that row is added here.
         grand_total.select(F.lit(_CUBE_LEVELS.index("all")).alias("level")),
     )

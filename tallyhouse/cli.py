@@ -12,8 +12,9 @@ from tallyhouse.jobs import audits, full_run, listings, sales
 from tallyhouse.operators import profiling
 from tallyhouse.plans.catalog import named_queries
 from tallyhouse.session import build_session
+from tallyhouse.sources import archive
 from tallyhouse.sources.csv_format import SALES_FILES
-from tallyhouse.sources.csv_records import read_records
+from tallyhouse.sources.csv_records import list_files, read_records
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import ingest
 
@@ -83,6 +84,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--save", metavar="FOLDER", help="new folder for the result, as Parquet")
     command.set_defaults(run=_run_query)
 
+    command = commands.add_parser("restore", help="write archived records back to CSV files")
+    command.add_argument("archive", choices=archive.LAYOUTS)
+    command.add_argument("--data", required=True, help="folder of the Parquet tables")
+    command.add_argument("--output", required=True, help="new folder for the CSV files")
+    command.set_defaults(run=_restore)
+
     commands.add_parser("list", help="list the named queries")
     return parser
 
@@ -123,3 +130,7 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         return result
     result.write.parquet(args.save)
     return spark.read.parquet(args.save)
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return list_files(spark, archive.restore(spark, args.data, args.archive, args.output))

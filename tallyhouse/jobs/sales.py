@@ -39,8 +39,14 @@ REPORT_STEPS = [
     table_step("repeated_orders", RAW, partial(quality.duplicate_keys, keys=["order_id"])),
 ]
 
+
+def _store_customer_analysis(warehouse: Warehouse) -> None:
+    lines, customer_table = warehouse.table(RAW), warehouse.table("dim_customers")
+    warehouse.replace("customer_analysis", customers.comparison(lines, customer_table))
+
+
 CUSTOMER_STEPS = [
-    table_step("customer_analysis", RAW, customers.comparison),
+    Step("customer_analysis", _store_customer_analysis, source="dim_customers"),
     table_step("name_ranking", RAW, lambda lines: customers.ranked(lines, *customers.BY_NAME)),
     table_step("lines_above_average", RAW, partial(filters.above_average, measure="sales")),
     table_step("top_lines", RAW, customers.top_lines),

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analysis.listings import PRICE
-from tallyhouse.functions.text import name_key, words
+from tallyhouse.functions.text import name_key
 from tallyhouse.models.holdout import TRAIN, split_of
 from tallyhouse.operators.cleaning import parse_prices
 from tallyhouse.operators.skew import Lookup
+from tallyhouse.sources.scratch import checkpoint
 
 # An effect that rests on this many rows is believed by half.
 _HALF_TRUST_ROWS = 3
@@ -23,29 +24,32 @@ def predict_prices(listings: DataFrame) -> DataFrame:
     brand. Listings with and without a list price have effects of their own: a discount for the
     first, a price level for the others. Medians suit absolute error and ignore absurd prices.
     """
-    rows = parse_prices(listings, PRICE).select(
-        "product_id",
-        "title",
-        PRICE,
-        split_of(F.col(PRICE)).alias("split"),
-        _log(F.col("list_price")).isNotNull().alias("has_list_price"),
-        name_key(F.col("category")).alias("category"),
-        F.get(words(F.col("title")), 0).alias("brand"),
-        F.zeroifnull(_log(F.col("list_price"))).alias("estimate"),
-    )
+    rows = checkpoint(_features(listings))
     training = rows.where(F.col("split") == TRAIN)
     n_training, typical = training.agg(F.count("*"), _median(_log(F.col(PRICE)))).first()
     if typical is None:
         prediction = F.lit(0.0 if n_training else None).cast("double")
     else:
-        start = F.when(F.col("has_list_price"), F.col("estimate")).otherwise(typical)
-        rows = rows.withColumn("estimate", start)
+        rows = rows.fillna({"estimate": typical})
         for keys in ([], ["category"], ["brand"]):
             rows = _corrected_by(rows, ["has_list_price", *keys])
         prediction = F.exp(F.least("estimate", F.lit(_MAX_LOG_PRICE)))
     return rows.select("product_id", "title", PRICE, "split", prediction.alias("predicted_price"))
 
 
+def _features(listings: DataFrame) -> DataFrame:
+    return parse_prices(listings, PRICE).select(
+        "product_id",
+        "title",
+        PRICE,
+        split_of(F.col(PRICE)).alias("split"),
+        _log(F.col("list_price")).isNotNull().alias("has_list_price"),
+        name_key(F.col("category")).alias("category"),
+        F.substring_index(name_key(F.col("title")), " ", 1).alias("brand"),
+        _log(F.col("list_price")).alias("estimate"),
+    )
+
+
 def _corrected_by(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Move ``estimate`` by the median training error of each row's group."""
     error = _log(F.col(PRICE)) - F.col("estimate")

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import Lookup
+from tallyhouse.operators.skew import Lookup, join_on_equal
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import checkpoint
 
 # A basket of up to this many items is always cheap enough to be paired up directly.
 MIN_ORDINARY_SIZE = 512
 
-# The items that two giant baskets share are paired up in this many tiles along each side.
+# The items that giant baskets share are paired up in this many tiles along each side.
 _TILES = 16
 
 
@@ -21,8 +22,8 @@ def repeated_pairs(
     Returns ``item_a`` < ``item_b``, ``n_together``, the basket counts ``n_a`` and ``n_b``, and
     ``lift``, which says how much more often the two meet than by chance.
 
-    A giant basket is never paired up, as nearly all its pairs would meet nowhere else. A pair
-    that counts also lies in an ordinary basket or in a second giant. Those two sources give the
+    A giant basket is not paired up, as nearly all its pairs would meet nowhere else. A pair that
+    counts also lies in an ordinary basket or in a second giant. Those two sources give the
     candidates, and a candidate's giants are counted by intersecting its items' lists of giants.
     """
     contents = checkpoint(
@@ -32,30 +33,25 @@ def repeated_pairs(
     # Different sizes add up to at most the number of rows, which keeps this histogram short.
     histogram = dict(sizes.groupBy("size").count().collect())
     limit = _ordinary_size_limit(histogram, min_ordinary_size)
-
-    giants = sizes.where(F.col("size") > limit).select("basket", F.col("basket").alias("giant"))
-    marked = Lookup(giants, ["basket"]).join(contents, "left")
-    items = Lookup(
-        marked.groupBy("item")
-        .agg(F.count("*").alias("n"), F.sort_array(F.collect_list("giant")).alias("giants"))
-        .where(F.col("n") > 1),
-        ["item"],
-    )
-
-    ordinary = items.join(marked.where(F.col("giant").isNull()), "semi")
-    item_lists = ordinary.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    meetings = _list_pairs(item_lists, "items", "item_a", "item_b").withColumn("n", F.lit(1))
-    candidates = (
-        meetings.select("item_a", "item_b", "n")
-        .union(_pairs_in_two_giants(items.rows).withColumn("n", F.lit(0)))
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("n").alias("n_ordinary"))
-    )
-    if max(histogram, default=0) <= limit:
-        candidates = candidates.where(F.col("n_ordinary") > 1)
-
-    pairs = items.join(checkpoint(candidates), item="item_a", n="n_a", giants="giants_a")
+    n_giants = sum(n for size, n in histogram.items() if size > limit)
+
+    if n_giants:
+        giants = sizes.where(F.col("size") > limit).select("basket", F.lit(True).alias("is_giant"))
+        contents = Lookup(giants, ["basket"]).join(contents, "left").fillna({"is_giant": False})
+    else:
+        contents = contents.withColumn("is_giant", F.lit(False))
+    its_giants = F.sort_array(F.collect_list(F.when(F.col("is_giant"), F.col("basket"))))
+    counts = contents.groupBy("item").agg(F.count("*").alias("n"), its_giants.alias("giants"))
+    items = Lookup(counts.where(F.col("n") > 1), ["item"])
+
+    meetings = _pairs_in_baskets(items.join(contents.where(~F.col("is_giant")), "semi"))
+    if n_giants > 1:
+        meetings = meetings.union(_candidates_in_giants(items.rows).withColumn("n", F.lit(0)))
+    candidates = meetings.groupBy("item_a", "item_b").agg(F.sum("n").alias("n_ordinary"))
+    pairs = checkpoint(candidates.where(F.col("n_ordinary") + n_giants > 1))
+    pairs = items.join(pairs, item="item_a", n="n_a", giants="giants_a")
     pairs = items.join(pairs, item="item_b", n="n_b", giants="giants_b")
+
     n_together = F.col("n_ordinary") + F.size(F.array_intersect("giants_a", "giants_b"))
     by_chance = F.col("n_a").cast("double") * F.col("n_b") / sum(histogram.values())
     return (
@@ -78,6 +74,12 @@ def _ordinary_size_limit(histogram: dict[int, int], minimum: int) -> int:
     return limit
 
 
+def _pairs_in_baskets(ordinary: DataFrame) -> DataFrame:
+    lists = ordinary.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    pairs = _list_pairs(lists, "items", "item_a", "item_b")
+    return pairs.select("item_a", "item_b", F.lit(1).alias("n"))
+
+
 def _list_pairs(df: DataFrame, sorted_list: str, first: str, second: str) -> DataFrame:
     """Replace a bounded, sorted list by one row for each two of its elements."""
     later = F.slice(sorted_list, F.col("_index") + 2, F.size(sorted_list))
@@ -89,22 +91,36 @@ def _list_pairs(df: DataFrame, sorted_list: str, first: str, second: str) -> Dat
     )
 
 
-def _pairs_in_two_giants(items: DataFrame) -> DataFrame:
-    """Items that share two giant baskets. Every pair found here is part of the result."""
-    shared = _list_pairs(items.select("item", "giants"), "giants", "giant_1", "giant_2")
+def _candidates_in_giants(items: DataFrame) -> DataFrame:
+    """Pairs of items, among them all that share two giants. Tiles spread the work over tasks."""
+    overlaps = _giant_overlaps(items)
+    tile = ["giant", "other", "tile_a", "tile_b"]
 
     def side(name: str, own_tile: str, other_tile: str) -> DataFrame:
-        return shared.select(
-            "giant_1",
-            "giant_2",
+        tiled = overlaps.select(
+            "giant",
+            "other",
             F.col("item").alias(name),
             F.pmod(F.hash("item"), _TILES).alias(own_tile),
             F.explode(F.sequence(F.lit(0), F.lit(_TILES - 1))).alias(other_tile),
         )
+        # The output dwarfs the input, by whose size Spark would choose too few tasks.
+        return tiled.repartition(shuffle_partitions(items.sparkSession), *tile).hint("merge")
 
     left, right = side("item_a", "tile_a", "tile_b"), side("item_b", "tile_b", "tile_a")
-    return (
-        left.join(right, ["giant_1", "giant_2", "tile_a", "tile_b"])
-        .where(F.col("item_a") < F.col("item_b"))
-        .select("item_a", "item_b")
-    )
+    pairs = join_on_equal(left, right, tile).where(F.col("item_a") < F.col("item_b"))
+    return pairs.select("item_a", "item_b")
+
+
+def _giant_overlaps(items: DataFrame) -> DataFrame:
+    """``(giant, other, item)``: the items that each giant shares with each later one.
+
+    Every pair within an overlap is a result. Where a giant's overlaps largely coincide, pairing
+    them one by one would repeat those results, so they are merged into one with ``other`` null.
+    """
+    shared = _list_pairs(items.select("item", "giants"), "giants", "giant", "other")
+    apart = shared.groupBy("giant", "other").count().groupBy("giant")
+    merged = shared.groupBy("giant").agg(F.pow(F.count_distinct("item"), 2).alias("cost_merged"))
+    costs = apart.agg(F.sum(F.pow("count", 2)).alias("cost_apart")).join(merged, "giant")
+    other = F.when(F.col("cost_apart") <= F.col("cost_merged"), F.col("other")).alias("other")
+    return Lookup(costs, ["giant"]).join(shared).select("giant", other, "item").distinct()

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
 from tallyhouse.functions.columns import column, present, text_columns
-from tallyhouse.operators.aggregates import stack_values
 
 # The rank error of a quantile sketch of this size is below 0.04% in 99 cases of 100.
 QUANTILE_SKETCH_SIZE = 8192
@@ -62,17 +61,28 @@ def frequent_values(df: DataFrame, min_share: float = 0.01) -> DataFrame:
     Every value with at least ``min_share`` of a column's non-null values is listed and none with
     under half of that. Counts are off by less than a tenth of ``min_share`` times ``n_values``.
     """
-    n_tracked, n_listed = F.lit(math.ceil(40 / min_share)), F.lit(math.ceil(2 / min_share))
-    partial = F.call_function("approx_top_k_accumulate", F.col("value"), n_tracked)
+    # The list has room for null, which the sketch counts on the side.
+    n_tracked, n_listed = F.lit(math.ceil(40 / min_share)), F.lit(math.ceil(2 / min_share) + 1)
+    partials = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(column(name)).alias("n_values"),
+            F.call_function("approx_top_k_accumulate", column(name), n_tracked).alias("sketch"),
+        )
+        for name in text_columns(df)
+    ]
+    if not partials:
+        raise ValueError("The table has no text columns")
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), n_tracked)
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), n_listed)
-    values = stack_values(df, {name: column(name) for name in text_columns(df)}, "string")
     return (
-        _first_step(values, ["column_name"])
-        .agg(F.count("*").alias("n_values"), partial.alias("sketch"))
+        _first_step(df, [])
+        .agg(F.array(*partials).alias("partials"))
+        .select(F.inline("partials"))
         .groupBy("column_name")
         .agg(F.sum("n_values").alias("n_values"), merged.alias("sketch"))
         .select("column_name", F.inline(leaders).alias("value", "estimated_count"), "n_values")
+        .where(F.col("value").isNotNull())
         .where(F.col("estimated_count") >= 0.75 * min_share * F.col("n_values"))
     )
 

@@ -10,17 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tallyhouse.functions.columns import column
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.session import broadcast_limit, shuffle_partitions
 from tallyhouse.sources.scratch import checkpoint
 
 # A key with fewer rows is never worth splitting, whatever its share.
 MIN_HOT_ROWS = 25_000
 
+# To find hot keys, enough rows are counted to see the smallest of them this often.
+_SIGHTINGS_OF_HOT_KEY = 250
+
 # Hot keys are cut into parts much smaller than a task, so that hashing spreads them evenly.
 _PARTS_PER_PARTITION = 16
 
-# The largest measured size at which a lookup table is sent to every executor.
-MAX_BROADCAST_BYTES = 32 * 1024**2
+# What a value takes in a broadcast table besides its text.
 _BYTES_PER_FIELD = 16
 
 
@@ -28,11 +30,15 @@ def hot_key_shares(df: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """The share of all rows that each hot key holds, by the key's ``xxhash64``.
 
     A key is hot if it has more rows than half of one task's fair share. That makes at most two
-    for each shuffle partition, however large the table.
+    for each shuffle partition, however large the table. Shares are estimates, as they decide only
+    how work is spread and never a result.
     """
-    counts = df.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
+    fraction = min(_SIGHTINGS_OF_HOT_KEY / MIN_HOT_ROWS, 1.0)
+    hashes = df.select(F.xxhash64(*keys).alias("key_hash")).sample(fraction, seed=0)
+    counts = hashes.groupBy("key_hash").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    is_hot = (F.col("count") > MIN_HOT_ROWS) & (share > 0.5 / shuffle_partitions(df.sparkSession))
+    is_large = F.col("count") > MIN_HOT_ROWS * fraction
+    is_hot = is_large & (share > 0.5 / shuffle_partitions(df.sparkSession))
     return dict(counts.where(is_hot).select("key_hash", share).collect())
 
 
@@ -51,8 +57,8 @@ def join_on_equal(
 class Lookup:
     """A table with one row per key, computed and measured once, to be joined to larger tables.
 
-    It is broadcast if its measured size allows. Otherwise the join is shuffled, and the rows of
-    each hot key are salted over all partitions.
+    It is broadcast if its measured size is within the session's broadcast threshold. Otherwise the
+    join is shuffled, and the rows of each hot key are salted over many partitions.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -69,7 +75,7 @@ class Lookup:
     def broadcasts(self, how: str = "inner") -> bool:
         """Whether such a join leaves the other table in place. Semi and anti need only the keys."""
         n_bytes = self._n_key_bytes if how in ("semi", "anti") else self._n_bytes
-        return n_bytes <= MAX_BROADCAST_BYTES
+        return n_bytes <= broadcast_limit(self.rows.sparkSession)
 
     def join(self, facts: DataFrame, how: str = "inner", **renamed: str) -> DataFrame:
         """Join ``facts`` to this table, null keys included.
@@ -80,8 +86,11 @@ class Lookup:
         keys = [renamed.get(key, key) for key in self.keys]
         if self.broadcasts(how):
             return join_on_equal(facts, F.broadcast(rows), keys, how)
+        rows, shares = rows.hint("merge"), hot_key_shares(facts, keys)
+        if not shares:
+            return join_on_equal(facts, rows, keys, how)
 
-        n_salts = _salt_count(facts, keys)
+        n_salts = _salt_count(F.xxhash64(*keys), shares, shuffle_partitions(facts.sparkSession))
         # The partition number spreads exact copies too, and is the same when a task is retried.
         spread = F.hash(F.spark_partition_id(), *map(column, facts.columns))
         return join_on_equal(
@@ -92,13 +101,9 @@ class Lookup:
         ).drop("_salt")
 
 
-def _salt_count(facts: DataFrame, keys: Sequence[str]) -> Column:
+def _salt_count(key_hash: Column, shares: dict[int, float], n_partitions: int) -> Column:
     """Into how many parts a row's key is split: one, or for a hot key in line with its share."""
-    shares, key_hash = hot_key_shares(facts, keys), F.xxhash64(*keys)
-    if not shares:
-        return F.lit(1)
-    n_parts = _PARTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-    counts = [math.ceil(share * n_parts) for share in shares.values()]
+    counts = [math.ceil(share * n_partitions * _PARTS_PER_PARTITION) for share in shares.values()]
     count_of = F.map_from_arrays(F.lit(list(shares)), F.lit(counts))
     return F.when(key_hash.isin(list(shares)), count_of[key_hash]).otherwise(1)
 

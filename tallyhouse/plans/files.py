@@ -8,14 +8,14 @@ from tallyhouse.operators.aggregates import union_labelled
 from tallyhouse.operators.profiling import infer_types
 from tallyhouse.plans import sql_parts as sql
 from tallyhouse.sources import archive, csv_files, dataset, deliveries
-from tallyhouse.sources.csv_format import LISTING_FILES, SALES_FILES, CsvLayout
+from tallyhouse.sources.csv_format import LISTING_FILES, SALES_FILES
 from tallyhouse.sources.scratch import new_folder
 from tallyhouse.sources.warehouse import Warehouse
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of the UTF-8 listing files; damaged records are left out."""
-    folder = archive.restore_listing_files(spark, data_dir)
+    folder = archive.restore(spark, data_dir, archive.LISTINGS)
     return deliveries.read_accepted(spark, folder, LISTING_FILES)
 
 
@@ -24,7 +24,7 @@ CSV_SCAN_SQL = f"FROM {sql.LOADED_LISTINGS}"
 
 def csv_scan_latin1(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of the Latin-1 sales files; damaged records are left out."""
-    folder = archive.restore_sales_files(spark, data_dir)
+    folder = archive.restore(spark, data_dir, archive.SALES)
     return deliveries.read_accepted(spark, folder, SALES_FILES)
 
 
@@ -33,26 +33,19 @@ CSV_SCAN_LATIN1_SQL = f"FROM {sql.LOADED_LINES}"
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing files read without a schema: names from the headers, types from all values."""
-    folder = archive.restore_listing_files(spark, data_dir)
+    folder = archive.restore(spark, data_dir, archive.LISTINGS)
     return csv_files.read_csv(spark, folder, drop_malformed=True)
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each field of both kinds of file would get, and the counts that decide it."""
-    listings = archive.listing_records(dataset.read_table(spark, data_dir, "listing_csv"))
-    sales = archive.sales_records(dataset.read_table(spark, data_dir, "order_line_csv"))
-    by_source = {
-        "listing_csv": _inferred_types(listings, LISTING_FILES),
-        "order_line_csv": _inferred_types(sales, SALES_FILES),
-    }
+    by_source = {}
+    for name, layout in archive.LAYOUTS.items():
+        fields = deliveries.split_fields(archive.read(spark, data_dir, name), layout)
+        by_source[name] = infer_types(fields.where("has_all_fields").select(*layout.schema.names))
     return union_labelled(by_source, "source")
 
 
-def _inferred_types(records: DataFrame, layout: CsvLayout) -> DataFrame:
-    complete = deliveries.split_fields(records, layout).where("has_all_fields")
-    return infer_types(complete.select(*layout.schema.names))
-
-
 CSV_TYPE_INFERENCE_SQL = " UNION ALL ".join(
     f"""
 SELECT '{source}' AS source, position, {names}[position] AS column_name, count(v) AS n_filled,
@@ -76,7 +69,7 @@ GROUP BY position"""
 
 def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered sales file, the records received, rejected by cause and loaded."""
-    records = archive.sales_records(dataset.read_table(spark, data_dir, "order_line_csv"))
+    records = archive.read(spark, data_dir, archive.SALES)
     return audits.audit_sales_records(Warehouse.in_scratch(spark, "load_audit"), records)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import schemas
 from tallyhouse.jobs import full_run, listings, sales
 from tallyhouse.plans import sql_parts as sql
-from tallyhouse.sources.archive import restore_listing_files, restore_sales_files
+from tallyhouse.sources import archive
 from tallyhouse.sources.warehouse import Warehouse
 
 _SALES_TABLES = f"""
@@ -18,7 +18,7 @@ dim_products AS (SELECT DISTINCT {sql.PRODUCT_COLUMNS} FROM raw_lines)"""
 def explore_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at the listing files: kind, gaps and summary of every column."""
     warehouse = Warehouse.in_scratch(spark, "explore")
-    return listings.explore(warehouse, restore_listing_files(spark, data_dir))
+    return listings.explore(warehouse, archive.restore(spark, data_dir, archive.LISTINGS))
 
 
 EXPLORE_LISTINGS_JOB_SQL = f"""
@@ -33,7 +33,7 @@ FROM (SELECT 'numeric' AS kind, * FROM {sql.numeric_summary("raw")}
 def clean_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing files, cleaned, exported as CSV and read back."""
     warehouse = Warehouse.in_scratch(spark, "clean")
-    return listings.clean(warehouse, restore_listing_files(spark, data_dir))
+    return listings.clean(warehouse, archive.restore(spark, data_dir, archive.LISTINGS))
 
 
 CLEAN_LISTINGS_JOB_SQL = f"FROM {sql.cleaned(sql.LOADED_LISTINGS)}"
@@ -41,7 +41,8 @@ CLEAN_LISTINGS_JOB_SQL = f"FROM {sql.cleaned(sql.LOADED_LISTINGS)}"
 
 def load_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales files as a typed, named table."""
-    return sales.load(Warehouse.in_scratch(spark, "load"), restore_sales_files(spark, data_dir))
+    warehouse = Warehouse.in_scratch(spark, "load")
+    return sales.load(warehouse, archive.restore(spark, data_dir, archive.SALES))
 
 
 LOAD_ORDER_LINES_JOB_SQL = f"FROM {sql.LOADED_LINES}"
@@ -50,7 +51,7 @@ LOAD_ORDER_LINES_JOB_SQL = f"FROM {sql.LOADED_LINES}"
 def rebuild_dimensions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and ids of the loaded lines and of the three tables that are derived from them."""
     warehouse = Warehouse.in_scratch(spark, "dimensions")
-    return sales.rebuild_dimensions(warehouse, restore_sales_files(spark, data_dir))
+    return sales.rebuild_dimensions(warehouse, archive.restore(spark, data_dir, archive.SALES))
 
 
 REBUILD_DIMENSIONS_JOB_SQL = f"WITH {_SALES_TABLES}" + " UNION ALL ".join(
@@ -65,7 +66,7 @@ FROM (SELECT #1 AS id, count(*) OVER (PARTITION BY #1) AS n FROM {table})"""
 def sales_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales report over the sales files: counts, checks, totals, trend and best sellers."""
     warehouse = Warehouse.in_scratch(spark, "report")
-    return sales.sales_report(warehouse, restore_sales_files(spark, data_dir))
+    return sales.sales_report(warehouse, archive.restore(spark, data_dir, archive.SALES))
 
 
 SALES_REPORT_JOB_SQL = f"""
@@ -97,7 +98,7 @@ UNION ALL (SELECT 'top_customers', customer_name, sum(sales) FROM raw_lines
 def customer_analysis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer of the sales files with true and joined total, and the rank by each."""
     warehouse = Warehouse.in_scratch(spark, "customers")
-    return sales.customer_analysis(warehouse, restore_sales_files(spark, data_dir))
+    return sales.customer_analysis(warehouse, archive.restore(spark, data_dir, archive.SALES))
 
 
 CUSTOMER_ANALYSIS_JOB_SQL = f"""
@@ -117,7 +118,7 @@ ON joined.customer_id = totals.customer_id
 def all_jobs_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every main output after a full run that stops halfway and is resumed."""
     warehouse = Warehouse.in_scratch(spark, "full_run")
-    inputs = restore_listing_files(spark, data_dir), restore_sales_files(spark, data_dir)
+    inputs = [archive.restore(spark, data_dir, name) for name in (archive.LISTINGS, archive.SALES)]
     full_run.run_all(warehouse, *inputs, stop_after="dim_customers")
     full_run.run_all(warehouse, *inputs)
     return full_run.output_sizes(warehouse)

@@ -13,7 +13,7 @@ from tallyhouse.streaming import dedup, ingest, sinks, totals
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales records, loaded as they arrive and each exactly once, with their file names."""
-    records = archive.sales_records(stream_table(spark, data_dir, "order_line_csv"))
+    records = archive.as_records(stream_table(spark, data_dir, archive.SALES), SALES_FILES)
     folder = new_folder(spark, "ingest")
     ingest.start_ingest(records, SALES_FILES, folder).awaitTermination()
     return ingest.ingested_rows(spark, folder)

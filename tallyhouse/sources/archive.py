@@ -7,21 +7,34 @@ from tallyhouse.sources import dataset
 from tallyhouse.sources.csv_format import LISTING_FILES, SALES_FILES, CsvLayout, charset
 from tallyhouse.sources.scratch import new_folder
 
+LISTINGS, SALES = "listing_csv", "order_line_csv"
+LAYOUTS = {LISTINGS: LISTING_FILES, SALES: SALES_FILES}
+
 RECORDS_PER_FILE = 100_000
 
 # Spark's increasing row ids start anew at a multiple of this in every task.
 _ROW_IDS_PER_TASK = 2**33
 
 
-def listing_records(archive: DataFrame) -> DataFrame:
-    """The archive of listing files as a table of records."""
-    return archive.select("file_name", "record_no", F.col("record_text").alias("record"))
+def as_records(archive: DataFrame, layout: CsvLayout) -> DataFrame:
+    """An archive, which holds either text or undecoded bytes, as a table or stream of records."""
+    if "record_bytes" in archive.columns:
+        record = F.decode("record_bytes", charset(layout.encoding))
+    else:
+        record = F.col("record_text")
+    return archive.select("file_name", "record_no", record.alias("record"))
 
 
-def sales_records(archive: DataFrame) -> DataFrame:
-    """The archive of sales files as a table of records, decoded from Latin-1."""
-    record = F.decode("record_bytes", charset(SALES_FILES.encoding))
-    return archive.select("file_name", "record_no", record.alias("record"))
+def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The records in one archive of the data folder."""
+    return as_records(dataset.read_table(spark, data_dir, name), LAYOUTS[name])
+
+
+def restore(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> str:
+    """:func:`restore_files` for a whole archive. Returns the folder, by default a scratch one."""
+    path = path or new_folder(spark, name)
+    restore_files(read(spark, data_dir, name), path, LAYOUTS[name])
+    return path
 
 
 def restore_files(
@@ -46,19 +59,3 @@ def restore_files(
         .write.option("maxRecordsPerFile", records_per_file)
         .text(path)
     )
-
-
-def restore_listing_files(spark: SparkSession, data_dir: str) -> str:
-    """Restore the archived listing files to a scratch folder and return its path."""
-    path = new_folder(spark, "listing_files")
-    records = listing_records(dataset.read_table(spark, data_dir, "listing_csv"))
-    restore_files(records, path, LISTING_FILES)
-    return path
-
-
-def restore_sales_files(spark: SparkSession, data_dir: str) -> str:
-    """Restore the archived sales files to a scratch folder and return its path."""
-    path = new_folder(spark, "sales_files")
-    records = sales_records(dataset.read_table(spark, data_dir, "order_line_csv"))
-    restore_files(records, path, SALES_FILES)
-    return path

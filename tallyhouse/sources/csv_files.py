@@ -92,6 +92,9 @@ def write_csv(df: DataFrame, path: str, *, encoding: str = "utf-8") -> None:
     ).csv(path)
 
 
-def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str, schema: StructType, *, encoding: str = "utf-8"
+) -> DataFrame:
     """Read back what :func:`write_csv` wrote: only empty fields are missing, ``NA`` is text."""
-    return read_csv(spark, path, schema, missing=[""])
+    reader = spark.read.options(**DIALECT, header=True, encoding=charset(encoding))
+    return reader.csv(path, schema, multiLine=True, mode="FAILFAST")

@@ -53,7 +53,6 @@ def settings(spark):
 def as_on_a_cluster(settings, monkeypatch):
     """Treats small tables as large: hot keys are split, nothing is broadcast or coalesced."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

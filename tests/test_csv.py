@@ -1,6 +1,7 @@
 """CSV files in and out, checked with Python's csv module. Damaged records are made up."""
 
 import csv
+import math
 import random
 from decimal import Decimal
 from pathlib import Path
@@ -48,6 +49,13 @@ def test_an_export_is_read_back_unchanged_by_spark_and_by_other_tools(spark, tmp
     assert bag(read_elsewhere) == bag(rows)
 
 
+def test_an_export_keeps_all_digits_and_infinities(spark, tmp_path):
+    doubles = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, math.inf, -math.inf, None]
+    rows = frame(spark, [(value, -(2**63)) for value in doubles], "d double, n long")
+    csv_files.write_csv(rows, str(tmp_path))
+    assert bag(csv_files.read_export(spark, str(tmp_path), rows.schema)) == bag(rows)
+
+
 def test_an_export_replaces_an_earlier_one_but_no_foreign_files(spark, tmp_path):
     folder = str(tmp_path / "export")
     csv_files.write_csv(spark.range(50), folder)

@@ -93,8 +93,8 @@ def test_a_lookup_salts_a_hot_key(spark, as_on_a_cluster):
     assert largest_task_share(skew.Lookup(labels, ["k"]).join(facts)) < 0.25
 
 
-def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 1000)
+def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1KB"})
     short, long = (frame(spark, [(1, "x" * n)], "id long, text string") for n in (10, 5000))
     assert skew.Lookup(short, ["id"]).broadcasts()
     assert not skew.Lookup(long, ["id"]).broadcasts()

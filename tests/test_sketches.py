@@ -62,6 +62,13 @@ def test_frequent_values_are_all_found_and_rare_ones_are_not(spark, data_dir):
             assert abs(row.estimated_count - counts[value]) <= 0.001 * n
 
 
+def test_frequent_values_are_judged_against_the_values_and_not_the_nulls(spark):
+    rows = spark.range(300_000, numPartitions=5).selectExpr(
+        "IF(id % 10000 = 0, 'rare', NULL) AS sparse", "CAST(NULL AS STRING) AS blank"
+    )
+    assert rows_of(sketches.frequent_values(rows)) == [("sparse", "rare", 30, 30)]
+
+
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     statement = f"""
         SELECT period, (count(*), count(DISTINCT customer_id), count(DISTINCT order_id))

@@ -64,7 +64,7 @@ def test_ingest_stores_each_record_once_across_a_crash(spark, data_dir, tmp_path
     folder = str(tmp_path / "stream")
 
     def start(stream):
-        return ingest.start_ingest(archive.sales_records(stream), SALES_FILES, folder)
+        return ingest.start_ingest(archive.as_records(stream, SALES_FILES), SALES_FILES, folder)
 
     run_interrupted("order_line_csv", start, folder)
     loaded = ingest.ingested_rows(spark, folder)
