@@ -133,4 +133,5 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return list_files(spark, archive.restore(spark, args.data, args.archive, args.output))
+    folder = archive.restore(spark, args.data, args.archive, args.output, in_order=True)
+    return list_files(spark, folder)

@@ -48,9 +48,10 @@ def repeated_pairs(
     if n_giants > 1:
         meetings = meetings.union(_candidates_in_giants(items.rows).withColumn("n", F.lit(0)))
     candidates = meetings.groupBy("item_a", "item_b").agg(F.sum("n").alias("n_ordinary"))
-    pairs = checkpoint(candidates.where(F.col("n_ordinary") + n_giants > 1))
-    pairs = items.join(pairs, item="item_a", n="n_a", giants="giants_a")
-    pairs = items.join(pairs, item="item_b", n="n_b", giants="giants_b")
+    pairs = candidates = checkpoint(candidates.where(F.col("n_ordinary") + n_giants > 1))
+    for side in ("a", "b"):
+        renamed = {name: f"{name}_{side}" for name in items.rows.columns}
+        pairs = items.join(pairs, renamed=renamed, keys_like=candidates)
 
     n_together = F.col("n_ordinary") + F.size(F.array_intersect("giants_a", "giants_b"))
     by_chance = F.col("n_a").cast("double") * F.col("n_b") / sum(histogram.values())

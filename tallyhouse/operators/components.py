@@ -38,8 +38,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         arcs = materialize(_both_directions(edges))
         merges = Lookup(_merge_targets(arcs, seed=len(passes)), ["node"])
         passes.append(merges)
-        edges = merges.join(arcs, node="a", target="new_a")
-        edges = merges.join(edges, node="b", target="new_b")
+        edges = merges.join(arcs, renamed={"node": "a", "target": "new_a"})
+        edges = merges.join(edges, renamed={"node": "b", "target": "new_b"}, keys_like=arcs)
         edges = edges.select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
 
     # Large passes are resolved from the last one back, so that each is shuffled only once.
@@ -78,6 +78,6 @@ def _merge_targets(arcs: DataFrame, seed: int) -> DataFrame:
 def _followed(targets: DataFrame, later_passes: list[Lookup]) -> DataFrame:
     """Move each node's target on to wherever the later passes merged it."""
     for merges in later_passes:
-        moved = merges.join(targets, "left", node="target", target="next")
+        moved = merges.join(targets, "left", renamed={"node": "target", "target": "next"})
         targets = moved.select("node", F.coalesce("next", "target").alias("target"))
     return targets

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,16 +77,28 @@ class Lookup:
         n_bytes = self._n_key_bytes if how in ("semi", "anti") else self._n_bytes
         return n_bytes <= broadcast_limit(self.rows.sparkSession)
 
-    def join(self, facts: DataFrame, how: str = "inner", **renamed: str) -> DataFrame:
+    def join(
+        self,
+        facts: DataFrame,
+        how: str = "inner",
+        renamed: Mapping[str, str] | None = None,
+        keys_like: DataFrame | None = None,
+    ) -> DataFrame:
         """Join ``facts`` to this table, null keys included.
 
-        ``how`` is inner, left, semi or anti. Keywords rename this table's columns beforehand.
+        ``how`` is inner, left, semi or anti. ``renamed`` renames this table's columns beforehand.
+        Finding hot keys takes a pass over ``facts``, or over ``keys_like`` if there is a cheaper
+        table with the same key columns.
         """
+        renamed = renamed or {}
         rows = self.rows.toDF(*(renamed.get(name, name) for name in self.rows.columns))
         keys = [renamed.get(key, key) for key in self.keys]
         if self.broadcasts(how):
             return join_on_equal(facts, F.broadcast(rows), keys, how)
-        rows, shares = rows.hint("merge"), hot_key_shares(facts, keys)
+
+        # The measured size overrules Spark's estimate, which might still choose a broadcast.
+        rows = rows.hint("merge")
+        shares = hot_key_shares(facts if keys_like is None else keys_like, keys)
         if not shares:
             return join_on_equal(facts, rows, keys, how)
 

@@ -18,7 +18,8 @@ dim_products AS (SELECT DISTINCT {sql.PRODUCT_COLUMNS} FROM raw_lines)"""
 def explore_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at the listing files: kind, gaps and summary of every column."""
     warehouse = Warehouse.in_scratch(spark, "explore")
-    return listings.explore(warehouse, archive.restore(spark, data_dir, archive.LISTINGS))
+    folder = archive.restore(spark, data_dir, archive.LISTINGS, in_order=True)
+    return listings.explore(warehouse, folder)
 
 
 EXPLORE_LISTINGS_JOB_SQL = f"""

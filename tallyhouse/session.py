@@ -14,6 +14,8 @@ _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates more classes than Spark keeps by default, and loops would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # Held while a session is changed for a moment, as its state is shared by all threads.

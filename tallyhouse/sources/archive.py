@@ -10,7 +10,8 @@ from tallyhouse.sources.scratch import new_folder
 LISTINGS, SALES = "listing_csv", "order_line_csv"
 LAYOUTS = {LISTINGS: LISTING_FILES, SALES: SALES_FILES}
 
-RECORDS_PER_FILE = 100_000
+MIN_RECORDS_PER_FILE = 2_000
+MAX_RECORDS_PER_FILE = 100_000
 
 # Spark's increasing row ids start anew at a multiple of this in every task.
 _ROW_IDS_PER_TASK = 2**33
@@ -30,32 +31,31 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return as_records(dataset.read_table(spark, data_dir, name), LAYOUTS[name])
 
 
-def restore(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> str:
+def restore(
+    spark: SparkSession, data_dir: str, name: str, path: str | None = None, in_order: bool = False
+) -> str:
     """:func:`restore_files` for a whole archive. Returns the folder, by default a scratch one."""
-    path = path or new_folder(spark, name)
-    restore_files(read(spark, data_dir, name), path, LAYOUTS[name])
+    records, path = read(spark, data_dir, name), path or new_folder(spark, name)
+    per_core = records.count() // spark.sparkContext.defaultParallelism + 1
+    records_per_file = min(max(per_core, MIN_RECORDS_PER_FILE), MAX_RECORDS_PER_FILE)
+    restore_files(records, path, LAYOUTS[name], records_per_file, in_order)
     return path
 
 
 def restore_files(
-    records: DataFrame, path: str, layout: CsvLayout, records_per_file: int = RECORDS_PER_FILE
+    records: DataFrame, path: str, layout: CsvLayout, records_per_file: int, in_order: bool = False
 ) -> None:
     """Write archived records back to CSV files in a new folder, to run a job on them again.
 
-    Records keep their bytes and their order, but are packed into files of even size that each
-    start with the layout's header. So neither one huge delivery nor millions of tiny ones slow the
-    job down.
+    Records keep their bytes, but are packed into files of even size that each start with the
+    layout's header. So neither one huge delivery nor millions of tiny ones slow the job down.
+    ``in_order`` also keeps the order of delivery, at the price of a sort.
     """
-    position = ["file_name", "record_no"]
+    body = records.where(F.col("record_no") > 0)
+    if in_order:
+        body = body.orderBy("file_name", "record_no")
     opens_file = F.monotonically_increasing_id() % _ROW_IDS_PER_TASK % records_per_file == 0
     header = F.when(opens_file, ",".join(layout.schema.names))
     # The text sink writes a string's bytes as they are, whatever encoding they are in.
     encoded = F.encode(F.concat_ws("\n", header, "record"), charset(layout.encoding)).cast("string")
-    (
-        records.where(F.col("record_no") > 0)
-        .repartitionByRange(*position)
-        .sortWithinPartitions(*position)
-        .select(encoded.alias("value"))
-        .write.option("maxRecordsPerFile", records_per_file)
-        .text(path)
-    )
+    body.select(encoded).write.option("maxRecordsPerFile", records_per_file).text(path)

@@ -34,12 +34,12 @@ _STRETCH = ["file_name", "block", "stretch"]
 
 def read_records(
     spark: SparkSession,
-    path: str,
+    path: str | list[str],
     encoding: str,
     max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
     stretch_lines: int = STRETCH_LINES,
 ) -> DataFrame:
-    """The records of all files at or below ``path``."""
+    """The records of all files at or below one path or several."""
     is_small = F.col("_metadata.file_size") <= max_whole_file_bytes
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     records = _records_of_whole_files(files.where(is_small), encoding)
@@ -49,19 +49,7 @@ def read_records(
     return records.union(_records_of_stretches(_stretches(lines, encoding, stretch_lines)))
 
 
-def stream_records(
-    spark: SparkSession, path: str, encoding: str, files_per_batch: int
-) -> DataFrame:
-    """The records of the files that arrive below ``path``, as a stream.
-
-    Each file is cut by one task, so a feed must deliver files of ordinary size.
-    """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.text(path, wholetext=True, recursiveFileLookup=True)
-    return _records_of_whole_files(files, encoding)
-
-
-def list_files(spark: SparkSession, path: str) -> DataFrame:
+def list_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """``path``, ``modificationTime`` and ``length`` of each data file; no content is read."""
     return spark.read.load(path, format="binaryFile", recursiveFileLookup=True).drop("content")
 

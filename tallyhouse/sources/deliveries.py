@@ -23,7 +23,7 @@ _RESERVED = "\uffff"
 _STAND_IN = "\ufdd0\ufdef\ufdd1"
 
 
-def read_deliveries(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
+def read_deliveries(spark: SparkSession, path: str | list[str], layout: CsvLayout) -> DataFrame:
     """:func:`check_records` for all files at or below ``path``."""
     records = read_records(spark, path, layout.encoding)
     return check_records(verify_headers(records, layout), layout)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.sources import deliveries
 from tallyhouse.sources.csv_format import CsvLayout
-from tallyhouse.sources.csv_records import stream_records
 from tallyhouse.streaming import sinks
 
 FILES_PER_CORE = 64
@@ -29,10 +30,25 @@ def start_ingest(
 def start_folder_ingest(
     spark: SparkSession, input_dir: str, layout: CsvLayout, path: str, interval: str | None = None
 ) -> StreamingQuery:
-    """:func:`start_ingest` for the CSV files that arrive below ``input_dir``."""
-    files_per_batch = FILES_PER_CORE * spark.sparkContext.defaultParallelism
-    records = stream_records(spark, input_dir, layout.encoding, files_per_batch)
-    return start_ingest(deliveries.verify_headers(records, layout), layout, path, interval)
+    """:func:`start_ingest` for the CSV files that arrive below ``input_dir``.
+
+    The stream carries only the names of new files, a bounded number in each batch. They are then
+    read as in a batch job, which can split a large one.
+    """
+
+    def check(new_files: DataFrame) -> DataFrame:
+        # Spark takes every path for a pattern.
+        paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in new_files.collect()]
+        return deliveries.read_deliveries(spark, paths, layout)
+
+    files = spark.readStream.load(
+        input_dir,
+        format="binaryFile",
+        schema="path string, modificationTime timestamp, length bigint, content binary",
+        recursiveFileLookup=True,
+        maxFilesPerTrigger=FILES_PER_CORE * spark.sparkContext.defaultParallelism,
+    ).select("path")
+    return sinks.start_appending_batches(files, check, path, interval, partition_by=["outcome"])
 
 
 def ingested_rows(spark: SparkSession, path: str) -> DataFrame:

@@ -7,7 +7,7 @@ trigger interval such as ``"1 minute"``; without it, a stream works off what has
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -32,18 +32,36 @@ def start_appending(
     rows: DataFrame, path: str, interval: str | None = None, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
     """Append each row exactly once to a Parquet table."""
-    folder = Folder(rows.sparkSession, path)
-    if not folder.exists(_SCHEMA_FILE):
-        folder.create_text(_SCHEMA_FILE, rows.schema.toDDL())
-    writer = rows.writeStream.format("parquet").option("path", folder.path("table"))
+    writer = rows.writeStream.format("parquet").option("path", _declared_table(rows, path))
     return _start(rows.sparkSession, writer.partitionBy(*partition_by), path, interval)
 
 
+def start_appending_batches(
+    stream: DataFrame,
+    to_rows: Callable[[DataFrame], DataFrame],
+    path: str,
+    interval: str | None = None,
+    partition_by: Sequence[str] = (),
+) -> StreamingQuery:
+    """Like :func:`start_appending`, for rows that only a batch job can make of each micro-batch.
+
+    Each batch has a folder of its own, which a repeated batch replaces.
+    """
+    spark = stream.sparkSession
+    table = _declared_table(to_rows(spark.createDataFrame([], stream.schema)), path)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        writer = to_rows(batch).write.mode("overwrite").partitionBy(*partition_by)
+        writer.parquet(posixpath.join(table, f"batch={batch_id}"))
+
+    return _start(spark, stream.writeStream.foreachBatch(store), path, interval)
+
+
 def read_appended(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of all finished batches of :func:`start_appending`."""
+    """The rows that an appending stream has stored so far."""
     folder = Folder(spark, path)
     schema = StructType.fromDDL(folder.read_text(_SCHEMA_FILE))
-    return spark.read.schema(schema).parquet(folder.path("table"))
+    return spark.read.schema(schema).parquet(folder.path("table")).to(schema.toNullable())
 
 
 def start_upserting(
@@ -75,6 +93,15 @@ def read_upserted(spark: SparkSession, path: str) -> DataFrame:
     return MergeableTable(spark, posixpath.join(path, "table")).read()
 
 
+def _declared_table(rows: DataFrame, path: str) -> str:
+    """The table's folder, after making sure that it can be read before it has any rows."""
+    folder = Folder(rows.sparkSession, path)
+    if not folder.exists(_SCHEMA_FILE):
+        folder.make("table")
+        folder.create_text(_SCHEMA_FILE, rows.schema.toDDL())
+    return folder.path("table")
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, path: str, interval: str | None
 ) -> StreamingQuery:

@@ -168,7 +168,8 @@ def test_restored_files_hold_the_archived_bytes_in_order(spark, tmp_path):
     rows = [("a.csv", number, text) for number, text in enumerate(texts)][::-1]
     records = frame(spark, rows, "file_name string, record_no long, record string")
     layout = CsvLayout(TEXT_COLUMNS, "latin1")
-    archive.restore_files(records, str(tmp_path / "files"), layout, records_per_file=2)
+    folder = str(tmp_path / "files")
+    archive.restore_files(records, folder, layout, records_per_file=2, in_order=True)
 
     pieces = [path.read_bytes() for path in sorted(tmp_path.rglob("part-*"))]
     assert max(piece.count(b"x\ny") for piece in pieces) == 2

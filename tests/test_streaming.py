@@ -15,6 +15,12 @@ from tests.awkward import write_awkward_dataset
 from tests.compare import assert_matches_sql, bag, local_path, rows_of
 
 
+def forget_first_commit(folder):
+    """As if the stream had died after storing its first batch, but before recording that."""
+    for commit in local_path(folder).glob("checkpoint/commits/*0*"):
+        commit.unlink()
+
+
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
     return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
@@ -34,9 +40,7 @@ def run_interrupted(spark, data_dir, tmp_path):
             start(dataset.stream_table(spark, str(arrivals.parent), table)).awaitTermination()
 
         deliver("second_half.parquet", rows.slice(len(rows) // 2))
-        # As if the stream had died after storing its batch, but before recording that.
-        for commit in local_path(folder).glob("checkpoint/commits/*0*"):
-            commit.unlink()
+        forget_first_commit(folder)
         deliver("first_half.parquet", rows.slice(0, len(rows) // 2))
 
     return run
@@ -87,11 +91,12 @@ def test_cleaning_keeps_its_first_fill_values_across_a_crash(
     assert_matches_sql(cleaned, streams.STREAM_CLEAN_LISTINGS_SQL, data_dir)
 
 
-def test_files_are_ingested_as_they_arrive_in_a_folder(spark, tmp_path):
+def test_files_are_ingested_once_as_they_arrive_in_a_folder(spark, tmp_path):
     folder = str(tmp_path / "stream")
-    for number in (1, 2):
+    for number, name in enumerate(["first.csv", "second [copy] 100%.csv"], start=1):
         records = [samples.SALES_HEADER, samples.sales_record(line_id=number, city="Malmö")]
-        inbox = samples.write_csv_files(tmp_path / "inbox", {f"{number}.csv": records}, "latin1")
+        inbox = samples.write_csv_files(tmp_path / "inbox", {name: records}, "latin1")
+        forget_first_commit(folder)
         ingest.start_folder_ingest(spark, inbox, SALES_FILES, folder).awaitTermination()
     loaded = ingest.ingested_rows(spark, folder).select("line_id", "city")
     assert bag(loaded) == bag([(1, "Malmö"), (2, "Malmö")])
