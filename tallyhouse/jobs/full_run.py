@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.jobs import listings, sales
 from tallyhouse.jobs.steps import run_steps
 from tallyhouse.operators.aggregates import union_labelled
+from tallyhouse.sources.csv_files import is_exported
 from tallyhouse.sources.warehouse import Warehouse
 
 MAIN_TABLES = [sales.RAW, *sales.DIMENSION_TABLES, "sales_report", "customer_analysis"]
@@ -40,7 +41,7 @@ def run_all(
 def output_sizes(warehouse: Warehouse) -> DataFrame:
     """The number of rows in each finished main output of :func:`run_all`, as read back."""
     outputs = {name: warehouse.table(name) for name in MAIN_TABLES if warehouse.has_table(name)}
-    if warehouse.has_table(listings.ROW_COUNTS):
+    if is_exported(warehouse.spark, warehouse.path(listings.EXPORT)):
         outputs = {listings.EXPORT: listings.read_cleaned(warehouse), **outputs}
     if not outputs:
         return warehouse.spark.createDataFrame([], "output_name string, n_rows bigint")

@@ -17,11 +17,13 @@ from tallyhouse.functions.numbers import parse_as
 from tallyhouse.operators.cleaning import nan_to_null
 from tallyhouse.operators.profiling import infer_types
 from tallyhouse.sources.csv_format import DIALECT, MISSING_TOKENS, charset, unless_missing
-from tallyhouse.sources.filesystem import check_replaceable
+from tallyhouse.sources.filesystem import Folder, check_replaceable
 
 # A file with quoted line breaks is read by one task, so no exported file may grow without bound.
 MAX_RECORDS_PER_FILE = 100_000
 
+_FINISHED = "_export_finished"
+
 
 def read_csv(
     spark: SparkSession,
@@ -90,11 +92,19 @@ def write_csv(df: DataFrame, path: str, *, encoding: str = "utf-8") -> None:
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=MAX_RECORDS_PER_FILE,
     ).csv(path)
+    Folder(df.sparkSession, path).create_text(_FINISHED, "")
+
+
+def is_exported(spark: SparkSession, path: str) -> bool:
+    """Whether the folder holds an export that :func:`write_csv` finished."""
+    return Folder(spark, path).exists(_FINISHED)
 
 
 def read_export(
     spark: SparkSession, path: str, schema: StructType, *, encoding: str = "utf-8"
 ) -> DataFrame:
     """Read back what :func:`write_csv` wrote: only empty fields are missing, ``NA`` is text."""
+    if not is_exported(spark, path):
+        raise LookupError(f"There is no finished export in {path}")
     reader = spark.read.options(**DIALECT, header=True, encoding=charset(encoding))
     return reader.csv(path, schema, multiLine=True, mode="FAILFAST")

@@ -29,6 +29,7 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.database = _plain(database)
+        self._registered: set[str] = set()
         if not spark.catalog.databaseExists(database):
             statement = f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {{location}}"
             spark.sql(statement, location=self.folder.path())
@@ -66,7 +67,9 @@ class Warehouse:
         """Point the catalog's entry of this name at the stored table."""
         location, schema = self._definition(name)
         self._unregister(name)
-        return self.spark.catalog.createTable(self._qualified(name), location, "parquet", schema)
+        table = self.spark.catalog.createTable(self._qualified(name), location, "parquet", schema)
+        self._registered.add(name)
+        return table
 
     def table(self, name: str) -> DataFrame:
         """A stored table, also one that an earlier session wrote."""
@@ -84,7 +87,7 @@ class Warehouse:
     def sql(self, question: str) -> DataFrame:
         """Answer a question in Spark SQL, in which the stored tables go by their bare names."""
         with using_database(self.spark, self.database):
-            for name in self.table_names():
+            for name in set(self.table_names()) - self._registered:
                 self.register(name)
             return self.spark.sql(question)
 
@@ -95,6 +98,7 @@ class Warehouse:
         return self.folder.path(name, stored["subfolder"]), StructType.fromJson(stored["schema"])
 
     def _unregister(self, name: str) -> None:
+        self._registered.discard(name)
         self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
 
     def _qualified(self, name: str) -> str:

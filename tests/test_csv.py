@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -68,6 +69,15 @@ def test_an_export_replaces_an_earlier_one_but_no_foreign_files(spark, tmp_path)
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_an_export_that_failed_is_not_read(spark, tmp_path):
+    csv_files.write_csv(spark.range(3), str(tmp_path))
+    failing = spark.range(100).where("assert_true(id < 90) IS NULL")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        csv_files.write_csv(failing, str(tmp_path))
+    with pytest.raises(LookupError):
+        csv_files.read_export(spark, str(tmp_path), failing.schema)
+
+
 def test_a_missing_value_in_a_single_column_keeps_its_row(spark, tmp_path):
     rows = frame(spark, [("a",), (None,), (" ",)], "only string")
     csv_files.write_csv(rows, str(tmp_path))
@@ -136,6 +146,12 @@ def test_windows_line_ends_a_byte_order_mark_and_a_missing_last_line_end(spark,
     assert rows_of(rows) == [("1", "2", "x\r\ny"), ("3", "4", "5"), ("6", "7", "8")]
 
 
+def test_a_file_in_another_encoding_fails_the_read(spark, tmp_path):
+    folder = write_csv_files(tmp_path, {"a.csv": ["a,b,c", "1,2,é"]}, "latin1")
+    with pytest.raises(PySparkException, match="MALFORMED_CHARACTER_CODING"):
+        deliveries.read_accepted(spark, folder, CsvLayout(TEXT_COLUMNS)).collect()
+
+
 def test_columns_in_another_order_fail_the_read(spark, tmp_path):
     folder = write_csv_files(tmp_path, {"swapped.csv": ["a,c,b", "1,2,3"]})
     with pytest.raises(PySparkException, match="Unexpected header in .*swapped.csv"):

@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.jobs import audits, full_run, listings, loading, sales
+from tallyhouse.jobs.steps import Step, run_steps, table_step
 from tallyhouse.sources.csv_format import SALES_FILES
 from tallyhouse.sources.csv_records import read_records
 from tallyhouse.sources.warehouse import Warehouse
@@ -104,6 +105,18 @@ def test_a_table_is_not_replaced_by_a_query_on_itself(spark, warehouse):
     assert warehouse.table("numbers").count() == 4
 
 
+def test_a_failing_step_stops_only_what_depends_on_it(spark, warehouse):
+    steps = [
+        Step("numbers", lambda store: store.replace("numbers", spark.range(3))),
+        table_step("broken", "numbers", lambda numbers: numbers.select("no_such_column")),
+        table_step("dependent", "broken", lambda rows: rows),
+        table_step("independent", "numbers", lambda rows: rows),
+    ]
+    with pytest.raises(PySparkException, match="no_such_column"):
+        run_steps(warehouse, steps)
+    assert warehouse.table_names() == ["independent", "numbers"]
+
+
 def test_exploring_previews_rows_in_file_order(warehouse, listings_dir):
     listings.explore(warehouse, listings_dir)
     assert rows_of(warehouse.table("listing_shape")) == [(9, 9)]

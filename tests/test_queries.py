@@ -31,9 +31,7 @@ def data_dirs(sample_dir, tmp_path_factory):
     return {
         "sample": sample_dir("sf0.01"),
         "awkward": write_awkward_dataset(tmp_path_factory.mktemp("awkward")),
-        "empty": samples.write_dataset(
-            tmp_path_factory.mktemp("empty"), listing_files={"a.csv": [samples.LISTING_HEADER]}
-        ),
+        "empty": samples.write_dataset(tmp_path_factory.mktemp("empty")),
     }
 
 
