@@ -135,7 +135,7 @@ def top_lines(lines: DataFrame) -> DataFrame:
 def top_orders(lines: DataFrame) -> DataFrame:
     """Each customer id's most valuable whole order, with all ties."""
     orders = (
-        lines.where(F.col("customer_id").isNotNull() & F.col("order_id").isNotNull())
+        filters.filled(lines, "customer_id", "order_id")
         .groupBy("customer_id", "order_id")
         .agg(total(lines, "sales").alias("order_total"), F.count("*").alias("n_lines"))
     )
@@ -186,4 +186,4 @@ def namesakes(lines: DataFrame) -> DataFrame:
 
 
 def _spenders(lines: DataFrame) -> DataFrame:
-    return total_sales(lines.dropna(subset=["customer_id", "sales"]), "customer_id")
+    return total_sales(filters.filled(lines, "customer_id", "sales"), "customer_id")

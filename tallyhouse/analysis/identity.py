@@ -5,6 +5,9 @@ ordered to the same place, in the same segment, under names that are at most one
 apart. Such links chain, while namesakes in different places stay apart. A record without an id
 goes to the buyer who matches it in that way or, failing that, to the only buyer of its name.
 
+An id with very many names is a shared account, such as a shop counter. It stays a buyer of its
+own, as it would otherwise unite everyone who has ever used it.
+
 Records are never compared pair by pair: near names meet because they yield a common key.
 """
 
@@ -22,6 +25,9 @@ from tallyhouse.sources.scratch import checkpoint
 # In a shorter name, one letter more likely makes another person than a misspelling.
 MIN_FUZZY_LENGTH = 8
 
+# An id with more different names than this is a shared account.
+MAX_NAMES_OF_ONE_BUYER = 20
+
 
 def match_buyers(lines: DataFrame) -> DataFrame:
     """Each row of the customer table with its ``n_lines``, ``sales`` and ``buyer_id``.
@@ -67,9 +73,11 @@ def _with_personas(records: DataFrame) -> DataFrame:
     place_parts = [name_key(F.col(part)) for part in ("segment", "country", "state", "city")]
     # The digits must agree like the place, as "Depot 12" is not a misspelt "Depot 13".
     context = F.to_json(F.array(*place_parts, F.regexp_replace(name, r"\P{N}", "")))
-    is_comparable = (name != "") & (F.trim("city") != "")
+    named = checkpoint(records.withColumn("name", spelling_key(F.col("customer_name"))))
+    is_comparable = (name != "") & (F.trim("city") != "") & F.col("is_shared").isNull()
     records = checkpoint(
-        records.withColumn("name", spelling_key(F.col("customer_name")))
+        Lookup(_shared_accounts(named), ["customer_id"])
+        .join(named, "left")
         .withColumn("context", F.when(is_comparable, _digest(context)))
         .withColumn("spelling", _in_context(name))
     )
@@ -82,6 +90,12 @@ def _with_personas(records: DataFrame) -> DataFrame:
     )
 
 
+def _shared_accounts(named: DataFrame) -> DataFrame:
+    is_shared = F.count_distinct("name") > MAX_NAMES_OF_ONE_BUYER
+    accounts = named.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+    return accounts.agg(is_shared.alias("is_shared")).where("is_shared")
+
+
 def _variant_keys(records: DataFrame) -> DataFrame:
     """``(spelling, key)``, such that spellings one slip apart in the same context share a key.
 

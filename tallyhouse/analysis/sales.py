@@ -100,7 +100,7 @@ def region_category_cube(lines: DataFrame) -> DataFrame:
 def top_products_per_group(lines: DataFrame, k: int = 3) -> DataFrame:
     """The products of rank ``k`` or better in each region and category, with their ``share``."""
     group = ["region", "category"]
-    sold = lines.dropna(subset=["product_id", "sales"])
+    sold = filters.filled(lines, "product_id", "sales")
     products = checkpoint(total_sales(sold, *group, "product_id"))
     leaders = ranking.top_ranks(products, "total_sales", k, "sales_rank", by=group)
     return (

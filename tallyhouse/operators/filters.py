@@ -10,6 +10,16 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import column, is_floating, mean_threshold, present
 
 
+def filled(df: DataFrame, *names: str) -> DataFrame:
+    """The rows that have a value in each named column. Unlike ``dropna``, it reaches the scan."""
+    for name in names:
+        value = column(name)
+        df = df.where(value.isNotNull())
+        if is_floating(df, name):
+            df = df.where(~F.isnan(value))
+    return df
+
+
 def equal_to(df: DataFrame, name: str, value: object) -> DataFrame:
     """The rows whose column is exactly ``value``; case and white space matter."""
     return df.where(column(name) == value)
@@ -17,8 +27,7 @@ def equal_to(df: DataFrame, name: str, value: object) -> DataFrame:
 
 def above(df: DataFrame, measure: str, threshold: Column | Decimal | float) -> DataFrame:
     """The rows strictly above ``threshold``. NaN, which Spark sorts above all, is not."""
-    rows = df.where(column(measure) > threshold)
-    return rows.where(~F.isnan(column(measure))) if is_floating(df, measure) else rows
+    return filled(df, measure).where(column(measure) > threshold)
 
 
 def above_average(df: DataFrame, measure: str) -> DataFrame:

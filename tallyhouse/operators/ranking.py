@@ -15,6 +15,7 @@ from pyspark.sql.types import DoubleType
 
 from tallyhouse.functions.columns import MAX_DECIMAL_PRECISION, present
 from tallyhouse.functions.numbers import number_array
+from tallyhouse.operators.filters import filled
 from tallyhouse.operators.skew import Lookup, running_total
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import checkpoint
@@ -66,7 +67,7 @@ def top_ranks(df: DataFrame, measure: str, k: int, name: str, by: Sequence[str]
 
 def max_rows_per_group(df: DataFrame, key: str, measure: str) -> DataFrame:
     """All rows that hold their key's largest ``measure``. Rows missing either are left out."""
-    rows = df.where(F.col(key).isNotNull() & present(df, measure).isNotNull())
+    rows = filled(df, key, measure)
     maxima = rows.groupBy(key).agg(F.max(measure).alias(measure))
     return Lookup(maxima, [key, measure]).join(rows, "semi")
 

@@ -31,6 +31,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -46,10 +51,12 @@ def broadcast_limit(spark: SparkSession) -> int:
 def fixed_partitions(spark: SparkSession) -> int:
     """The number of table buckets or state partitions, which Spark cannot adapt later.
 
-    It is the number of shuffle partitions if the user has chosen one, and else that of cores.
+    It is the number of shuffle partitions. Only a local session in which nobody has chosen that
+    number gets one partition per core instead.
     """
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(chosen or spark.sparkContext.defaultParallelism)
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        return spark.sparkContext.defaultParallelism
+    return shuffle_partitions(spark)
 
 
 @contextmanager

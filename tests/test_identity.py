@@ -47,6 +47,17 @@ def test_a_buyer_is_ranked_by_all_their_records(matched):
     assert tuple(leader) == ("c1", "Marta Okafor", 3, 500, 1)
 
 
+def test_a_shared_account_does_not_unite_its_users(spark):
+    rows = [
+        line(customer_id=account, customer_name=f"{letter * 5} Visitor")
+        for letter in string.ascii_lowercase
+        for account in (letter, "counter")
+    ]
+    matched = match_buyers(lines_frame(spark, rows)).collect()
+    assert len(matched) == len(rows)
+    assert all(row.buyer_id == row.customer_id for row in matched)
+
+
 def misspell(name, rng):
     at, letter = rng.randrange(len(name) - 1), rng.choice(string.ascii_lowercase)
     return rng.choice(
