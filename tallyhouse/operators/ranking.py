@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType
 from tallyhouse.functions.columns import MAX_DECIMAL_PRECISION, present
 from tallyhouse.functions.numbers import number_array
 from tallyhouse.operators.filters import filled
-from tallyhouse.operators.skew import Lookup, running_total
+from tallyhouse.operators.skew import Lookup, row_spread, running_total
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import checkpoint
 
@@ -100,7 +100,7 @@ def with_running_standing(df: DataFrame, measure: str) -> DataFrame:
 
     # The rows of an odd band all tie and need no order, so they are spread over many tasks.
     band, all_tied = F.col("_band"), F.col("_band") % 2 == 1
-    spread = F.when(all_tied, F.hash(F.spark_partition_id(), *df.columns))
+    spread = F.when(all_tied, row_spread(df))
     within = Window.partitionBy("_band", "_spread").orderBy(F.desc(measure))
 
     def through(offsets: Column, aggregate: Column) -> Column:

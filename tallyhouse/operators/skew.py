@@ -7,10 +7,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import AtomicType, NumericType
 
 from tallyhouse.functions.columns import column
-from tallyhouse.session import broadcast_limit, shuffle_partitions
+from tallyhouse.session import broadcast_limit, fixed_partitions, shuffle_partitions
 from tallyhouse.sources.scratch import checkpoint
 
 # A key with fewer rows is never worth splitting, whatever its share.
@@ -42,6 +42,16 @@ def hot_key_shares(df: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     return dict(counts.where(is_hot).select("key_hash", share).collect())
 
 
+def row_spread(df: DataFrame) -> Column:
+    """A hash that scatters the rows of a hot key and is the same when a task is retried.
+
+    The partition number in it scatters exact copies too. Nested values are left out, as Spark
+    cannot hash all of them.
+    """
+    flat = [column(field.name) for field in df.schema if isinstance(field.dataType, AtomicType)]
+    return F.hash(F.spark_partition_id(), *flat)
+
+
 def join_on_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -103,10 +113,8 @@ class Lookup:
             return join_on_equal(facts, rows, keys, how)
 
         n_salts = _salt_count(F.xxhash64(*keys), shares, shuffle_partitions(facts.sparkSession))
-        # The partition number spreads exact copies too, and is the same when a task is retried.
-        spread = F.hash(F.spark_partition_id(), *map(column, facts.columns))
         return join_on_equal(
-            facts.withColumn("_salt", F.pmod(spread, n_salts)),
+            facts.withColumn("_salt", F.pmod(row_spread(facts), n_salts)),
             rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))),
             [*keys, "_salt"],
             how,
@@ -153,7 +161,7 @@ def _running_total_in_ranges(
     # Range bounds come from a sample, so they are pinned before two branches rely on them.
     ranged = checkpoint(
         hot_rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(4 * shuffle_partitions(hot_rows.sparkSession), *by, *order, "_origin")
+        .repartitionByRange(4 * fixed_partitions(hot_rows.sparkSession), *by, *order, "_origin")
         .withColumn("_range", F.spark_partition_id())
         .drop("_origin")
     )

@@ -49,7 +49,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fixed_partitions(spark: SparkSession) -> int:
-    """The number of table buckets or state partitions, which Spark cannot adapt later.
+    """The number of partitions where Spark cannot adapt it later, as for buckets and state.
 
     It is the number of shuffle partitions. Only a local session in which nobody has chosen that
     number gets one partition per core instead.
