@@ -103,12 +103,8 @@ def describe_numeric(df: DataFrame) -> DataFrame:
             "max": F.max(number),
         }
 
-    names = numeric_columns(df)
-    return (
-        per_column(df, names, moments)
-        .join(exact_quantiles(df, names, QUARTILES), "column_name", "left")
-        .select("column_name", "count", "mean", "std", "min", *QUARTILES, "max")
-    )
+    summary = exact_quantiles(df, numeric_columns(df), QUARTILES, moments)
+    return summary.select("column_name", "count", "mean", "std", "min", *QUARTILES, "max")
 
 
 def describe_text(df: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ Here values are counted, and the wanted positions are read off a running total o
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,40 +39,44 @@ def interpolated_quantile(
 
 
 def exact_quantiles(
-    df: DataFrame, columns: Sequence[str], fractions: Mapping[str, float]
+    df: DataFrame,
+    columns: Sequence[str],
+    fractions: Mapping[str, float],
+    statistics: Callable[[Column], Mapping[str, Column]] | None = None,
 ) -> DataFrame:
-    """One row for each of ``columns`` that has values: ``column_name`` and the named quantiles.
+    """One row for each of ``columns``: ``column_name`` and the named quantiles.
 
-    A first scan sketches a narrow bracket around each quantile. The second merges all values
-    between two brackets into one, which moves no wanted position, so that only about one value
-    in a hundred is shuffled.
+    A first scan sketches a narrow bracket around each quantile, and computes any further
+    ``statistics`` of :func:`per_column` on the way. The second merges all values between two
+    brackets into one, which moves no wanted position, so that few values are shuffled.
     """
     margin = 3 / SKETCH_ACCURACY
     edges = [min(max(q + side, 0.0), 1.0) for q in fractions.values() for side in (-margin, margin)]
-    sketches = per_column(
-        # One sketch for each input split would be too many for the task that merges them.
-        df.coalesce(shuffle_partitions(df.sparkSession)),
-        columns,
-        lambda value: {
-            "n": F.count(value),
-            "edges": F.percentile_approx(value.cast("double"), edges, SKETCH_ACCURACY),
-        },
-    ).collect()
-
-    values = {row.column_name: present(df, row.column_name).cast("double") for row in sketches}
-    for row in sketches:
+
+    def first_look(value: Column) -> dict[str, Column]:
+        sketched = F.percentile_approx(value.cast("double"), edges, SKETCH_ACCURACY)
+        further = statistics(value) if statistics else {}
+        return {"_n": F.count(value), "_edges": sketched, **further}
+
+    # One sketch for each input split would be too many for the task that merges them.
+    in_fewer_parts = df.coalesce(shuffle_partitions(df.sparkSession))
+    summary = checkpoint(per_column(in_fewer_parts, columns, first_look))
+
+    values, sizes = {}, []
+    for name, n, brackets in summary.select("column_name", "_n", "_edges").collect():
+        value = present(df, name).cast("double")
         # With fewer values, the margin need not reach from a position to both its neighbours.
-        if row.n >= 2 * SKETCH_ACCURACY:
-            values[row.column_name] = _merged_outside(values[row.column_name], row.edges)
+        values[name] = _merged_outside(value, brackets) if n >= 2 * SKETCH_ACCURACY else value
+        sizes += [F.lit(name), F.lit(n)]
     counts = checkpoint(stack_values(df, values, "double").groupBy("column_name", "value").count())
     histogram = running_total(counts, ["column_name"], [F.col("value")], F.col("count"), "through")
 
-    sizes = F.create_map(*(F.lit(item) for row in sketches for item in (row.column_name, row.n)))
-    n_values = sizes.cast("map<string, long>")[F.col("column_name")]
+    n_values = F.create_map(*sizes).cast("map<string, long>")[F.col("column_name")]
     cells = F.col("value"), F.col("count"), F.col("through"), n_values
-    return histogram.groupBy("column_name").agg(
+    quantiles = histogram.groupBy("column_name").agg(
         *(interpolated_quantile(q, *cells).alias(name) for name, q in fractions.items())
     )
+    return summary.drop("position", "_n", "_edges").join(quantiles, "column_name", "left")
 
 
 def _merged_outside(value: Column, edges: Sequence[float]) -> Column:

@@ -91,3 +91,12 @@ def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries = trends.monthly_summaries(order_lines(spark, data_dir))
     stored = Warehouse.in_scratch(spark, "summaries").replace("monthly_summaries", summaries)
     return trends.distinct_by_period(stored)
+
+
+EXACT_DISTINCT_CUSTOMERS_SQL = f"""
+SELECT period, count(*) AS n_lines, count(DISTINCT customer_id) AS n_customers,
+    count(DISTINCT order_id) AS n_orders
+FROM (
+    SELECT *, unnest([strftime(first_day, '%Y-%m'), strftime(first_day, '%Y'), 'all']) AS period
+    FROM {_DATED_LINES})
+GROUP BY 1"""

@@ -179,6 +179,16 @@ def test_a_large_file_is_cut_in_parallel_into_the_same_records(spark, tmp_path,
     )
 
 
+def test_random_garbage_is_cut_alike_as_a_small_and_as_a_large_file(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "2000"})
+    rng = random.Random(8)
+    for number, quote_weight in enumerate([1, 2, 4, 8] * 3):
+        text = "".join(rng.choices('a,\n\r"', weights=[6, 6, 4, 1, quote_weight], k=5000))
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    large = read_records(spark, str(tmp_path), "utf-8", max_whole_file_bytes=0, stretch_lines=60)
+    assert bag(large) == bag(read_records(spark, str(tmp_path), "utf-8"))
+
+
 def test_restored_files_hold_the_archived_bytes_in_order(spark, tmp_path):
     texts = ["a,b,c", *(f'{number},é,"x\ny"' for number in range(1, 26))]
     rows = [("a.csv", number, text) for number, text in enumerate(texts)][::-1]

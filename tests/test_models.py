@@ -11,14 +11,12 @@ from tallyhouse.models.forecast import revenue_forecast
 from tallyhouse.models.prices import predict_prices
 from tallyhouse.models.repeat_purchase import repeat_purchase
 from tallyhouse.models.segments import FEATURES, customer_segments
-from tallyhouse.plans.sql_parts import ORDERED_ON
+from tallyhouse.plans import models
 from tallyhouse.sources import dataset
 from tests.awkward import write_awkward_dataset
 from tests.compare import assert_matches_sql
 from tests.samples import NAN, line, lines_frame, listing, listings_frame
 
-DATED = f"(SELECT *, {ORDERED_ON} AS day FROM order_lines WHERE day IS NOT NULL)"
-
 
 def test_segments_are_compact_and_settled(spark, sample_dir):
     segments = customer_segments(dataset.order_lines(spark, sample_dir("sf0.01"))).toPandas()
@@ -38,25 +36,18 @@ def test_equal_customers_share_a_segment(spark):
     assert [row.cluster for row in customer_segments(lines).collect()] == [0, 0, 0]
 
 
-def test_the_facts_beside_the_estimates_are_exact(spark, tmp_path):
+@pytest.mark.parametrize(
+    ("query", "estimate", "statement"),
+    [
+        (models.customer_segments, "cluster", models.CUSTOMER_PROFILES_SQL),
+        (models.repeat_purchase_model, "probability", models.PURCHASE_OUTCOMES_SQL),
+        (models.revenue_forecast, "forecast", models.ACTUAL_REVENUE_SQL),
+    ],
+    ids=["segments", "repeat purchases", "forecast"],
+)
+def test_the_facts_beside_the_estimates_are_exact(spark, tmp_path, query, estimate, statement):
     data_dir = write_awkward_dataset(tmp_path)
-    lines = dataset.order_lines(spark, data_dir)
-    profiles = f"""
-        SELECT customer_id, max(max(day)) OVER () - max(day) AS recency_days,
-            count(DISTINCT order_id) AS n_orders, coalesce(sum(sales), 0) AS total_sales
-        FROM {DATED} WHERE customer_id IS NOT NULL GROUP BY 1"""
-    outcomes = f"""
-        SELECT customer_id, count(DISTINCT order_id) FILTER (year(day) < 2024) AS n_orders,
-            bool_or(year(day) = 2024) AS bought_again
-        FROM {DATED} WHERE customer_id IS NOT NULL GROUP BY 1 HAVING year(min(day)) < 2024"""
-    actuals = f"""
-        SELECT category, printf('2024-%02d', m) AS month,
-            coalesce(sum(sales) FILTER (year(day) = 2024 AND month(day) = m), 0) AS actual_revenue
-        FROM {DATED}, generate_series(1, 12) AS months(m)
-        WHERE category IS NOT NULL GROUP BY 1, m HAVING year(min(day)) < 2024"""
-    assert_matches_sql(customer_segments(lines).drop("cluster"), profiles, data_dir)
-    assert_matches_sql(repeat_purchase(lines, 2024).drop("probability"), outcomes, data_dir)
-    assert_matches_sql(revenue_forecast(lines, 2024).drop("forecast"), actuals, data_dir)
+    assert_matches_sql(query(spark, data_dir).drop(estimate), statement, data_dir)
 
 
 def test_the_forecast_beats_a_flat_one_without_seeing_the_year(spark, sample_dir):

@@ -9,10 +9,9 @@ import pytest
 from tallyhouse.analysis import trends
 from tallyhouse.functions.columns import text_columns
 from tallyhouse.operators import sketches
-from tallyhouse.plans import sql_parts
 from tallyhouse.plans.profiles import approx_frequent_values
 from tallyhouse.plans.sales import approx_quartiles
-from tallyhouse.plans.trends import approx_distinct_customers
+from tallyhouse.plans.trends import EXACT_DISTINCT_CUSTOMERS_SQL, approx_distinct_customers
 from tallyhouse.sources.dataset import order_lines
 from tests.awkward import write_awkward_dataset
 from tests.compare import bag, connect, rows_of
@@ -70,13 +69,8 @@ def test_frequent_values_are_judged_against_the_values_and_not_the_nulls(spark):
 
 
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
-    statement = f"""
-        SELECT period, (count(*), count(DISTINCT customer_id), count(DISTINCT order_id))
-        FROM (SELECT *, {sql_parts.ORDER_MONTH} AS month,
-                unnest([month, month[:4], 'all']) AS period
-            FROM order_lines WHERE month IS NOT NULL)
-        GROUP BY 1"""
-    exact = dict(connect(data_dir).sql(statement).fetchall())
+    counted = connect(data_dir).sql(EXACT_DISTINCT_CUSTOMERS_SQL).fetchall()
+    exact = {period: counts for period, *counts in counted}
     estimates = rows_of(approx_distinct_customers(spark, data_dir))
     assert len(estimates) == len(exact)
     for period, n_lines, *distinct in estimates:
