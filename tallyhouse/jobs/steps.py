@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import posixpath
 from collections.abc import Callable, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
@@ -63,10 +63,15 @@ def run_steps(warehouse: Warehouse, steps: Sequence[Step], resume: bool = False)
             log.info("Stored %s", step.output)
         return inputs_id
 
-    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+    pool = ThreadPoolExecutor(MAX_CONCURRENT_STEPS)
+    try:
         for step in steps:
             with_job_properties = inheritable_thread_target(warehouse.spark)(run)
             started[step.output] = pool.submit(with_job_properties, step)
+        wait(started.values())
+    finally:
+        # After an interrupt, no further step may start.
+        pool.shutdown(cancel_futures=True)
     for outcome in started.values():
         outcome.result()
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,6 @@ from tallyhouse.operators.skew import Lookup
 from tallyhouse.sources.filesystem import Folder
 
 _BUCKET = "bucket"
-_VERSIONS = "versions"
 
 
 def hash_buckets(keys: Sequence[str], n_buckets: int) -> str:
@@ -38,7 +38,7 @@ class MergeableTable:
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return bool(self._versions())
+        return self.folder.exists(_version_file(1))
 
     def create(self, rows: DataFrame, bucket_rule: str) -> None:
         """Make ``rows`` the whole content of the table.
@@ -104,20 +104,30 @@ class MergeableTable:
         names = [name for name in self.folder.names(write) if name.startswith(f"{_BUCKET}=")]
         return {name: posixpath.join(write, name) for name in names}
 
-    def _versions(self) -> list[str]:
-        return [name for name in self.folder.names(_VERSIONS) if name.endswith(".json")]
+    def _latest_number(self) -> int:
+        """Versions count from 1 without gaps. A stream makes too many to list, so search them."""
+
+        def is_missing(number: int) -> bool:
+            return not self.folder.exists(_version_file(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
 
     def _current(self) -> dict:
-        versions = self._versions()
-        if not versions:
+        if not self.exists():
             raise LookupError(f"There is no table in {self.folder.path()}")
-        return json.loads(self.folder.read_text(posixpath.join(_VERSIONS, versions[-1])))
+        return json.loads(self.folder.read_text(_version_file(self._latest_number())))
 
     def _commit(self, version: dict) -> None:
-        # A merge follows the version that it read, so a second writer's commit fails.
-        base = version.get("number") or (self._current()["number"] if self.exists() else 0)
-        name = posixpath.join(_VERSIONS, f"{base + 1:012d}.json")
-        self.folder.create_text(name, json.dumps({**version, "number": base + 1}))
+        # A merge follows the version that it read, so it fails if another has finished since.
+        number = (version.get("number") or self._latest_number()) + 1
+        self.folder.create_text(_version_file(number), json.dumps({**version, "number": number}))
+
+
+def _version_file(number: int) -> str:
+    return f"versions/{number:012d}.json"
 
 
 def _placed(rows: DataFrame, bucket_rule: str, gather: bool = True) -> DataFrame:

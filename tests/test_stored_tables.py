@@ -6,6 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
 from tallyhouse.jobs import customer_table, line_table, monthly_table
@@ -50,6 +51,21 @@ def test_a_merge_too_large_to_broadcast_gives_the_same_rows(spark, table, as_on_
     assert bag(table.read()) == bag((k, "old" if k < 599 else "new") for k in range(602))
 
 
+def test_the_latest_of_many_versions_is_read(spark, table):
+    assert not table.exists()
+    for number in range(1, 19):
+        table.create_empty(StructType().add(f"column_{number}", "long"), "0")
+        assert table.read().columns == [f"column_{number}"]
+
+
+def test_a_delivery_that_stopped_before_its_receipt_is_not_doubled(spark, tmp_path):
+    lines = lines_frame(spark, [line(), line()])
+    monthly_table.add_delivery(lines, str(tmp_path), "first")
+    (tmp_path / "_deliveries" / "first").unlink()
+    monthly_table.add_delivery(lines, str(tmp_path), "first")
+    assert monthly_table.read(spark, str(tmp_path)).count() == 2
+
+
 def test_a_merge_that_fails_changes_nothing(spark, table):
     def failing(rows):
         return rows.where(F.assert_true(F.col("id") != 17).isNull())
