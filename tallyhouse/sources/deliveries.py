@@ -31,8 +31,10 @@ def read_deliveries(spark: SparkSession, path: str | list[str], layout: CsvLayou
 
 def read_accepted(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
     """Only the typed rows of the accepted records of :func:`read_deliveries`."""
-    checked = read_deliveries(spark, path, layout)
-    return checked.where(F.col("cause").isNull()).select(*map(column, layout.schema.names))
+    row = F.array(F.struct(*map(column, layout.schema.names)))
+    # A filter would be pushed below the checks and run each of them a second time.
+    if_accepted = F.inline(F.when(F.col("cause").isNull(), row))
+    return read_deliveries(spark, path, layout).select(if_accepted)
 
 
 def verify_headers(records: DataFrame, layout: CsvLayout) -> DataFrame:

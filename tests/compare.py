@@ -36,10 +36,10 @@ def bag(rows):
     return Counter(tuple("<NaN>" if value != value else value for value in row) for row in rows)
 
 
-def plan_of(df):
-    """The formatted physical plan."""
+def plan_of(df, mode="formatted"):
+    """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
+        df.explain(mode)
     return printed.getvalue()
 
 

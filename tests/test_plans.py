@@ -10,7 +10,10 @@ from tests.compare import plan_of
 
 @pytest.fixture
 def plan(spark, sample_dir):
-    return lambda name: plan_of(named_queries()[name](spark, sample_dir("sf0.001")))
+    def explain(name, mode="formatted"):
+        return plan_of(named_queries()[name](spark, sample_dir("sf0.001")), mode)
+
+    return explain
 
 
 def n_scans(text):
@@ -66,3 +69,9 @@ def test_a_record_is_parsed_once_and_without_a_shuffle(plan):
 )
 def test_overall_values_need_no_cross_join_and_no_python(plan, name):
     assert not re.search("Cartesian|NestedLoop|EvalPython", plan(name))
+
+
+@pytest.mark.parametrize("name", ["csv_scan", "csv_scan_latin1"])
+def test_generated_parsing_code_is_small_enough_for_the_jvm_to_compile(plan, name):
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(name, "codegen"))
+    assert max(map(int, sizes)) < 8000
