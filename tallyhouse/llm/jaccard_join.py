@@ -64,9 +64,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
         .groupBy("digest")
         .agg(F.min("id").alias("id"))
     )
-    component_id = F.coalesce("id", "row.doc_id").alias("component_id")
-    named = Lookup(names, ["digest"]).join(rows.select("row.*", "digest", "size", "row"), "left")
-    return named.select("row.*", F.col("size").alias("n_shingles"), component_id)
+    component_id = F.coalesce("id", "doc_id").alias("component_id")
+    named = Lookup(names, ["digest"]).join(rows.select("row.*", "digest", "size"), "left")
+    return named.select("doc_id", "text_hash", F.col("size").alias("n_shingles"), component_id)
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -196,9 +196,9 @@ def _cheapest_probes(matching: DataFrame) -> DataFrame:
     return (
         matching.repartition("node", "band")
         .select("*", F.inline(readings))
-        .where(F.col("n").isNotNull())
         .withColumn("cost", cost)
+        .where(F.col("cost").isNotNull())
         .withColumn("place", F.dense_rank().over(by_cost))
-        .where(F.col("place") > F.col("n_spare"))
+        .where((F.col("place") > F.col("n_spare")) & F.col("n").isNotNull())
         .select("group", "node", "size", "signature", F.col("of_reduced").alias("is_reduced"))
     )
