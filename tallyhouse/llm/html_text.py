@@ -47,6 +47,7 @@ _FURNITURE_WORDS = frozenset(
 
 # Class names such as has-sidebar or tag-social describe an element without saying what it is.
 _DESCRIPTION = re.compile(r"(?<!\S)(?:category|has|no|tag)[-_]\S*|(?<![a-z])with[-_]\S*")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -191,8 +192,8 @@ def _enter(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
 
     is_furniture = tag in _FURNITURE or (tag == "header" and not parent.in_article)
     if attributes and not is_furniture:
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower()
-        words = re.findall("[a-z]+", _DESCRIPTION.sub("", names))
+        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
+        words = [word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", names))]
         is_furniture = (
             not _FURNITURE_WORDS.isdisjoint(words)
             or ("header" in words and not parent.in_article)
