@@ -11,6 +11,7 @@ import string
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ MAX_LANGUAGES = 256
 
 _BUCKET_BITS = 16
 _N_BUCKETS = 2**_BUCKET_BITS
+_NGRAMS_AT_ONCE = 2**14
 
 # Up to this many languages, every way to halve them is a bit. More get rows of a Hadamard matrix.
 _MAX_EXHAUSTIVE = 5
@@ -46,7 +48,7 @@ class LanguageModel:
 
     languages: list[str]
     codewords: np.ndarray  # by language and bit
-    ngram_weights: np.ndarray  # by bit and n-gram bucket
+    ngram_weights: np.ndarray  # by n-gram bucket and bit
     biases: np.ndarray  # by bit
     trust: np.ndarray  # by language and bit; each row adds up to 1
 
@@ -91,7 +93,7 @@ def fit_languages(docs: DataFrame, max_examples: int = 10_000) -> LanguageModel:
     languages = sorted(sizes)
     codewords = codewords_for(len(languages))
     if len(languages) < 2:
-        no_weights = np.zeros((0, _N_BUCKETS), np.float32)
+        no_weights = np.zeros((_N_BUCKETS, 0), np.float32)
         return LanguageModel(languages, codewords, no_weights, np.zeros(0), codewords * 1.0)
 
     number = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
@@ -107,14 +109,14 @@ def fit_languages(docs: DataFrame, max_examples: int = 10_000) -> LanguageModel:
         "evidence array<double>",
     )
     rows = sample.drop("text").orderBy("draw", "language").limit(max_examples).collect()
-    evidence = np.array([row.evidence for row in rows]).reshape(-1, len(weights))
+    evidence = np.array([row.evidence for row in rows]).reshape(-1, weights.shape[1])
     truth = np.array([row.language for row in rows], int)
 
     scales, biases = _calibrate(evidence, codewords[truth])
     n_right = np.ones(codewords.shape)
     np.add.at(n_right, truth, (evidence * scales + biases > 0) == codewords[truth])
     trust = n_right / n_right.sum(axis=1, keepdims=True)
-    weights = (weights * scales[:, None]).astype(np.float32)
+    weights = (weights * scales).astype(np.float32)
     return LanguageModel(languages, codewords, weights, biases, trust)
 
 
@@ -135,28 +137,34 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
     return with_computed(docs, whole_text(), predict, schema)
 
 
-def _ngrams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """Buckets of the 3-grams and of the 4-grams of bytes, and each text's bounds among them."""
-    # The padding keeps n-grams from reaching the next text, as none starts with two blanks.
-    pieces = [pa.scalar(blanks, texts.type) for blanks in (" ", "   ", "")]
-    padded = pc.binary_join_element_wise(pieces[0], pc.utf8_lower(texts), *pieces[1:])
+def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the 3-gram and the 4-gram at each byte, and each text's bounds among them.
+
+    Those that start with two blanks fall into bucket 0, which counts for nothing. So do all that
+    reach from the padding of one text into the next.
+    """
+    before, after, between = (pa.scalar(blanks, texts.type) for blanks in (" ", "   ", ""))
+    padded = pc.binary_join_element_wise(before, pc.utf8_lower(texts), after, between)
     data, bounds = joined_bytes(padded)
     letters = data.translate(_BLANK_NON_LETTERS) + b"   "
-    four_from = np.ndarray(len(data), "<u4", letters, strides=(1,)).copy()
-    starts = np.flatnonzero(four_from & 0xFFFF != _TWO_BLANKS)
-    fours = four_from[starts]
-    hashes = (grams * np.uint32(0x9E3779B1) for grams in (fours & 0xFFFFFF, fours))
-    buckets = [(values >> (32 - _BUCKET_BITS)).astype(np.intp) for values in hashes]
-    return buckets, np.searchsorted(starts, bounds)
+    fours = np.ndarray(len(data), "<u4", letters, strides=(1,)).copy()
+    fours *= fours & 0xFFFF != _TWO_BLANKS
+    buckets = np.stack([fours & 0xFFFFFF, fours], axis=1).ravel()
+    buckets *= 0x9E3779B1
+    buckets >>= 32 - _BUCKET_BITS
+    return buckets, 2 * bounds
 
 
 def _evidence(texts: pa.Array, ngram_weights: np.ndarray) -> np.ndarray:
     """The mean weight of each text's n-grams, for each bit."""
-    (threes, fours), bounds = _ngrams(texts)
-    sums = np.zeros((len(texts), len(ngram_weights)))
-    for bit, weights in enumerate(ngram_weights):
-        sums[:, bit] = run_sums(weights.take(threes) + weights.take(fours), bounds)
-    return sums / (2 * np.diff(bounds) + _NEUTRAL_NGRAMS)[:, None]
+    buckets, bounds = _ngrams(texts)
+    evidence = np.zeros((len(texts), ngram_weights.shape[1]))
+    counts = (buckets != 0).astype(np.float32)
+    for row, (start, stop) in zip(evidence, pairwise(bounds.tolist())):
+        for first in range(start, stop, _NGRAMS_AT_ONCE):
+            part = slice(first, min(first + _NGRAMS_AT_ONCE, stop))
+            row += counts[part] @ ngram_weights.take(buckets[part], axis=0)
+    return evidence / (run_sums(counts, bounds) + _NEUTRAL_NGRAMS)[:, None]
 
 
 def _count_ngrams(labelled: DataFrame, n_languages: int) -> np.ndarray:
@@ -165,10 +173,9 @@ def _count_ngrams(labelled: DataFrame, n_languages: int) -> np.ndarray:
         for block in blocks:
             for language in block["language"].unique():
                 texts = block["text"].filter(pc.equal(block["language"], language))
-                for buckets in _ngrams(texts)[0]:
-                    totals[language.as_py()] += np.bincount(buckets, minlength=_N_BUCKETS)
+                totals[language.as_py()] += np.bincount(_ngrams(texts)[0], minlength=_N_BUCKETS)
         for language, counts in totals.items():
-            seen = np.flatnonzero(counts)
+            seen = np.flatnonzero(counts[1:]) + 1
             yield np.full(len(seen), language), seen, counts[seen]
 
     partial = map_blocks(labelled, count, "language int, bucket int, n bigint")
@@ -184,8 +191,8 @@ def _log_ratios(counts: np.ndarray, codewords: np.ndarray) -> np.ndarray:
     shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
     # Borrowing from the other languages bounds what one unseen n-gram can do.
     shares = 0.98 * shares + 0.02 * shares.mean(axis=0) + 1e-9
-    set_side, clear_side = ((side / side.sum(axis=0)).T @ shares for side in (codewords, ~codewords))
-    return np.log(set_side / clear_side).astype(np.float32)
+    if_set, if_clear = (shares.T @ (side / side.sum(axis=0)) for side in (codewords, ~codewords))
+    return np.log(if_set / if_clear).astype(np.float32, order="C")
 
 
 def _calibrate(evidence: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
