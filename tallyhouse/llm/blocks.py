@@ -2,17 +2,21 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # A block holds about this much text. A longer text is never cut, and so makes its block larger.
-BLOCK_BYTES = 2 * 1024**2
+BLOCK_BYTES = 512 * 1024
+
+T = TypeVar("T")
 
 
 def with_computed(
@@ -50,6 +54,19 @@ def map_blocks(
     return df.mapInArrow(mapped, struct)
 
 
+def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """A function for tasks that gives what ``build`` made, once for each Python worker."""
+    # A worker keeps the value of a broadcast from one task of a stage to the next.
+    shared = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})
+
+    def built() -> T:
+        if "built" not in shared.value:
+            shared.value["built"] = cloudpickle.loads(shared.value["recipe"])()
+        return shared.value["built"]
+
+    return built
+
+
 def joined_bytes(values: pa.Array) -> tuple[bytes, np.ndarray]:
     """Texts or binary values without nulls as one string of bytes, and their bounds in it."""
     if not len(values):
@@ -72,6 +89,11 @@ def bounds_of(lengths: Sequence[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def ranges_from(firsts: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Runs with these bounds, each of which counts up from its entry of ``firsts``."""
+    return np.arange(bounds[-1]) + np.repeat(firsts - bounds[:-1], np.diff(bounds))
+
+
 def run_numbers(bounds: np.ndarray) -> np.ndarray:
     """For each element, the number of the run that it lies in."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))

@@ -1,13 +1,13 @@
 """Byte-level BPE encoding and decoding of a text column, by a vocabulary of ranks.
 
 Ids travel as one binary value for each text, of little-endian unsigned 32-bit integers. Nothing is
-shuffled, and a piece that occurs many times in a block of rows is merged only once.
+shuffled, and a worker does not merge a word again that it has lately seen.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -16,40 +16,38 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.blocks import joined_bytes, packed_runs, with_computed
+from tallyhouse.llm.blocks import bounds_of, joined_bytes, packed_runs, per_worker, with_computed
 from tallyhouse.llm.corpus import whole_text
 from tallyhouse.llm.merge_tree import Merger
+from tallyhouse.llm.piece_cache import PieceCache
 
 # The published pattern by which GPT-2 style vocabularies split a text into pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Under that pattern a new piece begins at every space before a character that is not white space.
+# Beyond ASCII, the UTF-8 of all white space begins with one of these four bytes.
+_STARTS_NO_SPACE = bytes(byte > 32 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
+
 
 class Vocabulary:
-    """Tokens by rank, all 256 single bytes among them, and the pattern that finds the pieces."""
+    """Tokens by rank, all 256 single bytes among them."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
-        self._pattern = regex.compile(pattern)
-        if self._pattern.groups:
-            raise ValueError("The split pattern may have no capturing group")
-        self._merger = Merger(ranks)
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+        self._pattern, self._merger = regex.compile(SPLIT_PATTERN), Merger(ranks)
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(tokens.get, range(max(tokens) + 1)), pa.large_binary())
 
     @classmethod
-    def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
+    def from_file(cls, path: str) -> Vocabulary:
         """Read a file that has a token in Base64 and its rank on each line."""
         lines = (line.rsplit(b" ", 1) for line in Path(path).read_bytes().splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        """The number of ids of each text, and the packed ids."""
-        found = [self._pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
-        split = pa.array(found, pa.large_list(pa.large_string()))
-        pieces = split.values.dictionary_encode()
-        of_piece = packed_runs(*self._merger.encode(pieces.dictionary))
-        data, piece_bounds = joined_bytes(of_piece.take(pieces.indices))
-        bounds = piece_bounds[split.offsets.to_numpy()] // 4
-        return np.diff(bounds), packed_runs(np.frombuffer(data, "<u4"), bounds)
+    def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all these UTF-8 texts, and each text's bounds among them."""
+        found = [self._pattern.findall(text.decode()) for text in texts]
+        ids, bounds = self._merger.encode([piece.encode() for pieces in found for piece in pieces])
+        return ids, bounds[bounds_of(list(map(len, found)))]
 
     def decode(self, packed: pa.Array) -> pa.Array:
         """The bytes that each run of packed ids stands for."""
@@ -65,6 +63,25 @@ class Vocabulary:
         return pa.Array.from_buffers(pa.large_binary(), len(packed), buffers)
 
 
+class BlockEncoder:
+    """Encodes blocks of texts word by word."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.vocabulary, self._cache = vocabulary, PieceCache(vocabulary.encode)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """The number of ids of each text, and the packed ids."""
+        data, text_bounds = joined_bytes(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_visible = np.frombuffer(data.translate(_STARTS_NO_SPACE), bool)
+        is_cut[:-2] = (np.frombuffer(data, np.uint8)[:-1] == ord(" ")) & is_visible[1:]
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        ids, word_bounds = self._cache.encode(data, cuts[:-1], cuts[1:])
+        bounds = word_bounds[np.searchsorted(cuts, text_bounds)]
+        return np.diff(bounds), packed_runs(ids, bounds)
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``n_tokens`` and ``token_ids`` for each whole ``text``. There are no special tokens.
 
@@ -72,7 +89,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Repeated rows get equal results, an empty table stays empty, and input columns of these names
     are replaced.
     """
-    return with_computed(docs, whole_text(), vocabulary.encode, "n_tokens bigint, token_ids binary")
+    encoder = per_worker(docs.sparkSession, lambda: BlockEncoder(vocabulary))
+    schema = "n_tokens bigint, token_ids binary"
+    return with_computed(docs, whole_text(), lambda texts: encoder().encode(texts), schema)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -83,10 +102,11 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """:func:`encode` and then :func:`decode` in one step, which needs only one Python worker."""
+    encoder = per_worker(docs.sparkSession, lambda: BlockEncoder(vocabulary))
 
     def both(texts: pa.Array) -> tuple:
-        n_tokens, packed = vocabulary.encode(texts)
-        return n_tokens, packed, vocabulary.decode(packed)
+        n_tokens, packed = encoder().encode(texts)
+        return n_tokens, packed, encoder().vocabulary.decode(packed)
 
     schema = "n_tokens bigint, token_ids binary, decoded binary"
     return with_computed(docs, whole_text(), both, schema)

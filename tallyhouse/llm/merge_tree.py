@@ -6,13 +6,12 @@ leftmost pair of the lowest rank. A merge changes three leaves: its own, the swa
 that of the live neighbour on its left. A piece of n bytes thus takes n log n steps at most.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 
-from tallyhouse.llm.blocks import bounds_of, joined_bytes
+from tallyhouse.llm.blocks import bounds_of
 
 # A node is rank * 2**32 + position.
 _POSITION = 2**32 - 1
@@ -40,16 +39,15 @@ class Merger:
         self._pairs = pd.Index(np.array(list(pairs), np.int64))
         self._pair_ranks = np.array([*pairs.values(), _NO_RANK])
 
-    def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces, none of which is empty, and each piece's bounds among them."""
-        data, bounds = joined_bytes(pieces)
+        data, bounds = b"".join(pieces), bounds_of(list(map(len, pieces)))
         starts, lengths = bounds[:-1], np.diff(bounds)
-        spelled = pieces.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
         byte_ids = self._byte_ids[np.frombuffer(data, np.uint8)]
 
         # A token's id stands at its first byte. A piece that is a token itself is not merged.
         ids = np.full(len(data), _GONE)
-        ids[starts] = [self._ranks.get(piece, _GONE) for piece in spelled]
+        ids[starts] = [self._ranks.get(piece, _GONE) for piece in pieces]
         sizes = np.where(ids[starts] == _GONE, np.searchsorted(_WIDTHS, lengths, "right"), -1)
         for size, width in enumerate(_WIDTHS):
             members, at_once = np.flatnonzero(sizes == size), _LEAVES_AT_ONCE // width
@@ -61,7 +59,7 @@ class Merger:
                 tokens[is_byte] = byte_ids[places]
                 ids[places] = self.merge_many(tokens)[is_byte]
         for piece in np.flatnonzero(sizes == len(_WIDTHS)):
-            ids[bounds[piece] : bounds[piece + 1]] = self.merge_one(spelled[piece])
+            ids[bounds[piece] : bounds[piece + 1]] = self.merge_one(pieces[piece])
 
         is_live = ids != _GONE
         return ids[is_live], bounds_of(is_live)[bounds]

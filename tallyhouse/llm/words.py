@@ -5,7 +5,7 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from tallyhouse.llm.blocks import bounds_of, joined_bytes, run_numbers, run_sums
+from tallyhouse.llm.blocks import bounds_of, joined_bytes, ranges_from, run_numbers, run_sums
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -32,6 +32,34 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def word_spans(data: bytes, bounds: np.ndarray, splitting: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends, for texts that have these bounds in ``data``."""
+    kinds = np.frombuffer(data.translate(splitting), np.uint8)
+    is_cut = np.ones(len(data) + 1, bool)
+    is_cut[1:-1] = kinds[1:] != kinds[:-1]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = np.flatnonzero(kinds.take(cuts[:-1]) != 0)
+    return cuts.take(words), cuts[1:].take(words)
+
+
+def hash_spans(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash eight bytes at a time: the head of every span, then the rest of the longer ones."""
+    eight_from = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
+
+    def chunks(firsts: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
+        return eight_from[firsts] & _LOW_BYTES.take(n_bytes, mode="clip")
+
+    lengths = ends - starts
+    hashes = mix(chunks(starts, lengths) + lengths.astype(np.uint64) * _ODD)
+    longer = np.flatnonzero(lengths > 8)
+    bounds = bounds_of((lengths[longer] - 1) // 8)
+    owners, offsets = longer[run_numbers(bounds)], 8 * ranges_from(np.ones_like(longer), bounds)
+    rest = mix(chunks(starts[owners] + offsets, lengths[owners] - offsets))
+    hashes[longer] += run_sums(mix(rest + hashes[owners] + offsets.astype(np.uint64)), bounds)
+    return hashes
+
+
 class Words:
     """The words of some texts, with A to Z in lower case.
 
@@ -40,18 +68,11 @@ class Words:
 
     def __init__(self, texts: pa.Array, splitting: bytes) -> None:
         data, text_bounds = joined_bytes(texts)
-        kinds = np.frombuffer(data.translate(splitting), np.uint8)
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = kinds[1:] != kinds[:-1]
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        word_cuts = np.flatnonzero(kinds[cuts[:-1]] != 0)
-
-        self._data = data.lower() + bytes(8)
-        self._starts, self._ends = cuts[word_cuts], cuts[word_cuts + 1]
+        self._data = data.lower()
+        self._starts, self._ends = word_spans(data, text_bounds, splitting)
         self.bounds = np.searchsorted(self._starts, text_bounds)
         self.counts = np.diff(self.bounds)
-        self.hashes = self._hash()
+        self.hashes = hash_spans(self._data, self._starts, self._ends)
 
     def phrase(self, first: int, stop: int) -> str:
         """A range of the words, joined by single spaces."""
@@ -74,22 +95,4 @@ class Words:
                 longer[firsts], counts[is_short] = hashes[firsts], 1
             hashes = longer
         bounds = bounds_of(counts)
-        first_words = np.arange(bounds[-1]) + np.repeat((self.bounds - bounds)[:-1], counts)
-        return mix(hashes[first_words]), bounds
-
-    def _hash(self) -> np.ndarray:
-        """Hash eight bytes at a time: the head of every word, then the rest of the longer ones."""
-        eight_from = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=(1,))
-
-        def chunks(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-            return eight_from[starts] & _LOW_BYTES[np.minimum(ends - starts, 8)]
-
-        lengths = self._ends - self._starts
-        hashes = mix(chunks(self._starts, self._ends) + lengths.astype(np.uint64) * _ODD)
-        longer = np.flatnonzero(lengths > 8)
-        bounds = bounds_of((lengths[longer] - 1) // 8)
-        runs = run_numbers(bounds)
-        owners, offsets = longer[runs], 8 * (np.arange(len(runs)) - bounds[runs] + 1)
-        rest = mix(chunks(self._starts[owners] + offsets, self._ends[owners]))
-        hashes[longer] += run_sums(mix(rest + hashes[owners] + offsets.astype(np.uint64)), bounds)
-        return hashes
+        return mix(hashes.take(ranges_from(self.bounds[:-1], bounds))), bounds
