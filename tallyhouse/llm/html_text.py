@@ -52,11 +52,16 @@ _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Line(NamedTuple):
-    """A block of text. ``weight`` is the length that counts, which leaves out lists of links."""
+    """A block of text.
+
+    ``weight`` is the length that counts, which leaves out lists of links. A label is a few words
+    that stand in no article, paragraph, heading or list.
+    """
 
     text: str
     weight: int
     in_article: bool
+    is_label: bool
 
 
 class _Element(NamedTuple):
@@ -66,7 +71,8 @@ class _Element(NamedTuple):
     in_form: bool = False
 
 
-_BLANK = Line("", 0, False)
+_BLANK = Line("", 0, False, True)
+_MAX_LABEL_LENGTH = 40
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 120) -> DataFrame:
@@ -93,7 +99,8 @@ def main_text(html: str, window: int, surge: int) -> str:
     if any(line.in_article and line.weight for line in lines):
         lines = [line if line.in_article else _BLANK for line in lines]
     ranges = dense_ranges([line.weight for line in lines], window, surge)
-    return "\n\n".join(line.text for dense in ranges for line in lines[dense] if line.text)
+    kept = (line for dense in ranges for line in _without_outer_labels(lines[dense]))
+    return "\n\n".join(line.text for line in kept if line.text)
 
 
 def dense_ranges(weights: Sequence[int], window: int, surge: int) -> Iterator[slice]:
@@ -113,6 +120,12 @@ def dense_ranges(weights: Sequence[int], window: int, surge: int) -> Iterator[sl
             yield slice(ends[0], ends[-1] - window + 2)
 
 
+def _without_outer_labels(lines: list[Line]) -> list[Line]:
+    """A window is too blunt to part an article from a site name or imprint right beside it."""
+    inner = [number for number, line in enumerate(lines) if not line.is_label]
+    return lines[inner[0] : inner[-1] + 1] if inner else lines
+
+
 class _Stripper(HTMLParser):
     """Turns a page into lines."""
 
@@ -179,7 +192,10 @@ class _Stripper(HTMLParser):
         if text := " ".join("".join(self._pieces).split()):
             # What is left between the links of a menu is only separators.
             weight = len(text) - self._n_linked if 3 * self._n_linked < 2 * len(text) else 0
-            self._lines.append(Line(text, weight, self._open[-1].in_article))
+            in_article = self._open[-1].in_article
+            is_prose = in_article or any(self._n_open[tag] for tag in _TEXT_BLOCKS)
+            is_label = not is_prose and len(text) <= _MAX_LABEL_LENGTH
+            self._lines.append(Line(text, weight, in_article, is_label))
         self._pieces, self._n_linked, self._after_break = [], 0, False
 
 
