@@ -11,6 +11,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,9 @@ CLASSES = [*notices.FAMILIES, UNKNOWN]
 _EXAMPLES_PER_CLASS = 120
 _CALIBRATION_SHARE = 0.2
 
+# In an example, this stands for a word that the model has never seen.
+_ANY_WORD = "anyword"
+
 # A paragraph of the corpus with one of these words is not trusted as an example of plain text.
 _LEGAL_WORDS = r"(?i)licen[cs]|copyright|r[eé]serv|vorbehalten|public domain|gpl|\bcc[ 0-]|©"
 
@@ -65,7 +69,8 @@ def fit_licenses(docs: DataFrame, max_examples: int = 1_500) -> LicenseModel:
     chance = random.Random(0)
     texts, classes = zip(*_examples(chance))
     wordings = {family: [*names, *phrases] for family, (names, phrases) in notices.FAMILIES.items()}
-    words = Words(pa.array([*texts, *sum(wordings.values(), [])]), AT_SPACES_AND_SYMBOLS)
+    known = [part for text in chain(texts, *wordings.values()) for part in text.split(_ANY_WORD)]
+    words = Words(pa.array(known), AT_SPACES_AND_SYMBOLS)
     ngrams = pd.Index(np.union1d(words.hashes, words.shingles(2)[0]))
 
     # Half of the notices stand within other text.
@@ -75,7 +80,7 @@ def fit_licenses(docs: DataFrame, max_examples: int = 1_500) -> LicenseModel:
     examples = [*zip(stated, classes), *((found, []) for found in plain)]
     chance.shuffle(examples)
 
-    templates = {family: _feature_sets(known, ngrams) for family, known in wordings.items()}
+    templates = {family: _feature_sets(own, ngrams) for family, own in wordings.items()}
     return LicenseModel(ngrams, *_regress(examples, len(ngrams)), templates)
 
 
@@ -124,7 +129,8 @@ def _feature_sets(texts: Sequence[str], ngrams: pd.Index) -> list[frozenset[int]
 
 def _examples(chance: random.Random) -> Iterator[tuple[str, list[str]]]:
     """Texts and the classes that they state."""
-    for name, (names, phrases) in {**notices.FAMILIES, UNKNOWN: (notices.OTHER_NAMES, [])}.items():
+    others = [*notices.OTHER_NAMES, *[f"{_ANY_WORD} License"] * len(notices.OTHER_NAMES)]
+    for name, (names, phrases) in {**notices.FAMILIES, UNKNOWN: (others, [])}.items():
         for _ in range(_EXAMPLES_PER_CLASS):
             text = chance.choice([*names, *phrases])
             if text in names:
@@ -134,8 +140,13 @@ def _examples(chance: random.Random) -> Iterator[tuple[str, list[str]]]:
                 yield f"Copyright (c) the authors. All rights reserved. {text}", [name, "proprietary"]
             else:
                 yield text, [name]
-    for _ in range(3 * _EXAMPLES_PER_CLASS):
-        yield " ".join(chance.sample(notices.MENTIONS, chance.randint(0, 3))), []
+
+    # One word of a longer name states nothing.
+    all_names = [name for names, _ in notices.FAMILIES.values() for name in names]
+    fragments = [word for name in all_names for word in name.split() if word not in all_names]
+    for _ in range(4 * _EXAMPLES_PER_CLASS):
+        mentions = chance.sample(notices.MENTIONS, chance.randint(0, 2))
+        yield f" {_ANY_WORD} ".join([*mentions, chance.choice(fragments)]), []
 
 
 def _plain_paragraphs(docs: DataFrame, ngrams: pd.Index, limit: int) -> list[frozenset[int]]:
