@@ -76,7 +76,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     leaders = leaders.select(F.struct("doc_id", "text_hash").alias(name))
     kept = docs.withColumn(name, row_key()).join(leaders.hint("shuffle_hash"), name, "semi")
-    return kept.dropDuplicates([name]).select(*(docs[index] for index in range(len(docs.columns))))
+    return kept.dropDuplicates([name]).drop(name)
 
 
 def _describe_sets(texts: DataFrame, scheme: Scheme) -> DataFrame:
