@@ -35,7 +35,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     left = cut.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     row = F.col("original").withField("text", F.col("text"))
     row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return left.select(F.inline(F.array(row)))
+    return left.select(row.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
