@@ -19,10 +19,13 @@ from tallyhouse.llm.queries import with_checked_tokens
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts without a letter and those whose language is ambiguous.
 
-    The languages are learned from the rows that have a ``lang``; if none has, no row stays.
-    Repeated rows stay or go together.
+    The languages are learned from the rows that have a ``lang``; if none has, there is nothing to
+    judge by and all rows stay. Repeated rows stay or go together.
     """
-    identified = identify_languages(text_beside(docs), fit_languages(docs))
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs
+    identified = identify_languages(text_beside(docs), model)
     return identified.where(~F.col("ambiguous")).select("original.*")
 
 
