@@ -7,13 +7,13 @@ can be read, counted and located without decoding a shard, and each shard is a u
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, chain, islice
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +21,11 @@ from pyspark.sql.types import LongType
 from tokenizers import Tokenizer
 
 from tallyhouse.functions.numbers import number_array
-from tallyhouse.llm.blocks import bounds_of, joined_bytes, map_blocks, packed_runs
+from tallyhouse.llm.blocks import bounds_of, joined_bytes, map_blocks, packed_runs, per_worker
 from tallyhouse.llm.corpus import whole_text
+from tallyhouse.llm.piece_cache import PieceCache
 from tallyhouse.llm.wavelet import BitPlane, WaveletMatrix
+from tallyhouse.llm.words import AT_SPACES, word_spans
 
 # A part is what one task wrote: a range of documents, in one shard after the other.
 _SHARD_SCHEMA = (
@@ -31,8 +33,10 @@ _SHARD_SCHEMA = (
     "doc_lengths array<bigint>, n_planes int, bits binary, ranks binary"
 )
 
-_REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 2_000
+# The letters of Latin-1, and a word of them that may end in a full stop or comma.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,]?)")
+_TRIAL = f" Two  words,\tthen\r\n1 2 . . more.\x0b's\x0c{_LETTERS}, {' '.join(_LETTERS)}"
 
 
 @dataclass(frozen=True)
@@ -60,17 +64,17 @@ def write_shards(
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    encoder = per_worker(docs.sparkSession, lambda: _Encoder(tokenizer, end_id))
 
     def build(blocks: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        encoder = _Encoder(shared.value, end_id)
-        encoded = ((block["doc_id"], *encoder.encode(block["text"])) for block in blocks)
+        encode = encoder().encode
+        encoded = ((block["doc_id"].to_pylist(), *encode(block["text"])) for block in blocks)
         start = 0
         for doc_ids, ids, lengths in _gathered(encoded, shard_tokens):
             planes = WaveletMatrix.of(ids).planes
             place = (TaskContext.get().partitionId(), start, len(ids))
             bits, ranks = b"".join(p.bits for p in planes), b"".join(p.ranks for p in planes)
-            row = (*place, doc_ids.to_pylist(), lengths, len(planes), bits, ranks)
+            row = (*place, doc_ids, lengths, len(planes), bits, ranks)
             yield [[value] for value in row]
             start += len(ids)
 
@@ -146,7 +150,8 @@ def _map_shards(
 
 def _open(row: dict) -> Shard:
     bits, ranks = (
-        np.frombuffer(row[name], np.uint8).reshape(row["n_planes"], -1) for name in ("bits", "ranks")
+        np.frombuffer(packed, np.uint8).reshape(row["n_planes"], -1)
+        for packed in (row["bits"], row["ranks"])
     )
     planes = [BitPlane(plane.tobytes(), counts.tobytes()) for plane, counts in zip(bits, ranks)]
     doc_ids, tokens = pa.array(row["doc_ids"], pa.int64()), WaveletMatrix(row["n_tokens"], planes)
@@ -155,27 +160,32 @@ def _open(row: dict) -> Shard:
 
 def _gathered(encoded: Iterator[tuple], shard_tokens: int) -> Iterator[tuple]:
     """Regroup blocks of ``(doc_ids, ids, lengths)`` into shards of whole documents."""
-    doc_ids, ids, lengths = pa.array([], pa.int64()), np.zeros(0, np.uint32), np.zeros(0, np.int64)
-    for more_doc_ids, more_ids, more_lengths in encoded:
-        doc_ids = pa.concat_arrays([doc_ids, more_doc_ids])
-        ids, lengths = np.append(ids, more_ids), np.append(lengths, more_lengths)
-        while len(ids) >= shard_tokens:
-            bounds = bounds_of(lengths)
-            n_docs = int(np.searchsorted(bounds, shard_tokens))
-            yield doc_ids[:n_docs], ids[: bounds[n_docs]], lengths[:n_docs]
-            doc_ids, ids, lengths = doc_ids[n_docs:], ids[bounds[n_docs] :], lengths[n_docs:]
-    if len(ids):
-        yield doc_ids, ids, lengths
+    doc_ids, runs, n_tokens = [], [], 0
+    for block_doc_ids, ids, lengths in encoded:
+        for doc_id, (first, stop) in zip(block_doc_ids, pairwise(bounds_of(lengths).tolist())):
+            doc_ids.append(doc_id)
+            runs.append(ids[first:stop])
+            n_tokens += stop - first
+            if n_tokens >= shard_tokens:
+                yield doc_ids, np.concatenate(runs), list(map(len, runs))
+                doc_ids, runs, n_tokens = [], [], 0
+    if runs:
+        yield doc_ids, np.concatenate(runs), list(map(len, runs))
 
 
 class _Encoder:
-    """Tokenises blocks of texts. A tokenizer that drops white space sees each word only once."""
+    """Tokenises blocks of texts.
+
+    A tokenizer that drops white space can be given one word at a time, and need not see a word
+    again. Most words also need none of its normalising and splitting, which cost more than its
+    model. These shortcuts are taken only if they give the tokenizer's own ids for a trial text.
+    """
 
     def __init__(self, tokenizer: Tokenizer, end_id: int) -> None:
         self._tokenizer, self._end_id = tokenizer, end_id
-        self._known: dict[str, bytes] = {}
-        probe = " Two  words,\tthen\r\n1 2 . . more\x0b's\x0c"
-        self._by_word = self._ids(probe) == list(chain(*map(self._ids, probe.split())))
+        self._tokenize, self._cache = tokenizer.model.tokenize, PieceCache(self._encode_new)
+        self._spelling = {ord(char): self._as_model_input(char) for char in f"{_LETTERS}.,"}
+        self._by_word = self._encode_words(pa.array([_TRIAL]))[0].tolist() == self._ids(_TRIAL)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and how many each text has."""
@@ -185,26 +195,29 @@ class _Encoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _as_model_input(self, char: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(char) if normalizer else char
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
     def _encode_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [np.array(self._ids(text), np.uint32) for text in texts.to_pylist()]
-        return np.concatenate(encoded), bounds_of([len(ids) for ids in encoded])
+        return _flattened([self._ids(text) for text in texts.to_pylist()])
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.values.dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        packed = np.array(list(map(self._known.get, distinct)), object)
-        unknown = np.flatnonzero(np.equal(packed, None))
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            chosen = unknown[first : first + _WORDS_PER_CALL]
-            packed[chosen] = self._pack(distinct[chosen].tolist())
-        room = _REMEMBERED_WORDS - len(self._known)
-        self._known.update(islice(zip(distinct[unknown], packed[unknown]), room))
-
-        data, word_bounds = joined_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
-        return np.frombuffer(data, "<u4"), word_bounds[split.offsets.to_numpy()] // 4
-
-    def _pack(self, words: list[str]) -> np.ndarray:
-        found = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(found.word_ids, np.arange(len(words) + 1))
-        return packed_runs(np.array(found.ids), bounds).to_numpy(zero_copy_only=False)
+        data, text_bounds = joined_bytes(texts)
+        starts, ends = word_spans(data, text_bounds, AT_SPACES)
+        ids, word_bounds = self._cache.encode(data, starts, ends)
+        return ids, word_bounds[np.searchsorted(starts, text_bounds)]
+
+    def _encode_new(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        return _flattened([self._word_ids(word.decode()) for word in words])
+
+    def _word_ids(self, word: str) -> list[int]:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return self._ids(word)
+        parts = (part.translate(self._spelling) for part in plain.groups() if part)
+        return [token.id for part in parts for token in self._tokenize(part)]
+
+
+def _flattened(runs: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(runs), np.uint32), bounds_of(list(map(len, runs)))

@@ -7,6 +7,8 @@ planes follow a position through those reorderings, and nothing else needs to be
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from tallyhouse.llm.blocks import bounds_of
@@ -15,6 +17,9 @@ _BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * _BLOCK_WORDS
 _LOW_BITS = np.array([(1 << n) - 1 for n in range(65)], np.uint64)
 
+# Ids are reordered this many at a time, which keeps their indexes in the processor's cache.
+_IDS_AT_ONCE = 2**15
+
 
 class BitPlane:
     """Bits in blocks of 512, with the number of ones before each block: a sixteenth more space."""
@@ -81,17 +86,17 @@ class WaveletMatrix:
         for shift in reversed(range(largest.bit_length())):
             flags = ids & (1 << shift) != 0
             planes.append(BitPlane.of(flags))
-            ids = np.concatenate([ids.compress(~flags), ids.compress(flags)])
+            ids = np.concatenate([ids[part].take(places) for part, places in _reordering(flags)])
         return cls(len(ids), planes)
 
     def decode(self) -> np.ndarray:
         """All ids, by undoing the reorderings from the last plane back."""
         ids = np.zeros(self.length, np.min_scalar_type(2 ** len(self.planes) - 1))
         for shift, plane in enumerate(reversed(self.planes)):
-            flags, n_zeros = plane.flags(self.length), self.length - plane.n_ones
+            ids[self.length - plane.n_ones :] |= 1 << shift
             earlier = np.empty_like(ids)
-            earlier[np.flatnonzero(~flags)] = ids[:n_zeros]
-            earlier[np.flatnonzero(flags)] = ids[n_zeros:] | (1 << shift)
+            for part, places in _reordering(plane.flags(self.length)):
+                earlier[part][places], ids = ids[: len(places)], ids[len(places) :]
             ids = earlier
         return ids
 
@@ -126,3 +131,11 @@ class WaveletMatrix:
     def _follow(self, plane: BitPlane, bits: np.ndarray | int, positions: np.ndarray) -> np.ndarray:
         ones = plane.rank(positions)
         return np.where(bits, self.length - plane.n_ones + ones, positions - ones)
+
+
+def _reordering(flags: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Parts of a sequence and places within them, which list its zeros and then its ones."""
+    for wanted in (~flags, flags):
+        for first in range(0, max(len(flags), 1), _IDS_AT_ONCE):
+            part = slice(first, first + _IDS_AT_ONCE)
+            yield part, wanted[part].nonzero()[0]
