@@ -43,7 +43,7 @@ def unused_name(df: DataFrame, name: str) -> str:
 
 
 def text_beside(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text``, beside the ``original`` row, which no added column can clash with."""
+    """``doc_id`` and ``text``, beside the ``original`` row, where no added column can clash."""
     return docs.select("doc_id", "text", F.struct("*").alias("original"))
 
 

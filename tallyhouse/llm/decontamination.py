@@ -67,7 +67,8 @@ def find_contamination(
 
     owners = Lookup(windows.select("phrase", "item_id").distinct(), ["phrase"])
     item_ids = F.sort_array(F.collect_set("item_id")).alias("item_ids")
-    found = _hit_spans(occurrences).join(owners.join(occurrences).groupBy("row").agg(item_ids), "row")
+    listed = owners.join(occurrences).groupBy("row").agg(item_ids)
+    found = _hit_spans(occurrences).join(listed, "row")
 
     share, n_hit = Fraction(str(min_hit_share)), F.zeroifnull("n_hit")
     is_enough = n_hit * share.denominator >= F.col("n_words") * share.numerator
@@ -186,7 +187,8 @@ def _verified(candidates: DataFrame) -> DataFrame:
     has_room = (start >= 0) & (start + length <= F.col("n_words"))
 
     def is_in_place(first: Column) -> Column:
-        in_text = F.slice("seen", F.greatest(start - F.col("context_start"), F.lit(0)) + first, "width")
+        n_before = F.greatest(start - F.col("context_start"), F.lit(0))
+        in_text = F.slice("seen", n_before + first, "width")
         return in_text == F.slice("wanted", first, "width")
 
     n_shared = F.size(F.filter(F.sequence(F.lit(1), "n_tokens"), is_in_place))
@@ -217,7 +219,7 @@ def _hit_spans(occurrences: DataFrame) -> DataFrame:
 
 
 def _token_filter(rows: DataFrame) -> np.ndarray:
-    """The cells of a Bloom filter of the column ``token``. It spares the join most of the corpus."""
+    """The cells of a Bloom filter of ``token``, which spares the join most of the corpus."""
     n_cells = min(2 ** (2 * rows.count()).bit_length(), _MAX_FILTER_CELLS)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(token, {n}) & 63))" for n in _BIT_FIELDS)
     by_cell = rows.groupBy(F.pmod("token", n_cells).alias("cell"))

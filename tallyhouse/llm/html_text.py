@@ -21,7 +21,9 @@ from tallyhouse.llm.blocks import with_computed
 from tallyhouse.llm.corpus import whole_text
 
 # HTML elements, by what they mean for the lines of a page.
-_TEXT_BLOCKS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+_TEXT_BLOCKS = frozenset(
+    "blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split()
+)
 _LISTS = frozenset("dl figure hr ol table tbody tfoot thead tr ul".split())
 _CONTAINERS = frozenset(
     "address article aside body center details dialog div fieldset footer form header hgroup main "
@@ -45,8 +47,8 @@ _FURNITURE_WORDS = frozenset(
     "social sponsor sponsored subscribe widget".split()
 )
 
-# Class names such as has-sidebar or tag-social describe an element without saying what it is.
-_DESCRIPTION = re.compile(r"(?<!\S)(?:category|has|no|tag)[-_]\S*|(?<![a-z])with[-_]\S*")
+# Class names such as has-sidebar or comments-open describe an element without saying what it is.
+_DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*|\bcomments-open|\bad-free")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 

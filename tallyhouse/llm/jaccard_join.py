@@ -70,7 +70,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One unchanged row, that with the smallest id, of each of the :func:`near_duplicate_groups`."""
+    """One unchanged row, with the smallest id, of each of the :func:`near_duplicate_groups`."""
     groups = near_duplicate_groups(docs, width, threshold)
     name = unused_name(docs, "row")
     leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
@@ -117,9 +117,10 @@ def _with_costly_probes(sets: DataFrame, texts: DataFrame, scheme: Scheme) -> Da
     # A segment is a set's own if it has just as many holders as the set has copies. An id that
     # stands for several sets cannot be credited to either.
     shared_ids = sets.groupBy("least_id").count().where(F.col("count") > 1)
+    credited = tallies.join(shared_ids, "least_id", "anti")
     return (
         sets.select("*", F.inline("bands"))
-        .join(tallies.join(shared_ids, "least_id", "anti"), ["least_id", "band", "n_copies"], "left")
+        .join(credited, ["least_id", "band", "n_copies"], "left")
         .where(F.zeroifnull("n_free") < F.col("n_probes"))
         .select("row", "digest", "least_id")
     )
@@ -161,7 +162,8 @@ def _candidate_groups(postings: DataFrame) -> DataFrame:
     matching = store(Lookup(lists.where(can_match), ["signature"]).join(postings))
 
     probes = store(_cheapest_probes(matching))
-    probed = Lookup(probes.select("signature", "is_reduced").distinct(), ["signature", "is_reduced"])
+    list_key = ["signature", "is_reduced"]
+    probed = Lookup(probes.select(*list_key).distinct(), list_key)
     member = ["group", "node", "size"]
     return (
         probes.select(*member, F.lit(True).alias("probes"))
@@ -182,14 +184,17 @@ def _cheapest_probes(matching: DataFrame) -> DataFrame:
 
     def reading(probe: int, of_reduced: Column, n_found: Column) -> Column:
         cost = F.when(n_found > 0, n_found + surcharge)
-        return F.struct(F.lit(probe).alias("probe"), of_reduced.alias("of_reduced"), cost.alias("n"))
+        entry = F.struct(F.lit(probe), of_reduced, cost)
+        return entry.cast("struct<probe int, of_reduced boolean, n bigint>")
 
     readings = F.array(
         reading(1, F.lit(False), F.when(is_whole, F.col("n_whole") - 1)),
         reading(2, is_whole, F.when(is_whole, F.col("n_reduced")).otherwise(F.col("n_whole"))),
     )
     in_segment = Window.partitionBy("node", "band", "segment")
-    first, second = (F.sum(F.when(F.col("probe") == k, F.col("n"))).over(in_segment) for k in (1, 2))
+    first, second = (
+        F.sum(F.when(F.col("probe") == probe, F.col("n"))).over(in_segment) for probe in (1, 2)
+    )
     # A second probe needs the first, so it never ranks as the cheaper one.
     cost = F.when(F.col("probe") == 1, first).otherwise(F.greatest(first, second))
     by_cost = Window.partitionBy("node", "band").orderBy(F.desc("cost"), F.desc("probe"), "segment")

@@ -19,7 +19,10 @@ FAMILIES = {
     "CC-BY-ND": (["CC BY-ND", "Creative Commons Attribution-NoDerivatives"], []),
     "CC-BY-SA": (["CC BY-SA", "Creative Commons Attribution-ShareAlike"], []),
     "GPL": (["GNU General Public License", "GNU GPL", "GPL", "GPLv2", "GPLv3"], []),
-    "LGPL": (["GNU Lesser General Public License", "GNU Library General Public License", "LGPL"], []),
+    "LGPL": (
+        ["GNU Lesser General Public License", "GNU Library General Public License", "LGPL"],
+        [],
+    ),
     "MIT": (
         ["MIT License", "MIT Licence", "Expat License"],
         [

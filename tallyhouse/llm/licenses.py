@@ -26,7 +26,7 @@ from tallyhouse.llm.corpus import whole_text
 from tallyhouse.llm.learning import descend, fit_temperature, lottery, sigmoid
 from tallyhouse.llm.words import AT_SPACES_AND_SYMBOLS, Words
 
-UNKNOWN = "unknown"
+PROPRIETARY, UNKNOWN = "proprietary", "unknown"
 CLASSES = [*notices.FAMILIES, UNKNOWN]
 
 _EXAMPLES_PER_CLASS = 120
@@ -105,7 +105,9 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, min_match: float = 0.8)
             findings[row].append((line - bounds[row], confirmed, predicted, probability, match))
         return [sorted({finding[1] for finding in found}) for found in findings], findings
 
-    finding = "line int, license string, predicted string, probability double, template_match double"
+    finding = (
+        "line int, license string, predicted string, probability double, template_match double"
+    )
     schema = f"licenses array<string>, findings array<struct<{finding}>>"
     return with_computed(docs, whole_text(), scan, schema)
 
@@ -137,7 +139,7 @@ def _examples(chance: random.Random) -> Iterator[tuple[str, list[str]]]:
                 titled = chance.choice(["", "the ", "a "]) + text + chance.choice(notices.VERSIONS)
                 text = chance.choice(notices.GRANTS).format(titled)
             if chance.random() < 0.1:
-                yield f"Copyright (c) the authors. All rights reserved. {text}", [name, "proprietary"]
+                yield f"Copyright (c) its authors. All rights reserved. {text}", [name, PROPRIETARY]
             else:
                 yield text, [name]
 

@@ -57,7 +57,9 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     bitmap, lines = F.col(name), F.split(whole_text(), "\n")
 
     def kept_of(all_lines: Column) -> Column:
-        runs = F.transform(bitmap["keep"], lambda r: F.slice(all_lines, r["start"] + 1, r["length"]))
+        runs = F.transform(
+            bitmap["keep"], lambda run: F.slice(all_lines, run["start"] + 1, run["length"])
+        )
         return F.array_join(F.flatten(runs), "\n")
 
     # The one-element array has the text split once, rather than once for each run.
@@ -74,7 +76,7 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 10) -> DataFrame:
     """Every row of ``docs``, without the lines that a smaller ``doc_id`` holds too.
 
     See :func:`keep_bitmaps` for the rule. A null text becomes empty, repeated rows get equal
-    results, an empty table stays empty, and columns named ``n_lines`` or ``n_dropped`` are replaced.
+    results, an empty table stays empty, and columns ``n_lines`` and ``n_dropped`` are replaced.
     """
     return apply_bitmaps(docs, store(keep_bitmaps(docs, min_length)))
 

@@ -134,7 +134,7 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
 
 
 def pool(texts: pa.Array, word_vectors: np.ndarray) -> np.ndarray:
-    """For each text, the mean and spread of its word vectors, the mean's length and their number."""
+    """For each text: the mean and spread of its word vectors, the mean's length, their number."""
     buckets, bounds = _word_buckets(texts)
     means, squares = np.zeros((2, len(texts), _DIMENSIONS))
     for row, (first, stop) in enumerate(pairwise(bounds.tolist())):

@@ -33,7 +33,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies: those linked by sharing 85% of their 4-word shingles."""
+    """Each document's group of near copies, linked by sharing 85% of their 4-word shingles."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), 4, 0.85)
     return groups.select("doc_id", "n_shingles", "component_id")
 
@@ -63,7 +63,7 @@ FROM reach LEFT JOIN sizes USING (doc_id) GROUP BY doc_id
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 13-word passages of the benchmark, and of which items."""
+    """The words of each document that lie in 13-word passages of benchmark items, and the items."""
     docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return find_contamination(docs, items).select(

@@ -1,6 +1,6 @@
 """Signatures for an exact Jaccard join, from partitioning the universe of tokens.
 
-This is the scheme of Deng, Li, Wen and Feng (2015). Two similar sets differ in at most ``h`` tokens.
+The scheme is by Deng, Li, Wen and Feng (2015). Two similar sets differ in at most ``h`` tokens.
 When all tokens are hashed into segments, a set may spend ``h + 1`` probes on its segments, one or
 two on each. One probe finds the sets with an equal segment, and a second those with one token more
 or less there. By the pigeonhole principle, some probe finds each similar set.
@@ -80,7 +80,7 @@ class Scheme:
         return signatures
 
     def neighbourhood(self, tokens: np.ndarray, band: Band) -> tuple[np.ndarray, ...]:
-        """``(segment, signature, is_reduced, is_empty)`` of the segments, whole and less a token."""
+        """``(segment, signature, is_reduced, is_empty)`` of segments, whole and less one token."""
         whole, own = self.signatures(tokens, band), _segments_of(tokens, band)
         segments = np.concatenate([np.arange(band.n_segments), own])
         signatures = np.concatenate([whole, whole[own] - tokens])
