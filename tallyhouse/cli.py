@@ -14,7 +14,8 @@ from tallyhouse.plans.catalog import named_queries
 from tallyhouse.session import build_session
 from tallyhouse.sources import archive
 from tallyhouse.sources.csv_format import SALES_FILES
-from tallyhouse.sources.csv_records import list_files, read_records
+from tallyhouse.sources.csv_records import list_files
+from tallyhouse.sources.deliveries import delivered_records
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming import ingest
 
@@ -107,7 +108,7 @@ def _load_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _audit_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    records = read_records(spark, args.input, SALES_FILES.encoding)
+    records = delivered_records(spark, args.input, SALES_FILES)
     return audits.audit_sales_records(_warehouse(spark, args), records)
 
 
@@ -133,5 +134,5 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    folder = archive.restore(spark, args.data, args.archive, args.output, in_order=True)
+    folder = archive.restore(spark, args.data, args.archive, args.output)
     return list_files(spark, folder)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
-from tallyhouse.jobs import audits
+from tallyhouse.jobs import audits, loading
 from tallyhouse.operators.aggregates import union_labelled
 from tallyhouse.operators.profiling import infer_types
 from tallyhouse.plans import sql_parts as sql
 from tallyhouse.sources import archive, csv_files, dataset, deliveries
 from tallyhouse.sources.csv_format import LISTING_FILES, SALES_FILES
+from tallyhouse.sources.csv_records import list_files
 from tallyhouse.sources.scratch import new_folder
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -34,7 +35,11 @@ CSV_SCAN_LATIN1_SQL = f"FROM {sql.LOADED_LINES}"
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing files read without a schema: names from the headers, types from all values."""
     folder = archive.restore(spark, data_dir, archive.LISTINGS)
-    return csv_files.read_csv(spark, folder, drop_malformed=True)
+    if list_files(spark, folder).isEmpty():
+        return spark.createDataFrame([], schemas.LISTING)
+    warehouse = Warehouse.in_scratch(spark, "inferred")
+    loading.load_files(warehouse, folder, "listings", deliveries.infer_layout(spark, folder))
+    return warehouse.table("listings")
 
 
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:

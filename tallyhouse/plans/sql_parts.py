@@ -53,7 +53,8 @@ def _records(table: str, text: str) -> str:
     return f"""(
     SELECT file_name, record, list_transform(
         list_transform(
-            regexp_extract_all(',' || record, ',("(?:[^"]|"")*"|[^,]*)', 1),
+            CASE WHEN regexp_full_match(record, '(("([^"]|"")*"|[^",]*),)*"([^"]|"")*') THEN []
+                ELSE regexp_extract_all(',' || record, ',("(?:[^"]|"")*"|[^,]*)', 1) END,
             lambda f: CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END),
         lambda f: CASE WHEN f NOT IN ('', 'NA', 'N/A', 'NULL', 'nan') THEN f END) AS fields
     FROM (SELECT file_name, {text} AS record FROM {table} WHERE record_no > 0))"""

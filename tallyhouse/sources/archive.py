@@ -1,20 +1,27 @@
 """The archive of deliveries: tables that keep every CSV record with its file and position."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import dataset
-from tallyhouse.sources.csv_format import LISTING_FILES, SALES_FILES, CsvLayout, charset
+from tallyhouse.sources.csv_format import (
+    FIELD,
+    LISTING_FILES,
+    SALES_FILES,
+    CsvLayout,
+    charset,
+    record_pattern,
+)
+from tallyhouse.sources.csv_records import ORIGIN_TYPE
 from tallyhouse.sources.scratch import new_folder
 
 LISTINGS, SALES = "listing_csv", "order_line_csv"
 LAYOUTS = {LISTINGS: LISTING_FILES, SALES: SALES_FILES}
 
-MIN_RECORDS_PER_FILE = 2_000
 MAX_RECORDS_PER_FILE = 100_000
 
-# Spark's increasing row ids start anew at a multiple of this in every task.
-_ROW_IDS_PER_TASK = 2**33
+# A restored file lies in a folder that names its delivery and its first and last record.
+_PIECE_FOLDER = r"/delivered=([^/@]*)@(\d+)-(\d+)/[^/]*\z"
 
 
 def as_records(archive: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -31,31 +38,57 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return as_records(dataset.read_table(spark, data_dir, name), LAYOUTS[name])
 
 
-def restore(
-    spark: SparkSession, data_dir: str, name: str, path: str | None = None, in_order: bool = False
-) -> str:
+def restore(spark: SparkSession, data_dir: str, name: str, path: str | None = None) -> str:
     """:func:`restore_files` for a whole archive. Returns the folder, by default a scratch one."""
-    records, path = read(spark, data_dir, name), path or new_folder(spark, name)
-    per_core = records.count() // spark.sparkContext.defaultParallelism + 1
-    records_per_file = min(max(per_core, MIN_RECORDS_PER_FILE), MAX_RECORDS_PER_FILE)
-    restore_files(records, path, LAYOUTS[name], records_per_file, in_order)
+    path = path or new_folder(spark, name)
+    restore_files(read(spark, data_dir, name), path, LAYOUTS[name])
     return path
 
 
 def restore_files(
-    records: DataFrame, path: str, layout: CsvLayout, records_per_file: int, in_order: bool = False
+    records: DataFrame, path: str, layout: CsvLayout, records_per_file: int = MAX_RECORDS_PER_FILE
 ) -> None:
     """Write archived records back to CSV files in a new folder, to run a job on them again.
 
-    Records keep their bytes, but are packed into files of even size that each start with the
-    layout's header. So neither one huge delivery nor millions of tiny ones slow the job down.
-    ``in_order`` also keeps the order of delivery, at the price of a sort.
+    A delivery keeps its bytes, its order and its header; only a damaged or missing header gives way
+    to the layout's. A long delivery is cut into several files, and a damaged record that could run
+    into a neighbour gets one to itself. :func:`origin_of` tells where each file came from.
     """
-    body = records.where(F.col("record_no") > 0)
-    if in_order:
-        body = body.orderBy("file_name", "record_no")
-    opens_file = F.monotonically_increasing_id() % _ROW_IDS_PER_TASK % records_per_file == 0
-    header = F.when(opens_file, ",".join(layout.schema.names))
+    number, record = F.col("record_no"), F.col("record")
+    body = records.where(number > 0).withColumn("part", F.floor((number - 1) / records_per_file))
+    is_whole = record.rlike(rf"\A{record_pattern(len(layout.schema))}\z")
+    headers = records.where((number == 0) & is_whole)
+    headers = headers.join(body.select("file_name", "part").distinct(), "file_name")
+
+    could_close_quotes = F.concat(F.lit('"'), record).rlike(rf"\A{FIELD}(?:,{FIELD})*+\z")
+    is_risky = (record.contains("\n") | (record.contains('"') & could_close_quotes)) & ~is_whole
+    in_order = Window.partitionBy("file_name", "part").orderBy("record_no")
+    follows_on = (F.lag(number).over(in_order) == number - 1) & ~F.lag("is_risky").over(in_order)
+    pieces = (
+        body.unionByName(headers)
+        .withColumn("is_risky", is_risky)
+        .withColumn("header", F.first(F.when(number == 0, record)).over(in_order))
+        .withColumn("opens", F.col("is_risky") | (number == 1) | ~follows_on.eqNullSafe(True))
+        .withColumn("first", F.max(F.when(F.col("opens"), number)).over(in_order))
+        .where(number > 0)
+        .withColumn("last", F.max(number).over(Window.partitionBy("file_name", "part", "first")))
+    )
+
+    header = F.when(F.col("opens"), F.coalesce("header", F.lit(",".join(layout.schema.names))))
     # The text sink writes a string's bytes as they are, whatever encoding they are in.
-    encoded = F.encode(F.concat_ws("\n", header, "record"), charset(layout.encoding)).cast("string")
-    body.select(encoded).write.option("maxRecordsPerFile", records_per_file).text(path)
+    encoded = F.encode(F.concat_ws("\n", header, record), charset(layout.encoding)).cast("string")
+    folder = F.format_string("%s@%d-%d", _as_folder_name(F.col("file_name")), "first", "last")
+    files = pieces.withColumn("delivered", folder).sortWithinPartitions("delivered", "record_no")
+    files.select("delivered", encoded).write.partitionBy("delivered").text(path)
+
+
+def origin_of(path: Column) -> Column:
+    """``(name, first, last)``: the delivery and records in a restored file. Null for any other."""
+    name, first, last = (F.regexp_extract(path, _PIECE_FOLDER, group) for group in (1, 2, 3))
+    origin = F.struct(F.url_decode(F.translate(name, "~", "%")), first, last)
+    return F.when(path.rlike(_PIECE_FOLDER), origin.cast(ORIGIN_TYPE))
+
+
+def _as_folder_name(name: Column) -> Column:
+    """URL encoding with a tilde for the percent sign, which no layer of Spark escapes again."""
+    return F.translate(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), "%", "~")

@@ -1,8 +1,4 @@
-"""Read and write well-formed CSV with Spark's CSV source.
-
-Files that may be damaged, and whose every record must be accounted for, are better read with
-:mod:`tallyhouse.sources.deliveries`.
-"""
+"""Read any CSV files into a table, and export a table as CSV."""
 
 from __future__ import annotations
 
@@ -10,16 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from tallyhouse.functions.columns import column, snake_case
+from tallyhouse.functions.columns import column
 from tallyhouse.functions.numbers import parse_as
 from tallyhouse.operators.cleaning import nan_to_null
-from tallyhouse.operators.profiling import infer_types
-from tallyhouse.sources.csv_format import DIALECT, MISSING_TOKENS, charset, unless_missing
+from tallyhouse.sources import deliveries
+from tallyhouse.sources.csv_format import DIALECT, MISSING_TOKENS, CsvLayout, charset
 from tallyhouse.sources.filesystem import Folder, check_replaceable
 
-# A file with quoted line breaks is read by one task, so no exported file may grow without bound.
+# Spark's CSV source reads a file with quoted line breaks in one task, so none may grow unbounded.
 MAX_RECORDS_PER_FILE = 100_000
 
 _FINISHED = "_export_finished"
@@ -32,42 +28,28 @@ def read_csv(
     *,
     encoding: str = "utf-8",
     missing: Sequence[str] = MISSING_TOKENS,
-    multi_line: bool = True,
     drop_malformed: bool = False,
 ) -> DataFrame:
-    """Read CSV files that each start with a header.
+    """Read CSV files that each start with the same header. Large files are split over tasks.
 
     Without ``schema``, the headers become snake_case names and an extra pass over all values
-    chooses each column's type. A value that does not fit a declared type fails the read, and so
-    does a record with the wrong number of fields unless ``drop_malformed`` is set. Turn
-    ``multi_line`` off if no field holds a line break; Spark can then split large files.
+    chooses each column's type. Blank lines are skipped. A value that does not fit a declared type
+    fails the read, and so does a record with the wrong number of fields unless ``drop_malformed``
+    is set. To keep what is left out, use :mod:`tallyhouse.sources.deliveries`.
     """
-    reader = spark.read.options(
-        **DIALECT,
-        header=True,
-        encoding=charset(encoding),
-        multiLine=multi_line,
-        mode="DROPMALFORMED" if drop_malformed else "FAILFAST",
-        # With pruning, a record's shape would be checked only by queries that use every column.
-        columnPruning=False,
-        recursiveFileLookup=True,
-    )
-    if schema is not None:
-        reader = reader.schema(StructType([StructField(n, StringType()) for n in schema.names]))
-    text = reader.csv(path)
-    names = schema.names if schema is not None else [snake_case(name) for name in text.columns]
-    fields = text.select(*(unless_missing(column(n), missing) for n in text.columns)).toDF(*names)
-    return fields.select(*map(_typed, schema if schema is not None else infer_schema(fields)))
-
-
-def infer_schema(fields: DataFrame) -> StructType:
-    """The schema that holds all values of a table of text columns."""
-    inferred = infer_types(fields).select("column_name", "inferred_type").collect()
-    return StructType([StructField(name, DataType.fromDDL(kind)) for name, kind in inferred])
-
-
-def _typed(field: StructField) -> Column:
-    text = column(field.name)
+    schema = schema or deliveries.infer_layout(spark, path, encoding, missing).schema
+    layout = CsvLayout(schema, encoding, missing)
+    records = deliveries.delivered_records(spark, path, layout)
+    numbered = layout.with_numbered_fields()
+    fields = deliveries.split_fields(records.where(F.col("record") != ""), numbered)
+    texts = map(F.col, numbered.schema.names)
+
+    problem = F.format_string("Record %d of %s is malformed", "record_no", "file_name")
+    row = F.when(F.col("has_all_fields"), F.array(F.struct(*map(_typed, texts, schema))))
+    return fields.select(F.inline(row if drop_malformed else row.otherwise(F.raise_error(problem))))
+
+
+def _typed(text: Column, field: StructField) -> Column:
     value = parse_as(text, field.dataType)
     problem = F.concat(F.lit(f"{field.name} is not {field.dataType.simpleString()}: "), text)
     return F.coalesce(value, F.when(text.isNotNull(), F.raise_error(problem))).alias(field.name)

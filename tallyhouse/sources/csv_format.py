@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import codecs
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tallyhouse import schemas
 
@@ -16,6 +16,10 @@ from tallyhouse import schemas
 # a quoted field splits at its first comma after an inner quote and all later columns shift.
 DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+# Patterns of a well-formed field. Each also matches the mirror image of one.
+QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
+FIELD = rf'(?:{QUOTED_FIELD}|[^",\n]*+)'
+
 # The ways in which deliveries write a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "nan")
 
@@ -31,6 +35,11 @@ class CsvLayout:
     encoding: str = "utf-8"
     missing: Sequence[str] = MISSING_TOKENS
 
+    def with_numbered_fields(self) -> CsvLayout:
+        """This layout under field names that cannot clash with those in a table of records."""
+        fields = [StructField(f"field_{i}", field.dataType) for i, field in enumerate(self.schema)]
+        return replace(self, schema=StructType(fields))
+
 
 LISTING_FILES = CsvLayout(schemas.LISTING)
 SALES_FILES = CsvLayout(schemas.SALES_LINE, encoding="latin1")
@@ -44,6 +53,11 @@ def charset(encoding: str) -> str:
     return _SPARK_CHARSETS[name]
 
 
+def record_pattern(n_fields: int) -> str:
+    """The pattern of a well-formed record of exactly ``n_fields`` fields."""
+    return f"{FIELD}(?:,{FIELD}){{{n_fields - 1}}}+"
+
+
 def unless_missing(field: Column, missing: Sequence[str]) -> Column:
     """A field's text, or null if it is one of the ``missing`` tokens."""
     return F.when(~field.isin(list(missing)), field)

@@ -4,49 +4,61 @@ A table of records has ``file_name``, ``record_no`` (0 is the header) and ``reco
 without its line end. Spark's CSV source cannot give that: it drops empty records unseen, lets an
 unclosed quote swallow the records after it, and cannot split a file with quoted line breaks.
 
-A record spans lines only if its quotes close properly; otherwise its first line stands alone.
+Lines are joined only into a well-formed record that lacks no field; any other line stands alone.
+Where one line could end such a record or begin the next, the later record wins, as the earlier one
+was then cut short. Records are therefore matched from the end of a file, which a pattern can do
+because well-formed CSV is still well formed when mirrored.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import Lookup
-from tallyhouse.sources.csv_format import charset
+from tallyhouse.sources.csv_format import FIELD, QUOTED_FIELD, charset, record_pattern
 from tallyhouse.sources.scratch import checkpoint
 
 # Files up to this size are cut by one task each, without a shuffle.
 MAX_WHOLE_FILE_BYTES = 32 * 1024**2
 
-# Larger files are worked on in stretches of this many lines. No record may be longer than that.
+# Larger files are cut in parallel, in stretches of this many lines, and into the same records.
 STRETCH_LINES = 10_000
 
-_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,\n]*+)'
-# A line without quotes is the common case, and much quicker to match as a whole.
-_WELL_FORMED = rf'(?:[^"\n]*+|{_FIELD}(?:,{_FIELD})*+\r?)'
+ORIGIN_TYPE = "struct<name string, first long, last long>"
+
+# A record of several lines runs from one line with an odd number of quotes to the next.
 _LINE = r"[^\n]*+"
-_UNFINISHED = rf'(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'
-_ENDS_UNFINISHED = rf"\A(?:{_WELL_FORMED}\n|(?!{_UNFINISHED}){_LINE}\n)*+{_UNFINISHED}"
-_REST_OF_RECORD = rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\n'
+_PAIRED_QUOTES = r'[^"\n]*+(?:"[^"\n]*+"[^"\n]*+)*+'
+_ODD_LINE = rf'{_PAIRED_QUOTES}"[^"\n]*+\n'
+_EVEN_LINES = rf"(?:{_PAIRED_QUOTES}\n)*+"
+_TAIL = rf"{_ODD_LINE}{_EVEN_LINES}\z"
 
-_STRETCH = ["file_name", "block", "stretch"]
+_STRETCH = ["file_name", "stretch"]
 
 
 def read_records(
     spark: SparkSession,
     path: str | list[str],
     encoding: str,
+    n_fields: int,
+    origin: Callable[[Column], Column] | None = None,
     max_whole_file_bytes: int = MAX_WHOLE_FILE_BYTES,
     stretch_lines: int = STRETCH_LINES,
 ) -> DataFrame:
-    """The records of all files at or below one path or several."""
+    """The records of all files at or below one path or several.
+
+    A file may be a piece of another. ``origin`` then maps its path to ``(name, first, last)``, the
+    name of that file and the numbers that the piece's records have in it.
+    """
+    record = rf"\r?{record_pattern(n_fields)}(?:,{FIELD})*+"
     is_small = F.col("_metadata.file_size") <= max_whole_file_bytes
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    records = _records_of_whole_files(files.where(is_small), encoding)
-    if list_files(spark, path).where(F.col("length") > max_whole_file_bytes).isEmpty():
-        return records
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
-    return records.union(_records_of_stretches(_stretches(lines, encoding, stretch_lines)))
+    texts = _whole_files(files.where(is_small), encoding)
+    if not list_files(spark, path).where(F.col("length") > max_whole_file_bytes).isEmpty():
+        lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
+        texts = texts.union(_mended(_stretches(lines, encoding, stretch_lines), record, n_fields))
+    return _numbered(texts, record, origin)
 
 
 def list_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -54,94 +66,146 @@ def list_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.load(path, format="binaryFile", recursiveFileLookup=True).drop("content")
 
 
-def _records_of_whole_files(files: DataFrame, encoding: str) -> DataFrame:
-    texts = files.select(_file_name(), _decoded(encoding).alias("text"))
+def _whole_files(files: DataFrame, encoding: str) -> DataFrame:
+    """``(file_name, text, first_no)``, with each text mirrored and then ended by a line feed."""
     text = F.col("text")
-    lacks_line_end = (text != "") & ~text.endswith("\n")
-    ended = F.when(lacks_line_end, F.concat(text, F.lit("\n"))).otherwise(text)
-    return _numbered(texts.select("file_name", ended.alias("text"), F.lit(0).alias("first_no")))
+    mirrored = F.substr(F.reverse(text), F.when(text.endswith("\n"), 2).otherwise(1))
+    ended = F.when(text != "", F.concat(mirrored, F.lit("\n")))
+    texts = files.select(_file_name(), _decoded(encoding).alias("text"))
+    return texts.select("file_name", ended.alias("text"), F.lit(0).cast("long").alias("first_no"))
 
 
 def _stretches(lines: DataFrame, encoding: str, stretch_lines: int) -> DataFrame:
-    """Pack the lines of each file block into texts of ``stretch_lines`` to twice as many lines."""
-    block = Window.partitionBy("file_name", "block")
-    index = F.floor((F.row_number().over(block.orderBy("position")) - 1) / stretch_lines)
-    last_index = F.greatest(F.floor(F.count("*").over(block) / stretch_lines) - 1, F.lit(0))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))
+    """Pack the lines of each file block into mirrored texts of up to ``stretch_lines`` lines."""
+    in_block = Window.partitionBy("file_name", "block").orderBy("position")
+    backwards = F.sort_array(F.collect_list(F.struct("position", "line")), asc=False)
     return checkpoint(
         lines.select(
             _file_name(),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),
-            F.concat(_decoded(encoding), F.lit("\n")).alias("line"),
+            F.concat(F.reverse(_decoded(encoding)), F.lit("\n")).alias("line"),
         )
-        .withColumn("stretch", F.least(index, last_index))
-        .groupBy(*_STRETCH)
-        .agg(F.array_join(in_order["line"], "").alias("text"))
+        .withColumn("index", F.floor((F.row_number().over(in_block) - 1) / stretch_lines))
+        .groupBy("file_name", "block", "index")
+        .agg(F.array_join(backwards["line"], "").alias("text"))
+        .select("file_name", F.struct("block", "index").alias("stretch"), "text")
     )
 
 
-def _records_of_stretches(stretches: DataFrame) -> DataFrame:
-    own_text = F.substr("text", F.col("n_given") + 1)
+def _mended(stretches: DataFrame, record: str, n_fields: int) -> DataFrame:
+    """Like :func:`_whole_files`, after moving every record wholly into the stretch it starts in."""
+    owned = Lookup(_owners(stretches, record, n_fields), _STRETCH).join(stretches, "left")
+    text, is_given = F.col("text"), F.col("owner").isNotNull()
+    heads = F.sort_array(F.collect_list(F.struct("stretch", _head(text).alias("head"))), asc=False)
+    taken = (
+        owned.where(is_given)
+        .groupBy("file_name", "owner")
+        .agg(F.array_join(heads["head"], "").alias("taken"))
+        .withColumnRenamed("owner", "stretch")
+    )
+    own_text = F.when(is_given, _after_head(text)).otherwise(text)
     mended = (
-        Lookup(_seams(stretches), _STRETCH)
-        .join(stretches)
-        .select(*_STRETCH, F.concat(own_text, "taken").alias("text"))
+        Lookup(taken, _STRETCH)
+        .join(owned, "left")
+        .select(*_STRETCH, F.concat_ws("", own_text, "taken").alias("text"))
     )
-    first_numbers = mended.select(*_STRETCH, F.size(_split(F.col("text"))).alias("n")).select(
-        *_STRETCH, (F.sum("n").over(_file_order()) - F.col("n")).alias("first_no")
+
+    forwards = Window.partitionBy("file_name").orderBy("stretch")
+    first_numbers = mended.select(*_STRETCH, F.size(_split(text, record)).alias("n")).select(
+        *_STRETCH, (F.sum("n").over(forwards) - F.col("n")).alias("first_no")
     )
-    return _numbered(Lookup(first_numbers, _STRETCH).join(mended))
+    return Lookup(first_numbers, _STRETCH).join(mended).select("file_name", "text", "first_no")
 
 
-def _seams(stretches: DataFrame) -> DataFrame:
-    """How each stretch trades text with its neighbours so that it holds only whole records.
+def _owners(stretches: DataFrame, record: str, n_fields: int) -> DataFrame:
+    """The stretches whose head continues a record, each with the ``owner`` in which that starts.
 
-    It gives its first ``n_given`` characters to the stretch before it and has ``taken`` appended.
-    Whether it ends inside quotes can depend on whether it starts inside them, so both cases are
-    worked out in parallel and then chained along the file, without the text.
+    Such a record is the tail of one stretch, any number of stretches without an odd line, and the
+    head of the next. Each piece is judged where it lies, so no text moves on a mere suspicion.
+    Whether a tail is free to start a record can depend on whether the head ended one, so both
+    cases are worked out in parallel and then chained along the file.
     """
-    text, rest = F.col("text"), F.col("rest")
-    after_rest = F.substr(text, F.length(rest) + 1)
-    cases = stretches.withColumn("rest", F.regexp_extract(text, _REST_OF_RECORD, 0)).select(
+    text, has_odd = F.col("text"), F.col("has_odd")
+    quote, closing = F.lit('"'), F.lit('"\n')
+
+    def n_commas(piece: Column) -> Column:
+        unquoted = F.regexp_replace(piece, rf'{QUOTED_FIELD}|[^",]++', "")
+        is_well_formed = piece.rlike(rf"\A\r?{FIELD}(?:,{FIELD})*+\n\z")
+        return F.when(is_well_formed, F.length(unquoted))
+
+    def has_free_tail(lines: Column) -> Column:
+        return ~lines.rlike(rf"\A(?:{record}\n|(?!{_TAIL}){_LINE}\n)*+\z")
+
+    tail = F.regexp_extract(text, rf"\A(?:(?!{_TAIL}){_LINE}\n)*+({_TAIL})", 1)
+    pieces = stretches.withColumn("has_odd", ~text.rlike(rf"\A{_EVEN_LINES}\z")).select(
         *_STRETCH,
-        rest,
-        text.rlike(_ENDS_UNFINISHED).cast("int").alias("from_outside"),
-        after_rest.rlike(_ENDS_UNFINISHED).cast("int").alias("from_inside"),
+        has_odd,
+        n_commas(F.concat_ws("", quote, _head(text), F.when(~has_odd, closing))).alias("in_head"),
+        n_commas(F.concat(tail, closing)).alias("in_tail"),
+        has_free_tail(text).alias("free_anyway"),
+        (~has_odd | has_free_tail(_after_head(text))).alias("free_after_head"),
     )
 
-    # A stretch settles the state, keeps it or flips it: count the flips since it was last settled.
-    from_outside, from_inside, flips = F.col("from_outside"), F.col("from_inside"), F.col("flips")
-    settled = F.last(F.when(from_outside == from_inside, from_outside - flips), ignorenulls=True)
-    order = _file_order()
+    earlier = _backwards().rowsBetween(Window.unboundedPreceding, -1)
+    start = F.last(F.when(has_odd, F.struct("stretch", "in_tail")), ignorenulls=True).over(earlier)
+    seam = Window.partitionBy("file_name", "start")
+    is_complete = F.col("start.in_tail") + F.sum("in_head").over(seam) >= n_fields - 1
+    is_closed = F.every(F.col("in_head").isNotNull()).over(seam) & F.some(has_odd).over(seam)
+    fits = F.coalesce(is_closed & is_complete, F.lit(False))
+    if_open = F.when(F.col("fits"), F.col("free_after_head")).otherwise(F.col("free_anyway"))
+    judged = pieces.withColumn("start", start).withColumn("fits", fits)
     return (
-        cases.withColumn("flips", F.count_if(from_outside > from_inside).over(order))
-        .withColumn("open", (F.zeroifnull(settled.over(order)) + flips) % 2 == 1)
-        .select(
-            *_STRETCH,
-            F.when(F.lag("open").over(order), F.length(rest)).otherwise(0).alias("n_given"),
-            F.when(F.col("open"), F.lead(rest, 1, "").over(order)).otherwise("").alias("taken"),
-        )
+        _with_open_tails(judged, F.col("free_anyway").cast("int"), if_open.cast("int"))
+        .withColumn("continues", F.col("fits") & F.lag("open").over(_backwards()))
+        .where("continues")
+        .select(*_STRETCH, F.col("start.stretch").alias("owner"))
     )
 
 
-def _numbered(texts: DataFrame) -> DataFrame:
-    records = texts.select("file_name", "first_no", F.posexplode(_split(F.col("text"))))
-    record = F.col("col")
-    without_return = F.left(record, F.length(record) - 1)
+def _with_open_tails(stretches: DataFrame, if_closed: Column, if_open: Column) -> DataFrame:
+    """Add ``open``, given as 0 or 1 for either value that it has in the stretch before."""
+    # A stretch settles the state, keeps it or flips it: count the flips since it was last settled.
+    flips = F.col("flips")
+    settled = F.last(F.when(if_closed == if_open, if_closed - flips), ignorenulls=True)
+    counted = stretches.withColumn("flips", F.count_if(if_closed > if_open).over(_backwards()))
+    return counted.withColumn("open", (F.zeroifnull(settled.over(_backwards())) + flips) % 2 == 1)
+
+
+def _numbered(
+    texts: DataFrame, record: str, origin: Callable[[Column], Column] | None
+) -> DataFrame:
+    unknown = F.lit(None).cast(ORIGIN_TYPE)
+    source = (origin(F.col("file_name")) if origin else unknown).alias("source")
+    records = texts.select("*", source).select(
+        "file_name", "source", "first_no", F.posexplode(F.reverse(_split(F.col("text"), record)))
+    )
+    number, mirrored = F.col("first_no") + F.col("pos"), F.col("col")
+    in_source = F.when(number > 0, F.least(F.col("source.first") + number - 1, "source.last"))
+    without_return = F.when(mirrored.startswith("\r"), F.substr(mirrored, F.lit(2)))
     return records.select(
-        "file_name",
-        (F.col("first_no") + F.col("pos")).cast("long").alias("record_no"),
-        F.when(record.endswith("\r"), without_return).otherwise(record).alias("record"),
+        F.coalesce("source.name", "file_name").alias("file_name"),
+        F.coalesce(in_source, number).alias("record_no"),
+        F.reverse(without_return.otherwise(mirrored)).alias("record"),
     )
 
 
-def _split(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(rf"({_WELL_FORMED}|{_LINE})\n"), 1)
+def _split(text: Column, record: str) -> Column:
+    # A line whose quotes pair up is the common case, and much quicker to match as a whole.
+    return F.regexp_extract_all(text, F.lit(rf"({_PAIRED_QUOTES}|{record}|{_LINE})\n"), 1)
+
+
+def _head(text: Column) -> Column:
+    """The lines through the first odd one, or all if there is none."""
+    return F.regexp_extract(text, rf"\A{_EVEN_LINES}(?:{_ODD_LINE})?", 0)
+
+
+def _after_head(text: Column) -> Column:
+    return F.substr(text, F.length(_head(text)) + 1)
 
 
-def _file_order() -> WindowSpec:
-    return Window.partitionBy("file_name").orderBy("block", "stretch")
+def _backwards() -> WindowSpec:
+    return Window.partitionBy("file_name").orderBy(F.desc("stretch"))
 
 
 def _file_name() -> Column:

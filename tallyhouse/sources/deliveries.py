@@ -1,12 +1,24 @@
 """Check delivered CSV records against their layout, so that each is loaded or rejected."""
 
+import csv
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tallyhouse.functions.columns import column, snake_case
 from tallyhouse.functions.numbers import parse_as
-from tallyhouse.sources.csv_format import DIALECT, CsvLayout, charset, unless_missing
+from tallyhouse.operators.profiling import infer_types
+from tallyhouse.sources.archive import origin_of
+from tallyhouse.sources.csv_format import (
+    DIALECT,
+    FIELD,
+    MISSING_TOKENS,
+    CsvLayout,
+    charset,
+    unless_missing,
+)
 from tallyhouse.sources.csv_records import read_records
 
 ACCEPTED, REJECTED = "accepted", "rejected"
@@ -17,6 +29,9 @@ EMPTY, BAD_SHAPE, BAD_NUMBER = CAUSES = ("empty", "bad_shape", "bad_number")
 POSITION_COLUMNS = ["file_name", "record_no"]
 REJECT_COLUMNS = [*POSITION_COLUMNS, "cause", "record"]
 
+# A record that is empty or ends inside quotes, both of which from_csv lets pass.
+_UNFINISHED = rf'\A(?:(?:{FIELD},)*+"[^"]*+(?:""[^"]*+)*+)?\z'
+
 # from_csv takes U+FFFF for a line end and then garbles the next record too. While a record is
 # parsed, noncharacters that Unicode sets aside for such internal use stand in for it.
 _RESERVED = "\uffff"
@@ -25,8 +40,32 @@ _STAND_IN = "\ufdd0\ufdef\ufdd1"
 
 def read_deliveries(spark: SparkSession, path: str | list[str], layout: CsvLayout) -> DataFrame:
     """:func:`check_records` for all files at or below ``path``."""
-    records = read_records(spark, path, layout.encoding)
-    return check_records(verify_headers(records, layout), layout)
+    return check_records(delivered_records(spark, path, layout), layout)
+
+
+def delivered_records(spark: SparkSession, path: str | list[str], layout: CsvLayout) -> DataFrame:
+    """The records of files with this layout. Restored ones go by the delivery that they were in."""
+    records = read_records(spark, path, layout.encoding, len(layout.schema), origin_of)
+    return verify_headers(records, layout)
+
+
+def infer_layout(
+    spark: SparkSession, path: str, encoding: str = "utf-8", missing: Sequence[str] = MISSING_TOKENS
+) -> CsvLayout:
+    """Snake_case names from the headers, and the types that hold all values of complete records."""
+    first_line = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).limit(1)
+    header = first_line.select(F.decode(F.col("value").cast("binary"), charset(encoding))).first()
+    if header is None:
+        raise ValueError(f"There is no header in {path} to take the columns from")
+    names = [snake_case(name) for name in next(csv.reader(header))]
+    texts = StructType([StructField(name, StringType()) for name in names])
+    as_text = CsvLayout(texts, encoding, missing)
+
+    numbered = as_text.with_numbered_fields()
+    fields = split_fields(delivered_records(spark, path, as_text), numbered)
+    inferred = infer_types(fields.where("has_all_fields").select(*numbered.schema.names)).collect()
+    types = (DataType.fromDDL(row.inferred_type) for row in inferred)
+    return CsvLayout(StructType(list(map(StructField, names, types))), encoding, missing)
 
 
 def read_accepted(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
@@ -64,11 +103,12 @@ def split_fields(records: DataFrame, layout: CsvLayout) -> DataFrame:
 
     schema = ", ".join(f"{slot} string" for slot in (*slots, "_malformed"))
     parsed = F.from_csv(text, schema, {**DIALECT, "columnNameOfCorruptRecord": "_malformed"})
+    is_finished = ~F.col("record").rlike(_UNFINISHED)
     # Behind a generator, the record is parsed once rather than again by every later filter.
     return body.select("*", F.inline(F.array(parsed))).select(
         *POSITION_COLUMNS,
         "record",
-        ((F.col("record") != "") & F.col("_malformed").isNull()).alias("has_all_fields"),
+        (F.col("_malformed").isNull() & is_finished).alias("has_all_fields"),
         *(
             unless_missing(field, layout.missing).alias(name)
             for field, name in zip(fields, layout.schema.names)

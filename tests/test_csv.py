@@ -4,6 +4,7 @@ import csv
 import math
 import random
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
@@ -12,13 +13,24 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tallyhouse.plans.catalog import named_queries
 from tallyhouse.plans.files import csv_scan, csv_scan_inferred
 from tallyhouse.sources import archive, csv_files, deliveries
 from tallyhouse.sources.csv_format import SALES_FILES, CsvLayout, charset
 from tallyhouse.sources.csv_records import read_records
 from tests.compare import bag, rows_of
-from tests.samples import SALES_HEADER, csv_record, frame, sales_record, write_csv_files
+from tests.samples import (
+    LISTING_HEADER,
+    SALES_HEADER,
+    csv_record,
+    frame,
+    listing_record,
+    sales_record,
+    write_csv_files,
+    write_dataset,
+)
 
+QUERIES = named_queries()
 ALPHABET = ["a", "é", "₹", "🎁", " ", ",", '"', "\\", "\n", "\r", "\t", "#", "\0", chr(0xFFFF), "NA"]
 TEXT_COLUMNS = StructType([StructField(name, StringType()) for name in "abc"])
 
@@ -158,52 +170,114 @@ def test_columns_in_another_order_fail_the_read(spark, tmp_path):
         deliveries.read_accepted(spark, folder, CsvLayout(TEXT_COLUMNS)).collect()
 
 
+LONG_RECORD = '1,2,"' + "\n".join(f'{n},""b"",c' for n in range(400)) + '"'
+PLAIN = ["2,plain,x"] * 70
+
+
 @pytest.mark.parametrize(
     "records",
     [
         pytest.param(list(map(csv_record, random_rows(600))), id="random"),
-        pytest.param(['"\n","\n"', 'x,"\nmiddle\n"', "plain"] * 300, id="ambiguous quotes"),
-        pytest.param((['1,"never closed', *["2,plain"] * 70, '3,"a\nb"'] * 12), id="stray quotes"),
+        pytest.param(['"\n","\n",', 'x,"\nmiddle\n",y', ',,",,\n,,"'] * 300, id="ambiguous quotes"),
+        pytest.param(['1,"never closed', *PLAIN, '3,"a\nb",c'] * 12, id="stray quotes"),
+        pytest.param([LONG_RECORD, "4,5,6", LONG_RECORD, LONG_RECORD], id="over many stretches"),
+        pytest.param(
+            ['1,"cut', *PLAIN, '3,", large",c', '1,2,"cut', *PLAIN, '3,4,"\nlast"'] * 4,
+            id="cut short before a quote that could close it",
+        ),
     ],
 )
 def test_a_large_file_is_cut_in_parallel_into_the_same_records(spark, tmp_path, settings, records):
     settings({"spark.sql.files.maxPartitionBytes": "1500"})
     files = {"large.csv": records, "also large.csv": records[1:], "small.csv": records[:3]}
-    cut = read_records(
-        spark, write_csv_files(tmp_path, files), "utf-8", max_whole_file_bytes=500, stretch_lines=17
-    )
-    assert records_by_position(cut) == sorted(
-        (name.replace(" ", "%20"), number, text)
-        for name, texts in files.items()
-        for number, text in enumerate(texts)
-    )
-
-
-def test_random_garbage_is_cut_alike_as_a_small_and_as_a_large_file(spark, tmp_path, settings):
+    folder = write_csv_files(tmp_path, files)
+    for limit in (500, 10**6):
+        cut = read_records(spark, folder, "utf-8", 3, max_whole_file_bytes=limit, stretch_lines=17)
+        assert records_by_position(cut) == sorted(
+            (name.replace(" ", "%20"), number, text)
+            for name, texts in files.items()
+            for number, text in enumerate(texts)
+        )
+
+
+@pytest.mark.parametrize(("n_fields", "stretch_lines"), [(1, 1), (2, 3), (2, 60)])
+def test_garbage_is_cut_alike_at_any_file_size(spark, tmp_path, settings, n_fields, stretch_lines):
     settings({"spark.sql.files.maxPartitionBytes": "2000"})
     rng = random.Random(8)
     for number, quote_weight in enumerate([1, 2, 4, 8] * 3):
         text = "".join(rng.choices('a,\n\r"', weights=[6, 6, 4, 1, quote_weight], k=5000))
         (tmp_path / f"{number}.csv").write_bytes(text.encode())
-    large = read_records(spark, str(tmp_path), "utf-8", max_whole_file_bytes=0, stretch_lines=60)
-    assert bag(large) == bag(read_records(spark, str(tmp_path), "utf-8"))
+    read = partial(read_records, spark, str(tmp_path), "utf-8", n_fields)
+    assert bag(read(max_whole_file_bytes=0, stretch_lines=stretch_lines)) == bag(read())
+
+
+def archived(spark, files):
+    rows = [(name, no, text) for name, texts in files.items() for no, text in enumerate(texts)]
+    return frame(spark, rows[::-1], "file_name string, record_no long, record string")
 
 
 def test_restored_files_hold_the_archived_bytes_in_order(spark, tmp_path):
-    texts = ["a,b,c", *(f'{number},é,"x\ny"' for number in range(1, 26))]
-    rows = [("a.csv", number, text) for number, text in enumerate(texts)][::-1]
-    records = frame(spark, rows, "file_name string, record_no long, record string")
-    layout = CsvLayout(TEXT_COLUMNS, "latin1")
-    folder = str(tmp_path / "files")
-    archive.restore_files(records, folder, layout, records_per_file=2, in_order=True)
+    texts = ["A,B,C", *(f'{number},é,"x\ny"' for number in range(1, 10))]
+    layout, folder = CsvLayout(TEXT_COLUMNS, "latin1"), str(tmp_path / "files")
+    archive.restore_files(archived(spark, {"a.csv": texts}), folder, layout, records_per_file=2)
 
     pieces = [path.read_bytes() for path in sorted(tmp_path.rglob("part-*"))]
     assert max(piece.count(b"x\ny") for piece in pieces) == 2
-    assert all(piece.startswith(b"a,b,c\n") for piece in pieces)
-    content = b"".join(piece.removeprefix(b"a,b,c\n") for piece in pieces)
+    assert all(piece.startswith(b"A,B,C\n") for piece in pieces)
+    content = b"".join(piece.removeprefix(b"A,B,C\n") for piece in pieces)
     assert content == "".join(f"{text}\n" for text in texts[1:]).encode("latin1")
 
 
+def test_restored_records_go_by_their_delivery_and_never_run_together(spark, tmp_path):
+    odd_name = "_in/é ~*%+@1-2.csv"
+    files = {
+        odd_name: ["a,b,c", '1,2,"cut', "1,2,3", 'closing"', "", "4,5,6", "7,8,9"],
+        "b.csv": ["a,b", '1,"two\nlines', "1,2,3"],
+    }
+    layout, folder = CsvLayout(TEXT_COLUMNS), str(tmp_path / "files")
+    archive.restore_files(archived(spark, files).where("record != '4,5,6'"), folder, layout)
+    checked = deliveries.read_deliveries(spark, folder, layout)
+    assert set(rows_of(checked.select("file_name", "record_no", "cause"))) == {
+        (odd_name, 1, "bad_shape"),
+        (odd_name, 2, None),
+        (odd_name, 3, "bad_shape"),
+        (odd_name, 4, "empty"),
+        (odd_name, 6, None),
+        ("b.csv", 1, "bad_shape"),
+        ("b.csv", 2, None),
+    }
+
+
+def test_a_reordered_header_in_the_archive_fails_the_read(spark, tmp_path):
+    files = {"swapped.csv": [SALES_HEADER.replace("City,State", "State,City"), sales_record()]}
+    with pytest.raises(PySparkException, match="Unexpected header in swapped.csv"):
+        QUERIES["csv_scan_latin1"](spark, write_dataset(tmp_path, sales_files=files)).collect()
+
+
+@pytest.mark.parametrize("is_in_last_field", [False, True])
+def test_a_record_cut_short_in_quotes_costs_no_other_record(spark, tmp_path, is_in_last_field):
+    def files(header, record, tempting):
+        start = record().rsplit(",", 1)[0] if is_in_last_field else "2"
+        later = [*[record()] * 50, record(**tempting), record()]
+        return {"a.csv": [header, record(), f'{start},"cut short'], "b.csv": [header, *later]}
+
+    data_dir = write_dataset(
+        tmp_path,
+        sales_files=files(SALES_HEADER, sales_record, {"product_name": ", large"}),
+        listing_files=files(LISTING_HEADER, listing_record, {"description": "\nNew line."}),
+    )
+    for name in ("csv_scan", "csv_scan_inferred", "load_order_lines_job", "stream_csv_ingest"):
+        assert QUERIES[name](spark, data_dir).count() == 53
+    assert sum(row.n_loaded for row in QUERIES["csv_load_audit"](spark, data_dir).collect()) == 53
+
+
+def test_a_malformed_record_fails_the_read_or_is_dropped_alone(spark, tmp_path):
+    folder = write_csv_files(tmp_path, {"a.csv": ["record,cause", "1,a", '2,"cut', *["3,b"] * 50]})
+    assert csv_files.read_csv(spark, folder, drop_malformed=True).count() == 51
+    with pytest.raises(PySparkException, match="Record 2 of .*a.csv is malformed"):
+        csv_files.read_csv(spark, folder).collect()
+
+
 def test_encodings_go_by_any_alias():
     assert {charset(name) for name in ("latin1", "Latin-1", "ISO-8859-1")} == {"ISO-8859-1"}
     with pytest.raises(ValueError, match="Unsupported"):

@@ -176,7 +176,7 @@ def test_rebuilding_the_derived_tables_is_repeatable(warehouse, sales_dir):
 
 
 def test_the_audit_of_delivered_files_keeps_what_it_rejects(spark, warehouse, sales_dir):
-    audit = audits.audit_sales_records(warehouse, read_records(spark, sales_dir, "latin1"))
+    audit = audits.audit_sales_records(warehouse, read_records(spark, sales_dir, "latin1", 18))
     counts = rows_of(audit.orderBy("file_name").drop("file_name"))
     assert counts == [(4, 1, 0, 1, 2, 200), (3, 0, 1, 0, 2, 2007)]
     kept = {row.record for row in warehouse.table("rejected_records").collect()}
