@@ -1,29 +1,28 @@
-"""A year of monthly revenue per category, forecast from the years before it."""
-
-import statistics
+"""A year of monthly revenue per category, forecast from all the months before it."""
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.analysis.trends import dated_lines, with_every_month
+from tallyhouse.analysis.trends import dated_lines
 from tallyhouse.functions import dates
 from tallyhouse.functions.columns import total
 from tallyhouse.sources.scratch import checkpoint
 
-# Older years say little about the next one, and a mistyped year must not stretch the trend.
-HISTORY_YEARS = 5
-
-# A month starts the history once it has this share of the lines of the history's median month.
-_STARTING_SHARE = 0.1
+# A month's weight fades quickly once it has under this share of the lines of the months after it.
+_THIN_SHARE = 0.25
 
 
-def revenue_forecast(lines: DataFrame, year: int) -> DataFrame:
+def revenue_forecast(lines: DataFrame, year: int, half_life: float = 36) -> DataFrame:
     """``forecast`` and ``actual_revenue`` for each month of ``year`` and each earlier category.
 
     The forecast is a straight trend of the category times a seasonal index. The index comes from
     the line counts of all categories, which a single huge sale cannot distort. Nothing dated in
     ``year`` or later has any influence on it.
+
+    Every earlier month with lines enters the fit. Its weight halves with each ``half_life`` months
+    of age, and is small for a month far thinner than later ones, such as that of a mistyped year.
+    If trading ended some time ago, the trend goes on from there rather than across the gap.
     """
     start, month_no = 12 * year, F.col("month_no")
     monthly = checkpoint(
@@ -33,20 +32,23 @@ def revenue_forecast(lines: DataFrame, year: int) -> DataFrame:
         .agg(total(lines, "sales").alias("revenue"), F.count("*").alias("n_lines"))
     )
     past = monthly.where(month_no < start)
-    recent = past.where(month_no >= start - 12 * HISTORY_YEARS)
-    volumes = _history(dict(recent.groupBy(month_no).sum("n_lines").collect()), start)
-    first = start - len(volumes)
-    season = F.get(F.lit(_seasonal_index(volumes)), month_no % 12)
+    # One row for each month of the years 1 to 9999, at most.
+    volumes = sorted(past.groupBy(month_no).sum("n_lines").collect()) or [(start - 1, 1)]
+    months, n_lines = np.array(volumes).T
+    season, to_level, to_slope = _fit(months, n_lines, half_life)
+    factors = lines.sparkSession.createDataFrame(
+        list(zip(months.tolist(), to_level.tolist(), to_slope.tolist())),
+        "month_no int, to_level double, to_slope double",
+    )
 
-    adjusted, time = F.col("revenue").cast("double") / season, month_no - start
-    slope = F.regr_slope(adjusted, time) if len(volumes) >= 24 else F.lit(0.0)
+    revenue = F.zeroifnull(F.col("revenue").cast("double"))
+    trend = F.col("level") + F.col("slope") * (month_no - start)
     forecasts = (
-        with_every_month(past, "category", F.lit(first), F.lit(start - 1))
-        .where(month_no >= first)
+        past.join(F.broadcast(factors), "month_no")
         .groupBy("category")
-        .agg(slope.alias("slope"), (F.avg(adjusted) - slope * F.avg(time)).alias("level"))
+        .agg(*(F.sum(revenue * F.col(f"to_{part}")).alias(part) for part in ("level", "slope")))
         .withColumn("month_no", F.explode(F.sequence(F.lit(start), F.lit(start + 11))))
-        .withColumn("forecast", season * (F.col("level") + F.col("slope") * time))
+        .withColumn("forecast", F.lit(season.tolist())[month_no % 12] * trend)
     )
     return forecasts.join(monthly, ["category", "month_no"], "left").select(
         "category",
@@ -56,20 +58,30 @@ def revenue_forecast(lines: DataFrame, year: int) -> DataFrame:
     )
 
 
-def _history(lines_by_month: dict[int, int], end: int) -> list[int]:
-    """The line count of each month from the start of trading up to ``end``, ignoring strays."""
-    typical = statistics.median(lines_by_month.values() or [0])
-    trading = [month for month, n in lines_by_month.items() if n >= _STARTING_SHARE * typical]
-    return [lines_by_month.get(month, 0) for month in range(min(trading, default=end - 1), end)]
+def _fit(months: np.ndarray, n_lines: np.ndarray, half_life: float) -> tuple[np.ndarray, ...]:
+    """The seasonal index, and what each month's revenue adds to a trend's level and slope."""
+    time = months - months[-1] - 1
+    recency = 0.5 ** (-time / half_life)
+    usual_later = (np.cumsum((recency * n_lines)[::-1]) / np.cumsum(recency[::-1]))[::-1]
+    trust = np.minimum(n_lines / (_THIN_SHARE * usual_later), 1) ** 10
+    weights = recency * trust / (recency @ trust)
+
+    # It takes one year to see the seasons, and two to tell growth from them.
+    n_years = round(trust.sum()) // 12
+    season = _seasonal_index(months, n_lines, weights, n_years > 1) if n_years else np.ones(12)
+    centred = time - weights @ time
+    to_slope = weights * centred / (weights @ centred**2) if n_years > 1 else 0 * weights
+    to_level = weights - to_slope * (weights @ time)
+    return season, to_level / season[months % 12], to_slope / season[months % 12]
 
 
-def _seasonal_index(volumes: list[int]) -> list[float]:
-    """January to December against the trend, for monthly ``volumes`` that end in a December."""
-    n_years = len(volumes) // 12
-    if n_years == 0:
-        return [1.0] * 12
-    # One line is added to every month, so that no index is 0.
-    years = np.array(volumes[-12 * n_years :]).reshape(n_years, 12) + 1
-    monthly_growth = (years[-1].sum() / years[0].sum()) ** (1 / max(12 * (n_years - 1), 1))
-    pattern = years.sum(axis=0) / monthly_growth ** np.arange(12)
-    return (pattern / pattern.mean()).tolist()
+def _seasonal_index(
+    months: np.ndarray, n_lines: np.ndarray, weights: np.ndarray, with_growth: bool
+) -> np.ndarray:
+    """January to December against steady growth, by weighted least squares on the logarithms."""
+    years, logs = (months - weights @ months) / 12, np.log(n_lines)
+    design = np.column_stack([np.eye(12)[months % 12], years * with_growth])
+    # The small ridge leaves a calendar month without evidence at the average.
+    normal = design.T @ (design * weights[:, None]) + 1e-4 * np.eye(13)
+    index = np.exp(np.linalg.solve(normal, design.T @ (weights * (logs - weights @ logs)))[:12])
+    return index / index.mean()

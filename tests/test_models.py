@@ -73,6 +73,16 @@ def test_a_mistyped_year_does_not_bend_a_steady_forecast(spark):
     assert [row.forecast for row in forecast] == pytest.approx([2000] * 12)
 
 
+def test_trading_that_ended_years_ago_still_shapes_the_forecast(spark):
+    rows = [
+        line(order_date=f"{month}/1/{year}")
+        for year in (2016, 2017, 2018)
+        for month in (*range(1, 13), 12)
+    ]
+    forecast = revenue_forecast(lines_frame(spark, rows), 2024).orderBy("month").collect()
+    assert [row.forecast for row in forecast] == pytest.approx([100] * 11 + [200], rel=0.01)
+
+
 def test_repeat_buyers_get_higher_probabilities_without_the_year_being_seen(spark, sample_dir):
     lines = dataset.order_lines(spark, sample_dir("sf0.01"))
     result = repeat_purchase(lines, 2024).toPandas().set_index("customer_id")
