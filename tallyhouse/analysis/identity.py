@@ -1,51 +1,75 @@
-"""Which customer records belong to the same buyer.
+"""Which customer records, and which accounts of the web shop, belong to the same buyer.
 
-An id is one buyer, whatever names and places it has had. Two ids are the same buyer if they have
-ordered to the same place, in the same segment, under names that are at most one slip of the pen
-apart. Such links chain, while namesakes in different places stay apart. A record without an id
-goes to the buyer who matches it in that way or, failing that, to the only buyer of its name.
-
-An id with very many names is a shared account, such as a shop counter. It stays a buyer of its
-own, as it would otherwise unite everyone who has ever used it.
-
-Records are never compared pair by pair: near names meet because they yield a common key.
+An id is one buyer, whatever names and places it has had. Two ids are the same buyer if they share
+a place or a contact under the same or nearly the same name, and chance does not explain it; see
+:mod:`tallyhouse.operators.name_matching`. Such links chain.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analysis.dimensions import DIMENSIONS, customer_rows_with_sales
-from tallyhouse.functions.text import name_key, spelling_halves, spelling_key, spelling_variants
+from tallyhouse.functions.columns import total
+from tallyhouse.functions.text import name_key, spelling_key
 from tallyhouse.operators import ranking
 from tallyhouse.operators.aggregates import union_all
-from tallyhouse.operators.components import linked_groups
+from tallyhouse.operators.name_matching import link_accounts
 from tallyhouse.operators.skew import Lookup
 from tallyhouse.sources.scratch import checkpoint
 
-# In a shorter name, one letter more likely makes another person than a misspelling.
-MIN_FUZZY_LENGTH = 8
-
-# An id with more different names than this is a shared account.
-MAX_NAMES_OF_ONE_BUYER = 20
+# Records without an id are linked as accounts of their own. These marks sort them after the real.
+_KNOWN, _ANONYMOUS = "0", "1"
 
 
 def match_buyers(lines: DataFrame) -> DataFrame:
     """Each row of the customer table with its ``n_lines``, ``sales`` and ``buyer_id``.
 
-    ``buyer_id`` is the buyer's smallest customer id. ``matched_by`` gives the evidence: ``id``,
-    ``name_and_place`` or ``name``. Both are null for a record that no single buyer fits.
+    Names are compared within a segment and city. ``buyer_id`` is the buyer's smallest customer id.
+    A record without an id that matches nobody there goes to the only buyer of its name.
+    ``matched_by`` gives the evidence: ``id``, ``name_and_place`` or ``name``. Both are null for a
+    record that no single buyer fits.
     """
-    records = _with_personas(customer_rows_with_sales(lines))
-    has_id = F.col("customer_id").isNotNull()
-    buyer_id = F.coalesce("group_id", "customer_id")
-    evidence = F.when(buyer_id == F.col("customer_id"), "id").otherwise("name_and_place")
-    known = (
-        Lookup(linked_groups(records, "customer_id", "persona"), ["customer_id"])
-        .join(records.where(has_id), "left")
-        .withColumns({"buyer_id": buyer_id, "matched_by": evidence})
+    name, buyer_id = F.col("name"), F.col("buyer_id")
+    place = F.array(*(name_key(F.col(part)) for part in ("segment", "country", "state", "city")))
+    records = _with_buyers(
+        customer_rows_with_sales(lines), [F.when(F.trim("city") != "", F.to_json(place))]
     )
-    matched = union_all(known, _adopted(records.where(~has_id), known))
-    return matched.select(*DIMENSIONS["customers"], "n_lines", "sales", "buyer_id", "matched_by")
+
+    unmatched = records.where(buyer_id.isNull() & (name != ""))
+    sought = Lookup(unmatched.select(name).distinct(), ["name"])
+    sole_buyer = F.when(F.min(buyer_id) == F.max(buyer_id), F.min(buyer_id)).alias("sole_buyer")
+    by_name = Lookup(sought.join(records, "semi").groupBy(name).agg(sole_buyer), ["name"])
+    evidence = (
+        F.when(buyer_id == F.col("customer_id"), "id")
+        .when(buyer_id.isNotNull(), "name_and_place")
+        .when(F.col("sole_buyer").isNotNull(), "name")
+    )
+    return by_name.join(records, "left").select(
+        *DIMENSIONS["customers"],
+        "n_lines",
+        "sales",
+        F.coalesce(buyer_id, "sole_buyer").alias("buyer_id"),
+        evidence.alias("matched_by"),
+    )
+
+
+def match_shop_buyers(orders: DataFrame) -> DataFrame:
+    """Each account and set of typed details with its ``n_orders``, ``sales`` and ``buyer_id``.
+
+    Names are compared among the holders of one email address, phone number or street address. An
+    order that came twice counts once. ``buyer_id`` is one of the buyer's account ids, and null for
+    a guest who matches no account.
+    """
+    details = ["customer_id", "customer_name", "email", "phone", "street", "city"]
+    records = orders.distinct().groupBy(*details)
+    records = records.agg(F.count("*").alias("n_orders"), total(orders, "sales").alias("sales"))
+    email, street = name_key(F.col("email")), spelling_key(F.col("street"))
+    contacts = [
+        F.when(email.contains("@"), email),
+        F.nullif(F.regexp_replace("phone", "[^0-9]", ""), F.lit("")),
+        F.when(street != "", F.concat(street, F.lit(", "), spelling_key(F.col("city")))),
+    ]
+    return _with_buyers(records, contacts).select(*records.columns, F.col("buyer_id").cast("long"))
 
 
 def rank_buyers(matched: DataFrame) -> DataFrame:
@@ -67,79 +91,17 @@ def rank_buyers(matched: DataFrame) -> DataFrame:
     return ranking.rank_by(buyers, "total_sales", "sales_rank")
 
 
-def _with_personas(records: DataFrame) -> DataFrame:
-    """Add the normalised ``name``, and a ``persona`` that near names in one place share."""
-    name = F.col("name")
-    place_parts = [name_key(F.col(part)) for part in ("segment", "country", "state", "city")]
-    # The digits must agree like the place, as "Depot 12" is not a misspelt "Depot 13".
-    context = F.to_json(F.array(*place_parts, F.regexp_replace(name, r"\P{N}", "")))
-    named = checkpoint(records.withColumn("name", spelling_key(F.col("customer_name"))))
-    is_comparable = (name != "") & (F.trim("city") != "") & F.col("is_shared").isNull()
-    records = checkpoint(
-        Lookup(_shared_accounts(named), ["customer_id"])
-        .join(named, "left")
-        .withColumn("context", F.when(is_comparable, _digest(context)))
-        .withColumn("spelling", _in_context(name))
-    )
-    groups = linked_groups(_variant_keys(records), "spelling", "key")
-    return (
-        Lookup(groups, ["spelling"])
-        .join(records, "left")
-        .withColumn("persona", F.coalesce("group_id", "spelling"))
-        .drop("group_id")
-    )
-
-
-def _shared_accounts(named: DataFrame) -> DataFrame:
-    is_shared = F.count_distinct("name") > MAX_NAMES_OF_ONE_BUYER
-    accounts = named.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-    return accounts.agg(is_shared.alias("is_shared")).where("is_shared")
-
-
-def _variant_keys(records: DataFrame) -> DataFrame:
-    """``(spelling, key)``, such that spellings one slip apart in the same context share a key.
-
-    A name has dozens of variants but at most four halves, so the halves first rule out the many
-    names that have nothing like them nearby.
-    """
-    name = F.col("name")
-    halves = (
-        records.where(F.col("context").isNotNull() & (F.length(name) >= MIN_FUZZY_LENGTH))
-        .select("spelling", "context", name, F.explode(spelling_halves(name)).alias("half"))
-        .withColumn("half", F.xxhash64("context", "half"))
-    )
-    several_names = F.min(F.xxhash64(name)) != F.max(F.xxhash64(name))
-    shared = halves.groupBy("half").agg(several_names.alias("shared")).where("shared")
-    return (
-        Lookup(shared, ["half"])
-        .join(halves, "semi")
-        .drop("half")
-        .distinct()
-        .withColumn("variant", F.explode(spelling_variants(name)))
-        .select("spelling", _in_context(F.col("variant")).alias("key"))
+def _with_buyers(records: DataFrame, contexts: list[Column]) -> DataFrame:
+    """Add the normalised ``name``, and as text the ``buyer_id`` that ids and contexts lead to."""
+    known = F.concat(F.lit(_KNOWN), F.col("customer_id").cast("string"))
+    anonymous = F.concat(F.lit(_ANONYMOUS), F.md5(F.concat_ws("|", "name", "contexts")))
+    described = checkpoint(
+        records.withColumn("name", spelling_key(F.col("customer_name")))
+        .withColumn("contexts", F.array(*contexts))
+        .withColumn("account", F.coalesce(known, anonymous))
     )
-
-
-def _adopted(anonymous: DataFrame, known: DataFrame) -> DataFrame:
-    """Give the records without an id the buyer of their persona or, failing that, their name."""
-    adopted = anonymous
-    for clue in ("persona", "name"):
-        sought = Lookup(anonymous.select(clue).where(F.length(clue) > 0).distinct(), [clue])
-        sole_buyer = F.when(F.min("buyer_id") == F.max("buyer_id"), F.min("buyer_id"))
-        buyers = sought.join(known, "semi").groupBy(clue).agg(sole_buyer.alias(f"by_{clue}"))
-        adopted = Lookup(buyers, [clue]).join(adopted, "left")
-    evidence = F.when(F.col("by_persona").isNotNull(), "name_and_place")
-    return adopted.withColumns(
-        {
-            "buyer_id": F.coalesce("by_persona", "by_name"),
-            "matched_by": evidence.when(F.col("by_name").isNotNull(), "name"),
-        }
-    )
-
-
-def _in_context(text: Column) -> Column:
-    return _digest(F.concat("context", text.cast("binary")))
-
-
-def _digest(value: Column) -> Column:
-    return F.unhex(F.md5(value))
+    groups = link_accounts(described.withColumn("context", F.explode("contexts")))
+    leader = F.coalesce("group_id", "account")
+    buyer_id = F.when(leader.startswith(_KNOWN), F.substr(leader, F.lit(2))).alias("buyer_id")
+    linked = Lookup(groups, ["account"]).join(described, "left")
+    return linked.select(*records.columns, "name", buyer_id)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analysis import customers, identity, sales
 from tallyhouse.analysis.customers import BY_ID_AND_NAME, BY_NAME
 from tallyhouse.plans import sql_parts as sql
-from tallyhouse.sources.dataset import order_lines
+from tallyhouse.sources.dataset import order_lines, shop_orders
 from tallyhouse.sources.warehouse import Warehouse
 
 _NAME_TOTALS = "(SELECT customer_name, sum(sales) AS total_sales FROM order_lines GROUP BY ALL)"
@@ -216,3 +216,8 @@ def customer_identity_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def buyer_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The real buyers, ranked by the sales of all their ids, names and anonymous lines."""
     return identity.rank_buyers(customer_identity_match(spark, data_dir))
+
+
+def shop_buyer_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts and guests of the web shop, each with the buyer behind it."""
+    return identity.match_shop_buyers(shop_orders(spark, data_dir))

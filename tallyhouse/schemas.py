@@ -66,3 +66,17 @@ CLEANED_LISTING = StructType(
         StructField("total_amount", DoubleType()),
     ]
 )
+
+# One order in the web shop. Its customer_id is null for a guest, and unrelated to that of a line.
+SHOP_ORDER = StructType(
+    [
+        StructField("order_no", LongType()),
+        StructField("customer_id", LongType()),
+        StructField("customer_name", StringType()),
+        StructField("email", StringType()),
+        StructField("phone", StringType()),
+        StructField("street", StringType()),
+        StructField("city", StringType()),
+        StructField("sales", DecimalType(18, 4)),
+    ]
+)

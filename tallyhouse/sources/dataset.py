@@ -12,6 +12,7 @@ TABLE_SCHEMAS = {
     "order_lines": schemas.STORED_LINE,
     "line_corrections": schemas.LINE_CORRECTION,
     "listings": schemas.LISTING,
+    "shop_orders": schemas.SHOP_ORDER,
     "order_line_csv": f"{_RECORD_POSITION}, record_bytes binary",
     "listing_csv": f"{_RECORD_POSITION}, record_text string",
 }
@@ -48,3 +49,8 @@ def line_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row for each sighting of a product offer, typed but not cleaned."""
     return read_table(spark, data_dir, "listings")
+
+
+def shop_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each order in the web shop, with the details that the buyer typed."""
+    return read_table(spark, data_dir, "shop_orders")

@@ -101,6 +101,10 @@ def write_awkward_dataset(folder):
         with_copies(listings),
         _as_files(samples.SALES_HEADER, with_copies(sales_records)),
         _as_files(samples.LISTING_HEADER, with_copies(listing_records)),
+        [
+            (n, n % 7 or None, row["customer_name"], None, "none", "1 Way", row["city"], None)
+            for n, row in enumerate(lines)
+        ],
     )
 
 

@@ -118,12 +118,15 @@ def write_csv_files(folder, files, encoding="utf-8"):
     return str(folder)
 
 
-def write_dataset(folder, lines=(), corrections=(), listings=(), sales_files=(), listing_files=()):
+def write_dataset(
+    folder, lines=(), corrections=(), listings=(), sales_files=(), listing_files=(), shop_orders=()
+):
     """Write a complete data folder, and return it as text."""
     tables = {
         "order_lines": arrow_table(lines, schemas.STORED_LINE),
         "line_corrections": arrow_table(corrections, schemas.LINE_CORRECTION),
         "listings": arrow_table(listings, schemas.LISTING),
+        "shop_orders": arrow_table(shop_orders, schemas.SHOP_ORDER),
         "order_line_csv": _archive(dict(sales_files), "record_bytes", "latin1"),
         "listing_csv": _archive(dict(listing_files), "record_text", None),
     }

@@ -2,12 +2,15 @@
 
 import random
 import string
+from collections import Counter
+from math import comb
 
 import pytest
 
-from tallyhouse.analysis.identity import match_buyers, rank_buyers
+from tallyhouse import schemas
+from tallyhouse.analysis.identity import match_buyers, match_shop_buyers, rank_buyers
 from tests.compare import rows_of
-from tests.samples import line, lines_frame
+from tests.samples import frame, line, lines_frame
 
 # Id, name and city of a record, then the buyer that it should go to.
 CASES = [
@@ -20,6 +23,8 @@ CASES = [
     ("c6", "Harbour Depot 13", "Rome", "c6"),
     ("c7", "Al Bo", "Rome", "c7"),
     ("c8", "Al Do", "Rome", "c8"),
+    ("e1", "Anna Lee", "Bern", "e1"),
+    ("e2", "Ana Lee", "Bern", "e1"),
     ("c9", "", "Rome", "c9"),
     ("d1", "", "Rome", "d1"),
     ("d2", "Nora Whitfield", None, "d2"),
@@ -87,3 +92,71 @@ def test_misspelt_second_accounts_are_found_and_neighbours_left_apart(spark):
             buyer_of[f"{number}{suffix}"] = f"{number}{owner}"
     matched = match_buyers(lines_frame(spark, rows))
     assert dict(matched.select("customer_id", "buyer_id").collect()) == buyer_of
+
+
+def test_a_busy_account_links_however_many_misspellings_it_has(spark):
+    rng = random.Random(2)
+    names = ["Marta Lindgren", *(misspell("Marta Lindgren", rng) for _ in range(60))]
+    rows = [line(customer_id="busy", customer_name=name) for name in names]
+    matched = match_buyers(lines_frame(spark, [*rows, line(customer_name="Marta Lindgren")]))
+    assert {row.buyer_id for row in matched.collect()} == {"busy"}
+
+
+GIVEN_NAMES = (
+    "Maria Mario Marta Martin Martina Anna Anne Hanna Julia Julio Julian Paula Paulo Daniel "
+    "Daniela Carla Carlo Carlos Erik Erika Jonas Johanna Sofia Sonia Stefan Stefano Teresa Thomas "
+    "Victor Yusuf"
+).split()
+STEMS = "Anders Berg Carl Dahl Eng Fors Gran Hall Holm Lind Lund Nord Peter Sand West".split()
+FAMILY_NAMES = [
+    stem + ending
+    for stem in STEMS
+    for ending in ("son", "sen", "man", "mann", "gren", "quist", "strom", "ez")
+]
+
+
+def precision_and_recall(matched, true_buyer):
+    """Of the pairs of accounts that were put together, and of those that belong together."""
+
+    def n_pairs(labels):
+        return sum(comb(n, 2) for n in Counter(labels).values())
+
+    found = dict(matched.select("customer_id", "buyer_id").collect())
+    n_right = n_pairs((found[account], buyer) for account, buyer in true_buyer.items())
+    return n_right / n_pairs(found.values()), n_right / n_pairs(true_buyer.values())
+
+
+@pytest.mark.parametrize("n_buyers", [400, 4000])
+def test_colliding_names_in_few_cities_are_matched_precisely(spark, n_buyers):
+    rng, rows, true_buyer = random.Random(3), [], {}
+    for buyer in range(n_buyers):
+        name, city = f"{rng.choice(GIVEN_NAMES)} {rng.choice(FAMILY_NAMES)}", rng.choice("ABCDEFGH")
+        for spelling in [name, misspell(name, rng)][: 1 + (buyer % 4 == 0)]:
+            true_buyer[f"c{len(rows)}"] = buyer
+            rows.append(line(customer_id=f"c{len(rows)}", customer_name=spelling, city=city))
+    precision, recall = precision_and_recall(match_buyers(lines_frame(spark, rows)), true_buyer)
+    assert precision >= 0.95 and recall >= 0.65
+
+
+def test_shop_accounts_chain_through_contacts_but_not_to_relatives_or_colleagues(spark):
+    rng, rows, true_buyer = random.Random(4), [], {}
+    for buyer in range(1500):
+        home, at_office = buyer // 2, buyer % 3 == 0
+        name = f"{GIVEN_NAMES[buyer * 7 % 30]} {FAMILY_NAMES[home * 13 % 119]}"
+        contacts = [f"{buyer}@mail.example", "555 0", "1 Office Park"]
+        contacts[1:] = contacts[1:] if at_office else [f"(555) 1-{home}", f"{home} Elm Row"]
+        for _ in range(rng.choice([1, 1, 2, 5])):
+            account = len(rows)
+            spelling = misspell(name, rng) if rng.random() < 0.2 else name
+            rows.append((account, account, spelling, *contacts, "Rome", None))
+            true_buyer[account] = buyer
+            changed = rng.randrange(at_office, 3)
+            fresh = [f"n{account}@mail.example", f"7{account}", f"{account} Way"]
+            contacts[changed] = fresh[changed]
+    guests = [(-1, None, *rows[0][2:]), (-2, None, "No Account", None, "none", " ", None, None)]
+
+    matched = match_shop_buyers(frame(spark, [*rows, rows[0], *guests], schemas.SHOP_ORDER))
+    precision, recall = precision_and_recall(matched.dropna(subset="customer_id"), true_buyer)
+    assert precision >= 0.98 and recall >= 0.85
+    assert {row.buyer_id for row in matched.where("customer_id IS NULL").collect()} == {0, None}
+    assert matched.groupBy().sum("n_orders").first()[0] == len(rows) + len(guests)
