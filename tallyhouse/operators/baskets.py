@@ -44,11 +44,10 @@ def repeated_pairs(
     counts = contents.groupBy("item").agg(F.count("*").alias("n"), its_giants.alias("giants"))
     items = Lookup(counts.where(F.col("n") > 1), ["item"])
 
-    meetings = _pairs_in_baskets(items.join(contents.where(~F.col("is_giant")), "semi"))
+    meetings = _pairs_in_baskets(items.join(contents.where(~F.col("is_giant"))))
     if n_giants > 1:
-        meetings = meetings.union(_candidates_in_giants(items.rows).withColumn("n", F.lit(0)))
-    candidates = meetings.groupBy("item_a", "item_b").agg(F.sum("n").alias("n_ordinary"))
-    pairs = candidates = checkpoint(candidates.where(F.col("n_ordinary") + n_giants > 1))
+        meetings = meetings.union(_candidates_in_giants(items.rows).selectExpr("*", "0", "true"))
+    pairs = candidates = _candidates(meetings)
     for side in ("a", "b"):
         renamed = {name: f"{name}_{side}" for name in items.rows.columns}
         pairs = items.join(pairs, renamed=renamed, keys_like=candidates)
@@ -76,9 +75,17 @@ def _ordinary_size_limit(histogram: dict[int, int], minimum: int) -> int:
 
 
 def _pairs_in_baskets(ordinary: DataFrame) -> DataFrame:
-    lists = ordinary.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    pairs = _list_pairs(lists, "items", "item_a", "item_b")
-    return pairs.select("item_a", "item_b", F.lit(1).alias("n"))
+    entry = F.struct("item", (F.size("giants") > 0).alias("in_giant"))
+    lists = ordinary.groupBy("basket").agg(F.sort_array(F.collect_list(entry)).alias("items"))
+    return _list_pairs(lists, "items", "a", "b").selectExpr(
+        "a.item AS item_a", "b.item AS item_b", "1 AS n", "a.in_giant AND b.in_giant AS in_giants"
+    )
+
+
+def _candidates(meetings: DataFrame) -> DataFrame:
+    """The pairs that met twice in ordinary baskets, or whose items both lie in some giant."""
+    counts = meetings.groupBy("item_a", "item_b", "in_giants").agg(F.sum("n").alias("n_ordinary"))
+    return checkpoint(counts.where((F.col("n_ordinary") > 1) | F.col("in_giants")))
 
 
 def _list_pairs(df: DataFrame, sorted_list: str, first: str, second: str) -> DataFrame:

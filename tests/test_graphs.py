@@ -8,6 +8,7 @@ import pytest
 
 from tallyhouse.operators.baskets import repeated_pairs
 from tallyhouse.operators.components import connected_components, linked_groups
+from tallyhouse.sources.scratch import checkpoint
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import frame
 
@@ -75,3 +76,18 @@ def test_a_basket_with_every_item_is_not_paired_up(spark):
     assert rows_of(pairs.groupBy(pairs.item_b - pairs.item_a, "n_together").count()) == [
         (1, 2, 50_000)
     ]
+
+
+def test_an_unrelated_giant_basket_adds_no_candidates(spark, monkeypatch):
+    n_candidates = []
+
+    def counting(df):
+        if "n_ordinary" in df.columns:
+            n_candidates.append(df.count())
+        return checkpoint(df)
+
+    monkeypatch.setattr("tallyhouse.operators.baskets.checkpoint", counting)
+    ordinary = spark.range(2000).selectExpr("id div 5 AS b", "pmod(hash(id), 300L) AS i")
+    for contents in (ordinary, ordinary.union(spark.range(1000, 1513).selectExpr("-1L", "id"))):
+        n_pairs = repeated_pairs(contents, "b", "i").count()
+    assert n_candidates == [n_pairs, n_pairs]
