@@ -30,7 +30,7 @@ def merge_lines(table: MergeableTable, lines: DataFrame) -> None:
 
 def read(table: MergeableTable) -> DataFrame:
     """The current customers, with the times at which their first and last lines arrived."""
-    return table.read().select(_KEY, *_ATTRIBUTES, "first_loaded_at", "last_loaded_at")
+    return table.read(_latest).select(_KEY, *_ATTRIBUTES, "first_loaded_at", "last_loaded_at")
 
 
 def _sightings(lines: DataFrame) -> DataFrame:

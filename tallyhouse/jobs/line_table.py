@@ -14,7 +14,7 @@ from tallyhouse.session import fixed_partitions
 from tallyhouse.sources.mergeable import MergeableTable
 
 # Neighbouring line ids share a bucket, so corrections to recent lines rewrite few buckets.
-LINE_IDS_PER_RUN = 1_000_000
+LINE_IDS_PER_RUN = 10_000
 
 
 def create(
@@ -36,5 +36,5 @@ def apply_corrections(table: MergeableTable, changes: DataFrame) -> None:
 
 def read(table: MergeableTable) -> DataFrame:
     """The current lines."""
-    rows = table.read()
+    rows = table.read(resolve=newest_changes)
     return rows.where(~F.col("change_kind").eqNullSafe(DELETE)).drop("change_id", "change_kind")

@@ -1,14 +1,12 @@
 """Sales lines stored in one folder per order month, and added to delivery by delivery."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse import schemas
 from tallyhouse.analysis.trends import order_month
-from tallyhouse.sources.filesystem import Folder
+from tallyhouse.sources.receipts import Receipts
 
 _PARTITIONS = ("month", "delivery")
 
@@ -18,12 +16,10 @@ def add_delivery(lines: DataFrame, path: str, delivery: str) -> None:
 
     Within a month, every delivery has a subfolder of its own name, so no stored row is read or
     rewritten. A delivery that has been added is skipped if it comes again, and one that stopped
-    halfway replaces only its own rows.
+    halfway replaces only its own rows. Other rows under a name in use are refused.
     """
-    if not re.fullmatch(r"\w[\w.-]*", delivery):
-        raise ValueError(f"{delivery!r} is not a name of letters, digits, dots and dashes")
-    folder, receipt = Folder(lines.sparkSession, path), f"_deliveries/{delivery}"
-    if folder.exists(receipt):
+    receipts = Receipts(lines.sparkSession, path)
+    if receipts.holds(delivery, lines):
         return
     (
         lines.withColumns({"month": order_month(lines), "delivery": F.lit(delivery)})
@@ -34,7 +30,7 @@ def add_delivery(lines: DataFrame, path: str, delivery: str) -> None:
         .partitionBy(*_PARTITIONS)
         .parquet(path)
     )
-    folder.create_text(receipt, "")
+    receipts.confirm(delivery, lines)
 
 
 def read(spark: SparkSession, path: str, schema: StructType = schemas.STORED_LINE) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import total
-from tallyhouse.jobs import customer_table, line_table, monthly_table
+from tallyhouse.jobs import customer_history, customer_table, line_table, monthly_table, star_schema
 from tallyhouse.plans import sql_parts as sql
 from tallyhouse.sources.dataset import line_corrections, order_lines
 from tallyhouse.sources.mergeable import MergeableTable
@@ -17,7 +17,7 @@ FROM order_lines GROUP BY category ORDER BY total_sales DESC NULLS LAST"""
 
 PLACES = "SELECT DISTINCT country, region, state, city FROM order_lines"
 
-# The first load of the monthly table took the lines that had arrived before this time.
+# The first load of a growing table took the lines that had arrived before this time.
 FIRST_LOAD_UNTIL = "2024-07-01 00:00:00"
 
 
@@ -50,13 +50,18 @@ def table_rebuild(spark: SparkSession, data_dir: str, definition: str = PLACES)
 TABLE_REBUILD_SQL = PLACES
 
 
+def _deliveries(spark: SparkSession, data_dir: str) -> list[tuple[str, DataFrame]]:
+    """The lines as a first load, and a later delivery that comes twice."""
+    lines = order_lines(spark, data_dir)
+    is_later = F.col("loaded_at") >= F.lit(FIRST_LOAD_UNTIL).cast("timestamp_ntz")
+    return [("first", lines.where(~is_later)), *[("later", lines.where(is_later))] * 2]
+
+
 def monthly_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and revenue by month after a first load and a later delivery that comes twice."""
-    lines, folder = order_lines(spark, data_dir), new_folder(spark, "monthly_lines")
-    is_later = F.col("loaded_at") >= F.lit(FIRST_LOAD_UNTIL).cast("timestamp_ntz")
-    monthly_table.add_delivery(lines.where(~is_later), folder, "first")
-    monthly_table.add_delivery(lines.where(is_later), folder, "later")
-    monthly_table.add_delivery(lines.where(is_later), folder, "later")
+    folder = new_folder(spark, "monthly_lines")
+    for delivery, lines in _deliveries(spark, data_dir):
+        monthly_table.add_delivery(lines, folder, delivery)
     stored = monthly_table.read(spark, folder)
     return stored.groupBy("month").agg(
         F.count("*").alias("n_rows"),
@@ -101,3 +106,39 @@ SELECT {sql.CUSTOMER_COLUMNS},
 FROM order_lines WHERE customer_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY loaded_at DESC, line_id DESC,
     customer_name DESC, segment DESC, country DESC, city DESC, state DESC, region DESC) = 1"""
+
+
+def star_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines with their keys, joined back from a fact table and three dimensions."""
+    folder = new_folder(spark, "star_schema")
+    for delivery, lines in _deliveries(spark, data_dir):
+        star_schema.add_delivery(lines, folder, delivery)
+    return star_schema.read_lines(spark, folder)
+
+
+def customer_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each customer's name, segment and place, with its days and its sales."""
+    folder = new_folder(spark, "customer_history")
+    for delivery, lines in _deliveries(spark, data_dir):
+        customer_history.add_delivery(lines, folder, delivery)
+    return customer_history.read(spark, folder)
+
+
+CUSTOMER_HISTORY_JOB_SQL = f"""
+WITH dated AS (
+    SELECT *, {sql.ORDERED_ON} AS day, [{sql.CUSTOMER_COLUMNS}] AS profile
+    FROM order_lines WHERE customer_id IS NOT NULL AND day IS NOT NULL),
+days AS (
+    FROM dated QUALIFY row_number() OVER (PARTITION BY customer_id, day ORDER BY loaded_at DESC,
+        line_id DESC, customer_name DESC, segment DESC, country DESC, city DESC, state DESC,
+        region DESC) = 1),
+starts AS (
+    FROM days
+    QUALIFY profile IS DISTINCT FROM lag(profile) OVER (PARTITION BY customer_id ORDER BY day)),
+versions AS (
+    SELECT {sql.CUSTOMER_COLUMNS}, day AS valid_from,
+        lead(day) OVER (PARTITION BY customer_id ORDER BY day) AS valid_to
+    FROM starts)
+SELECT versions.*, count(*) AS n_lines, sum(sales) AS total_sales
+FROM dated ASOF JOIN versions ON dated.customer_id = versions.customer_id AND day >= valid_from
+GROUP BY ALL"""

@@ -15,7 +15,14 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.skew import Lookup
 from tallyhouse.sources.filesystem import Folder
 
-_BUCKET = "bucket"
+# Changes are worked into the buckets once they are this many rows, and this share of the table.
+MIN_ROWS_TO_COMPACT = 100_000
+_SHARE_TO_COMPACT = 0.25
+
+_BUNDLE_SIZE = 8
+_BUCKET, _BATCH = "bucket", "_batch"
+
+Resolver = Callable[[DataFrame], DataFrame]
 
 
 def hash_buckets(keys: Sequence[str], n_buckets: int) -> str:
@@ -24,12 +31,14 @@ def hash_buckets(keys: Sequence[str], n_buckets: int) -> str:
 
 
 class MergeableTable:
-    """Rows kept in buckets, of which a merge rewrites only those that its changes fall in.
+    """Rows kept in buckets, and batches of changes that are applied to them on reading.
+
+    A merge writes only its batch. Once the changes amount to a good share of the table, the buckets
+    that they fall in are rewritten, so over time a change costs a fixed number of written rows.
 
-    New buckets go to a new folder, and a small version file then names the current folder of
-    every bucket. Readers therefore see a merge entirely or not at all, and one that stops halfway
-    can simply be run again. There must be one writer at a time. Nothing is ever deleted; see
-    :meth:`unused_folders`.
+    All files go to new folders, and a small version file then names the current ones. Readers
+    therefore see a merge entirely or not at all, and one that stops halfway can simply be run
+    again. There must be one writer at a time. Nothing is ever deleted; see :meth:`unused_folders`.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -47,50 +56,98 @@ class MergeableTable:
         integers. It is stored, so later sessions place rows the same way.
         """
         folders = self._write(_placed(rows, bucket_rule))
-        self._commit({"schema": rows.schema.jsonValue(), "rule": bucket_rule, "folders": folders})
+        definition = {"schema": rows.schema.jsonValue(), "rule": bucket_rule}
+        self._commit(self._settled(definition, folders))
 
     def create_empty(self, schema: StructType, bucket_rule: str) -> None:
         """Like :meth:`create`, but without any rows yet."""
-        self._commit({"schema": schema.jsonValue(), "rule": bucket_rule, "folders": {}})
+        self._commit(self._settled({"schema": schema.jsonValue(), "rule": bucket_rule}, {}))
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, resolve: Resolver | None = None) -> DataFrame:
+        """The current rows. ``resolve`` must be what the merges were given."""
         version = self._current()
-        return self._read(version, version["folders"].values())
+        stored = self._read(version, version["folders"].values())
+        if not version["changes"]:
+            return stored
+        changed, new = self._pending(version, stored, resolve)
+        return changed.join(stored, "anti").unionByName(new)
 
     def merge(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        resolve: Callable[[DataFrame], DataFrame] | None = None,
+        self, changes: DataFrame, keys: Sequence[str], resolve: Resolver | None = None
     ) -> None:
-        """Replace all stored rows of each key in ``changes``, which has one row for each key.
+        """Replace all stored rows of each key in ``changes``.
 
-        They are replaced by the change itself or, with ``resolve``, by what that function makes
-        of those stored rows and the changes together. The bucket rule may use only ``keys``.
+        They are replaced by the rows that ``changes`` has for the key or, with ``resolve``, by what
+        that function makes of the stored rows and any number of batches together. All merges must
+        have the same ``keys`` and ``resolve``, and the bucket rule may use only ``keys``.
         """
-        version, changed = self._current(), Lookup(changes, keys)
-        if changed.is_empty:
+        version = {**self._current(), "keys": list(keys), "resolved": resolve is not None}
+        batch = self._write_changes(changes.withColumn(_BATCH, F.lit(version["number"])), level=0)
+        if not batch["n_rows"]:
             return
-        rule, folders = version["rule"], version["folders"]
-        touched = [f"{_BUCKET}={n}" for (n,) in changed.rows.selectExpr(rule).distinct().collect()]
-        stored = self._read(version, [folders.pop(name) for name in touched if name in folders])
-
-        new = changed.rows
-        if resolve is not None:
-            new = resolve(changed.join(stored, "semi").unionByName(new))
-        # After a broadcast join the other rows still lie bucket by bucket, and need no shuffle.
-        kept = _placed(changed.join(stored, "anti"), rule, gather=not changed.broadcasts("anti"))
-        written = self._write(kept.unionByName(_placed(new, rule)))
-        self._commit({**version, "folders": folders | written})
+        version["changes"] = self._bundled([*version["changes"], batch])
+        n_pending = sum(change["n_rows"] for change in version["changes"])
+        if n_pending >= max(MIN_ROWS_TO_COMPACT, _SHARE_TO_COMPACT * version["n_rows"]):
+            version = self._compacted(version, resolve)
+        self._commit(version)
 
     def unused_folders(self) -> list[str]:
-        """Bucket folders outside the current version, for the owner's retention policy."""
-        in_use = set(self._current()["folders"].values())
+        """Folders outside the current version, for the owner's retention policy."""
+        version = self._current()
+        in_use = {change["folder"] for change in version["changes"]}
+        in_use.update(version["folders"].values())
         writes = [posixpath.join("data", name) for name in self.folder.names("data")]
         written = [folder for write in writes for folder in self._buckets_in(write).values()]
+        written += [posixpath.join("changes", name) for name in self.folder.names("changes")]
         return [self.folder.path(folder) for folder in written if folder not in in_use]
 
+    def _pending(
+        self, version: dict, stored: DataFrame, resolve: Resolver | None
+    ) -> tuple[Lookup, DataFrame]:
+        """The keys that have changes, and the rows that they have by now."""
+        if version["resolved"] != (resolve is not None):
+            raise ValueError("A table must be read with the function that its merges resolve by")
+        keys, changes = version["keys"], self._read_changes(version["changes"])
+        changed = Lookup(changes.groupBy(*keys).agg(F.max(_BATCH).alias("_newest")), keys)
+        if resolve is None:
+            newest = changed.join(changes).where(F.col(_BATCH) == F.col("_newest"))
+            return changed, newest.drop(_BATCH, "_newest")
+        return changed, resolve(changed.join(stored, "semi").unionByName(changes.drop(_BATCH)))
+
+    def _compacted(self, version: dict, resolve: Resolver | None) -> dict:
+        rule, folders = version["rule"], dict(version["folders"])
+        buckets = self._read_changes(version["changes"]).selectExpr(rule).distinct()
+        touched = [f"{_BUCKET}={n}" for (n,) in buckets.collect()]
+        stored = self._read(version, [folders.pop(name) for name in touched if name in folders])
+        changed, new = self._pending(version, stored, resolve)
+        # After a broadcast join the other rows still lie bucket by bucket, and need no shuffle.
+        kept = _placed(changed.join(stored, "anti"), rule, gather=not changed.broadcasts("anti"))
+        return self._settled(version, folders | self._write(kept.unionByName(_placed(new, rule))))
+
+    def _settled(self, version: dict, folders: dict[str, str]) -> dict:
+        """The version that consists of these buckets and no changes."""
+        n_rows = self._read(version, folders.values()).count() if folders else 0
+        return {**version, "folders": folders, "n_rows": n_rows, "changes": []}
+
+    def _bundled(self, changes: list[dict]) -> list[dict]:
+        """Join the latest folders of one level into one of the next, so that they stay few."""
+        older, latest = changes[:-_BUNDLE_SIZE], changes[-_BUNDLE_SIZE:]
+        level = latest[-1]["level"]
+        if len(latest) < _BUNDLE_SIZE or latest[0]["level"] != level:
+            return changes
+        return self._bundled([*older, self._write_changes(self._read_changes(latest), level + 1)])
+
+    def _write_changes(self, rows: DataFrame, level: int) -> dict:
+        folder = posixpath.join("changes", uuid.uuid4().hex)
+        rows.hint("rebalance").write.parquet(self.folder.path(folder))
+        n_rows = self.spark.read.schema(rows.schema).parquet(self.folder.path(folder)).count()
+        return {"folder": folder, "level": level, "n_rows": n_rows}
+
+    def _read_changes(self, changes: list[dict]) -> DataFrame:
+        schema = StructType.fromJson(self._current()["schema"]).add(_BATCH, "integer")
+        paths = [self.folder.path(change["folder"]) for change in changes]
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def _read(self, version: dict, folders: Iterable[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(version["schema"]))
         return reader.parquet(*(self.folder.path(folder) for folder in folders))

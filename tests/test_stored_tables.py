@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
-from tallyhouse.jobs import customer_table, line_table, monthly_table
+from tallyhouse.analysis.dimensions import dimension
+from tallyhouse.jobs import customer_table, line_table, monthly_table, star_schema
+from tallyhouse.sources import mergeable
 from tallyhouse.sources.mergeable import MergeableTable
 from tests.compare import bag, data_files, rows_of
 from tests.samples import delete, frame, line, lines_frame, upsert
@@ -20,6 +23,12 @@ def table(spark, tmp_path):
     return MergeableTable(spark, str(tmp_path / "table"))
 
 
+@pytest.fixture
+def compacting(monkeypatch):
+    """Lets even a few changed rows be worked into the buckets."""
+    monkeypatch.setattr(mergeable, "MIN_ROWS_TO_COMPACT", 0)
+
+
 def test_a_delivery_touches_only_its_months_and_may_come_twice(spark, tmp_path):
     path = str(tmp_path / "lines")
     first = [line(order_date="1/5/2021"), line(order_date="2/5/2021")]
@@ -34,7 +43,7 @@ def test_a_delivery_touches_only_its_months_and_may_come_twice(spark, tmp_path):
     assert dict(months.collect()) == {"2021-01": 1, "2021-02": 3, None: 1}
 
 
-def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, table):
+def test_compacting_rewrites_only_the_buckets_that_it_touches(spark, table, compacting):
     table.create(spark.range(40), "id div 10")
     before = set(table.read().inputFiles())
     table.merge(spark.range(10, 21), ["id"], resolve=lambda rows: rows.limit(0))
@@ -42,7 +51,60 @@ def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, table):
     assert sorted(rows_of(table.read())) == [(n,) for n in (*range(10), *range(21, 40))]
     rewritten = before - set(table.read().inputFiles())
     assert {path.split("/")[-2] for path in rewritten} == {"bucket=1", "bucket=2"}
-    assert {path.split("/")[-1] for path in table.unused_folders()} == {"bucket=1", "bucket=2"}
+    *buckets, changes = table.unused_folders()
+    assert {path.split("/")[-1] for path in buckets} == {"bucket=1", "bucket=2"}
+    assert "/changes/" in changes
+
+
+def test_a_small_merge_writes_only_its_own_rows(spark, table):
+    def customers(ids, city):
+        return lines_frame(spark, [line(customer_id=str(n), city=city) for n in ids])
+
+    customer_table.create(table, schemas.STORED_LINE, n_buckets=32)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(mergeable, "MIN_ROWS_TO_COMPACT", 0)
+        customer_table.merge_lines(table, customers(range(10_000), "Oslo"))
+        before = data_files(table.folder.path())
+        customer_table.merge_lines(table, customers(range(9_700, 10_200), "Rome"))
+
+    assert len(before) > 32
+    written = data_files(table.folder.path()) - before
+    assert sum(pq.read_metadata(path).num_rows for path in written) == 500
+    cities = customer_table.read(table).groupBy("city").count()
+    assert dict(cities.collect()) == {"Oslo": 9_700, "Rome": 500}
+
+
+def test_many_small_merges_leave_few_folders_and_the_newest_rows(spark, table):
+    table.create(spark.range(20).selectExpr("id", "-1 AS v"), "0")
+    for number in range(9):
+        table.merge(spark.range(number, 10).selectExpr("id", f"{number} AS v"), ["id"])
+    assert dict(table.read().collect()) == {n: min(n, 8) if n < 10 else -1 for n in range(20)}
+    assert len(table.folder.names("changes")) - len(table.unused_folders()) == 2
+    with pytest.raises(ValueError, match="must be read with"):
+        table.read(resolve=lambda rows: rows)
+
+
+def test_other_rows_under_the_name_of_a_delivery_are_refused(spark, tmp_path):
+    monthly_table.add_delivery(lines_frame(spark, [line()]), str(tmp_path), "first")
+    with pytest.raises(ValueError, match="already been delivered"):
+        monthly_table.add_delivery(lines_frame(spark, [line(), line()]), str(tmp_path), "first")
+
+
+def test_a_star_schema_gives_back_its_lines_and_keeps_its_keys(spark, tmp_path):
+    first = [line(), line(), line(city=None), line(city="", order_id=None, product_id=None)]
+    later = [line(city=None, line_id=2), *(line(customer_id=f"n{n}") for n in range(200))]
+    path, keys = str(tmp_path), list(star_schema.KEYS.values())
+    star_schema.add_delivery(lines_frame(spark, first), path, "first")
+    given = {name: bag(star_schema.read(spark, path, name)) for name in star_schema.KEYS}
+    for _ in range(2):
+        star_schema.add_delivery(lines_frame(spark, later), path, "later")
+
+    lines = lines_frame(spark, first + later)
+    assert bag(star_schema.read_lines(spark, path).drop(*keys)) == bag(lines)
+    for name in star_schema.KEYS:
+        rows = rows_of(star_schema.read(spark, path, name))
+        assert given[name] <= bag(rows) and len({row[0] for row in rows} - {None}) == len(rows)
+        assert bag(row[1:] for row in rows) == bag(dimension(lines, name))
 
 
 def test_a_merge_too_large_to_broadcast_gives_the_same_rows(spark, table, as_on_a_cluster):
@@ -66,7 +128,7 @@ def test_a_delivery_that_stopped_before_its_receipt_is_not_doubled(spark, tmp_pa
     assert monthly_table.read(spark, str(tmp_path)).count() == 2
 
 
-def test_a_merge_that_fails_changes_nothing(spark, table):
+def test_a_merge_that_fails_changes_nothing(spark, table, compacting):
     def failing(rows):
         return rows.where(F.assert_true(F.col("id") != 17).isNull())
 
@@ -76,7 +138,7 @@ def test_a_merge_that_fails_changes_nothing(spark, table):
     assert table.read().count() == 20
 
 
-def test_a_merge_does_not_overwrite_one_that_finished_meanwhile(spark, table):
+def test_a_merge_does_not_overwrite_one_that_finished_meanwhile(spark, table, compacting):
     def overtaken(rows):
         table.merge(spark.range(5, 6), ["id"])
         return rows
@@ -107,7 +169,8 @@ CHANGES = [
         pytest.param([CHANGES[3:], CHANGES[:3], CHANGES[3:]], id="newest first and again"),
     ],
 )
-def test_corrections_give_the_same_lines_in_any_batches(spark, table, batches):
+def test_corrections_give_the_same_lines_in_any_batches(spark, table, batches, monkeypatch):
+    monkeypatch.setattr(mergeable, "MIN_ROWS_TO_COMPACT", 6)
     lines = lines_frame(spark, [line(line_id=n) for n in (1, 1, 2, 3, 4, 4)])
     line_table.create(table, lines, n_buckets=3, ids_per_run=2)
     for batch in batches:
