@@ -1,11 +1,12 @@
 """The standard sales report: every answer as one ``(section, label, value)`` row."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.analysis import sales, trends, validation
-from tallyhouse.functions.columns import present
-from tallyhouse.operators.aggregates import totals_by, union_all, union_labelled
+from tallyhouse.functions.columns import present, total
+from tallyhouse.functions.numbers import ratio
+from tallyhouse.operators.aggregates import union_all
 from tallyhouse.operators.quality import duplicate_keys
 
 N_BEST_SELLERS = 10
@@ -13,24 +14,23 @@ N_BEST_SELLERS = 10
 
 def sales_report(lines: DataFrame) -> DataFrame:
     """Counts and quality checks, which have no label, then totals, trend and best sellers."""
-    units = lines.withColumn("quantity", F.col("quantity").cast("decimal(38,0)"))
-    answers = {
-        "region": sales.total_sales(lines, "region"),
-        "category": sales.total_sales(lines, "category"),
-        "category_mean": sales.category_stats(lines).select("category", "average_sales"),
-        "category_quantity": totals_by(units, ["category"], "quantity", "units"),
-        "month": trends.monthly_revenue(lines),
-        "top_products": sales.best(lines, "product_name", N_BEST_SELLERS),
-        "top_customers": sales.best(lines, "customer_name", N_BEST_SELLERS),
-    }
-    sections = {
-        section: answer.toDF("label", "value").withColumn("value", F.col("value").cast("double"))
-        for section, answer in answers.items()
-    }
-    return union_all(union_labelled(sections, "section"), _counts(lines))
+
+    def best(section: str, key: str) -> DataFrame:
+        row = _row(section, F.col(key), F.col("total_sales"))
+        return sales.best(lines, key, N_BEST_SELLERS).select(*row)
+
+    repeated = _row("repeated_orders", F.lit(None), F.count("*"))
+    return union_all(
+        _rolled_up(lines),
+        duplicate_keys(lines, ["order_id"]).agg(*repeated),
+        best("top_products", "product_name"),
+        best("top_customers", "customer_name"),
+    )
 
 
-def _counts(lines: DataFrame) -> DataFrame:
+def _rolled_up(lines: DataFrame) -> DataFrame:
+    """All answers that follow from one aggregate by region, category and month."""
+    keys = ["region", "category", "month"]
     conditions = {
         "total_rows": F.lit(True),
         "west": F.col("region") == sales.FOCUS_REGION,
@@ -38,9 +38,42 @@ def _counts(lines: DataFrame) -> DataFrame:
         "large": present(lines, "sales") > sales.LARGE_SALE,
         **validation.gaps(lines),
     }
-    repeated_orders = duplicate_keys(lines, ["order_id"]).agg(F.count("*"))
-    return (
-        lines.agg(*(F.count_if(holds).alias(section) for section, holds in conditions.items()))
-        .withColumn("repeated_orders", repeated_orders.scalar())
-        .unpivot([], None, "section", "value")
+    measures = {
+        "amount": total(lines, "sales"),
+        "n_amounts": F.count(present(lines, "sales")),
+        "units": F.sum(F.col("quantity").cast("decimal(38,0)")),
+        **{section: F.count_if(holds) for section, holds in conditions.items()},
+    }
+    cells = lines.groupBy("region", "category", trends.order_month(lines).alias("month")).agg(
+        *(measure.alias(name) for name, measure in measures.items())
     )
+
+    labels = {**{key: F.col(key) for key in keys}, "all": F.lit(None)}
+    levels = F.create_map(*(part for key, label in labels.items() for part in (F.lit(key), label)))
+    # The counts are reported even if there are no lines.
+    whole = lines.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("level"))
+    sums = (
+        union_all(cells.select(F.explode(levels).alias("level", "label"), *measures), whole)
+        .groupBy("level", "label")
+        .agg(*(F.sum(name).alias(name) for name in measures))
+    )
+
+    answers = [
+        *((key, key, F.col("amount")) for key in keys),
+        ("category", "category_mean", ratio(F.col("amount"), F.col("n_amounts"))),
+        ("category", "category_quantity", F.col("units")),
+        *(("all", section, F.zeroifnull(section)) for section in conditions),
+    ]
+    rows = [
+        F.when(F.col("level") == level, F.struct(*_row(section, F.col("label"), value)))
+        for level, section, value in answers
+    ]
+    return sums.select(F.inline(F.array_compact(F.array(*rows))))
+
+
+def _row(section: str, label: Column, value: Column) -> list[Column]:
+    return [
+        F.lit(section).alias("section"),
+        label.cast("string").alias("label"),
+        value.cast("double").alias("value"),
+    ]

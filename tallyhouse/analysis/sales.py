@@ -76,13 +76,16 @@ def region_category_cube(lines: DataFrame) -> DataFrame:
     def cube(rows: DataFrame, measure: Column) -> DataFrame:
         return rows.cube(*keys).agg(F.grouping_id().cast("int").alias("level"), measure)
 
-    # Each measure has a cube of its own, as one cube of all three would copy a line 12 times.
-    cells = total_sales(lines, *keys)
+    def distinct_count(name: str, result: str) -> DataFrame:
+        # A cube copies each row four times, so it only gets the distinct ones.
+        return cube(lines.select(*keys, name).distinct(), F.count_distinct(name).alias(result))
+
+    cells = checkpoint(total_sales(lines, *keys))
     grand_total = cells.agg(F.sum("total_sales"))
     measures = union_all(
         cube(cells, F.sum("total_sales").alias("total_sales")),
-        cube(lines, F.count_distinct("order_id").alias("n_orders")),
-        cube(lines, F.count_distinct("customer_id").alias("n_customers")),
+        distinct_count("order_id", "n_orders"),
+        distinct_count("customer_id", "n_customers"),
         # A cube of no rows has no row for the whole, so that row is added here.
         grand_total.select(F.lit(_CUBE_LEVELS.index("all")).alias("level")),
     )

@@ -54,7 +54,7 @@ def cleaning_steps(input_dir: str) -> list[Step]:
         loading.load_step(RAW, input_dir, LISTING_FILES),
         table_step(FILL_VALUES, RAW, fill_value_table),
         Step(EXPORT, _export, source=FILL_VALUES),
-        Step("listing_gaps", _store_gaps, source=FILL_VALUES),
+        Step("listing_gaps", _store_gaps, source=RAW),
         Step(ROW_COUNTS, _store_row_counts, source=EXPORT),
     ]
 
@@ -87,9 +87,8 @@ def _export(warehouse: Warehouse) -> None:
 
 
 def _store_gaps(warehouse: Warehouse) -> None:
-    raw = warehouse.table(RAW)
-    filled = cleaning.fill_gaps(raw, stored_fill_values(warehouse))
-    warehouse.replace("listing_gaps", quality.missing_before_and_after(raw, filled))
+    gaps = quality.missing_before_and_after(warehouse.table(RAW), listings.IDENTIFIERS)
+    warehouse.replace("listing_gaps", gaps)
 
 
 def _store_row_counts(warehouse: Warehouse) -> None:

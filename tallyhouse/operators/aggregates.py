@@ -27,12 +27,16 @@ def union_labelled(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
 
 
 def per_column(
-    df: DataFrame, columns: Sequence[str], statistics: Callable[[Column], Mapping[str, Column]]
+    df: DataFrame,
+    columns: Sequence[str],
+    statistics: Callable[[Column], Mapping[str, Column]],
+    by: Sequence[Column] = (),
 ) -> DataFrame:
     """One row for each of ``columns``: ``position`` from 1, ``column_name`` and its statistics.
 
     ``statistics`` names the aggregates of one column, which it gets with NaN as null. All
-    columns share a single scan, and a table without rows still gives every column its row.
+    columns share a single scan, and a table without rows still gives every column its row. With
+    ``by``, there is such a row for each group instead.
     """
 
     def describe(position: int, name: str, value: Column) -> Column:
@@ -46,7 +50,7 @@ def per_column(
         placeholder = df.select(F.lit(None).cast("double").alias("none"))
         return per_column(placeholder, ["none"], statistics).limit(0)
     rows = [describe(i, name, present(df, name)) for i, name in enumerate(columns, start=1)]
-    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    return df.groupBy(*by).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
 def stack_values(df: DataFrame, values: Mapping[str, Column], data_type: str) -> DataFrame:

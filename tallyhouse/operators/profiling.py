@@ -103,7 +103,9 @@ def describe_numeric(df: DataFrame) -> DataFrame:
             "max": F.max(number),
         }
 
-    summary = exact_quantiles(df, numeric_columns(df), QUARTILES, moments)
+    columns = numeric_columns(df)
+    quartiles = exact_quantiles(df, columns, QUARTILES)
+    summary = per_column(df, columns, moments).join(quartiles, "column_name", "left")
     return summary.select("column_name", "count", "mean", "std", "min", *QUARTILES, "max")
 
 

@@ -7,9 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import column, present
+from tallyhouse.functions.columns import column, numeric_columns, present, text_columns
+from tallyhouse.operators.aggregates import per_column
 from tallyhouse.operators.cleaning import nan_to_null
-from tallyhouse.operators.profiling import null_counts
 
 
 def missing_required(df: DataFrame, required: Mapping[str, str]) -> DataFrame:
@@ -18,10 +18,19 @@ def missing_required(df: DataFrame, required: Mapping[str, str]) -> DataFrame:
     return df.agg(F.count("*").alias("total_rows"), *gaps)
 
 
-def missing_before_and_after(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Each column's ``n_missing`` in a table and ``n_missing_after`` in its filled version."""
-    remaining = null_counts(after).withColumnRenamed("n_missing", "n_missing_after")
-    return null_counts(before).join(remaining, "column_name")
+def missing_before_and_after(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
+    """Each column's ``n_missing``, and ``n_missing_after`` filling with means and commonest values.
+
+    Filling closes all gaps of a numeric or text column that has any value and is not in
+    ``exclude``, so one scan answers both without working out the fill values.
+    """
+    fillable = {*numeric_columns(df), *text_columns(df)} - {*exclude}
+    counts = per_column(
+        df, df.columns, lambda value: {"n_missing": F.count_if(value.isNull()), "n": F.count(value)}
+    )
+    is_filled = F.col("column_name").isin(fillable) & (F.col("n") > 0)
+    remaining = F.when(is_filled, 0).otherwise(F.col("n_missing")).alias("n_missing_after")
+    return counts.select("column_name", "n_missing", remaining)
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

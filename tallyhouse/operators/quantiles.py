@@ -6,7 +6,7 @@ Here values are counted, and the wanted positions are read off a running total o
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.columns import present
 from tallyhouse.operators.aggregates import per_column, stack_values
 from tallyhouse.operators.skew import running_total
-from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import checkpoint
 
 # A sketched quantile is at most one part in SKETCH_ACCURACY of the rows from the true one.
 SKETCH_ACCURACY = 2_000
 
+# Input splits are dealt into this many groups, so many at a time.
+_SKETCH_GROUPS = 256
+_NEIGHBOURING_SPLITS = 16
+
 
 def interpolated_quantile(
     fraction: float, value: Column, count: Column, count_through: Column, n_values: Column
@@ -39,50 +42,53 @@ def interpolated_quantile(
 
 
 def exact_quantiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    fractions: Mapping[str, float],
-    statistics: Callable[[Column], Mapping[str, Column]] | None = None,
+    df: DataFrame, columns: Sequence[str], fractions: Mapping[str, float]
 ) -> DataFrame:
-    """One row for each of ``columns``: ``column_name`` and the named quantiles.
+    """``column_name`` and the named quantiles, for each of ``columns`` that has any value.
 
-    A first scan sketches a narrow bracket around each quantile, and computes any further
-    ``statistics`` of :func:`per_column` on the way. The second merges all values between two
-    brackets into one, which moves no wanted position, so that few values are shuffled.
+    A first scan sketches a narrow bracket around each quantile. The second merges all values
+    between two brackets into one, which moves no wanted position, so that few values are shuffled.
     """
-    margin = 3 / SKETCH_ACCURACY
-    edges = [min(max(q + side, 0.0), 1.0) for q in fractions.values() for side in (-margin, margin)]
-
-    def first_look(value: Column) -> dict[str, Column]:
-        sketched = F.percentile_approx(value.cast("double"), edges, SKETCH_ACCURACY)
-        further = statistics(value) if statistics else {}
-        return {"_n": F.count(value), "_edges": sketched, **further}
-
-    # One sketch for each input split would be too many for the task that merges them.
-    in_fewer_parts = df.coalesce(shuffle_partitions(df.sparkSession))
-    summary = checkpoint(per_column(in_fewer_parts, columns, first_look))
-
     values, sizes = {}, []
-    for name, n, brackets in summary.select("column_name", "_n", "_edges").collect():
+    for name, n, starts, ends in _brackets(df, columns, list(fractions.values())).collect():
         value = present(df, name).cast("double")
         # With fewer values, the margin need not reach from a position to both its neighbours.
-        values[name] = _merged_outside(value, brackets) if n >= 2 * SKETCH_ACCURACY else value
+        values[name] = _merged_outside(value, starts, ends) if n >= 2 * SKETCH_ACCURACY else value
         sizes += [F.lit(name), F.lit(n)]
     counts = checkpoint(stack_values(df, values, "double").groupBy("column_name", "value").count())
     histogram = running_total(counts, ["column_name"], [F.col("value")], F.col("count"), "through")
 
     n_values = F.create_map(*sizes).cast("map<string, long>")[F.col("column_name")]
     cells = F.col("value"), F.col("count"), F.col("through"), n_values
-    quantiles = histogram.groupBy("column_name").agg(
+    return histogram.groupBy("column_name").agg(
         *(interpolated_quantile(q, *cells).alias(name) for name, q in fractions.items())
     )
-    return summary.drop("position", "_n", "_edges").join(quantiles, "column_name", "left")
 
 
-def _merged_outside(value: Column, edges: Sequence[float]) -> Column:
+def _brackets(df: DataFrame, columns: Sequence[str], fractions: Sequence[float]) -> DataFrame:
+    """Each column's number of values, and the starts and ends of brackets around its quantiles.
+
+    One task cannot merge a sketch from every input split, so the splits are dealt into groups. A
+    quantile of all values lies between the least and the greatest of those of the groups.
+    """
+    margin = 3 / SKETCH_ACCURACY
+    edges = [min(max(q + side, 0.0), 1.0) for side in (-margin, margin) for q in fractions]
+
+    def sketch(value: Column) -> dict[str, Column]:
+        found = F.percentile_approx(value.cast("double"), edges, SKETCH_ACCURACY)
+        return {"n": F.count(value), "edges": found}
+
+    group = F.floor(F.spark_partition_id() / _NEIGHBOURING_SPLITS) % _SKETCH_GROUPS
+    found = [F.col("edges")[i] for i in range(len(edges))]
+    starts, ends = map(F.min, found[: len(fractions)]), map(F.max, found[len(fractions) :])
+    by_column = per_column(df, columns, sketch, by=[group]).groupBy("column_name")
+    return by_column.agg(F.sum("n"), F.array(*starts), F.array(*ends))
+
+
+def _merged_outside(value: Column, starts: Sequence[float], ends: Sequence[float]) -> Column:
     """Keep values inside a bracket; move the others down onto the end of the bracket below."""
     merged, end_below = F.when(value.isNull(), value), float("-inf")
-    for start, end in sorted(zip(edges[::2], edges[1::2])):
+    for start, end in sorted(zip(starts, ends)):
         merged = merged.when(value < start, end_below).when(value <= end, value)
         end_below = end
     return merged.otherwise(end_below)

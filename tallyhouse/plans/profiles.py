@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.analysis import validation
-from tallyhouse.analysis.listings import fill_values
+from tallyhouse.analysis.listings import IDENTIFIERS
+from tallyhouse.functions.columns import text_columns
 from tallyhouse.jobs import audits
-from tallyhouse.operators import cleaning, profiling, quality, sketches
+from tallyhouse.operators import dependencies, drift, profiling, quality, sketches
 from tallyhouse.plans import sql_parts as sql
+from tallyhouse.sources import archive, deliveries
+from tallyhouse.sources.csv_format import SALES_FILES
 from tallyhouse.sources.dataset import listings, order_lines
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -104,8 +107,7 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values of each column of the listings, before and after the gaps are filled."""
-    raw = listings(spark, data_dir)
-    return quality.missing_before_and_after(raw, cleaning.fill_gaps(raw, fill_values(raw)))
+    return quality.missing_before_and_after(listings(spark, data_dir), IDENTIFIERS)
 
 
 NULL_COUNTS_SQL = f"""
@@ -160,3 +162,59 @@ SELECT *, customer_name IS NULL AS missing_customer_name,
     {sql.ORDERED_ON} IS NULL AS bad_order_date
 FROM order_lines
 WHERE missing_customer_name OR missing_product_name OR missing_sales OR bad_order_date"""
+
+
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How nearly each text column of the lines determines each other one."""
+    lines = order_lines(spark, data_dir)
+    return dependencies.column_dependencies(lines, text_columns(lines))
+
+
+_LINE_TEXTS = [field.name for field in schemas.SALES_LINE if field.dataType.typeName() == "string"]
+
+COLUMN_DEPENDENCIES_SQL = f"""
+WITH names AS (SELECT unnest({_LINE_TEXTS}) AS name),
+cells AS MATERIALIZED (
+    SELECT number, unnest({_LINE_TEXTS}) AS name, unnest([{", ".join(_LINE_TEXTS)}]) AS value
+    FROM (SELECT *, row_number() OVER () AS number FROM order_lines)),
+together AS (
+    SELECT a.name AS determinant, b.name AS dependent, a.value AS known, b.value, count(*) AS n
+    FROM cells a JOIN cells b USING (number) WHERE a.value IS NOT NULL GROUP BY ALL),
+keys AS (
+    SELECT determinant, dependent, known, sum(n) AS n_all, max(n) AS n_most
+    FROM together GROUP BY ALL)
+SELECT a.name AS determinant, b.name AS dependent, coalesce(sum(n_all), 0)::BIGINT AS n_rows,
+    count(known) AS n_keys, count(*) FILTER (n_most < n_all) AS n_conflicting,
+    coalesce(sum(n_all - n_most), 0)::BIGINT AS n_violations, sum(n_most) / sum(n_all) AS strength
+FROM names a JOIN names b ON a.name <> b.name
+LEFT JOIN keys ON keys.determinant = a.name AND keys.dependent = b.name GROUP BY 1, 2"""
+
+
+def delivery_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the gaps and values in the delivered sales files are from the stored lines'."""
+    folder = archive.restore(spark, data_dir, archive.SALES)
+    delivered = deliveries.read_accepted(spark, folder, SALES_FILES)
+    return drift.column_drift(order_lines(spark, data_dir), delivered, schemas.SALES_LINE.names[1:])
+
+
+DELIVERY_DRIFT_JOB_SQL = f"""
+WITH lines AS MATERIALIZED (
+    SELECT *, 1 AS old FROM order_lines
+    UNION ALL BY NAME SELECT *, 0 AS old FROM {sql.LOADED_LINES})
+""" + " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS column_name,
+    (SELECT avg(({name} IS NULL)::INT) FROM lines WHERE old = 1) AS missing_stored,
+    (SELECT avg(({name} IS NULL)::INT) FROM lines WHERE old = 0) AS missing_new,
+    coalesce(sum(n_new) FILTER (n_old = 0), 0)::BIGINT AS n_unseen,
+    {"sum(abs(gap)) / 2" if name in _LINE_TEXTS else "max(abs(gap_so_far))"} AS distance
+FROM (
+    SELECT *, sum(gap) OVER (ORDER BY {name}) AS gap_so_far
+    FROM (
+        SELECT *,
+            n_old / nullif(sum(n_old) OVER (), 0) - n_new / nullif(sum(n_new) OVER (), 0) AS gap
+        FROM (
+            SELECT {name}, sum(old) AS n_old, sum(1 - old) AS n_new
+            FROM lines WHERE {name} IS NOT NULL GROUP BY 1)))"""
+    for name in schemas.SALES_LINE.names[1:]
+)

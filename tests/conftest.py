@@ -33,7 +33,9 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Maps a scale such as ``sf0.01`` to its folder of sample tables."""
-    root = os.environ["TEST_DATA_DIR"]
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return lambda scale: os.path.join(root, scale)
 
 

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from tallyhouse.analysis.report import sales_report
+from tallyhouse.operators import quantiles
 from tallyhouse.plans.catalog import named_queries
+from tallyhouse.sources.dataset import order_lines
 from tests.compare import plan_of
 
 
@@ -51,6 +54,8 @@ def test_top_k_does_not_sort_the_table(plan, name):
         "describe_text",
         "approx_frequent_values",
         "dedup_report",
+        "null_counts",
+        "column_dependencies",
         "join_fanout_audit",
     ],
 )
@@ -58,6 +63,19 @@ def test_profiles_scan_once_however_many_columns(plan, name):
     assert n_scans(plan(name)) == 1
 
 
+def test_the_sales_report_takes_four_scans(spark, sample_dir):
+    assert n_scans(plan_of(sales_report(order_lines(spark, sample_dir("sf0.001"))))) == 4
+
+
+def test_the_cube_takes_two_scans_besides_that_for_its_totals(plan):
+    assert n_scans(plan("region_category_cube")) == 2
+
+
+def test_quartiles_are_sketched_at_the_full_width_of_the_scan(spark):
+    brackets = quantiles._brackets(spark.range(0, 1000, 1, 500), ["id"], [0.5])
+    assert "Coalesce" not in plan_of(brackets) and "splits=Some(500)" in plan_of(brackets)
+
+
 def test_a_record_is_parsed_once_and_without_a_shuffle(plan):
     text = plan("csv_scan")
     assert text.count("from_csv") == 1 and "Exchange" not in text

@@ -78,3 +78,9 @@ def test_sample_rows_are_ten_rows_of_the_table(spark, sample_dir):
     sample = bag(sample_rows(spark, sample_dir("sf0.001")))
     assert sample.total() == 10
     assert sample <= bag(order_lines(spark, sample_dir("sf0.001")))
+
+
+def test_quantiles_are_exact_over_many_splits_of_sorted_values(spark):
+    squares = spark.range(0, 20_000, 1, 70).selectExpr("id * id AS square")
+    found = exact_quantiles(squares, ["square"], {"p25": 0.25, "p50": 0.5}).first()
+    assert found[1:] == tuple(np.quantile(np.arange(20_000) ** 2, [0.25, 0.5]))

@@ -17,7 +17,9 @@ SIZE_DEPENDENT = [
     "customer_analysis_job",
     "corrections_upsert",
     "current_customers_merge",
+    "customer_history_job",
     "customer_rank_joined",
+    "delivery_drift_job",
     "describe_numeric",
     "dimension_key_conflicts",
     "impute_by_category",
