@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.blocks import with_computed
 from tallyhouse.llm.corpus import store
 from tallyhouse.llm.segments import Scheme
 from tallyhouse.operators.components import connected_components
@@ -30,11 +31,14 @@ _WEIGHT_OF_A_SET = 1_000
 def linked_components(members: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFrame:
     """``(node, group_id)`` for the nodes that are linked to another one.
 
-    ``members`` has ``(group, node, size, probes)``, and ``texts`` has ``(node, text)``. Any two
-    similar nodes must share a group in which at least one of them probes.
+    ``members`` has ``(group, node, size, probes, typicality)``, and ``texts`` has ``(node, text)``.
+    Each of two similar nodes must probe in some group that holds the other. The most typical member
+    of a group is its hub, which only saves work.
     """
     members = store(members.withColumn("weight", F.col("size") + _WEIGHT_OF_A_SET))
-    sizes = members.groupBy("group").agg(_n_cells(F.col("weight")).alias("n_cells"))
+    sizes = members.groupBy("group").agg(
+        _n_cells(F.col("weight")).alias("n_cells"), F.max_by("node", "typicality").alias("hub")
+    )
     large = Lookup(sizes.where(F.col("n_cells") > 1), ["group"])
 
     dealt = _deal(large.join(members, "left").join(texts, "node"))
@@ -43,9 +47,14 @@ def linked_components(members: DataFrame, texts: DataFrame, scheme: Scheme) -> D
         return components
 
     components = store(components)
-    labelled = large.join(members, "semi").join(components, "node", "left")
-    tiled = _tile(store(labelled.withColumn("label", F.coalesce("group_id", "node"))), texts)
-    late_links = store(_links(tiled, scheme))
+    crowd = large.join(members, "semi")
+    labelled = (
+        crowd.join(components, "node", "left")
+        .join(_peculiar(texts.join(crowd, "node", "semi"), scheme), "node", "left")
+        .withColumn("label", F.coalesce("group_id", "node"))
+        .withColumn("probes", F.col("probes") & F.col("n_own").isNull())
+    )
+    late_links = store(_links(_tile(store(labelled), texts), scheme))
     if late_links.isEmpty():
         return components
     return connected_components(late_links.union(components))
@@ -56,11 +65,44 @@ def _n_cells(weight: Column) -> Column:
 
 
 def _deal(members: DataFrame) -> DataFrame:
-    """A small group is one cell. Each member of a large one goes into two random cells."""
-    deals = F.when(F.col("n_cells").isNull(), F.lit([0])).otherwise(F.lit([0, 1]))
-    place = F.pmod(F.xxhash64("group", "deal", "node"), F.coalesce("n_cells", F.lit(1)))
-    dealt = members.withColumn("deal", F.explode(deals))
-    return dealt.withColumn("cell", F.xxhash64("group", "deal", place))
+    """A small group is one cell. Each member of a large one goes into two random cells.
+
+    The hub visits all cells of the first deal, as edits of one text may be similar to it alone.
+    """
+    n_cells = F.col("n_cells")
+    first, second = (F.pmod(F.xxhash64("group", "node", F.lit(deal)), n_cells) for deal in (1, 2))
+    places = (
+        F.when(n_cells.isNull(), F.lit([0]))
+        .when(F.col("node") == F.col("hub"), F.sequence(F.lit(0), n_cells - 1))
+        .otherwise(F.array(first, n_cells + second))
+    )
+    dealt = members.withColumn("place", F.explode(places))
+    return dealt.withColumn("cell", F.xxhash64("group", "place"))
+
+
+def _peculiar(texts: DataFrame, scheme: Scheme) -> DataFrame:
+    """``(node, n_own)`` for sets whose unique shingles use up over half the allowed difference.
+
+    No two of them can be similar, so their probing is left to their partners. That spares a crowd
+    of texts that each add something of their own to a template from being compared with itself.
+    """
+
+    def hashed(block: pa.Array) -> list[list]:
+        return [[tokens.view(np.int64) for tokens in scheme.token_sets(block)]]
+
+    above, below = scheme.threshold.as_integer_ratio()
+    n_own = F.col("n_own")
+    return (
+        with_computed(texts, F.col("text"), hashed, "tokens array<bigint>")
+        .select("node", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+        .groupBy("token")
+        .agg(F.count("*").alias("n"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .where(F.col("n") == 1)
+        .groupBy("node", "size")
+        .agg(F.count("*").alias("n_own"))
+        .where(2 * above * n_own > (below - above) * (F.col("size") - n_own))
+        .drop("size")
+    )
 
 
 def _tile(members: DataFrame, texts: DataFrame) -> DataFrame:

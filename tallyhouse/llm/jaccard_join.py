@@ -149,9 +149,10 @@ def _postings(sets: DataFrame, scheme: Scheme) -> DataFrame:
 
 
 def _candidate_groups(postings: DataFrame) -> DataFrame:
-    """``(group, node, size, probes)``: the sets that probe a list of the index, and those on it.
+    """The sets that probe a list of the index, and those on it, as members of groups.
 
-    Similar sets share many lists, so all lists with the same least node are one group.
+    Similar sets share many lists, so all lists with the same least node are one group. A set is the
+    more typical, the more others have the same segments.
     """
     lists = postings.groupBy("signature").agg(
         F.count_if(~F.col("is_reduced")).alias("n_whole"),
@@ -165,11 +166,13 @@ def _candidate_groups(postings: DataFrame) -> DataFrame:
     list_key = ["signature", "is_reduced"]
     probed = Lookup(probes.select(*list_key).distinct(), list_key)
     member = ["group", "node", "size"]
+    n_alike = F.when(~F.col("is_reduced") & ~F.col("is_empty"), F.col("n_whole"))
     return (
         probes.select(*member, F.lit(True).alias("probes"))
         .union(probed.join(matching, "semi").select(*member, F.lit(False)))
         .groupBy(*member)
         .agg(F.max("probes").alias("probes"))
+        .join(matching.groupBy("node").agg(F.sum(n_alike).alias("typicality")), "node")
     )
 
 

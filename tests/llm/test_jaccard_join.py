@@ -73,6 +73,23 @@ def test_large_groups_lose_no_link_between_their_cells(spark, as_on_a_cluster, m
     assert bag(groups_of(spark, rows, 4, 0.85)) == bag(brute_force(rows, 4, 0.85))
 
 
+def test_variations_of_a_template_are_not_compared_with_each_other(spark, monkeypatch):
+    n_rows, links = [], candidate_groups._links
+
+    def counting(cells, scheme):
+        n_rows.append(cells.count())
+        return links(cells, scheme)
+
+    monkeypatch.setattr(candidate_groups, "CELL_WEIGHT", 20_000)
+    monkeypatch.setattr(candidate_groups, "_links", counting)
+    template = [f"t{n}" for n in range(60)]
+    edits = [[*template[: 5 + n % 50], f"own{n}", *template[6 + n % 50 :]] for n in range(1000)]
+    forms = [[*(f"f{i}" for i in range(60)), *(f"{n}-{i}" for i in range(6))] for n in range(500)]
+    found = groups_of(spark, list(enumerate(map(" ".join, [*edits, template, *forms]))), 4, 0.85)
+    assert {row.component_id for row in found.collect()} == {0, *range(1001, 1501)}
+    assert max(n_rows) < 15_000
+
+
 def test_odd_rows_and_a_similarity_of_exactly_the_threshold(spark):
     words = [f"t{i}" for i in range(23)]
     rows = [
