@@ -52,6 +52,9 @@ _DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*|\bcomments-ope
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# How closely the page itself marks something as its content.
+_UNMARKED, _IN_MAIN, _IN_ARTICLE = range(3)
+
 
 class Line(NamedTuple):
     """A block of text.
@@ -62,18 +65,18 @@ class Line(NamedTuple):
 
     text: str
     weight: int
-    in_article: bool
+    mark: int
     is_label: bool
 
 
 class _Element(NamedTuple):
     tag: str = ""
-    in_article: bool = False
+    mark: int = _UNMARKED
     in_furniture: bool = False
     in_form: bool = False
 
 
-_BLANK = Line("", 0, False, True)
+_BLANK = Line("", 0, _UNMARKED, True)
 _MAX_LABEL_LENGTH = 40
 
 
@@ -98,8 +101,12 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 120) -> Da
 def main_text(html: str, window: int, surge: int) -> str:
     """The article of one page. Where the page marks one, text outside it weighs nothing."""
     lines = _Stripper().strip(html)
-    if any(line.in_article and line.weight for line in lines):
-        lines = [line if line.in_article else _BLANK for line in lines]
+    in_main, in_article = (
+        sum(line.weight for line in lines if line.mark == mark) for mark in (_IN_MAIN, _IN_ARTICLE)
+    )
+    # Articles that are a small part of the main element are teasers of other pages.
+    least = _IN_ARTICLE if 4 * in_article > in_main else _IN_MAIN if in_main else _UNMARKED
+    lines = [line if line.mark >= least else _BLANK for line in lines]
     ranges = dense_ranges([line.weight for line in lines], window, surge)
     kept = (line for dense in ranges for line in _without_outer_labels(lines[dense]))
     return "\n\n".join(line.text for line in kept if line.text)
@@ -174,7 +181,7 @@ class _Stripper(HTMLParser):
             return
         self._pieces.append(data)
         self._after_break &= data.isspace()
-        if self._n_open["a"] and (self._n_open["li"] or not element.in_article):
+        if self._n_open["a"] and (self._n_open["li"] or element.mark == _UNMARKED):
             self._n_linked += len(data) + 1
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -187,17 +194,17 @@ class _Stripper(HTMLParser):
             self._n_open[self._open.pop().tag] -= 1
 
     def _leave_gap(self, tag: str) -> None:
-        if tag in _CONTAINERS and not self._open[-1].in_article:
+        if tag in _CONTAINERS and self._open[-1].mark == _UNMARKED:
             self._lines.append(_BLANK)
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             # What is left between the links of a menu is only separators.
             weight = len(text) - self._n_linked if 3 * self._n_linked < 2 * len(text) else 0
-            in_article = self._open[-1].in_article
-            is_prose = in_article or any(self._n_open[tag] for tag in _TEXT_BLOCKS)
+            mark = self._open[-1].mark
+            is_prose = mark != _UNMARKED or any(self._n_open[tag] for tag in _TEXT_BLOCKS)
             is_label = not is_prose and len(text) <= _MAX_LABEL_LENGTH
-            self._lines.append(Line(text, weight, in_article, is_label))
+            self._lines.append(Line(text, weight, mark, is_label))
         self._pieces, self._n_linked, self._after_break = [], 0, False
 
 
@@ -206,15 +213,15 @@ def _enter(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
     if tag in ("html", "body"):
         return _Element(tag)
     if tag == "main" or attributes.get("role") == "main":
-        return _Element(tag, in_article=True)
+        return _Element(tag, max(parent.mark, _IN_MAIN))
 
-    is_furniture = tag in _FURNITURE or (tag == "header" and not parent.in_article)
+    is_furniture = tag in _FURNITURE or (tag == "header" and parent.mark == _UNMARKED)
     if attributes and not is_furniture:
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
         words = [word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", names))]
         is_furniture = (
             not _FURNITURE_WORDS.isdisjoint(words)
-            or ("header" in words and not parent.in_article)
+            or ("header" in words and parent.mark == _UNMARKED)
             or "hidden" in attributes
             or bool(_HIDDEN.search(attributes.get("style") or ""))
         )
@@ -222,4 +229,4 @@ def _enter(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _El
     # Some sites wrap the whole page in one form.
     in_form = (parent.in_form or tag == "form") and not is_article
     in_furniture = parent.in_furniture or is_furniture
-    return _Element(tag, parent.in_article or is_article, in_furniture, in_form)
+    return _Element(tag, _IN_ARTICLE if is_article else parent.mark, in_furniture, in_form)

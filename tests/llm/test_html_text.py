@@ -31,6 +31,7 @@ def extracted(page):
             f'<section id="comments"><article>{CHATTER}</article></section>',
             id="semantic tags",
         ),
+        pytest.param(f"<main><article>{BODY}</article><p>{CHATTER}</main>", id="article in main"),
         pytest.param(
             f'<body class="has-sidebar"><div class="cookie-notice">{CHATTER}</div>'
             f'<div class="post with-comments">{BODY}</div><div class="commentList">{CHATTER}</div>',
