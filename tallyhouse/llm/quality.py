@@ -66,9 +66,9 @@ def fit_quality(
     ignored, and several labels of one id are averaged. Without any example, all scores are 0.5.
     """
     vectors = learn_word_vectors(docs)
+    known = labels.select("doc_id", F.col(label).cast("double").alias("target")).dropna()
     chosen = (
-        labels.select("doc_id", F.col(label).cast("double").alias("target"))
-        .dropna()
+        known.where(lottery("doc_id") < 2 * max_examples / max(known.count(), 1))
         .groupBy("doc_id")
         .agg(F.avg("target").alias("target"))
         .orderBy(lottery("doc_id"), "doc_id")
