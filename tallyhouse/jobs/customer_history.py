@@ -6,6 +6,7 @@ touches is rebuilt from their days.
 """
 
 import posixpath
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,9 +32,10 @@ def add_delivery(lines: DataFrame, path: str, delivery: str) -> None:
     if receipts.holds(delivery, lines):
         return
 
-    folders = [posixpath.join(path, "days", name) for name in (delivery, *receipts.names())]
+    own = f"{delivery}-{uuid.uuid4().hex}"
+    folders = [posixpath.join(path, "days", name) for name in (own, *receipts.folders())]
     delivered = _by_day(_sightings(lines))
-    delivered.write.mode("overwrite").parquet(folders[0])
+    delivered.write.parquet(folders[0])
     reader = spark.read.schema(delivered.schema)
     touched = Lookup(reader.parquet(folders[0]).select(_KEY).distinct(), [_KEY])
     versions = _versions(_by_day(touched.join(reader.parquet(*folders), "semi")))
@@ -42,7 +44,7 @@ def add_delivery(lines: DataFrame, path: str, delivery: str) -> None:
     if not table.exists():
         table.create_empty(versions.schema, hash_buckets([_KEY], fixed_partitions(spark)))
     table.merge(versions, [_KEY])
-    receipts.confirm(delivery, lines)
+    receipts.confirm(delivery, lines, own)
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:

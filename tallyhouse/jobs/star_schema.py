@@ -8,6 +8,7 @@ stopped halfway is simply run again. There must be one writer at a time.
 """
 
 import posixpath
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,17 +33,17 @@ def add_delivery(lines: DataFrame, path: str, delivery: str) -> None:
     if receipts.holds(delivery, lines):
         return
 
-    facts = lines
+    facts, folder = lines, f"{delivery}-{uuid.uuid4().hex}"
     for name, key in KEYS.items():
         stored, columns = read(spark, path, name), DIMENSIONS[name]
         last_key = stored.agg(F.zeroifnull(F.max(key))).first()[0]
         found = join_on_equal(dimension(lines, name), stored, columns, "left")
         new_key = last_key + _unique_number(F.col(key).isNull(), columns, fixed_partitions(spark))
         keyed = Lookup(found.withColumn(key, F.coalesce(key, new_key)), columns)
-        _write(keyed.rows.where(F.col(key) > last_key), path, name, delivery)
+        keyed.rows.where(F.col(key) > last_key).write.parquet(posixpath.join(path, name, folder))
         facts = keyed.join(facts, keys_like=lines)
-    _write(facts.select(*_MEASURES, *KEYS.values()), path, FACTS, delivery)
-    receipts.confirm(delivery, lines)
+    facts.select(*_MEASURES, *KEYS.values()).write.parquet(posixpath.join(path, FACTS, folder))
+    receipts.confirm(delivery, lines, folder)
 
 
 def read(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -51,7 +52,8 @@ def read(spark: SparkSession, path: str, name: str) -> DataFrame:
     columns = _MEASURES if name == FACTS else DIMENSIONS[name]
     fields = [StructField(key, LongType()) for key in keys]
     reader = spark.read.schema(StructType([*fields, *(schemas.STORED_LINE[c] for c in columns)]))
-    return reader.parquet(*(_folder(path, name, done) for done in Receipts(spark, path).names()))
+    folders = Receipts(spark, path).folders()
+    return reader.parquet(*(posixpath.join(path, name, folder) for folder in folders))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -71,11 +73,3 @@ def _unique_number(is_wanted: Column, columns: Sequence[str], n_partitions: int)
     bucket = F.pmod(F.xxhash64(*columns), n_buckets)
     place = F.count_if(is_wanted).over(Window.partitionBy(bucket).orderBy(*columns))
     return (place - 1) * n_buckets + bucket + 1
-
-
-def _write(rows: DataFrame, path: str, name: str, delivery: str) -> None:
-    rows.write.mode("overwrite").parquet(_folder(path, name, delivery))
-
-
-def _folder(path: str, name: str, delivery: str) -> str:
-    return posixpath.join(path, name, f"delivery={delivery}")

@@ -1,5 +1,6 @@
 """Which named deliveries a stored table already holds."""
 
+import json
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,10 @@ class Receipts:
     def __init__(self, spark: SparkSession, table_path: str) -> None:
         self._folder = Folder(spark, Folder(spark, table_path).path("_deliveries"))
 
-    def names(self) -> list[str]:
-        """The finished deliveries."""
-        return [name for name in self._folder.names() if not name.startswith(("_", "."))]
+    def folders(self) -> list[str]:
+        """What each finished delivery named as its folder."""
+        names = (name for name in self._folder.names() if not name.startswith(("_", ".")))
+        return [self._read(name)["folder"] for name in names]
 
     def holds(self, delivery: str, rows: DataFrame) -> bool:
         """Whether these rows have come before under this name. Other rows under it are an error."""
@@ -25,13 +27,17 @@ class Receipts:
             raise ValueError(f"{delivery!r} is not a name of letters, digits, dots and dashes")
         if not self._folder.exists(delivery):
             return False
-        if self._folder.read_text(delivery) != _fingerprint(rows):
+        if self._read(delivery)["fingerprint"] != _fingerprint(rows):
             raise ValueError(f"Other rows have already been delivered as {delivery!r}")
         return True
 
-    def confirm(self, delivery: str, rows: DataFrame) -> None:
+    def confirm(self, delivery: str, rows: DataFrame, folder: str = "") -> None:
         """Record that the delivery is wholly stored."""
-        self._folder.create_text(delivery, _fingerprint(rows))
+        receipt = {"fingerprint": _fingerprint(rows), "folder": folder}
+        self._folder.create_text(delivery, json.dumps(receipt))
+
+    def _read(self, delivery: str) -> dict[str, str]:
+        return json.loads(self._folder.read_text(delivery))
 
 
 def _fingerprint(rows: DataFrame) -> str:
