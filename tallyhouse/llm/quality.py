@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ _N_BUCKETS = 2**15
 _DIMENSIONS = 48
 _SIGNS_PER_WORD = 3
 
-_N_FEATURES = 2 * _DIMENSIONS + 2
+_N_FEATURES = 2 * _DIMENSIONS + 4
 _N_HIDDEN = 32
 _BATCH_ROWS = 128
 _CALIBRATION_SHARE = 0.2
@@ -134,16 +133,22 @@ def learn_word_vectors(docs: DataFrame) -> np.ndarray:
 
 
 def pool(texts: pa.Array, word_vectors: np.ndarray) -> np.ndarray:
-    """For each text: the mean and spread of its word vectors, the mean's length, their number."""
+    """For each text, the mean and spread of its word vectors, and then a summary of them.
+
+    The summary is the length of the mean, the numbers of all and of distinct vectors, and how often
+    a vector comes again within two places, which no average over the words could show.
+    """
     buckets, bounds = _word_buckets(texts)
     means, squares = np.zeros((2, len(texts), _DIMENSIONS))
-    for row, (first, stop) in enumerate(pairwise(bounds.tolist())):
-        if stop > first:
-            distinct, counts = np.unique(buckets[first:stop], return_counts=True)
-            vectors, shares = word_vectors[distinct].astype(np.float64), counts / (stop - first)
-            means[row], squares[row] = shares @ vectors, shares @ vectors**2
+    n_distinct, echoes = np.zeros((2, len(texts)))
+    for row, own in enumerate(np.split(buckets, bounds[1:-1])):
+        distinct, counts = np.unique(own, return_counts=True)
+        vectors, shares = word_vectors[distinct].astype(np.float64), counts / max(len(own), 1)
+        means[row], squares[row] = shares @ vectors, shares @ vectors**2
+        is_echo = (own[2:] == own[1:-1]) | (own[2:] == own[:-2])
+        n_distinct[row], echoes[row] = len(distinct), np.count_nonzero(is_echo) / max(len(own), 1)
     spreads = np.sqrt(np.maximum(squares - means**2, 0))
-    summary = [np.linalg.norm(means, axis=1), np.log1p(np.diff(bounds))]
+    summary = [np.linalg.norm(means, axis=1), *np.log1p([np.diff(bounds), n_distinct]), echoes]
     return np.column_stack([means, spreads, *summary]).astype(np.float32)
 
 

@@ -63,3 +63,12 @@ def test_without_examples_every_score_is_a_half(spark):
     model = quality.fit_quality(documents(spark, []), frame(spark, [], LABEL))
     assert quality.score_quality(documents(spark, []), model).collect() == []
     assert quality.score_quality(numbered(spark, ["text"]), model).first()[2:] == (0.5, 1)
+
+
+def test_texts_that_stutter_are_told_from_the_same_words_in_order(spark):
+    random = np.random.default_rng(1)
+    words = [[f"w{n}" for n in random.integers(30, size=120)] for _ in range(200)]
+    docs = numbered(spark, [" ".join(own if n % 2 else sorted(own)) for n, own in enumerate(words)])
+    model = quality.fit_quality(docs, frame(spark, [(n, n % 2) for n in range(120)], LABEL))
+    held_out = quality.score_quality(docs.where("doc_id >= 120"), model).collect()
+    assert np.mean([row.predicted == row.doc_id % 2 for row in held_out]) >= 0.95
