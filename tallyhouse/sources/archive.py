@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import fixed_partitions
 from tallyhouse.sources import dataset
 from tallyhouse.sources.csv_format import (
     FIELD,
@@ -22,6 +23,7 @@ MAX_RECORDS_PER_FILE = 100_000
 
 # A restored file lies in a folder that names its delivery and its first and last record.
 _PIECE_FOLDER = r"/delivered=([^/@]*)@(\d+)-(\d+)/[^/]*\z"
+_MAX_NAME_LENGTH = 200
 
 
 def as_records(archive: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -63,12 +65,13 @@ def restore_files(
     could_close_quotes = F.concat(F.lit('"'), record).rlike(rf"\A{FIELD}(?:,{FIELD})*+\z")
     is_risky = (record.contains("\n") | (record.contains('"') & could_close_quotes)) & ~is_whole
     in_order = Window.partitionBy("file_name", "part").orderBy("record_no")
-    follows_on = (F.lag(number).over(in_order) == number - 1) & ~F.lag("is_risky").over(in_order)
+    follows_break = F.lag(F.col("is_risky") | (number == 0), default=True).over(in_order)
     pieces = (
         body.unionByName(headers)
+        .repartition(fixed_partitions(records.sparkSession), "file_name", "part")
         .withColumn("is_risky", is_risky)
         .withColumn("header", F.first(F.when(number == 0, record)).over(in_order))
-        .withColumn("opens", F.col("is_risky") | (number == 1) | ~follows_on.eqNullSafe(True))
+        .withColumn("opens", F.col("is_risky") | follows_break)
         .withColumn("first", F.max(F.when(F.col("opens"), number)).over(in_order))
         .where(number > 0)
         .withColumn("last", F.max(number).over(Window.partitionBy("file_name", "part", "first")))
@@ -90,5 +93,10 @@ def origin_of(path: Column) -> Column:
 
 
 def _as_folder_name(name: Column) -> Column:
-    """URL encoding with a tilde for the percent sign, which no layer of Spark escapes again."""
-    return F.translate(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), "%", "~")
+    """URL encoding with a tilde for the percent sign, which no layer of Spark escapes again.
+
+    A name too long for a folder is shortened to its beginning and its MD5 digest.
+    """
+    shortened = F.concat(F.substring(name, 1, 12), F.lit("..."), F.md5(name))
+    fitting = F.when(F.length(F.url_encode(name)) <= _MAX_NAME_LENGTH, name).otherwise(shortened)
+    return F.translate(F.replace(F.url_encode(fitting), F.lit("*"), F.lit("%2A")), "%", "~")

@@ -32,10 +32,10 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files that each start with the same header. Large files are split over tasks.
 
-    Without ``schema``, the headers become snake_case names and an extra pass over all values
-    chooses each column's type. Blank lines are skipped. A value that does not fit a declared type
-    fails the read, and so does a record with the wrong number of fields unless ``drop_malformed``
-    is set. To keep what is left out, use :mod:`tallyhouse.sources.deliveries`.
+    The header must name the columns of ``schema``. Without one, it gives snake_case names, and an
+    extra pass over all values chooses each column's type. Blank lines are skipped. A value that
+    does not fit a declared type fails the read, and so does a record with the wrong number of
+    fields unless ``drop_malformed`` is set. :mod:`tallyhouse.sources.deliveries` keeps rejects.
     """
     schema = schema or deliveries.infer_layout(spark, path, encoding, missing).schema
     layout = CsvLayout(schema, encoding, missing)

@@ -5,6 +5,7 @@ import math
 import random
 from decimal import Decimal
 from functools import partial
+from hashlib import md5
 from pathlib import Path
 
 import pandas as pd
@@ -231,18 +232,20 @@ def test_restored_files_hold_the_archived_bytes_in_order(spark, tmp_path):
 def test_restored_records_go_by_their_delivery_and_never_run_together(spark, tmp_path):
     odd_name = "_in/é ~*%+@1-2.csv"
     files = {
-        odd_name: ["a,b,c", '1,2,"cut', "1,2,3", 'closing"', "", "4,5,6", "7,8,9"],
+        odd_name: ["a,b,c", '1,2,"cut', "1,2,3", 'closing"', "", "4,5,6"],
+        "é" * 300: ["a,b,c", "1,2,3"],
         "b.csv": ["a,b", '1,"two\nlines', "1,2,3"],
     }
     layout, folder = CsvLayout(TEXT_COLUMNS), str(tmp_path / "files")
-    archive.restore_files(archived(spark, files).where("record != '4,5,6'"), folder, layout)
+    archive.restore_files(archived(spark, files), folder, layout)
     checked = deliveries.read_deliveries(spark, folder, layout)
     assert set(rows_of(checked.select("file_name", "record_no", "cause"))) == {
         (odd_name, 1, "bad_shape"),
         (odd_name, 2, None),
         (odd_name, 3, "bad_shape"),
         (odd_name, 4, "empty"),
-        (odd_name, 6, None),
+        (odd_name, 5, None),
+        ("é" * 12 + "..." + md5("é".encode() * 300).hexdigest(), 1, None),
         ("b.csv", 1, "bad_shape"),
         ("b.csv", 2, None),
     }

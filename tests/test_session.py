@@ -11,9 +11,9 @@ from tests.compare import local_path
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = local_path(spark.conf.get("spark.checkpoint.dir"))
-    n_checkpoints = len(list(shared.glob("*/rdd-*")))
-    scratch.checkpoint(spark.range(3))
-    assert len(list(shared.glob("*/rdd-*"))) == n_checkpoints + 1
+    earlier = set(shared.glob("*/rdd-*"))
+    rows = scratch.checkpoint(spark.range(3))
+    assert len(set(shared.glob("*/rdd-*")) - earlier) == 1 and rows.count() == 3
     assert all(str(shared) in file for file in scratch.materialize(spark.range(3)).inputFiles())
 
 
