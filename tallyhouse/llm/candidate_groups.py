@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.blocks import with_computed
+from tallyhouse.llm.blocks import bounds_of, map_blocks, run_numbers
 from tallyhouse.llm.corpus import store
 from tallyhouse.llm.segments import Scheme
 from tallyhouse.operators.components import connected_components
@@ -87,16 +87,20 @@ def _peculiar(texts: DataFrame, scheme: Scheme) -> DataFrame:
     of texts that each add something of their own to a template from being compared with itself.
     """
 
-    def hashed(block: pa.Array) -> list[list]:
-        return [[tokens.view(np.int64) for tokens in scheme.token_sets(block)]]
+    def tally(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for block in blocks:
+            sets = list(scheme.token_sets(block["text"]))
+            bounds = bounds_of(list(map(len, sets)))
+            tokens, firsts, _, counts = np.unique_all(np.concatenate(sets).view(np.int64))
+            holders = run_numbers(bounds)[firsts]
+            yield tokens, counts, block["node"].take(holders), np.diff(bounds)[holders]
 
     above, below = scheme.threshold.as_integer_ratio()
     n_own = F.col("n_own")
     return (
-        with_computed(texts, F.col("text"), hashed, "tokens array<bigint>")
-        .select("node", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+        map_blocks(texts, tally, "token bigint, n bigint, node bigint, size bigint")
         .groupBy("token")
-        .agg(F.count("*").alias("n"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .agg(F.sum("n").alias("n"), F.min("node").alias("node"), F.min("size").alias("size"))
         .where(F.col("n") == 1)
         .groupBy("node", "size")
         .agg(F.count("*").alias("n_own"))
