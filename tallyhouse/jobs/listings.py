@@ -93,5 +93,5 @@ def _store_gaps(warehouse: Warehouse) -> None:
 
 def _store_row_counts(warehouse: Warehouse) -> None:
     before = warehouse.table(RAW).agg(F.count("*").alias("rows_before"))
-    after = read_cleaned(warehouse).agg(F.count("*"))
-    warehouse.replace(ROW_COUNTS, before.withColumn("rows_after", after.scalar()))
+    after = F.lit(csv_files.n_exported(warehouse.spark, warehouse.path(EXPORT))).cast("long")
+    warehouse.replace(ROW_COUNTS, before.withColumn("rows_after", after))

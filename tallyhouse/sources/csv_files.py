@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -65,7 +65,8 @@ def write_csv(df: DataFrame, path: str, *, encoding: str = "utf-8") -> None:
     if len(df.columns) == 1:
         # On its own, an empty field would be a blank line, which readers skip.
         rows, empty_field = rows.select(column(df.columns[0]).cast("string")).fillna(""), '""'
-    rows.write.mode("overwrite").options(
+    written = Observation()
+    rows.observe(written, F.count("*").alias("n_rows")).write.mode("overwrite").options(
         **DIALECT,
         header=True,
         encoding=charset(encoding),
@@ -74,7 +75,7 @@ def write_csv(df: DataFrame, path: str, *, encoding: str = "utf-8") -> None:
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=MAX_RECORDS_PER_FILE,
     ).csv(path)
-    Folder(df.sparkSession, path).create_text(_FINISHED, "")
+    Folder(df.sparkSession, path).create_text(_FINISHED, str(written.get["n_rows"]))
 
 
 def is_exported(spark: SparkSession, path: str) -> bool:
@@ -82,6 +83,11 @@ def is_exported(spark: SparkSession, path: str) -> bool:
     return Folder(spark, path).exists(_FINISHED)
 
 
+def n_exported(spark: SparkSession, path: str) -> int:
+    """The number of rows in a finished export, as counted while they were written."""
+    return int(Folder(spark, path).read_text(_FINISHED))
+
+
 def read_export(
     spark: SparkSession, path: str, schema: StructType, *, encoding: str = "utf-8"
 ) -> DataFrame:
