@@ -11,7 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
-from itertools import accumulate, groupby
+from itertools import accumulate, count, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -60,13 +60,14 @@ class Line(NamedTuple):
     """A block of text.
 
     ``weight`` is the length that counts, which leaves out lists of links. A label is a few words
-    that stand in no article, paragraph, heading or list.
+    that stand in no article, paragraph, heading or list. A whole article is one ``container``.
     """
 
     text: str
     weight: int
     mark: int
     is_label: bool
+    container: int
 
 
 class _Element(NamedTuple):
@@ -74,9 +75,10 @@ class _Element(NamedTuple):
     mark: int = _UNMARKED
     in_furniture: bool = False
     in_form: bool = False
+    container: int = 0
 
 
-_BLANK = Line("", 0, _UNMARKED, True)
+_BLANK = Line("", 0, _UNMARKED, True, -1)
 _MAX_LABEL_LENGTH = 40
 
 
@@ -107,9 +109,8 @@ def main_text(html: str, window: int, surge: int) -> str:
     # Articles that are a small part of the main element are teasers of other pages.
     least = _IN_ARTICLE if 4 * in_article > in_main else _IN_MAIN if in_main else _UNMARKED
     lines = [line if line.mark >= least else _BLANK for line in lines]
-    ranges = dense_ranges([line.weight for line in lines], window, surge)
-    kept = (line for dense in ranges for line in _without_outer_labels(lines[dense]))
-    return "\n\n".join(line.text for line in kept if line.text)
+    passages = map(_without_outer_labels, _article_passages(lines, window, surge))
+    return "\n\n".join(line.text for passage in passages for line in passage if line.text)
 
 
 def dense_ranges(weights: Sequence[int], window: int, surge: int) -> Iterator[slice]:
@@ -129,6 +130,22 @@ def dense_ranges(weights: Sequence[int], window: int, surge: int) -> Iterator[sl
             yield slice(ends[0], ends[-1] - window + 2)
 
 
+def _article_passages(lines: list[Line], window: int, surge: int) -> Iterator[list[Line]]:
+    """The surges at least half as heavy as the heaviest, and lesser rises in their containers.
+
+    The second kind is what remains of an article after an advert or a list of links.
+    """
+
+    def containers(span: slice) -> set[int]:
+        return {line.container for line in _without_outer_labels(lines[span]) if line.weight}
+
+    weights = [line.weight for line in lines]
+    surges = list(dense_ranges(weights, window, surge))
+    most = max((sum(weights[span]) for span in surges), default=0)
+    homes = set().union(*(containers(span) for span in surges if 2 * sum(weights[span]) >= most))
+    return (lines[span] for span in dense_ranges(weights, window, 1) if homes & containers(span))
+
+
 def _without_outer_labels(lines: list[Line]) -> list[Line]:
     """A window is too blunt to part an article from a site name or imprint right beside it."""
     inner = [number for number, line in enumerate(lines) if not line.is_label]
@@ -143,6 +160,7 @@ class _Stripper(HTMLParser):
         self._lines: list[Line] = []
         self._open = [_Element()]
         self._n_open: Counter[str] = Counter()
+        self._containers = count(1)
         self._pieces: list[str] = []
         self._n_linked = 0
         self._after_break = False
@@ -166,7 +184,10 @@ class _Stripper(HTMLParser):
         if tag in _SELF_ENDING and self._open[-1].tag == tag:
             self._close(tag)
         if tag not in _VOID:
-            self._open.append(_enter(self._open[-1], tag, dict(attrs)))
+            parent = self._open[-1]
+            is_apart = (tag in _CONTAINERS or tag == "td") and parent.mark != _IN_ARTICLE
+            container = next(self._containers) if is_apart else parent.container
+            self._open.append(_enter(parent, tag, dict(attrs))._replace(container=container))
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -194,7 +215,8 @@ class _Stripper(HTMLParser):
             self._n_open[self._open.pop().tag] -= 1
 
     def _leave_gap(self, tag: str) -> None:
-        if tag in _CONTAINERS and self._open[-1].mark == _UNMARKED:
+        around = self._open[-1]
+        if tag in _CONTAINERS and around.mark == _UNMARKED and not around.in_furniture:
             self._lines.append(_BLANK)
 
     def _end_line(self) -> None:
@@ -204,7 +226,7 @@ class _Stripper(HTMLParser):
             mark = self._open[-1].mark
             is_prose = mark != _UNMARKED or any(self._n_open[tag] for tag in _TEXT_BLOCKS)
             is_label = not is_prose and len(text) <= _MAX_LABEL_LENGTH
-            self._lines.append(Line(text, weight, mark, is_label))
+            self._lines.append(Line(text, weight, mark, is_label, self._open[-1].container))
         self._pieces, self._n_linked, self._after_break = [], 0, False
 
 

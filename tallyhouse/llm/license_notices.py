@@ -79,7 +79,7 @@ VERSIONS = ["", "", " 4.0", " 3.0", ", Version 2.0", ", version 3", " v2", " 4.0
 
 # Sentences that use such words without stating any terms.
 MENTIONS = [
-    "You need a license to drive, and the driver's license must be renewed.",
+    "You need a license to drive, and a fishing license must be renewed.",
     "The shop is licensed to sell wine and holds a commercial license.",
     "A licensed doctor may work in any hospital, but can lose that licence.",
     "They studied at MIT and later joined the Apache Software Foundation.",

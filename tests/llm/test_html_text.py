@@ -47,6 +47,10 @@ def extracted(page):
             f"<div>Daily News</div><div>{BODY}</div><div>Imprint and contact</div>",
             id="density alone in flat markup",
         ),
+        pytest.param(
+            f"<div><div>{BODY}</div></div><div><div><p>{CHATTER[:121]}</p></div></div>",
+            id="a lighter passage elsewhere",
+        ),
         pytest.param(
             f'<form><main><h1>Harbour</h1><div class="ad"><div>{CHATTER}</div></div><p>{FIRST}'
             f'<p hidden>No.<p>Yes.<form>{CHATTER}</form><script>"</p>"</script>'
@@ -76,6 +80,11 @@ def test_markup_is_stripped(page, text):
     assert extracted(page) == text
 
 
+def test_an_article_goes_on_after_an_unmarked_advert():
+    page = "<div>" + f"<p>{FIRST}" * 5 + "<div><a href=/buy>Buy now</a></div><p>The end.</div>"
+    assert extracted(page) == "\n\n".join([*[FIRST] * 5, "The end."])
+
+
 def test_ranges_run_from_a_surge_to_the_next_dive():
     weights = [9, 0, 0, 0, 20, 90, 0, 0, 30, 0, 0, 0, 40, 0, 0, 0, 100]
     assert list(dense_ranges(weights, 3, 100)) == [slice(4, 9), slice(16, 17)]
