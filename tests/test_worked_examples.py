@@ -147,6 +147,20 @@ def test_customer_scorecard(answer):
     )
 
 
+def test_category_stats(answer):
+    rows = lines(
+        "category sales quantity",
+        *[("x", 10, 1)] * 2,
+        ("x", -5, None),
+        ("x", None, 7),
+        ("X", None, None),
+        (None, 3, -2),
+    )
+    assert bag(answer("category_stats", lines=rows)) == bag(
+        [("x", 5.0, 9), ("X", None, None), (None, 3.0, -2)]
+    )
+
+
 def test_category_price_summary(answer):
     prices = [("a", "1000"), ("a", "₹1,000"), (None, "3000"), ("b", "ask"), ("b", "$5")]
     rows = [listing(category=category, final_price=price) for category, price in prices]
