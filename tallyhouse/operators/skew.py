@@ -11,7 +11,7 @@ from pyspark.sql.types import AtomicType, NumericType
 
 from tallyhouse.functions.columns import column
 from tallyhouse.session import broadcast_limit, fixed_partitions, shuffle_partitions
-from tallyhouse.sources.scratch import checkpoint
+from tallyhouse.sources.scratch import checkpoint, checkpoint_measuring
 
 # A key with fewer rows is never worth splitting, whatever its share.
 MIN_HOT_ROWS = 25_000
@@ -72,10 +72,9 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        self.rows = checkpoint(rows)
         self.keys = list(keys)
         sizes = [F.zeroifnull(F.sum(_bytes(rows, names))) for names in (rows.columns, keys)]
-        self._n_bytes, self._n_key_bytes = self.rows.agg(*sizes).first()
+        self.rows, (self._n_bytes, self._n_key_bytes) = checkpoint_measuring(rows, *sizes)
 
     @property
     def is_empty(self) -> bool:

@@ -7,7 +7,7 @@ import posixpath
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.session import is_local
 
@@ -38,6 +38,15 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_measuring(df: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """:func:`checkpoint`, and the values of numeric ``aggregates``, taken in the same pass."""
+    observed = df.observe("measures", *aggregates)
+    rows = checkpoint(observed)
+    # An Observation would wait for ever if a busy application dropped the event that completes it.
+    values = observed._jdf.queryExecution().observedMetrics().apply("measures")
+    return rows, [values.get(index) for index in range(len(aggregates))]
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but through a Parquet table. Loops must use this one.
 

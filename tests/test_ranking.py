@@ -99,3 +99,22 @@ def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark, settings):
     assert skew.Lookup(short, ["id"]).broadcasts()
     assert not skew.Lookup(long, ["id"]).broadcasts()
     assert skew.Lookup(long, ["id"]).broadcasts("semi")
+
+
+def test_a_lookup_is_measured_by_the_job_that_stores_it(spark, settings):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "lookup")
+    try:
+        fitting, larger = (skew.Lookup(spark.range(n), ["id"]) for n in (64, 65))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("lookup")) <= 2
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1KB"})
+    assert fitting.broadcasts() and not larger.broadcasts()
+
+
+def test_a_lookup_knows_whether_it_is_empty(spark):
+    counts = spark.range(10).groupBy("id").count()
+    for nothing in (counts.limit(0), counts.where("count > 1").join(counts.select("id"), "id")):
+        assert skew.Lookup(nothing, ["id"]).is_empty
+    assert not skew.Lookup(frame(spark, [(None,)], "id string"), ["id"]).is_empty
