@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import count
+from itertools import combinations, count, product
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +60,40 @@ def linked_components(members: DataFrame, texts: DataFrame, scheme: Scheme) -> D
     return connected_components(late_links.union(components))
 
 
+def partner_counts(members: DataFrame, texts: DataFrame, scheme: Scheme) -> DataFrame:
+    """``(node, n_partners)``: the summed ``n_copies`` of the other nodes that each is similar to.
+
+    ``members`` has ``(group_id, node, size, n_copies)``, where a group is a whole component. It is
+    cut into stripes, and any two stripes meet in one cell, which reports a sum for each member.
+    """
+    n_stripes = _n_cells(F.col("size") + _WEIGHT_OF_A_SET).alias("n_stripes")
+    cells = (
+        Lookup(members.groupBy("group_id").agg(n_stripes), ["group_id"])
+        .join(members)
+        .join(texts, "node")
+        .withColumn("stripe", F.pmod(F.xxhash64("node"), "n_stripes"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_stripes") - 1)))
+        .withColumns({"low": F.least("stripe", "other"), "high": F.greatest("stripe", "other")})
+    )
+
+    def tally(cell: pa.Table) -> pa.Table:
+        sets = _as_bit_sets(cell["text"].to_pylist(), scheme.width)
+        sizes, n_copies = [bits.bit_count() for bits in sets], cell["n_copies"].to_pylist()
+        lows, highs = (
+            np.flatnonzero(cell["stripe"].to_numpy() == cell[side].to_numpy()).tolist()
+            for side in ("low", "high")
+        )
+        sums = [0] * len(sets)
+        for a, b in combinations(lows, 2) if lows == highs else product(lows, highs):
+            if scheme.is_similar((sets[a] & sets[b]).bit_count(), sizes[a] + sizes[b]):
+                sums[a] += n_copies[b]
+                sums[b] += n_copies[a]
+        return pa.table({"node": cell["node"], "n": pa.array(sums, pa.int64())})
+
+    by_cell = cells.groupBy("group_id", "low", "high").applyInArrow(tally, "node bigint, n bigint")
+    return by_cell.groupBy("node").agg(F.sum("n").alias("n_partners"))
+
+
 def _n_cells(weight: Column) -> Column:
     return F.ceil(F.sum(weight) / CELL_WEIGHT)
 
@@ -178,14 +212,13 @@ def _as_bit_sets(texts: Sequence[str], width: int) -> list[int]:
 
 def _spanning(labels: list[int], sets: list[int], scheme: Scheme) -> Iterator[tuple[int, int]]:
     """Search outwards from the least label not yet reached, and pair it with each that is found."""
-    above, below = scheme.threshold.as_integer_ratio()
     unreached = defaultdict(list)
     for label, bits in sorted(zip(labels, sets), reverse=True):
         unreached[label].append((bits, bits.bit_count()))
 
     def is_near(bits: int, size: int, others: list[tuple[int, int]]) -> bool:
         return any(
-            (below + above) * (bits & other).bit_count() >= above * (size + other_size)
+            scheme.is_similar((bits & other).bit_count(), size + other_size)
             for other, other_size in others
         )
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.blocks import map_blocks, with_computed
-from tallyhouse.llm.candidate_groups import linked_components
+from tallyhouse.llm.candidate_groups import linked_components, partner_counts
 from tallyhouse.llm.corpus import row_key, store, unused_name, whole_text
 from tallyhouse.llm.segments import Scheme
 from tallyhouse.operators.skew import Lookup
@@ -26,6 +27,15 @@ from tallyhouse.operators.skew import Lookup
 _COST_OF_EMPTY = 2**40
 
 
+class _Joined(NamedTuple):
+    """The stored tables of one join. The ``digest`` of a set leads from each to the others."""
+
+    rows: DataFrame  # one for each document
+    sets: DataFrame  # one for each distinct set
+    texts: DataFrame  # by node, for the sets that had to be indexed
+    linked: DataFrame  # the nodes that are similar to another, with their group_id
+
+
 def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """``(doc_id, text_hash, n_shingles, component_id)`` for each row of ``docs``.
 
@@ -37,7 +47,39 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     A text that is null or has no words links with nothing. Each row goes by its own text, even if
     its id is null or repeated. An empty table gives an empty one, and other columns are ignored.
     """
+    return _with_components(_join(docs, Scheme(width, threshold))).drop("digest")
+
+
+def count_links(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """:func:`near_duplicate_groups`, with ``n_links``: how many other rows each row links with.
+
+    Copies and repeated rows count one by one, and a text without words has none. No pairs are
+    listed, but all different sets of a component are compared, which groups alone do not need.
+    """
     scheme = Scheme(width, threshold)
+    joined = _join(docs, scheme)
+    copies = joined.sets.select("digest", "size", "n_copies")
+    partners = partner_counts(store(joined.linked.join(copies, "digest")), joined.texts, scheme)
+    counts = (
+        copies.join(joined.linked.join(partners, "node"), "digest", "left")
+        .select("digest", (F.col("n_copies") - 1 + F.zeroifnull("n_partners")).alias("n_links"))
+        .where(F.col("n_links") > 0)
+    )
+    counted = Lookup(counts, ["digest"]).join(store(_with_components(joined)), "left")
+    return counted.fillna({"n_links": 0}).drop("digest")
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """One unchanged row, with the smallest id, of each of the :func:`near_duplicate_groups`."""
+    groups = near_duplicate_groups(docs, width, threshold)
+    name = unused_name(docs, "row")
+    leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    leaders = leaders.select(F.struct("doc_id", "text_hash").alias(name))
+    kept = docs.withColumn(name, row_key()).join(leaders.hint("shuffle_hash"), name, "semi")
+    return kept.dropDuplicates([name]).drop(name)
+
+
+def _join(docs: DataFrame, scheme: Scheme) -> _Joined:
     texts = docs.select(row_key().alias("row"), whole_text().alias("text"))
     rows = store(_describe_sets(texts, scheme))
     sets = store(
@@ -53,9 +95,15 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     suspects = _with_costly_probes(sets, texts, scheme).join(texts, "row").dropDuplicates(["row"])
     suspects = store(suspects.withColumn("node", F.monotonically_increasing_id()))
     members = _candidate_groups(_postings(suspects, scheme))
-    components = linked_components(members, suspects.select("node", "text"), scheme)
-
+    node_texts = suspects.select("node", "text")
+    components = linked_components(members, node_texts, scheme)
     linked = store(suspects.select("node", "digest", "least_id").join(components, "node"))
+    return _Joined(rows, sets, node_texts, linked)
+
+
+def _with_components(joined: _Joined) -> DataFrame:
+    """Each row with the least id of its component, or failing that of its copies, or its own."""
+    rows, sets, _, linked = joined
     least = Lookup(linked.groupBy("group_id").agg(F.min("least_id").alias("id")), ["group_id"])
     names = (
         least.join(linked)
@@ -66,17 +114,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     )
     component_id = F.coalesce("id", "doc_id").alias("component_id")
     named = Lookup(names, ["digest"]).join(rows.select("row.*", "digest", "size"), "left")
-    return named.select("doc_id", "text_hash", F.col("size").alias("n_shingles"), component_id)
-
-
-def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One unchanged row, with the smallest id, of each of the :func:`near_duplicate_groups`."""
-    groups = near_duplicate_groups(docs, width, threshold)
-    name = unused_name(docs, "row")
-    leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    leaders = leaders.select(F.struct("doc_id", "text_hash").alias(name))
-    kept = docs.withColumn(name, row_key()).join(leaders.hint("shuffle_hash"), name, "semi")
-    return kept.dropDuplicates([name]).drop(name)
+    n_shingles = F.col("size").alias("n_shingles")
+    return named.select("doc_id", "text_hash", "digest", n_shingles, component_id)
 
 
 def _describe_sets(texts: DataFrame, scheme: Scheme) -> DataFrame:

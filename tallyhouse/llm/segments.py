@@ -44,11 +44,16 @@ class Scheme:
         if width < 1 or not 0 < threshold <= 1:
             raise ValueError("A shingle needs a word, and the threshold must lie in (0, 1]")
         self.width, self.threshold = width, Fraction(str(threshold))
+        self._above, self._below = self.threshold.as_integer_ratio()
         self._salts: dict[int, np.ndarray] = {}
         self._tops = [4]
         while self._tops[-1] < 2**31:
             self._tops.append(math.ceil(self._tops[-1] * max(_BAND_RATIO, 1 / self.threshold)))
 
+    def is_similar(self, n_shared: int, both_sizes: int) -> bool:
+        """Whether two sets link, given the size of their intersection and the sum of their own."""
+        return self._below * n_shared >= self._above * (both_sizes - n_shared)
+
     def token_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The distinct hashes of each text's shingles, ascending."""
         tokens, bounds = Words(texts, AT_SPACES).shingles(self.width, keep_short=True)
@@ -89,12 +94,11 @@ class Scheme:
         return segments, signatures.view(np.int64), is_reduced, is_empty
 
     def _largest_partner(self, size: int) -> int:
-        return size * self.threshold.denominator // self.threshold.numerator
+        return size * self._below // self._above
 
     def _n_probes(self, size: int, partner: int) -> int:
         """One more than the number of tokens in which similar sets of these sizes can differ."""
-        above, below = self.threshold.as_integer_ratio()
-        return (size + partner) * (below - above) // (below + above) + 1
+        return (size + partner) * (self._below - self._above) // (self._below + self._above) + 1
 
     def _band(self, band: int, size: int, largest_partner: int) -> Band:
         top = self._tops[band]

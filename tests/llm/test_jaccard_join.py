@@ -7,28 +7,35 @@ from itertools import combinations
 import pytest
 
 from tallyhouse.llm import candidate_groups
-from tallyhouse.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from tallyhouse.llm.jaccard_join import count_links, drop_near_duplicates, near_duplicate_groups
 from tallyhouse.llm.segments import Scheme
 from tests.compare import bag
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, prose, with_clashing_columns
 
 
 def brute_force(rows, width, threshold):
+    return [row[:3] for row in brute_force_with_links(rows, width, threshold)]
+
+
+def brute_force_with_links(rows, width, threshold):
     sets = []
     for _, text in rows:
         words = (text or "").encode().lower().split()
         firsts = range(max(len(words) - width + 1, min(len(words), 1)))
         sets.append({tuple(words[i : i + width]) for i in firsts})
     groups, share = [{i} for i in range(len(rows))], Fraction(str(threshold))
+    n_links = [0] * len(rows)
     for i, j in combinations(range(len(rows)), 2):
         common = len(sets[i] & sets[j])
         if common and common >= share * (len(sets[i]) + len(sets[j]) - common):
+            n_links[i] += 1
+            n_links[j] += 1
             merged = groups[i] | groups[j]
             for member in merged:
                 groups[member] = merged
     ids = [[rows[i][0] for i in group if rows[i][0] is not None] for group in groups]
     least = [min(linked, default=None) for linked in ids]
-    return list(zip((doc_id for doc_id, _ in rows), map(len, sets), least))
+    return list(zip((doc_id for doc_id, _ in rows), map(len, sets), least, n_links))
 
 
 def edited(text, chance, n_edits):
@@ -108,6 +115,17 @@ def test_odd_rows_and_a_similarity_of_exactly_the_threshold(spark):
     assert found >= bag([(21, 17, 20), (22, 16, 22)])
 
 
+def test_links_are_counted_once_across_stripes_and_copies(spark, monkeypatch):
+    monkeypatch.setattr(candidate_groups, "CELL_WEIGHT", 12_000)
+    chance = random.Random(4)
+    template = prose(chance, 120)
+    crowd = [edited(template, chance, chance.choice([0, 1, 1, 3])) for _ in range(80)]
+    rows = [*ODD_ROWS, *families(seed=6), *enumerate(crowd, 1000)]
+    docs = with_clashing_columns(documents(spark, rows), "n_links", "n_copies", "digest")
+    found = count_links(docs, 4, 0.85).drop("text_hash")
+    assert bag(found) == bag(brute_force_with_links(rows, 4, 0.85))
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(3, "a b c"), (2, "A b  c"), (2, "A b  c"), (4, None), (5, ""), (6, "other")]
     docs = with_clashing_columns(documents(spark, rows), "row")
@@ -118,6 +136,7 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert groups_of(spark, [], 5, 0.8).collect() == []
+    assert count_links(documents(spark, [])).collect() == []
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.8, 0.85, 1])
