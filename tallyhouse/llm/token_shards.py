@@ -37,6 +37,8 @@ _SHARD_SCHEMA = (
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,]?)")
 _TRIAL = f" Two  words,\tthen\r\n1 2 . . more.\x0b's\x0c{_LETTERS}, {' '.join(_LETTERS)}"
+_IS_ASCII_LETTER = np.array([bytes([code]).isalpha() for code in range(256)])
+_IS_STOP = np.array([code in b".," for code in range(256)])
 
 
 @dataclass(frozen=True)
@@ -177,14 +179,16 @@ class _Encoder:
     """Tokenises blocks of texts.
 
     A tokenizer that drops white space can be given one word at a time, and need not see a word
-    again. Most words also need none of its normalising and splitting, which cost more than its
-    model. These shortcuts are taken only if they give the tokenizer's own ids for a trial text.
+    again, not even at the start or end of a sentence. Most words also need none of its normalising
+    and splitting, which cost more than its model. These shortcuts are taken only if they give the
+    tokenizer's own ids for a trial text.
     """
 
     def __init__(self, tokenizer: Tokenizer, end_id: int) -> None:
         self._tokenizer, self._end_id = tokenizer, end_id
         self._tokenize, self._cache = tokenizer.model.tokenize, PieceCache(self._encode_new)
-        self._spelling = {ord(char): self._as_model_input(char) for char in f"{_LETTERS}.,"}
+        self._spelling = {ord(char): self._as_model_input(char) for char in _LETTERS}
+        self._stop_ids = {stop: self._ids(stop) for stop in ".,"}
         self._by_word = self._encode_words(pa.array([_TRIAL]))[0].tolist() == self._ids(_TRIAL)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -205,7 +209,7 @@ class _Encoder:
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = joined_bytes(texts)
-        starts, ends = word_spans(data, text_bounds, AT_SPACES)
+        data, starts, ends = _bare_words(data, *word_spans(data, text_bounds, AT_SPACES))
         ids, word_bounds = self._cache.encode(data, starts, ends)
         return ids, word_bounds[np.searchsorted(starts, text_bounds)]
 
@@ -215,8 +219,28 @@ class _Encoder:
     def _word_ids(self, word: str) -> list[int]:
         if not (plain := _PLAIN_WORD.fullmatch(word)):
             return self._ids(word)
-        parts = (part.translate(self._spelling) for part in plain.groups() if part)
-        return [token.id for part in parts for token in self._tokenize(part)]
+        ids = [token.id for token in self._tokenize(plain[1].translate(self._spelling))]
+        return ids + self._stop_ids[plain[2]] if plain[2] else ids
+
+
+def _bare_words(
+    data: bytes, starts: np.ndarray, ends: np.ndarray
+) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """Lower each word's initial, and make a closing full stop or comma a word of its own.
+
+    Both happen only beside an ASCII letter, where neither accents nor other marks can combine.
+    """
+    codes = np.frombuffer(data, np.uint8).copy()
+    longer = np.flatnonzero(ends - starts > 1)
+    firsts, lasts = starts[longer], ends[longer] - 1
+    initials = codes[firsts]
+    capitals = firsts[(initials >= ord("A")) & (initials <= ord("Z"))]
+    codes[capitals[_IS_ASCII_LETTER[codes[capitals + 1]]]] += ord("a") - ord("A")
+
+    stopped = np.flatnonzero(_IS_STOP.take(codes[lasts]))
+    stopped = stopped[_IS_ASCII_LETTER[codes[lasts[stopped] - 1]]]
+    words, cuts = longer[stopped], lasts[stopped]
+    return codes.tobytes(), np.insert(starts, words + 1, cuts), np.insert(ends, words, cuts)
 
 
 def _flattened(runs: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:

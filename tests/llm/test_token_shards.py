@@ -1,8 +1,9 @@
 """Wavelet matrices against plain arrays, and shards against the tokenizer's own output."""
 
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -60,6 +61,18 @@ def test_shards_hold_all_ids_in_order(spark, tmp_path, as_on_a_cluster, monkeypa
     assert dict(found.collect()) == {place: everything[place] for place in places}
 
 
+def test_capitals_and_stops_beside_any_neighbour_keep_the_tokenizers_ids():
+    tokenizer = Tokenizer.from_file(vocabulary_file("word_bpe_49k.json"))
+    pieces = ["", *"aJÉ.,! 1\u030c", "The", "'S", "<|endoftext|>"]
+    texts = list(map("".join, product(pieces, repeat=4)))
+    encoder = token_shards._Encoder(tokenizer, END)
+    assert encoder._by_word
+    ids, lengths = encoder.encode(pa.array(texts))
+    assert [run.tolist() for run in np.split(ids, np.cumsum(lengths)[:-1])] == [
+        [*tokenizer.encode(text, add_special_tokens=False).ids, END] for text in texts
+    ]
+
+
 def test_an_empty_table_gives_no_documents(spark, tmp_path):
     path = str(tmp_path / "shards")
     token_shards.write_shards(documents(spark, []), path, vocabulary_file("word_bpe_49k.json"), END)
