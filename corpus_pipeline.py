@@ -34,7 +34,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` is counted anew. Rows that share an id do not take lines from each other.
     """
-    cut = drop_repeated_lines(text_beside(docs))
+    # Rows may be shuffled to meet their bitmaps, so they travel without a second copy of the text.
+    emptied = F.col("original").withField("text", F.lit(""))
+    cut = drop_repeated_lines(text_beside(docs).withColumn("original", emptied))
     left = cut.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     row = F.col("original").withField("text", F.col("text"))
     row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
