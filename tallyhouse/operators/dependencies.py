@@ -1,12 +1,40 @@
-"""Which columns of a table determine which others, fully or nearly."""
+"""Which columns of a table determine which others, fully or nearly.
 
-from collections.abc import Sequence
-from itertools import combinations
+Columns are numbered from the least to the most varied. For each column, the rows are dealt into
+blocks by its value, and take the less varied columns along. A block then holds all rows of its
+values, so value pairs are counted inside it and need no shuffle of their own. The rows of a hot
+value are scattered over all blocks instead, and only their pairs are added up afterwards.
+"""
 
-from pyspark.sql import DataFrame
+import math
+import sys
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column
+from tallyhouse.operators.skew import row_spread
+
+# Tasks carry the code that they run, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# About how much of the table a task holds at a time. A value with a quarter of that is hot.
+BLOCK_BYTES = 64 * 1024**2
+
+_SAMPLED_SHARE = 0.01
+_BYTES_PER_FIELD = 4
+
+# A tally with a key holds rows of that determinant value: those with one dependent ``value`` or,
+# if it has ``n_commonest``, with several. One without a key sums up values that are fully counted.
+_TOTALS = ["n_rows", "n_keys", "n_conflicting", "n_violations"]
+_TALLY = {
+    **dict.fromkeys(["key", "value"], "binary"),
+    **dict.fromkeys(["determinant", "dependent", "n_commonest", *_TOTALS], "long"),
+}
 
 
 def column_dependencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -16,41 +44,191 @@ def column_dependencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     determinant values, ``n_conflicting`` go with several dependent values. ``n_violations`` is the
     fewest of the ``n_rows`` rows that must go to end that, and ``strength`` the share that stays.
 
-    The table is scanned once. The value pairs of two columns are counted before any shuffle, and
-    then serve both directions, so a frequent value is never more than one row for each task.
+    All counts are exact, and come from one scan. A pass before it estimates sizes and hot values,
+    which decide only how the work is spread.
     """
-    # Two columns go by one number, from which quotient and remainder give their positions.
-    width, pair = len(columns), F.col("pair")
-    numbers = [width * i + j for i, j in combinations(range(width), 2)]
-    pairs = F.explode(F.lit(numbers)).alias("pair")
-    first, second = F.floor(pair / width).cast("int"), pair % width
-    values, names = F.col("values"), F.lit(list(columns))
-    together = (
-        df.select(F.array(*map(column, columns)).alias("values"))
-        .select(values, pairs)
-        .groupBy(pair, values[first].alias("one"), values[second].alias("other"))
-        .agg(F.count("*").alias("n"))
+    texts = [column(name).cast("string").cast("binary") for name in columns]
+    profiles = _profiles(df.select(F.array(*texts).alias("values")), len(columns))
+    ordered = df.select(*(texts[p.position].alias(f"_{n}") for n, p in enumerate(profiles)))
+    schema = ", ".join(f"{name} {kind}" for name, kind in _TALLY.items())
+    tallies = _in_blocks(ordered, profiles).mapInArrow(_tally_block, schema)
+
+    # These give every pair its row, even if the table has none.
+    blanks = (
+        df.sparkSession.range(0, len(columns), numPartitions=1)
+        .toDF("determinant")
+        .withColumn("dependent", F.explode(F.lit(list(range(len(columns))))))
+        .where(F.col("determinant") != F.col("dependent"))
+        .withColumns({name: F.lit(0) for name in _TOTALS})
+    )
+    return _added_up(tallies.unionByName(blanks, True), [columns[p.position] for p in profiles])
+
+
+def _profiles(rows: DataFrame, width: int) -> list[Row]:
+    """Each column's position and hashes of hot values, and the table's size; least varied first."""
+    value_bytes = F.zeroifnull(F.octet_length("value"))
+    row_bytes = F.aggregate(
+        "values", F.lit(_BYTES_PER_FIELD * width), lambda n, v: n + F.zeroifnull(F.octet_length(v))
     )
-    # These give every pair its rows, even if the table has none.
-    blanks = df.sparkSession.range(1).select(pairs, F.lit(None), F.lit(None), F.lit(0))
+    hot = F.when(F.col("n_bytes") > BLOCK_BYTES / 4, F.col("hash"))
+    found = (
+        rows.sample(_SAMPLED_SHARE, seed=0)
+        .withColumn("n_bytes", row_bytes / _SAMPLED_SHARE)
+        .select("n_bytes", F.posexplode("values").alias("position", "value"))
+        .groupBy("position", F.xxhash64("value").alias("hash"))
+        .agg(F.sum("n_bytes").alias("n_bytes"), F.max(value_bytes).alias("variety"))
+        .groupBy("position")
+        .agg(*(F.sum(n).alias(n) for n in ("n_bytes", "variety")), F.collect_list(hot).alias("hot"))
+        .collect()
+    )
+    unsampled = [Row(position=position, n_bytes=0, hot=[]) for position in range(width)]
+    return sorted(found, key=lambda profile: (profile.variety, profile.position)) or unsampled
+
+
+def _in_blocks(ordered: DataFrame, profiles: list[Row]) -> DataFrame:
+    """A partition for each block. Its rows come in compressed parcels, as they are sent often."""
+    width, n_so_far, places = len(profiles), 0, {}
+    for number, profile in enumerate(profiles[1:], 1):
+        n_blocks = max(math.ceil(profile.n_bytes * (number + 1) / width / BLOCK_BYTES), 1)
+        value_hash = F.xxhash64(f"_{number}")
+        is_hot = value_hash.isin(profile.hot)
+        block = n_so_far + F.pmod(F.when(is_hot, F.col("spread")).otherwise(value_hash), n_blocks)
+        places[f"place_{number}"] = 2 * block.cast("int") + is_hot.cast("int")
+        n_so_far += n_blocks
 
-    directions = F.array(
-        F.struct(pair, F.col("one").alias("key")),
-        F.struct((width * second + first).alias("pair"), F.col("other").alias("key")),
+    def parcels(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _gathered(batches):
+            chunks = [chunk for texts in rows.columns[:width] for chunk in texts.chunks]
+            texts, codes = _encoded(pa.concat_arrays(chunks))
+            for number in range(1, width):
+                carried = codes.reshape(width, -1)[: number + 1]
+                yield _packed(texts, carried, rows[f"place_{number}"].to_numpy())
+
+    return (
+        ordered.withColumn("spread", row_spread(ordered))
+        .withColumns(places)
+        .mapInArrow(parcels, "block long, is_hot boolean, width long, cells binary")
+        .repartitionById(n_so_far, F.col("block").cast("int"))
     )
-    n = F.when(F.col("key").isNotNull(), F.col("n"))
-    n_rows, n_agreeing = F.zeroifnull(F.sum("n_rows")), F.zeroifnull(F.sum("n_commonest"))
+
+
+def _added_up(tallies: DataFrame, columns: list[str]) -> DataFrame:
+    pair, names = ["determinant", "dependent"], F.lit(columns)
+    totals = [F.sum(name).alias(name) for name in _TOTALS]
+    n_others = F.col("n_rows") - F.col("n_commonest")
+    n_rows, n_violations = F.sum("n_rows"), F.sum("n_violations") + F.sum(n_others)
     return (
-        together.union(blanks)
-        .select("n", F.inline(directions))
-        .groupBy(pair, "key")
-        .agg(F.sum(n).alias("n_rows"), F.max(n).alias("n_commonest"))
-        .groupBy(names[first].alias("determinant"), names[second].alias("dependent"))
+        # A block repeats no tally, so there is nothing to combine before this shuffle.
+        tallies.repartition(*pair, "key", "value")
+        .groupBy(*pair, "key", "value", F.isnull("n_commonest"))
+        .agg(*totals, F.max("n_commonest").alias("n_commonest"))
+        .groupBy(*pair, "key")
+        .agg(*totals, F.max(F.coalesce("n_commonest", "n_rows")).alias("n_commonest"))
+        .groupBy(*pair)
         .agg(
             n_rows.alias("n_rows"),
-            F.count("key").alias("n_keys"),
-            F.count_if(F.col("n_commonest") < F.col("n_rows")).alias("n_conflicting"),
-            (n_rows - n_agreeing).alias("n_violations"),
-            F.try_divide(n_agreeing, n_rows).alias("strength"),
+            (F.sum("n_keys") + F.count("key")).alias("n_keys"),
+            (F.sum("n_conflicting") + F.count_if(n_others > 0)).alias("n_conflicting"),
+            n_violations.alias("n_violations"),
+            F.try_divide(n_rows - n_violations, n_rows).alias("strength"),
         )
+        .withColumns({name: names[F.col(name).cast("int")] for name in pair})
     )
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, n_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_bytes += batch.nbytes
+        if n_bytes >= BLOCK_BYTES:
+            yield pa.Table.from_batches(held)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _packed(texts: pa.Array, codes: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    """A parcel for each place. ``codes`` holds, column by column, positions in ``texts``."""
+    order, parcels = np.argsort(places, kind="stable"), []
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for chosen in np.split(order, np.flatnonzero(np.diff(places[order])) + 1):
+        used, positions = _encoded(pa.array(codes.take(chosen, axis=1).ravel()))
+        cells = pa.table({"cells": pa.DictionaryArray.from_arrays(positions, texts.take(used))})
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, cells.schema, options=options) as writer:
+            writer.write(cells)
+        block, is_hot = divmod(int(places[chosen[0]]), 2)
+        parcels.append((block, bool(is_hot), len(codes), sink.getvalue().to_pybytes()))
+    return pa.record_batch(dict(zip(["block", "is_hot", "width", "cells"], zip(*parcels))))
+
+
+def _unpacked(parcels: list[dict]) -> tuple[pa.Array, np.ndarray]:
+    """The distinct texts of all parcels and, column by column, their rows' positions in them."""
+    parts = [pa.ipc.open_stream(parcel["cells"]).read_next_batch()[0] for parcel in parcels]
+    texts, codes = _encoded(pa.concat_arrays([part.dictionary for part in parts]))
+    by_part = np.split(codes, np.cumsum([len(part.dictionary) for part in parts]))
+    cells = [own[part.indices.to_numpy()] for own, part in zip(by_part, parts)]
+    return texts, np.hstack([part.reshape(parcels[0]["width"], -1) for part in cells])
+
+
+def _tally_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parcels = [parcel for batch in batches for parcel in batch.to_pylist()]
+    for is_hot in (False, True):
+        if chosen := [parcel for parcel in parcels if parcel["is_hot"] == is_hot]:
+            yield from _tally_pairs(*_unpacked(chosen), is_hot)
+
+
+def _tally_pairs(texts: pa.Array, codes: np.ndarray, is_hot: bool) -> Iterator[pa.RecordBatch]:
+    """Tallies, in both directions, of the last column with each of the others."""
+
+    def distinct(number: int) -> tuple[pa.Array, np.ndarray]:
+        used, positions = _encoded(pa.array(codes[number]))
+        return texts.take(used), positions.astype(np.int64)
+
+    last = len(codes) - 1
+    keys, key_codes = distinct(last)
+    for other in range(last):
+        values, value_codes = distinct(other)
+        pairs, n = np.unique(key_codes * len(values) + value_codes, return_counts=True)
+        of_key, of_value = np.divmod(pairs, len(values))
+        if is_hot:
+            key, value = keys.take(of_key), values.take(of_value)
+            yield _tallies(last, other, n, key=key, value=value).filter(key.is_valid())
+            yield _tallies(other, last, n, key=value, value=key).filter(value.is_valid())
+            continue
+        _, n_rows, n_commonest = _by_value(keys, of_key, n)
+        yield _tallies(
+            last,
+            other,
+            [n_rows.sum()],
+            n_keys=[len(n_rows)],
+            n_conflicting=[np.count_nonzero(n_commonest < n_rows)],
+            n_violations=[(n_rows - n_commonest).sum()],
+        )
+        value, n_rows, n_commonest = _by_value(values, of_value, n)
+        yield _tallies(other, last, n_rows, key=value, n_commonest=n_commonest)
+
+
+def _encoded(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct values, null among them, and each value's position in them."""
+    encoded = values.dictionary_encode(null_encoding="encode")
+    return encoded.dictionary, encoded.indices.to_numpy()
+
+
+def _by_value(
+    values: pa.Array, positions: np.ndarray, counts: np.ndarray
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The values other than null, with the sum and the largest of the counts at their positions."""
+    total, largest = np.zeros((2, len(values)), np.int64)
+    np.add.at(total, positions, counts)
+    np.maximum.at(largest, positions, counts)
+    known = values.is_valid().to_numpy(zero_copy_only=False)
+    return values.drop_null(), total[known], largest[known]
+
+
+def _tallies(determinant: int, dependent: int, n_rows: Sequence[int], **others) -> pa.RecordBatch:
+    size, kinds = len(n_rows), {"binary": pa.binary(), "long": pa.int64()}
+    pair = {"determinant": np.full(size, determinant), "dependent": np.full(size, dependent)}
+    blank = {name: pa.nulls(size, kinds[kind]) for name, kind in _TALLY.items()}
+    return pa.record_batch({**blank, **pair, "n_rows": n_rows, **others})

@@ -3,8 +3,9 @@
 import io
 import math
 import os
+import uuid
 from collections import Counter
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -49,6 +50,24 @@ def largest_task_share(df):
     return max(tasks.values()) / tasks.total()
 
 
+@contextmanager
+def shuffled_by(spark):
+    """Yields a counter that afterwards holds the ``rows`` and ``bytes`` that the block shuffled."""
+    context, tag, shuffled = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield shuffled
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        if tracker.getStageInfo(stage_id):
+            stage = core.statusStore().lastStageAttempt(stage_id)
+            shuffled.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+
+
 def local_path(location):
     return Path(location.removeprefix("file:"))
 
