@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,13 @@ _PARTS_PER_PARTITION = 16
 # What a value takes in a broadcast table besides its text.
 _BYTES_PER_FIELD = 16
 
+# A Bloom filter has at most this many cells of 64 bits. A full one only lets more rows through.
+MAX_FILTER_CELLS = 2**20
+_KEYS_PER_CELL = 2
+
+# Where in a key's hash the numbers of its bits within a cell are taken from.
+_BIT_FIELDS = (40, 46, 52, 58)
+
 
 def hot_key_shares(df: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     """The share of all rows that each hot key holds, by the key's ``xxhash64``.
@@ -119,6 +127,32 @@ class Lookup:
             how,
         ).drop("_salt")
 
+    def split(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ``facts`` whose key is in this table, and the others.
+
+        If the keys are too many to broadcast, a Bloom filter of them is broadcast instead, and only
+        the rows that pass it are shuffled to be matched exactly. ``facts`` is read more than once,
+        and its keys must have the same types as this table's.
+        """
+        if self.broadcasts("semi") or broadcast_limit(facts.sparkSession) < 0:
+            return self.join(facts, "semi"), self.join(facts, "anti")
+
+        n_cells = min(self.rows.count() // _KEYS_PER_CELL + 1, MAX_FILTER_CELLS)
+        cell, bits = _filter_place(self.keys, n_cells)
+        cells = self.rows.groupBy(cell.alias("_cell")).agg(F.bit_or(bits).alias("_bits"))
+        probed = facts.join(F.broadcast(checkpoint(cells)), cell == F.col("_cell"), "left")
+        passes = bits.bitwiseAND(F.zeroifnull("_bits")) == bits
+        likely, absent = (probed.where(test).drop("_cell", "_bits") for test in (passes, ~passes))
+        return self.join(likely, "semi"), absent.unionByName(self.join(likely, "anti"))
+
+
+def _filter_place(keys: Sequence[str], n_cells: int) -> tuple[Column, Column]:
+    """The cell of a Bloom filter that a row's key falls in, and the bits that it sets there."""
+    key_hash = F.xxhash64(*keys)
+    places = (F.shiftright(key_hash, field).bitwiseAND(63).cast("int") for field in _BIT_FIELDS)
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return F.pmod(key_hash, n_cells), reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+
 
 def _salt_count(key_hash: Column, shares: dict[int, float], n_partitions: int) -> Column:
     """Into how many parts a row's key is split: one, or for a hot key in line with its share."""

@@ -69,8 +69,8 @@ class MergeableTable:
         stored = self._read(version, version["folders"].values())
         if not version["changes"]:
             return stored
-        changed, new = self._pending(version, stored, resolve)
-        return changed.join(stored, "anti").unionByName(new)
+        _, kept, new = self._pending(version, stored, resolve)
+        return kept.unionByName(new)
 
     def merge(
         self, changes: DataFrame, keys: Sequence[str], resolve: Resolver | None = None
@@ -103,25 +103,26 @@ class MergeableTable:
 
     def _pending(
         self, version: dict, stored: DataFrame, resolve: Resolver | None
-    ) -> tuple[Lookup, DataFrame]:
-        """The keys that have changes, and the rows that they have by now."""
+    ) -> tuple[Lookup, DataFrame, DataFrame]:
+        """The keys that have changes, the rows of other keys, and their own rows by now."""
         if version["resolved"] != (resolve is not None):
             raise ValueError("A table must be read with the function that its merges resolve by")
         keys, changes = version["keys"], self._read_changes(version["changes"])
         changed = Lookup(changes.groupBy(*keys).agg(F.max(_BATCH).alias("_newest")), keys)
+        replaced, kept = changed.split(stored)
         if resolve is None:
             newest = changed.join(changes).where(F.col(_BATCH) == F.col("_newest"))
-            return changed, newest.drop(_BATCH, "_newest")
-        return changed, resolve(changed.join(stored, "semi").unionByName(changes.drop(_BATCH)))
+            return changed, kept, newest.drop(_BATCH, "_newest")
+        return changed, kept, resolve(replaced.unionByName(changes.drop(_BATCH)))
 
     def _compacted(self, version: dict, resolve: Resolver | None) -> dict:
         rule, folders = version["rule"], dict(version["folders"])
         buckets = self._read_changes(version["changes"]).selectExpr(rule).distinct()
         touched = [f"{_BUCKET}={n}" for (n,) in buckets.collect()]
         stored = self._read(version, [folders.pop(name) for name in touched if name in folders])
-        changed, new = self._pending(version, stored, resolve)
+        changed, kept, new = self._pending(version, stored, resolve)
         # After a broadcast join the other rows still lie bucket by bucket, and need no shuffle.
-        kept = _placed(changed.join(stored, "anti"), rule, gather=not changed.broadcasts("anti"))
+        kept = _placed(kept, rule, gather=not changed.broadcasts("anti"))
         return self._settled(version, folders | self._write(kept.unionByName(_placed(new, rule))))
 
     def _settled(self, version: dict, folders: dict[str, str]) -> dict:

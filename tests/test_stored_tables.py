@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 from tallyhouse import schemas
 from tallyhouse.analysis.dimensions import dimension
 from tallyhouse.jobs import customer_table, line_table, monthly_table, star_schema
+from tallyhouse.operators import skew
 from tallyhouse.sources import mergeable
 from tallyhouse.sources.mergeable import MergeableTable
-from tests.compare import bag, data_files, rows_of
+from tests.compare import bag, data_files, rows_of, shuffled_by
 from tests.samples import delete, frame, line, lines_frame, upsert
 
 
@@ -113,6 +114,33 @@ def test_a_merge_too_large_to_broadcast_gives_the_same_rows(spark, table, as_on_
     assert bag(table.read()) == bag((k, "old" if k < 599 else "new") for k in range(602))
 
 
+def test_reading_many_changes_leaves_unchanged_rows_unshuffled(spark, table, settings):
+    def highest(rows):
+        return rows.groupBy("id").agg(F.max("v").alias("v"))
+
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    table.create(spark.range(20_000).selectExpr("id", "1 AS v"), "id % 3")
+    table.merge(spark.range(0, 20_000, 50).selectExpr("id", "2 AS v"), ["id"], highest)
+    with shuffled_by(spark) as shuffled:
+        found = bag(table.read(highest))
+    assert found == bag((n, 1 if n % 50 else 2) for n in range(20_000))
+    assert 0 < shuffled["rows"] < 5_000
+
+
+@pytest.mark.parametrize("n_cells", [1, 1000])
+@pytest.mark.parametrize("step", [2, 10], ids=["compacted", "pending"])
+def test_filtering_by_changed_keys_loses_no_row(
+    spark, table, settings, monkeypatch, compacting, n_cells, step
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "100"})
+    monkeypatch.setattr(skew, "MAX_FILTER_CELLS", n_cells)
+    stored = spark.range(600).selectExpr("nullif(id % 300, 0) AS k", "'old' AS v")
+    table.create(stored, mergeable.hash_buckets(["k"], 3))
+    table.merge(spark.range(0, 400, step).selectExpr("nullif(id, 0) AS k", "'new' AS v"), ["k"])
+    kept = [(k, "old") for k in range(300) if k % step] * 2
+    assert bag(table.read()) == bag(kept + [(k or None, "new") for k in range(0, 400, step)])
+
+
 def test_the_latest_of_many_versions_is_read(spark, table):
     assert not table.exists()
     for number in range(1, 19):
