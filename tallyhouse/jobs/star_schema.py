@@ -20,6 +20,7 @@ from tallyhouse.analysis.dimensions import DIMENSIONS, dimension
 from tallyhouse.operators.skew import Lookup, join_on_equal
 from tallyhouse.session import fixed_partitions
 from tallyhouse.sources.receipts import Receipts
+from tallyhouse.sources.scratch import checkpoint
 
 FACTS = "facts"
 KEYS = {"customers": "customer_key", "orders": "order_key", "products": "product_key"}
@@ -33,15 +34,19 @@ def add_delivery(lines: DataFrame, path: str, delivery: str) -> None:
     if receipts.holds(delivery, lines):
         return
 
-    facts, folder = lines, f"{delivery}-{uuid.uuid4().hex}"
+    lookups, folder = {}, f"{delivery}-{uuid.uuid4().hex}"
     for name, key in KEYS.items():
         stored, columns = read(spark, path, name), DIMENSIONS[name]
         last_key = stored.agg(F.zeroifnull(F.max(key))).first()[0]
         found = join_on_equal(dimension(lines, name), stored, columns, "left")
         new_key = last_key + _unique_number(F.col(key).isNull(), columns, fixed_partitions(spark))
-        keyed = Lookup(found.withColumn(key, F.coalesce(key, new_key)), columns)
-        keyed.rows.where(F.col(key) > last_key).write.parquet(posixpath.join(path, name, folder))
-        facts = keyed.join(facts, keys_like=lines)
+        keyed = checkpoint(found.withColumn(key, F.coalesce(key, new_key)))
+        keyed.where(F.col(key) > last_key).write.parquet(posixpath.join(path, name, folder))
+        lookups[name] = _key_lookup(keyed, name)
+
+    hashed = lines.withColumns({f"{name}_hash": _hash(DIMENSIONS[name]) for name in KEYS})
+    matched_by = sorted({column for lookup in lookups.values() for column in lookup.keys})
+    facts = _joined(hashed.select(*_MEASURES, *matched_by), **lookups)
     facts.select(*_MEASURES, *KEYS.values()).write.parquet(posixpath.join(path, FACTS, folder))
     receipts.confirm(delivery, lines, folder)
 
@@ -58,15 +63,41 @@ def read(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every fact with the values and keys of its three dimension rows."""
-    lines = facts = read(spark, path, FACTS)
-    for name, key in KEYS.items():
-        # Orders repeat the customer's id.
-        added = [column for column in DIMENSIONS[name] if column not in lines.columns]
-        rows = read(spark, path, name).select(key, *added)
-        lines = Lookup(rows, [key]).join(lines, keys_like=facts)
+    rows = {name: read(spark, path, name) for name in KEYS}
+    # Orders repeat the customer's id.
+    rows["orders"] = rows["orders"].drop(*DIMENSIONS["customers"])
+    lookups = {name: Lookup(rows[name], [key]) for name, key in KEYS.items()}
+    lines = _joined(read(spark, path, FACTS), **lookups)
     return lines.select(*schemas.STORED_LINE.names, *KEYS.values())
 
 
+def _joined(facts: DataFrame, orders: Lookup, customers: Lookup, products: Lookup) -> DataFrame:
+    """All three joins. Best sellers make up many lines, which need no shuffle by product."""
+
+    def with_order_and_customer(lines: DataFrame) -> DataFrame:
+        return customers.join(orders.join(lines, keys_like=facts), keys_like=facts)
+
+    return products.join_after(facts, with_order_and_customer)
+
+
+def _key_lookup(keyed: DataFrame, name: str) -> Lookup:
+    """A dimension's keys by the hash of its values, so that facts are shuffled without their text.
+
+    ``keyed`` has every combination of the delivery, so the match is exact if their hashes differ.
+    Should two be equal, it is made on the values themselves.
+    """
+    hash_name = f"{name}_hash"
+    hashed = keyed.select(_hash(DIMENSIONS[name]).alias(hash_name), KEYS[name])
+    if hashed.groupBy(hash_name).count().where(F.col("count") > 1).isEmpty():
+        return Lookup(hashed, [hash_name])
+    return Lookup(keyed, DIMENSIONS[name])
+
+
+def _hash(columns: Sequence[str]) -> Column:
+    """A hash of the values that, unlike Spark's own, also depends on where the nulls are."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def _unique_number(is_wanted: Column, columns: Sequence[str], n_partitions: int) -> Column:
     """A small positive number for each wanted row. Many buckets count in parallel, interleaved."""
     n_buckets = 8 * n_partitions

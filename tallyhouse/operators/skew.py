@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +26,10 @@ _PARTS_PER_PARTITION = 16
 # What a value takes in a broadcast table besides its text.
 _BYTES_PER_FIELD = 16
 
+# The commonest keys are chosen from this share of the rows, with room left for long values.
+_SHARE_TO_RANK_KEYS = 0.1
+_BROADCAST_FILL = 0.9
+
 # A Bloom filter has at most this many cells of 64 bits. A full one only lets more rows through.
 MAX_FILTER_CELLS = 2**20
 _KEYS_PER_CELL = 2
@@ -127,6 +131,21 @@ class Lookup:
             how,
         ).drop("_salt")
 
+    def join_after(self, facts: DataFrame, joins: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The inner join to ``joins(facts)``, where ``joins`` hands on all columns that it gets.
+
+        Of a table too large to broadcast, the rows of the commonest keys still are, as many as fit.
+        Only the facts of other keys take a shuffle, and they do so first, while they are narrow.
+        """
+        common = None if self.broadcasts() else self._commonest(facts)
+        if common is None:
+            return self.join(joins(facts), keys_like=facts)
+        waiting, rare = common.split(facts)
+        joined = joins(self.join(rare).unionByName(waiting, allowMissingColumns=True))
+        late = {name: f"_common_{name}" for name in self.rows.columns if name not in self.keys}
+        values = {name: F.coalesce(column(name), column(other)) for name, other in late.items()}
+        return common.join(joined, "left", late).withColumns(values).drop(*late.values())
+
     def split(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ``facts`` whose key is in this table, and the others.
 
@@ -145,6 +164,17 @@ class Lookup:
         likely, absent = (probed.where(test).drop("_cell", "_bits") for test in (passes, ~passes))
         return self.join(likely, "semi"), absent.unionByName(self.join(likely, "anti"))
 
+    def _commonest(self, facts: DataFrame) -> Lookup | None:
+        """The rows that ``facts`` use most often, if any of them can be broadcast."""
+        limit = broadcast_limit(facts.sparkSession)
+        if limit < 0:
+            return None
+        n_fitting = int(_BROADCAST_FILL * limit * self.rows.count() / self._n_bytes)
+        seen = facts.select(*self.keys).sample(_SHARE_TO_RANK_KEYS, seed=0)
+        keys = seen.groupBy(*self.keys).count().orderBy(F.desc("count")).limit(n_fitting)
+        common = Lookup(join_on_equal(self.rows, F.broadcast(keys), self.keys, "semi"), self.keys)
+        return common if common.broadcasts() and not common.is_empty else None
+
 
 def _filter_place(keys: Sequence[str], n_cells: int) -> tuple[Column, Column]:
     """The cell of a Bloom filter that a row's key falls in, and the bits that it sets there."""

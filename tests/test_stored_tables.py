@@ -108,6 +108,37 @@ def test_a_star_schema_gives_back_its_lines_and_keeps_its_keys(spark, tmp_path):
         assert bag(row[1:] for row in rows) == bag(dimension(lines, name))
 
 
+def test_star_schema_rows_with_equal_hashes_keep_their_own_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(star_schema, "_hash", lambda columns: F.xxhash64(columns[0]))
+    lines = lines_frame(spark, [line(), line(), line(city=None), line(product_name="other")])
+    star_schema.add_delivery(lines, str(tmp_path), "first")
+    stored = star_schema.read_lines(spark, str(tmp_path))
+    assert bag(stored.drop(*star_schema.KEYS.values())) == bag(lines)
+
+
+def test_facts_get_their_keys_without_shuffling_their_text(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Made-up names of 2,048 characters that do not compress.
+    name = F.concat(*(F.expr(f"sha2(concat(id % 200, '-{n}'), 512)") for n in range(16)))
+    values = {"line_id": F.col("id"), "order_id": F.expr("string(id)"), "product_name": name}
+    copies = spark.range(0, 6000, 1, 1).crossJoin(F.broadcast(lines_frame(spark, [line()])))
+    with shuffled_by(spark) as shuffled:
+        star_schema.add_delivery(copies.withColumns(values).drop("id"), str(tmp_path), "first")
+    assert star_schema.read(spark, str(tmp_path), star_schema.FACTS).count() == 6000
+    assert 0 < shuffled["bytes"] < 6000 * 2048 / 2
+
+
+def test_facts_of_the_commonest_keys_are_joined_in_place(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    rows = spark.range(500).selectExpr("nullif(id, 0) AS k", "nullif(id, 1) AS v")
+    facts = spark.range(20_000).selectExpr("id", "nullif(IF(id < 600, id, id % 5), 0) AS k")
+    lookup = skew.Lookup(rows, ["k"])
+    with shuffled_by(spark) as shuffled:
+        found = bag(lookup.join_after(facts, lambda lines: lines))
+    assert found == bag(skew.join_on_equal(facts, rows, ["k"])) and found.total() == 19_900
+    assert 0 < shuffled["rows"] < 5_000
+
+
 def test_a_merge_too_large_to_broadcast_gives_the_same_rows(spark, table, as_on_a_cluster):
     table.create(spark.range(900).selectExpr("least(id, 600) AS k", "'old' AS v"), "k % 3")
     table.merge(spark.range(599, 602).selectExpr("id AS k", "'new' AS v"), ["k"])
