@@ -17,9 +17,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyhouse import schemas
 from tallyhouse.analysis.dimensions import DIMENSIONS, dimension
-from tallyhouse.operators.skew import Lookup, join_on_equal
+from tallyhouse.operators.skew import Lookup, join_on_equal, sample_keys, scaled_up
 from tallyhouse.session import fixed_partitions
-from tallyhouse.sources.receipts import Receipts
+from tallyhouse.sources.receipts import Receipts, hash_total
 from tallyhouse.sources.scratch import checkpoint
 
 FACTS = "facts"
@@ -44,11 +44,13 @@ def add_delivery(lines: DataFrame, path: str, delivery: str) -> None:
         keyed.where(F.col(key) > last_key).write.parquet(posixpath.join(path, name, folder))
         lookups[name] = _key_lookup(keyed, name)
 
-    hashed = lines.withColumns({f"{name}_hash": _hash(DIMENSIONS[name]) for name in KEYS})
-    matched_by = sorted({column for lookup in lookups.values() for column in lookup.keys})
-    facts = _joined(hashed.select(*_MEASURES, *matched_by), **lookups)
+    hashes = {f"{name}_hash": _hash(DIMENSIONS[name]) for name in KEYS}
+    names = sorted({column for lookup in lookups.values() for column in lookup.keys})
+    matched_by = [hashes.get(name, F.col(name)).alias(name) for name in names]
+    sample, (fingerprint,) = sample_keys(lines, matched_by, hash_total(lines))
+    facts = _joined(lines.select(*_MEASURES, *matched_by), sample, **lookups)
     facts.select(*_MEASURES, *KEYS.values()).write.parquet(posixpath.join(path, FACTS, folder))
-    receipts.confirm(delivery, lines, folder)
+    receipts.confirm(delivery, lines, folder, fingerprint)
 
 
 def read(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -67,17 +69,26 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     # Orders repeat the customer's id.
     rows["orders"] = rows["orders"].drop(*DIMENSIONS["customers"])
     lookups = {name: Lookup(rows[name], [key]) for name, key in KEYS.items()}
-    lines = _joined(read(spark, path, FACTS), **lookups)
+    facts, sample = read(spark, path, FACTS), None
+    if not all(lookup.broadcasts() for lookup in lookups.values()):
+        sample, _ = sample_keys(facts, list(KEYS.values()))
+    lines = _joined(facts, sample, **lookups)
     return lines.select(*schemas.STORED_LINE.names, *KEYS.values())
 
 
-def _joined(facts: DataFrame, orders: Lookup, customers: Lookup, products: Lookup) -> DataFrame:
-    """All three joins. Best sellers make up many lines, which need no shuffle by product."""
+def _joined(
+    facts: DataFrame, sample: DataFrame | None, orders: Lookup, customers: Lookup, products: Lookup
+) -> DataFrame:
+    """All three joins. Best sellers make up many lines, which need no shuffle by product.
+
+    One ``sample`` shows all shuffled joins their common keys. It decides only how work is spread.
+    """
+    keys_like = None if sample is None else scaled_up(sample)
 
     def with_order_and_customer(lines: DataFrame) -> DataFrame:
-        return customers.join(orders.join(lines, keys_like=facts), keys_like=facts)
+        return customers.join(orders.join(lines, keys_like=keys_like), keys_like=keys_like)
 
-    return products.join_after(facts, with_order_and_customer)
+    return products.join_after(facts, with_order_and_customer, sample)
 
 
 def _key_lookup(keyed: DataFrame, name: str) -> Lookup:

@@ -12,7 +12,7 @@ from pyspark.sql.types import AtomicType, NumericType
 
 from tallyhouse.functions.columns import column
 from tallyhouse.session import broadcast_limit, fixed_partitions, shuffle_partitions
-from tallyhouse.sources.scratch import checkpoint, checkpoint_measuring
+from tallyhouse.sources.scratch import checkpoint, checkpoint_measuring, checkpoint_sample
 
 # A key with fewer rows is never worth splitting, whatever its share.
 MIN_HOT_ROWS = 25_000
@@ -54,6 +54,22 @@ def hot_key_shares(df: DataFrame, keys: Sequence[str]) -> dict[int, float]:
     return dict(counts.where(is_hot).select("key_hash", share).collect())
 
 
+def sample_keys(
+    df: DataFrame, keys: Sequence[Column | str], *aggregates: Column
+) -> tuple[DataFrame, list]:
+    """A stored sample from which any number of joins can learn the common keys of ``df``.
+
+    The same pass takes the values of numeric ``aggregates`` over all rows.
+    """
+    return checkpoint_sample(df, _SHARE_TO_RANK_KEYS, keys, *aggregates)
+
+
+def scaled_up(sample: DataFrame) -> DataFrame:
+    """Rows of :func:`sample_keys`, repeated until a common key is as frequent as in its table."""
+    copies = F.lit(list(range(round(1 / _SHARE_TO_RANK_KEYS))))
+    return sample.withColumn("_copy", F.explode(copies)).drop("_copy")
+
+
 def row_spread(df: DataFrame) -> Column:
     """A hash that scatters the rows of a hot key and is the same when a task is retried.
 
@@ -131,17 +147,28 @@ class Lookup:
             how,
         ).drop("_salt")
 
-    def join_after(self, facts: DataFrame, joins: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def join_after(
+        self,
+        facts: DataFrame,
+        joins: Callable[[DataFrame], DataFrame],
+        sample: DataFrame | None = None,
+    ) -> DataFrame:
         """The inner join to ``joins(facts)``, where ``joins`` hands on all columns that it gets.
 
         Of a table too large to broadcast, the rows of the commonest keys still are, as many as fit.
         Only the facts of other keys take a shuffle, and they do so first, while they are narrow.
+        A ``sample`` from :func:`sample_keys` saves the pass that finds out which keys are common.
         """
-        common = None if self.broadcasts() else self._commonest(facts)
+        if self.broadcasts():
+            return self.join(joins(facts))
+        if sample is None:
+            sample, _ = sample_keys(facts, self.keys)
+        common = self._commonest(sample)
         if common is None:
-            return self.join(joins(facts), keys_like=facts)
+            return self.join(joins(facts), keys_like=scaled_up(sample))
         waiting, rare = common.split(facts)
-        joined = joins(self.join(rare).unionByName(waiting, allowMissingColumns=True))
+        matched = self.join(rare, keys_like=scaled_up(common.join(sample, "anti")))
+        joined = joins(matched.unionByName(waiting, allowMissingColumns=True))
         late = {name: f"_common_{name}" for name in self.rows.columns if name not in self.keys}
         values = {name: F.coalesce(column(name), column(other)) for name, other in late.items()}
         return common.join(joined, "left", late).withColumns(values).drop(*late.values())
@@ -164,14 +191,13 @@ class Lookup:
         likely, absent = (probed.where(test).drop("_cell", "_bits") for test in (passes, ~passes))
         return self.join(likely, "semi"), absent.unionByName(self.join(likely, "anti"))
 
-    def _commonest(self, facts: DataFrame) -> Lookup | None:
-        """The rows that ``facts`` use most often, if any of them can be broadcast."""
-        limit = broadcast_limit(facts.sparkSession)
+    def _commonest(self, sample: DataFrame) -> Lookup | None:
+        """The rows that the sampled facts use most often, if any of them can be broadcast."""
+        limit = broadcast_limit(sample.sparkSession)
         if limit < 0:
             return None
         n_fitting = int(_BROADCAST_FILL * limit * self.rows.count() / self._n_bytes)
-        seen = facts.select(*self.keys).sample(_SHARE_TO_RANK_KEYS, seed=0)
-        keys = seen.groupBy(*self.keys).count().orderBy(F.desc("count")).limit(n_fitting)
+        keys = sample.groupBy(*self.keys).count().orderBy(F.desc("count")).limit(n_fitting)
         common = Lookup(join_on_equal(self.rows, F.broadcast(keys), self.keys, "semi"), self.keys)
         return common if common.broadcasts() and not common.is_empty else None
 

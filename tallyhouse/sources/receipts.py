@@ -2,8 +2,9 @@
 
 import json
 import re
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column
@@ -31,17 +32,27 @@ class Receipts:
             raise ValueError(f"Other rows have already been delivered as {delivery!r}")
         return True
 
-    def confirm(self, delivery: str, rows: DataFrame, folder: str = "") -> None:
-        """Record that the delivery is wholly stored."""
-        receipt = {"fingerprint": _fingerprint(rows), "folder": folder}
+    def confirm(
+        self, delivery: str, rows: DataFrame, folder: str = "", measured: Decimal | None = None
+    ) -> None:
+        """Record that the delivery is wholly stored.
+
+        That takes a pass over the rows, unless their :func:`hash_total` is already ``measured``.
+        """
+        fingerprint = _fingerprint(rows) if measured is None else str(measured)
+        receipt = {"fingerprint": fingerprint, "folder": folder}
         self._folder.create_text(delivery, json.dumps(receipt))
 
     def _read(self, delivery: str) -> dict[str, str]:
         return json.loads(self._folder.read_text(delivery))
 
 
-def _fingerprint(rows: DataFrame) -> str:
-    """A sum of row hashes, which depends on neither order nor partitioning."""
+def hash_total(rows: DataFrame) -> Column:
+    """Aggregate: a sum of row hashes, which depends on neither order nor partitioning."""
     values = [column(name) for name in sorted(rows.columns)]
     row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
-    return str(rows.agg(F.zeroifnull(F.sum(row_hash.cast("decimal(38,0)")))).first()[0])
+    return F.zeroifnull(F.sum(row_hash.cast("decimal(38,0)")))
+
+
+def _fingerprint(rows: DataFrame) -> str:
+    return str(rows.agg(hash_total(rows)).first()[0])

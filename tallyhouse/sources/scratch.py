@@ -6,6 +6,7 @@ Everything here outlives the loss of an executor. Clearing the folder is left to
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -47,6 +48,20 @@ def checkpoint_measuring(df: DataFrame, *aggregates: Column) -> tuple[DataFrame,
     return rows, [values.get(index) for index in range(len(aggregates))]
 
 
+def checkpoint_sample(
+    df: DataFrame, share: float, columns: Sequence[Column | str], *aggregates: Column
+) -> tuple[DataFrame, list]:
+    """Like :func:`checkpoint_measuring`, but stores only ``columns`` of a random share of the rows.
+
+    The ``aggregates``, if there are any, still cover all rows.
+    """
+    observed = df.observe("measures", *aggregates) if aggregates else df
+    sample = observed.sample(share, seed=0).select(*columns)
+    rows = checkpoint(sample)
+    metrics = sample._jdf.queryExecution().observedMetrics()
+    return rows, [metrics.apply("measures").get(index) for index in range(len(aggregates))]
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but through a Parquet table. Loops must use this one.
 

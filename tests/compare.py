@@ -52,7 +52,10 @@ def largest_task_share(df):
 
 @contextmanager
 def shuffled_by(spark):
-    """Yields a counter that afterwards holds the ``rows`` and ``bytes`` that the block shuffled."""
+    """Yields a counter that afterwards holds the ``rows`` and ``bytes`` that the block shuffled.
+
+    It also holds the ``rows_read`` from tables and checkpoints.
+    """
     context, tag, shuffled = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -66,6 +69,7 @@ def shuffled_by(spark):
         if tracker.getStageInfo(stage_id):
             stage = core.statusStore().lastStageAttempt(stage_id)
             shuffled.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+            shuffled.update(rows_read=stage.inputRecords())
 
 
 def local_path(location):

@@ -128,6 +128,40 @@ def test_facts_get_their_keys_without_shuffling_their_text(spark, tmp_path, sett
     assert 0 < shuffled["bytes"] < 6000 * 2048 / 2
 
 
+def test_the_joins_of_a_star_schema_do_not_each_read_the_lines_again(spark, tmp_path, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    odd = [line(), line(), line(customer_id=None, order_id=None, product_id=None, city="")]
+    usual = [line(customer_id=f"c{n}", order_id=f"o{n}", product_id=f"p{n}") for n in range(47)]
+    source, path = str(tmp_path / "lines"), str(tmp_path / "star")
+    lines_frame(spark, (odd + usual) * 100).write.parquet(source)
+    lines = spark.read.parquet(source)
+    with shuffled_by(spark) as loading:
+        star_schema.add_delivery(lines, path, "first")
+    with shuffled_by(spark) as reading:
+        stored = bag(star_schema.read_lines(spark, path).drop(*star_schema.KEYS.values()))
+    assert stored == bag(lines)
+    assert 0 < loading["rows_read"] < 8 * 5000 and 0 < reading["rows_read"] < 5 * 5000
+
+
+def test_a_star_schema_knows_an_empty_delivery_again(spark, tmp_path):
+    path, lines = str(tmp_path), lines_frame(spark, [line()])
+    for _ in range(2):
+        star_schema.add_delivery(lines.limit(0), path, "first")
+    with pytest.raises(ValueError, match="Other rows"):
+        star_schema.add_delivery(lines, path, "first")
+    assert star_schema.read_lines(spark, path).isEmpty()
+
+
+def test_one_pass_measures_all_rows_and_leaves_a_sample_that_shows_the_hot_keys(spark):
+    facts = spark.range(200_000).selectExpr("IF(id % 5 = 0, NULL, id) AS k")
+    with shuffled_by(spark) as sampling:
+        sample, measures = skew.sample_keys(facts, ["k"], F.count("k"))
+    assert sampling["rows_read"] == 200_000 and measures == [160_000]
+    null_hash = facts.where("k IS NULL").select(F.xxhash64("k")).first()[0]
+    shares = skew.hot_key_shares(skew.scaled_up(sample), ["k"])
+    assert shares == pytest.approx({null_hash: 0.2}, abs=0.05)
+
+
 def test_facts_of_the_commonest_keys_are_joined_in_place(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "2k"})
     rows = spark.range(500).selectExpr("nullif(id, 0) AS k", "nullif(id, 1) AS v")
