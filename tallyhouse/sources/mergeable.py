Skip needless work on each batch of stream_customer_totals

Symptom: stream_customer_totals took 458 CPU seconds a GB to keep three totals for each customer.
Evidence: It made a SHA-256 digest for every line with an order, although only 665,085 of 1,500,000 lines outlive the thinning of copies. Storing a batch joined it to its own keys, in a session without adaptive execution where each task wrote a file to each bucket; the plans held 27 exchanges.
Fix: Copies are thinned out before they get a digest, a lone batch is stored without that join, and the table is compacted in the caller's session. Digests, stream state and results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2747 -> 1453 s, shuffle 0.90 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.37 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 3455 -> 2629 s, shuffle 5.29 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 2.19 GB, longest task 21 -> 30 s, peak JVM execution memory of a task 107 -> 107 MB; with hot keys, at 1 GB of input CPU 3046 -> 1036 s, shuffle 1.31 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.49 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -110,10 +110,12 @@ class MergeableTable:
         keys, changes = version["keys"], self._read_changes(version["changes"])
         changed = Lookup(changes.groupBy(*keys).agg(F.max(_BATCH).alias("_newest")), keys)
         replaced, kept = changed.split(stored)
-        if resolve is None:
-            newest = changed.join(changes).where(F.col(_BATCH) == F.col("_newest"))
-            return changed, kept, newest.drop(_BATCH, "_newest")
-        return changed, kept, resolve(replaced.unionByName(changes.drop(_BATCH)))
+        if resolve is not None:
+            return changed, kept, resolve(replaced.unionByName(changes.drop(_BATCH)))
+        # One folder that is not a bundle holds one batch, so none of its rows is superseded.
+        if len(version["changes"]) > 1 or version["changes"][0]["level"] > 0:
+            changes = changed.join(changes).where(F.col(_BATCH) == F.col("_newest"))
+        return changed, kept, changes.drop(_BATCH, "_newest")
 
     def _compacted(self, version: dict, resolve: Resolver | None) -> dict:
         rule, folders = version["rule"], dict(version["folders"])

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import NumericType, StringType
 
 from tallyhouse.analysis import listings
 from tallyhouse.functions.columns import column, is_floating
@@ -24,20 +25,34 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     There is no watermark, so the state grows with the distinct rows; it holds a 32-byte digest
     for each and not the row itself.
     """
+    # Adding zero turns -0.0 into 0.0, which is equal to it but prints differently.
+    values = [column(n) + 0 if is_floating(stream, n) else column(n) for n in stream.columns]
+    as_text = F.array(*(value.cast("string") for value in values))
+    thinned = _thinned(nan_to_null(stream))
+    rows = thinned.withColumn("_digest", F.unhex(F.sha2(F.to_json(as_text), 256)))
+    return rows.dropDuplicates(["_digest"]).drop("_digest")
+
+
+def _thinned(stream: DataFrame) -> DataFrame:
+    """The rows without the copies that follow them closely, which then need no costly digest.
+
+    Unlike a batch, a stream does not thin out copies before its shuffle, and all copies of one row
+    would travel to one task.
+    """
+    plain = [f.name for f in stream.schema if isinstance(f.dataType, (StringType, NumericType))]
+    # Arrow cannot group by every type, so the other columns are compared as text.
+    texts = {f"_text_{n}": column(n).cast("string") for n in stream.columns if n not in plain}
+    rows = stream.withColumns(texts)
+    keys = [rows.columns.index(name) for name in (*plain, *texts)]
 
-    # Unlike a batch, a stream does not thin out copies before its shuffle, and all copies of one
-    # row would travel to one task.
     def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests = batch["_digest"]
-            yield batch.take(pc.index_in(digests.unique(), digests))
+            values = {str(key): batch[key] for key in keys}
+            numbered = pa.table({**values, "row": np.arange(len(batch))})
+            first = numbered.group_by(list(values), use_threads=False).aggregate([("row", "min")])
+            yield batch.take(np.sort(first["row_min"].to_numpy()))
 
-    # Adding zero turns -0.0 into 0.0, which is equal to it but prints differently.
-    values = [column(n) + 0 if is_floating(stream, n) else column(n) for n in stream.columns]
-    as_text = F.array(*(value.cast("string") for value in values))
-    rows = nan_to_null(stream).withColumn("_digest", F.unhex(F.sha2(F.to_json(as_text), 256)))
-    thinned = rows.mapInArrow(without_nearby_copies, rows.schema)
-    return thinned.dropDuplicates(["_digest"]).drop("_digest")
+    return rows.mapInArrow(without_nearby_copies, rows.schema).drop(*texts)
 
 
 def start_distinct_lines(

@@ -76,13 +76,14 @@ def start_upserting(
     The values are totals and not increments, so a batch that runs again changes nothing.
     """
     spark = aggregate.sparkSession
-    table_path = posixpath.join(path, "table")
-    table = MergeableTable(spark, table_path)
+    table = MergeableTable(spark, posixpath.join(path, "table"))
     if not table.exists():
         table.create_empty(aggregate.schema, hash_buckets(keys, n_buckets))
 
     def store(changed: DataFrame, _batch_id: int) -> None:
-        MergeableTable(changed.sparkSession, table_path).merge(changed, keys)
+        # The table keeps the caller's session. That of the batch has no adaptive execution, so it
+        # would not gather a bucket's rows, and every task would write a file to every bucket.
+        table.merge(changed, keys)
 
     writer = aggregate.writeStream.outputMode("update").foreachBatch(store)
     return _start(spark, writer, path, interval)

@@ -15,7 +15,7 @@ from tallyhouse.jobs import customer_table, line_table, monthly_table, star_sche
 from tallyhouse.operators import skew
 from tallyhouse.sources import mergeable
 from tallyhouse.sources.mergeable import MergeableTable
-from tests.compare import bag, data_files, rows_of, shuffled_by
+from tests.compare import bag, data_files, plan_of, rows_of, shuffled_by
 from tests.samples import delete, frame, line, lines_frame, upsert
 
 
@@ -179,6 +179,14 @@ def test_a_merge_too_large_to_broadcast_gives_the_same_rows(spark, table, as_on_
     assert bag(table.read()) == bag((k, "old" if k < 599 else "new") for k in range(602))
 
 
+def test_a_single_batch_is_not_joined_to_its_own_keys(spark, table):
+    table.create(spark.createDataFrame([(1, 0), (None, 0)], "k long, v long"), "0")
+    changes = [(None, 1), (2, None), (2, None)]
+    table.merge(spark.createDataFrame(changes, "k long, v long"), ["k"])
+    rows = table.read()
+    assert "Inner" not in plan_of(rows) and bag(rows) == bag([(1, 0), *changes])
+
+
 def test_reading_many_changes_leaves_unchanged_rows_unshuffled(spark, table, settings):
     def highest(rows):
         return rows.groupBy("id").agg(F.max("v").alias("v"))

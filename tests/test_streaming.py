@@ -1,5 +1,6 @@
 """Each stream gives its batch answer, although it is stopped and has to repeat a batch."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,12 +8,12 @@ import pytest
 
 from tallyhouse import schemas
 from tallyhouse.plans import streams
-from tallyhouse.sources import archive, dataset
+from tallyhouse.sources import archive, dataset, mergeable
 from tallyhouse.sources.csv_format import SALES_FILES
 from tallyhouse.streaming import dedup, ingest, sinks, totals
 from tests import samples
 from tests.awkward import write_awkward_dataset
-from tests.compare import assert_matches_sql, bag, local_path, rows_of
+from tests.compare import assert_matches_sql, bag, data_files, local_path, plan_of, rows_of
 
 
 def forget_first_commit(folder):
@@ -64,6 +65,30 @@ def test_line_streams_survive_a_crash(
     assert_matches_sql(read(spark, folder), statement, data_dir)
 
 
+def test_customer_totals_are_compacted_into_few_files_a_bucket(
+    spark, data_dir, tmp_path, run_interrupted, monkeypatch
+):
+    monkeypatch.setattr(mergeable, "MIN_ROWS_TO_COMPACT", 1)
+    folder = str(tmp_path / "stream")
+    run_interrupted("order_lines", lambda rows: totals.start_customer_totals(rows, folder), folder)
+    stored = sinks.read_upserted(spark, folder)
+    assert_matches_sql(stored, streams.STREAM_CUSTOMER_TOTALS_SQL, data_dir)
+    # A bucket has one file of changed rows, and may have one of rows that it kept.
+    n_files = Counter(file.parent for file in data_files(f"{folder}/table/data"))
+    assert max(n_files.values()) <= 2
+
+
+def test_copies_are_thinned_out_before_they_get_a_digest(spark):
+    distinct = [("a", 0.0, [1]), ("a", 0.0, [2]), ("", None, None), (None, None, None)]
+    copies = [*distinct, ("a", -0.0, [1]), ("", float("nan"), None)]
+    rows = spark.createDataFrame(distinct + copies, "name string, row double, tags array<int>")
+    seen = dedup.first_sightings(rows.coalesce(1))
+    plan = plan_of(seen, "simple")
+    assert plan.rindex("sha2") < plan.index("MapInArrow")
+    assert sorted(map(repr, map(tuple, seen.collect()))) == sorted(map(repr, distinct))
+    assert dedup.first_sightings(rows.limit(0)).isEmpty()
+
+
 def test_ingest_stores_each_record_once_across_a_crash(spark, data_dir, tmp_path, run_interrupted):
     folder = str(tmp_path / "stream")
 
