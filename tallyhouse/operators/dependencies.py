@@ -4,6 +4,7 @@ Columns are numbered from the least to the most varied. For each column, the row
 blocks by its value, and take the less varied columns along. A block then holds all rows of its
 values, so value pairs are counted inside it and need no shuffle of their own. The rows of a hot
 value are scattered over all blocks instead, and only their pairs are added up afterwards.
+Rows that are equal in the columns taken along travel as one row with a count.
 """
 
 import math
@@ -13,7 +14,7 @@ from collections.abc import Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import column
@@ -35,6 +36,15 @@ _TALLY = {
     **dict.fromkeys(["key", "value"], "binary"),
     **dict.fromkeys(["determinant", "dependent", "n_commonest", *_TOTALS], "long"),
 }
+_BYTES_PER_TALLY = 8 * len(_TALLY)
+
+_PARCEL = {
+    "block": "long",
+    "is_hot": "boolean",
+    "width": "long",
+    "cells": "binary",
+    "counts": "array<int>",
+}
 
 
 def column_dependencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -61,12 +71,15 @@ def column_dependencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         .where(F.col("determinant") != F.col("dependent"))
         .withColumns({name: F.lit(0) for name in _TOTALS})
     )
-    return _added_up(tallies.unionByName(blanks, True), [columns[p.position] for p in profiles])
+    names = [columns[profile.position] for profile in profiles]
+    scattered = [number for number, profile in enumerate(profiles) if profile.hot]
+    return _added_up(tallies.unionByName(blanks, True), names, scattered)
 
 
 def _profiles(rows: DataFrame, width: int) -> list[Row]:
     """Each column's position and hashes of hot values, and the table's size; least varied first."""
-    value_bytes = F.zeroifnull(F.octet_length("value"))
+    # A distinct value that is taken along to a block costs its text, and a tally on the way out.
+    value_bytes = F.zeroifnull(F.octet_length("value")) + _BYTES_PER_TALLY
     row_bytes = F.aggregate(
         "values", F.lit(_BYTES_PER_FIELD * width), lambda n, v: n + F.zeroifnull(F.octet_length(v))
     )
@@ -100,42 +113,59 @@ def _in_blocks(ordered: DataFrame, profiles: list[Row]) -> DataFrame:
         for rows in _gathered(batches):
             chunks = [chunk for texts in rows.columns[:width] for chunk in texts.chunks]
             texts, codes = _encoded(pa.concat_arrays(chunks))
-            for number in range(1, width):
-                carried = codes.reshape(width, -1)[: number + 1]
-                yield _packed(texts, carried, rows[f"place_{number}"].to_numpy())
+            codes = codes.reshape(width, -1)
+            for number, (sent, counts) in enumerate(_distinct_rows(codes), 1):
+                targets = rows[f"place_{number}"].to_numpy()[sent]
+                yield _packed(texts, codes[: number + 1], sent, counts, targets)
 
     return (
         ordered.withColumn("spread", row_spread(ordered))
         .withColumns(places)
-        .mapInArrow(parcels, "block long, is_hot boolean, width long, cells binary")
+        .mapInArrow(parcels, ", ".join(f"{name} {kind}" for name, kind in _PARCEL.items()))
         .repartitionById(n_so_far, F.col("block").cast("int"))
     )
 
 
-def _added_up(tallies: DataFrame, columns: list[str]) -> DataFrame:
+def _added_up(tallies: DataFrame, columns: list[str], scattered: list[int]) -> DataFrame:
+    """The result. ``scattered`` has the numbers of the columns with hot values."""
     pair, names = ["determinant", "dependent"], F.lit(columns)
     totals = [F.sum(name).alias(name) for name in _TOTALS]
-    n_others = F.col("n_rows") - F.col("n_commonest")
-    n_rows, n_violations = F.sum("n_rows"), F.sum("n_violations") + F.sum(n_others)
-    return (
+    by_value = (
         # A block repeats no tally, so there is nothing to combine before this shuffle.
         tallies.repartition(*pair, "key", "value")
         .groupBy(*pair, "key", "value", F.isnull("n_commonest"))
         .agg(*totals, F.max("n_commonest").alias("n_commonest"))
+    )
+    by_key = (
+        # Only scattered rows give a key several tallies by now, which need another shuffle.
+        _without_keys(by_value, is_whole=~F.greatest(*pair).isin(scattered))
         .groupBy(*pair, "key")
         .agg(*totals, F.max(F.coalesce("n_commonest", "n_rows")).alias("n_commonest"))
+    )
+    return (
+        _without_keys(by_key, is_whole=F.lit(True))
         .groupBy(*pair)
-        .agg(
-            n_rows.alias("n_rows"),
-            (F.sum("n_keys") + F.count("key")).alias("n_keys"),
-            (F.sum("n_conflicting") + F.count_if(n_others > 0)).alias("n_conflicting"),
-            n_violations.alias("n_violations"),
-            F.try_divide(n_rows - n_violations, n_rows).alias("strength"),
-        )
+        .agg(*totals)
+        .withColumn("strength", F.try_divide(F.col("n_rows") - F.col("n_violations"), "n_rows"))
         .withColumns({name: names[F.col(name).cast("int")] for name in pair})
     )
 
 
+def _without_keys(tallies: DataFrame, is_whole: Column) -> DataFrame:
+    """Turn the tallies that hold all rows of their key into totals, which can simply be added."""
+    n_others = F.col("n_rows") - F.col("n_commonest")
+    counted = {
+        "key": None,
+        "n_keys": 1,
+        "n_conflicting": (n_others > 0).cast("long"),
+        "n_violations": n_others,
+    }
+    is_due = is_whole & F.col("key").isNotNull()
+    return tallies.withColumns(
+        {name: F.when(is_due, value).otherwise(F.col(name)) for name, value in counted.items()}
+    )
+
+
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     held, n_bytes = [], 0
     for batch in batches:
@@ -148,38 +178,62 @@ def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _packed(texts: pa.Array, codes: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """A parcel for each place. ``codes`` holds, column by column, positions in ``texts``."""
+def _distinct_rows(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For the first two columns, three and so on: one row of each combination, and its count.
+
+    The rows are sorted from the least varied column on, which makes them compress well.
+    """
+    ranks, n_codes = codes[0].astype(np.int64), int(codes.max()) + 1
+    for added in codes[1:]:
+        _, rows, ranks, counts = np.unique(
+            ranks * n_codes + added, return_index=True, return_inverse=True, return_counts=True
+        )
+        yield rows, counts.astype(np.int32)
+
+
+def _packed(
+    texts: pa.Array, codes: np.ndarray, rows: np.ndarray, counts: np.ndarray, places: np.ndarray
+) -> pa.RecordBatch:
+    """A parcel for each place. ``codes`` holds, column by column, positions in ``texts``.
+
+    Only its ``rows`` are sent; ``counts`` and ``places`` have an entry for each of them.
+    """
     order, parcels = np.argsort(places, kind="stable"), []
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     for chosen in np.split(order, np.flatnonzero(np.diff(places[order])) + 1):
-        used, positions = _encoded(pa.array(codes.take(chosen, axis=1).ravel()))
+        used, positions = _encoded(pa.array(codes.take(rows[chosen], axis=1).ravel()))
+        positions = positions.astype(np.min_scalar_type(len(used)))
         cells = pa.table({"cells": pa.DictionaryArray.from_arrays(positions, texts.take(used))})
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, cells.schema, options=options) as writer:
             writer.write(cells)
         block, is_hot = divmod(int(places[chosen[0]]), 2)
-        parcels.append((block, bool(is_hot), len(codes), sink.getvalue().to_pybytes()))
-    return pa.record_batch(dict(zip(["block", "is_hot", "width", "cells"], zip(*parcels))))
+        content = sink.getvalue().to_pybytes()
+        parcels.append((block, bool(is_hot), len(codes), content, counts[chosen]))
+    return pa.record_batch(dict(zip(_PARCEL, zip(*parcels))))
 
 
-def _unpacked(parcels: list[dict]) -> tuple[pa.Array, np.ndarray]:
-    """The distinct texts of all parcels and, column by column, their rows' positions in them."""
-    parts = [pa.ipc.open_stream(parcel["cells"]).read_next_batch()[0] for parcel in parcels]
+def _unpacked(parcels: list[pa.StructScalar]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct texts of all parcels, the rows' positions in them, and the rows' counts."""
+    parts = [pa.ipc.open_stream(parcel["cells"].as_py()).read_next_batch()[0] for parcel in parcels]
     texts, codes = _encoded(pa.concat_arrays([part.dictionary for part in parts]))
     by_part = np.split(codes, np.cumsum([len(part.dictionary) for part in parts]))
     cells = [own[part.indices.to_numpy()] for own, part in zip(by_part, parts)]
-    return texts, np.hstack([part.reshape(parcels[0]["width"], -1) for part in cells])
+    width = parcels[0]["width"].as_py()
+    counts = np.concatenate([parcel["counts"].values.to_numpy() for parcel in parcels])
+    return texts, np.hstack([part.reshape(width, -1) for part in cells]), counts
 
 
 def _tally_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parcels = [parcel for batch in batches for parcel in batch.to_pylist()]
+    parcels = [parcel for batch in batches for parcel in batch.to_struct_array()]
     for is_hot in (False, True):
-        if chosen := [parcel for parcel in parcels if parcel["is_hot"] == is_hot]:
+        if chosen := [parcel for parcel in parcels if parcel["is_hot"].as_py() == is_hot]:
             yield from _tally_pairs(*_unpacked(chosen), is_hot)
 
 
-def _tally_pairs(texts: pa.Array, codes: np.ndarray, is_hot: bool) -> Iterator[pa.RecordBatch]:
+def _tally_pairs(
+    texts: pa.Array, codes: np.ndarray, counts: np.ndarray, is_hot: bool
+) -> Iterator[pa.RecordBatch]:
     """Tallies, in both directions, of the last column with each of the others."""
 
     def distinct(number: int) -> tuple[pa.Array, np.ndarray]:
@@ -190,7 +244,8 @@ def _tally_pairs(texts: pa.Array, codes: np.ndarray, is_hot: bool) -> Iterator[p
     keys, key_codes = distinct(last)
     for other in range(last):
         values, value_codes = distinct(other)
-        pairs, n = np.unique(key_codes * len(values) + value_codes, return_counts=True)
+        pairs, of_row = np.unique(key_codes * len(values) + value_codes, return_inverse=True)
+        n = np.bincount(of_row, weights=counts).astype(np.int64)
         of_key, of_value = np.divmod(pairs, len(values))
         if is_hot:
             key, value = keys.take(of_key), values.take(of_value)

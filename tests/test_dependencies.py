@@ -44,3 +44,36 @@ def test_value_pairs_are_not_shuffled_one_by_one(spark):
     with shuffled_by(spark) as shuffled:
         dependencies.column_dependencies(table, table.columns).collect()
     assert 0 < shuffled["rows"] < 20_000
+
+
+def test_rows_that_are_equal_in_the_columns_taken_along_travel_once(spark):
+    labels = [f"nullif(string(pmod(xxhash64(id, {n}), 3)), '0') AS label_{n}" for n in range(5)]
+    table = spark.range(0, 60_000, 1, 1).selectExpr(*labels)
+    with shuffled_by(spark) as shuffled:
+        found = rows_of(dependencies.column_dependencies(table, table.columns))
+    rows = [row.asDict() for row in table.collect()]
+    assert sorted(found) == sorted(
+        (*pair, *by_brute_force(rows, *pair)) for pair in permutations(table.columns, 2)
+    )
+    assert 0 < shuffled["bytes"] < 60_000
+
+
+def test_fully_counted_keys_are_not_shuffled_again(spark):
+    table = spark.range(20_000).selectExpr("string(id) AS id", "string(-id) AS other_id")
+    with shuffled_by(spark) as shuffled:
+        found = rows_of(dependencies.column_dependencies(table, table.columns))
+    assert [row[2:] for row in found] == [(20_000, 20_000, 0, 0, 1.0)] * 2
+    assert 0 < shuffled["rows"] < 1.5 * 20_000
+
+
+def test_few_long_names_are_tallied_rather_than_many_short_ids(spark):
+    table = spark.range(20_000).selectExpr("string(id) AS id", "lpad(id % 50, 40, '0') AS name")
+    with shuffled_by(spark) as shuffled:
+        dependencies.column_dependencies(table, table.columns).collect()
+    assert 0 < shuffled["rows"] < 2_000
+
+
+def test_an_empty_table_has_counts_of_zero(spark):
+    table = spark.createDataFrame([], "a string, b string")
+    found = rows_of(dependencies.column_dependencies(table, table.columns))
+    assert sorted(found) == [("a", "b", 0, 0, 0, 0, None), ("b", "a", 0, 0, 0, 0, None)]
